@@ -1,0 +1,205 @@
+"""Repairs and upkeep of the store: removing copies, catching up, rebuilding, compacting, reconciling."""
+
+import logging
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cargoloom.functions import measures as m
+from cargoloom.functions.numbers import finite
+from cargoloom.functions.times import parse_event_time, parse_order_time, utc_date
+from cargoloom.operators import batch_tables, events
+from cargoloom.schemas import EVENT_FIELDS
+from cargoloom.session import cut_lineage
+from cargoloom.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+# Per rebuilt table: its count column, and its key columns with the event fields they come from.
+_REBUILT = (
+    (batch_tables.SHIPPING_MODE_STATS, "total_shipments", {"shipping_mode": "shipping_mode"}),
+    (batch_tables.CATEGORY_ANALYTICS, "total_shipments", {"category_name": "category_name"}),
+    (
+        batch_tables.CITY_STATS,
+        "total_shipments",
+        {"city_name": "customer_city", "state": "customer_state", "country": "customer_country"},
+    ),
+    (batch_tables.ROUTE_ANALYTICS, "shipment_count", {"origin_city": "order_city", "destination_city": "customer_city"}),
+)
+_GROUP = ("table_name", "key_1", "key_2", "key_3")
+
+CATEGORY_PARTIALS = "category_partials"
+_PARTIAL_SUMS = ("batches", "total_shipments", "total_sales", "quantity_sum", "quantity_count", "price_sum", "price_count")
+_SUMMING_TOLERANCE = 1e-9
+
+
+def first_copies(shipments: DataFrame) -> DataFrame:
+    """One row per event, the one stored first, with the number of its `copies` and `last_inserted_at`.
+
+    Rows are copies if all event fields are equal. This is an aggregation, not a window, so a flood
+    of copies collapses before the shuffle.
+    """
+    return (
+        shipments.groupBy(*EVENT_FIELDS)
+        .agg(
+            F.min(F.struct("inserted_at", "record_id")).alias("first"),
+            m.row_count("copies"),
+            F.max("inserted_at").alias("last_inserted_at"),
+        )
+        .select("first.record_id", *EVENT_FIELDS, "first.inserted_at", "copies", "last_inserted_at")
+    )
+
+
+def remove_copies(store: Store, shipments: DataFrame) -> DataFrame:
+    """Write `first_copies` as the table shipments_deduplicated, log what went, and return the table."""
+    kept = store.replace("shipments_deduplicated", first_copies(shipments))
+    counts = kept.agg(F.count("*"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))).first()
+    log.info("Kept %d rows and removed %d copies", *counts)
+    return kept
+
+
+def missing_events(shipments: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The distinct events among the candidates that equal no stored row.
+
+    The store is by far the larger side, and only its distinct fingerprints are shuffled.
+    """
+    digest = events.fingerprint(EVENT_FIELDS)
+    stored = shipments.select(digest).distinct()
+    offered = candidates.select(*EVENT_FIELDS).distinct().select("*", digest)
+    return offered.join(stored.hint("merge"), "fingerprint", "left_anti").drop("fingerprint")
+
+
+def catch_up(store: Store, shipments: DataFrame, messages: DataFrame) -> DataFrame:
+    """Write the shipments plus the topic's events that they lack as the store's table shipments.
+
+    New rows get record ids above all existing ones; bad messages go to quarantine. Returns the
+    merged table with a column is_inserted.
+    """
+    last_id = shipments.agg(F.max("record_id")).first()[0] or 0
+    stored = shipments.select("record_id", *EVENT_FIELDS, "inserted_at")
+    with store.commit() as commit:
+        decoded = commit.write_routed(
+            events.triage(events.once_each(messages)),
+            F.expr("if(reason IS NULL, 'topic_events', 'quarantine')"),
+            {"topic_events": [*events.POSITION, *EVENT_FIELDS], "quarantine": events.QUARANTINE_COLUMNS},
+            "replace",
+        )
+        inserted = missing_events(stored, decoded["topic_events"]).withColumns(
+            {"record_id": F.monotonically_increasing_id() + (last_id + 1), "inserted_at": F.current_timestamp()}
+        )
+        merged = commit.write("shipments", stored.unionByName(inserted), "replace")
+    return merged.withColumn("is_inserted", F.col("record_id") > last_id)
+
+
+def rebuild_tables(store: Store, shipments: DataFrame) -> DataFrame:
+    """Replace the mode, category, city and route tables with figures that count each event once.
+
+    An event stays in the batch that first stored it. The four tables switch together, and a failure
+    leaves the earlier ones. Returns each group's totals over all rows and in the rebuilt tables.
+    """
+    used = {field for _, _, key in _REBUILT for field in key.values()}
+    measured = ("sales", "product_price", "order_item_quantity", "days_for_shipping_real", "late_delivery_risk")
+    unique = cut_lineage(first_copies(shipments).select(*sorted(used), *measured, "inserted_at", "copies"))
+    with store.commit() as commit:
+        rebuilt = batch_tables.write_tables(commit, unique, [table for table, _, _ in _REBUILT], "replace")
+
+    groups = F.array(*[_group(table.name, key.values()) for table, _, key in _REBUILT])
+    before = unique.select(
+        F.inline(groups), F.col("copies").alias("shipments_before"), (finite("sales") * F.col("copies")).alias("sales_before")
+    )
+    after = [
+        rows.select(F.inline(F.array(_group(table.name, key))), F.col(count).alias("shipments_after"), F.col("total_sales").alias("sales_after"))
+        for rows, (table, count, key) in zip(rebuilt, _REBUILT)
+    ]
+    totals = [F.sum(name).alias(name) for name in ("shipments_before", "shipments_after", "sales_before", "sales_after")]
+    both = before.unionByName(reduce(DataFrame.union, after), allowMissingColumns=True)
+    return both.groupBy(*_GROUP).agg(*totals).where("shipments_after IS NOT NULL")
+
+
+def _group(table: str, key_columns) -> Column:
+    values = [f"'{table}'", *key_columns, "string(NULL)", "string(NULL)"]
+    return F.expr(f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, _GROUP))})")
+
+
+def category_partials(category_analytics: DataFrame) -> DataFrame:
+    """Per-batch category rows in the form that can be compacted: nothing but sums and counts."""
+    return category_analytics.withColumn("batches", F.lit(1).cast("bigint")).select(
+        utc_date("updated_at").alias("batch_day"), "category_name", *_PARTIAL_SUMS
+    )
+
+
+def compact_partials(store: Store) -> DataFrame:
+    """Fold the table CATEGORY_PARTIALS into one row per day and category, and return it.
+
+    Compacted and fresh rows may be mixed. The result is published only if every category's totals
+    came through unchanged.
+    """
+    with store.commit() as commit:
+        before = commit.base.read(CATEGORY_PARTIALS)
+        daily = before.groupBy("batch_day", "category_name").agg(*[F.sum(name).alias(name) for name in _PARTIAL_SUMS])
+        after = commit.write(CATEGORY_PARTIALS, daily, "replace")
+        check_same_totals(before, after)
+    return after
+
+
+def check_same_totals(before: DataFrame, after: DataFrame) -> None:
+    """Raise ValueError unless two tables of category partials add up alike for every category."""
+    signed = before.withColumn("sign", F.lit(1)).unionByName(after.withColumn("sign", F.lit(-1)))
+    kinds = dict(before.dtypes)
+    differs = " OR ".join(
+        f"abs(sum(sign * {name})) > {_SUMMING_TOLERANCE if kinds[name] == 'double' else 0} * sum(abs({name}))"
+        for name in _PARTIAL_SUMS
+    )
+    changed = signed.groupBy("category_name").agg(F.expr(differs).alias("differs")).where("differs").first()
+    if changed:
+        raise ValueError(f"Compaction would change the totals of category {changed.category_name!r}")
+
+
+def write_by_order_month(store: Store, shipments: DataFrame) -> DataFrame:
+    """Write the shipments with parsed times, in one folder per order month, and return that table.
+
+    The months that the input has are replaced and the others stay. Rebalancing gives files of even
+    size and splits a crowded month over many tasks.
+    """
+    timed = shipments.withColumns(
+        {
+            "ordered_at": parse_order_time("order_date"),
+            "shipped_at": parse_order_time("shipping_date"),
+            "event_at": parse_event_time("event_timestamp"),
+        }
+    ).withColumn("order_month", F.coalesce(F.substring(utc_date("ordered_at").cast("string"), 1, 7), F.lit("unknown")))
+    with store.commit() as commit:
+        commit.replace_partitions("shipments_by_month", timed.hint("rebalance", "order_month"), "order_month")
+        return commit.read("shipments_by_month")
+
+
+def order_discrepancies(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The orders with another number of stored shipment rows than distinct order lines.
+
+    Both sides are stacked and aggregated, which needs no join and so no care for oversized orders.
+    """
+    expected = (
+        order_lines.select("order_id", "order_item_id")
+        .distinct()
+        .selectExpr("string(order_id) AS order_id", "timestamp(NULL) AS inserted_at", "false AS is_stored")
+    )
+    stored = shipments.selectExpr("order_id", "inserted_at", "true AS is_stored")
+    finding = (
+        F.when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("expected_lines") == 0, "unknown")
+        .when(F.col("stored_rows") < F.col("expected_lines"), "short")
+        .otherwise("surplus")
+    )
+    return (
+        expected.union(stored)
+        .where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.count_if(~F.col("is_stored")).alias("expected_lines"),
+            F.count_if("is_stored").alias("stored_rows"),
+            F.max("inserted_at").alias("last_inserted_at"),
+        )
+        .where("expected_lines != stored_rows")
+        .select("order_id", "expected_lines", "stored_rows", finding.alias("finding"), "last_inserted_at")
+    )

@@ -1,0 +1,185 @@
+"""Copies of the store's tables in a relational database and in a document database."""
+
+import os
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
+from typing import Protocol
+from urllib.parse import urlparse
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cargoloom.operators.batch_tables import SERVING_TABLES, SHIPMENT_STATS, BatchTable, Field
+from cargoloom.schemas import MESSAGE_ID
+from cargoloom.session import is_single_process, new_folder
+from cargoloom.sources.store import Commit
+
+JDBC_SETTINGS = "spark.cargoloom.jdbc."
+
+_SERVING_TABLES = {table.name: table for table in SERVING_TABLES}
+_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
+_MONEY_TYPE = "DECIMAL(28, 2)"
+_DERBY_SHUT_DOWN = "08006"
+_ID_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+# The columns that identify a document in each collection.
+_DOCUMENT_KEYS = {
+    "raw_events": MESSAGE_ID,
+    "shipments": MESSAGE_ID,
+    "carrier_aggregations": ("updated_at", "shipping_mode"),
+    "category_aggregations": ("updated_at", "category_name"),
+}
+
+
+class Mirror(Protocol):
+    """An outside system that receives whole batches of some tables. Receiving one again changes nothing."""
+
+    table_names: Sequence[str]
+
+    def load(self, name: str, rows: DataFrame, commit: Commit) -> None:
+        """Send a table's rows; those that the system would refuse are written to the commit instead."""
+
+
+@dataclass(frozen=True)
+class ServingDatabase:
+    """The eight serving tables behind a JDBC URL, in SQL that PostgreSQL and Derby both accept."""
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections_per_table: int = 8
+    table_names = tuple(_SERVING_TABLES)
+
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "ServingDatabase | None":
+        """The database named by the settings spark.cargoloom.jdbc.url, .user, .password and so on, if any."""
+        if spark.conf.get(f"{JDBC_SETTINGS}url", None) is None:
+            return None
+        settings = {key.removeprefix(JDBC_SETTINGS): value for key, value in spark.conf.getAll.items() if key.startswith(JDBC_SETTINGS)}
+        return cls(spark, settings.pop("url"), settings)
+
+    def create_tables(self) -> None:
+        """Create the tables that are absent. A new shipment_stats gets one row of zeros, older than any batch."""
+        with self._transaction() as statement:
+            for table in SERVING_TABLES:
+                if _has_table(statement.getConnection(), table.name):
+                    continue
+                columns = ", ".join(f"{name} {self._column_type(spec)}" + " NOT NULL" * spec.required for name, spec in table.fields.items())
+                statement.execute(f"CREATE TABLE {table.name} ({columns})")
+                statement.execute(f"CREATE INDEX {table.name}_batch ON {table.name} ({table.batch_column})")
+                if table is SHIPMENT_STATS:
+                    zeros = ", 0" * (len(table.fields) - 1)
+                    statement.execute(f"INSERT INTO {table.name} VALUES ('1970-01-01 00:00:00'{zeros})")
+
+    def load(self, name: str, rows: DataFrame, commit: Commit) -> None:
+        """Make the rows the table's content for their batches.
+
+        Tasks fill a staging table in parallel. One transaction then swaps the batches in, so readers
+        never see part of one, and DISTINCT undoes a task that ran twice. Rows that lack a key or
+        exceed a limit go to the store's table <name>_refused. `rows` is read twice.
+        """
+        table = _SERVING_TABLES[name]
+        judged = table.checked(rows).withColumn("violation", table.violation(check_lengths=True))
+        commit.write(f"{name}_refused", judged.where("violation IS NOT NULL"), "append")
+
+        stage = f"stage_{uuid.uuid4().hex}"
+        accepted = judged.where("violation IS NULL").selectExpr(
+            *[f"try_cast({column} AS {_MONEY_TYPE}) AS {column}" if spec.is_money else column for column, spec in table.fields.items()]
+        )
+        writer = accepted.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
+        try:
+            writer.jdbc(self.url, stage, properties=dict(self.properties))
+            self._swap_in(table, stage)
+        finally:
+            with self._transaction() as statement:
+                if _has_table(statement.getConnection(), stage):
+                    statement.execute(f"DROP TABLE {stage}")
+
+    def read(self, name: str) -> DataFrame:
+        """A table with the column names and types that it has in the store."""
+        rows = self.spark.read.option("fetchsize", 10_000).jdbc(self.url, name, properties=dict(self.properties))
+        return rows.selectExpr(*[f"CAST({column} AS {spec.kind}) AS {column}" for column, spec in _SERVING_TABLES[name].fields.items()])
+
+    def row_count(self, name: str) -> int:
+        """A table's rows, counted by the database."""
+        with self._transaction() as statement:
+            counted = statement.executeQuery(f"SELECT count(*) FROM {_SERVING_TABLES[name].name}")
+            counted.next()
+            return counted.getLong(1)
+
+    def _swap_in(self, table: BatchTable, stage: str) -> None:
+        values = ", ".join(f'CAST("{name}" AS {self._column_type(spec)})' for name, spec in table.fields.items())
+        batches = f'SELECT DISTINCT "{table.batch_column}" FROM {stage}'
+        with self._transaction() as statement:
+            statement.execute(f"DELETE FROM {table.name} WHERE {table.batch_column} IN ({batches})")
+            statement.execute(f"INSERT INTO {table.name} ({', '.join(table.fields)}) SELECT DISTINCT {values} FROM {stage}")
+
+    def _column_type(self, spec: Field) -> str:
+        if spec.kind == "string":
+            # Derby counts UTF-16 units, of which one character may take two.
+            return f"VARCHAR({spec.limit * (2 if self.url.startswith('jdbc:derby:') else 1)})"
+        return _MONEY_TYPE if spec.is_money else _SQL_TYPES[spec.kind]
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        """A JDBC statement whose work is committed at the end of the block, or undone if it raises."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+
+def _has_table(connection, name: str) -> bool:
+    catalog = connection.getMetaData()
+    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as tables:
+        return tables.next()
+
+
+@contextmanager
+def open_serving_database(spark: SparkSession) -> Iterator[ServingDatabase]:
+    """The configured database or, in local mode, a new embedded Derby one that is closed after the block."""
+    configured = ServingDatabase.configured(spark)
+    if configured:
+        yield configured
+        return
+    folder = urlparse(new_folder(spark, "derby"))
+    if not is_single_process(spark) or folder.scheme not in ("", "file"):
+        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
+    java = spark._jvm.java
+    os.makedirs(folder.path)
+    java.lang.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    url = f"jdbc:derby:{folder.path}/serving"
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield ServingDatabase(spark, url)
+    finally:
+        try:
+            java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+        except Py4JJavaError as outcome:
+            # Derby reports even a clean shutdown as an exception.
+            if outcome.java_exception.getSQLState() != _DERBY_SHUT_DOWN:
+                raise
+
+
+@dataclass(frozen=True)
+class DocumentDatabase:
+    """The four collections, written through a Spark connector that replaces documents by their _id."""
+
+    options: Mapping[str, str] = field(repr=False)
+    format: str = "mongodb"
+    table_names = tuple(_DOCUMENT_KEYS)
+
+    def load(self, name: str, rows: DataFrame, commit: Commit) -> None:
+        """Collections have no constraints, so nothing is refused."""
+        documents = rows.withColumn("_id", F.to_json(F.struct(*_DOCUMENT_KEYS[name]), _ID_FORMAT))
+        documents.write.format(self.format).options(**self.options, collection=name).mode("append").save()

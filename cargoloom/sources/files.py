@@ -1,0 +1,58 @@
+"""The few file operations that jobs need besides Spark's readers and writers, on any Hadoop file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder and the entries directly or indirectly inside it, addressed by relative name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._file_system.exists(self._entry(name))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The last path segments of the entries that match a glob pattern, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._file_system.globStatus(self._entry(pattern)) or ())
+
+    def size(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a file appear with its whole content, or raise FileExistsError."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._entry(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft its final name in one step, or raise FileExistsError."""
+        if self.exists(name) or not self._file_system.rename(self._entry(draft), self._entry(name)):
+            failure = FileExistsError if self.exists(name) else OSError
+            raise failure(f"Cannot publish {self.path}/{name}")
+
+    def set_modified(self, name: str, epoch_seconds: int) -> None:
+        """Set a file's modification time, or raise OSError on a file system that ignores the request."""
+        entry, millis = self._entry(name), epoch_seconds * 1000
+        self._file_system.setTimes(entry, millis, -1)
+        if self._file_system.getFileStatus(entry).getModificationTime() != millis:
+            raise OSError(f"The file system of {self.path} does not keep modification times.")

@@ -1,0 +1,188 @@
+"""Parquet tables that change together or not at all.
+
+One micro-batch feeds a dozen tables, and a rebuild swaps four while reports read them. Plain
+appends and overwrites would expose, and after a crash keep, half of such a change. So Spark writes
+every change into fresh folders, and one small JSON file, written last, names the folders that make
+up each table:
+
+    <root>/data/<write id>/table=<name>/*.parquet
+    <root>/commits/<version>.json
+
+Nothing is ever overwritten or deleted. A reader keeps its version for as long as it likes, and what
+a failed attempt wrote is never listed.
+"""
+
+import json
+import threading
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any, Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cargoloom.session import new_folder
+from cargoloom.sources.files import Folder
+
+Mode = Literal["append", "replace"]
+
+
+class ConflictError(RuntimeError):
+    """Another writer changed a table while this commit was being prepared."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """All tables of a store, and the notes that jobs keep with them, as of one version."""
+
+    store: "Store"
+    version: int
+    tables: Mapping[str, dict]
+    notes: Mapping[str, Any]
+
+    def folders(self, table: str) -> list[str]:
+        """The table's folders, oldest first; none if it was never written."""
+        return self.tables[table]["folders"] if table in self.tables else []
+
+    def read(self, table: str, newest_only: bool = False) -> DataFrame:
+        """The table's rows, or only those of its last write."""
+        if table not in self.tables:
+            raise LookupError(f"There is no table {table} in {self.store.root.path}")
+        folders = self.folders(table)
+        return self.store.scan(self.tables[table]["schema"], folders[-1:] if newest_only else folders)
+
+
+class Commit:
+    """Changes in preparation. Different tables may be written from different threads."""
+
+    def __init__(self, base: Snapshot):
+        self.base = base
+        self.tables: dict[str, dict] = {}
+        self.notes: dict[str, Any] = {}
+        self._store = base.store
+
+    def write(self, table: str, rows: DataFrame, mode: Mode) -> DataFrame:
+        """Add rows to a table or replace its content. Returns them as read from the new files."""
+        folder = f"{self._new_folder()}/table={table}"
+        rows.write.parquet(self._store.path(folder))
+        return self._register(table, rows.schema, [folder], self._kept(table, mode))
+
+    def write_routed(
+        self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]], mode: Mode
+    ) -> dict[str, DataFrame]:
+        """Write to several tables in one pass: `route` names each row's table, `columns` what each shows."""
+        parent = self._new_folder()
+        rows.withColumn("table", route).write.partitionBy("table").parquet(self._store.path(parent))
+        written = {}
+        for table, names in columns.items():
+            folder = f"{parent}/table={table}"
+            schema = StructType([rows.schema[name] for name in names])
+            folders = [folder] if self._store.root.exists(folder) else []
+            written[table] = self._register(table, schema, folders, self._kept(table, mode))
+        return written
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
+        """Keep a table in one folder per value of a column, replacing only the values that the rows have."""
+        parent = f"{self._new_folder()}/table={table}"
+        rows.write.partitionBy(column).parquet(self._store.path(parent))
+        partitions = self._store.root.matching(f"{parent}/{column}=*")
+        kept = [folder for folder in self.folders(table) if folder.rpartition("/")[2] not in partitions]
+        self._register(table, rows.schema, [f"{parent}/{partition}" for partition in partitions], kept)
+
+    def clear(self, table: str) -> None:
+        """Empty a table if it exists."""
+        if table in self.base.tables:
+            self.tables[table] = {**self.base.tables[table], "folders": []}
+
+    def folders(self, table: str) -> list[str]:
+        """The table's folders as they will be once this commit is published."""
+        return self.tables[table]["folders"] if table in self.tables else self.base.folders(table)
+
+    def read(self, table: str) -> DataFrame:
+        """The table as it will be once this commit is published."""
+        entry = self.tables.get(table)
+        return self._store.scan(entry["schema"], entry["folders"]) if entry else self.base.read(table)
+
+    def _new_folder(self) -> str:
+        return f"data/write=v{self.base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _kept(self, table: str, mode: Mode) -> list[str]:
+        return self.folders(table) if mode == "append" else []
+
+    def _register(self, table: str, schema: StructType, added: list[str], kept: list[str]) -> DataFrame:
+        self.tables[table] = {"schema": schema.jsonValue(), "folders": kept + added}
+        return self._store.scan(schema.jsonValue(), added)
+
+
+class Store:
+    """The tables under one root folder; without a root, under a new one in the shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = Folder(spark, root or new_folder(spark, "store"))
+        self._publishing = threading.Lock()
+
+    def path(self, name: str) -> str:
+        return f"{self.root.path}/{name}"
+
+    def snapshot(self) -> Snapshot:
+        """The newest published state."""
+        version = self._newest_version()
+        if version == 0:
+            return Snapshot(self, 0, {}, {})
+        return Snapshot(self, version, **json.loads(self.root.read_text(_commit_file(version))))
+
+    def read(self, table: str) -> DataFrame:
+        return self.snapshot().read(table)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace one table and return it as read back."""
+        with self.commit() as commit:
+            return commit.write(table, rows, "replace")
+
+    @contextmanager
+    def commit(self) -> Iterator[Commit]:
+        """Publish everything written inside the block as one version, or nothing if the block raises."""
+        commit = Commit(self.snapshot())
+        yield commit
+        if commit.tables or commit.notes:
+            with self._publishing:
+                self._publish(commit)
+
+    def scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the store's folders. Filters on a partition column skip whole folders."""
+        fields = StructType.fromJson(schema)
+        if not folders:
+            return self.spark.createDataFrame([], fields).limit(0)
+        reader = self.spark.read.schema(fields).option("basePath", self.path("data"))
+        return reader.parquet(*map(self.path, folders)).drop("write", "table")
+
+    def _publish(self, commit: Commit) -> None:
+        newest = commit.base
+        while True:
+            content = {"tables": {**newest.tables, **commit.tables}, "notes": {**newest.notes, **commit.notes}}
+            try:
+                return self.root.create_text(_commit_file(newest.version + 1), json.dumps(content))
+            except FileExistsError:
+                newest = self.snapshot()
+            changed = [table for table in commit.tables if newest.folders(table) != commit.base.folders(table)]
+            if changed:
+                raise ConflictError(f"Changed by another writer: {', '.join(changed)}")
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the newest is found by bisection instead of listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self.root.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:08d}.json"
