@@ -78,8 +78,9 @@ class ServingDatabase:
         """Make the rows the table's content for their batches.
 
         Tasks fill a staging table in parallel. One transaction then swaps the batches in, so readers
-        never see part of one, and DISTINCT undoes a task that ran twice. Rows that lack a key or
-        exceed a limit go to the store's table <name>_refused. `rows` is read twice.
+        never see part of one. Staged rows are numbered, which lets DISTINCT undo a task that ran
+        twice; for that, `rows` must come from files or a checkpoint. Rows that lack a key or exceed
+        a limit go to the store's table <name>_refused.
         """
         table = _SERVING_TABLES[name]
         judged = table.checked(rows).withColumn("violation", table.violation(check_lengths=True))
@@ -87,6 +88,7 @@ class ServingDatabase:
 
         stage = f"stage_{uuid.uuid4().hex}"
         accepted = judged.where("violation IS NULL").selectExpr(
+            "monotonically_increasing_id() AS row_no",
             *[f"try_cast({column} AS {_MONEY_TYPE}) AS {column}" if spec.is_money else column for column, spec in table.fields.items()]
         )
         writer = accepted.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
@@ -111,11 +113,13 @@ class ServingDatabase:
             return counted.getLong(1)
 
     def _swap_in(self, table: BatchTable, stage: str) -> None:
-        values = ", ".join(f'CAST("{name}" AS {self._column_type(spec)})' for name, spec in table.fields.items())
+        values = ", ".join(f'CAST("{name}" AS {self._column_type(spec)}) AS {name}' for name, spec in table.fields.items())
+        staged = f'SELECT DISTINCT "row_no", {values} FROM {stage}'
+        columns = ", ".join(table.fields)
         batches = f'SELECT DISTINCT "{table.batch_column}" FROM {stage}'
         with self._transaction() as statement:
             statement.execute(f"DELETE FROM {table.name} WHERE {table.batch_column} IN ({batches})")
-            statement.execute(f"INSERT INTO {table.name} ({', '.join(table.fields)}) SELECT DISTINCT {values} FROM {stage}")
+            statement.execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM ({staged}) staged")
 
     def _column_type(self, spec: Field) -> str:
         if spec.kind == "string":
