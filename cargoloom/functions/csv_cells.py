@@ -1,19 +1,20 @@
 """Cutting CSV lines into cells and converting cells to typed values.
 
-Spark's CSV reader fits each line to one fixed schema. Exports differ in layout from file to file,
-and a line is judged by how many cells it really has, so lines become arrays of any length here.
+Exports differ in layout from file to file, and a line is judged by how many cells it really has.
+from_csv pads or cuts every line to its schema, so an end mark is appended as one more cell.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions.times import parse_order_time
 
 EXPORT_ENCODING = "ISO-8859-1"
 
-# Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+# Latin-1 lacks this character, so no export can contain it.
+_END_MARK = "∎"
+# Quotes are escaped by doubling and in no other way.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": _END_MARK}
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
 
@@ -22,25 +23,35 @@ def line_text(line_bytes: Column | str) -> Column:
     return F.decode(line_bytes, EXPORT_ENCODING)
 
 
-def split_cells(text: Column | str) -> Column:
-    """The cells of a line with their quoting removed. An empty line has none."""
-    cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CELL), 1)
-    return F.when(F.octet_length(text) > 0, F.transform(cells, _unquote)).otherwise(F.array())
+def most_cells(text: Column) -> Column:
+    """An upper bound for the number of cells in a line."""
+    return F.regexp_count(text, F.lit(",")) + 1
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def with_cells(lines: DataFrame, text: Column, width: int) -> DataFrame:
+    """Add `cells`: the line's cells with their quoting removed, empty ones as null. An empty line has none.
+
+    A line of more than `width` cells, or with a quote that never closes, shows as `width` + 1 cells.
+    """
+    names = [f"c{place}" for place in range(width + 1)]
+    marked = F.concat(text, F.when(F.octet_length(text) > 0, f",{_END_MARK}").otherwise(_END_MARK))
+    length = f"coalesce(nullif(int(array_position(_padded, '{_END_MARK}')), 0) - 1, {width + 1})"
+    return (
+        lines.withColumn("_record", F.from_csv(marked, ", ".join(f"{name} string" for name in names), _CSV_OPTIONS))
+        .withColumn("_padded", F.expr("array(_record.*)"))
+        .withColumn("cells", F.expr(f"slice(_padded, 1, {length})"))
+        .drop("_record", "_padded")
+    )
 
 
 def convert_cell(name: str, kind: str) -> Column:
     """The text column as a value of the given type, null if it is none. Integers drop their fraction."""
     if kind == "string":
-        return F.expr(name)
+        return F.col(name)
     if kind == "timestamp":
         return parse_order_time(name)
     is_number = f"{name} RLIKE r'{_PLAIN_DECIMAL}'"
     if kind == "double":
         number = f"try_cast({name} AS double)"
-        return F.expr(f"CASE WHEN abs({number}) < double('Infinity') AND {is_number} THEN {number} END")
+        return F.expr(f"CASE WHEN {is_number} AND abs({number}) < double('Infinity') THEN {number} END")
     return F.expr(f"CASE WHEN {is_number} THEN try_cast(substring_index({name}, '.', 1) AS {kind}) END")

@@ -8,12 +8,16 @@ trails it, and where the kind of a value matters its strings are marked beforeha
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING_MARK = "$"
+STRING_MARK = " "
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
+def payload_text(raw_value: Column | str) -> Column:
+    """A payload as text, null if it is not UTF-8."""
+    return F.try_validate_utf8(raw_value)
+
+
 def parse_payload(payload: Column, value_type: str) -> Column:
     """Parse JSON text as the given type; pass the resulting column to `parsed_object`.
 
@@ -28,24 +32,26 @@ def parsed_object(name: str) -> Column:
     return F.expr(f"CASE WHEN size({name}.items) = 2 THEN {name}.items[0] END")
 
 
-def payload_text(raw_value: Column | str) -> Column:
-    """A payload as text, null if it is not UTF-8."""
-    return F.try_validate_utf8(raw_value)
+def mark_strings(payload: Column) -> Column:
+    """JSON text in which every string, keys included, begins with STRING_MARK.
 
+    The mark goes after every quote. Being a blank, it does no harm after a closing one.
+    """
+    return F.replace(payload, F.lit('"'), F.lit(f'"{STRING_MARK}'))
 
-def mark_strings(payload: Column) -> Column:
-    """JSON text with STRING_MARK put at the start of every string, keys included."""
-    return F.regexp_replace(payload, _STRING_LITERAL, rf'"\{STRING_MARK}$1"')
+
+def unmarked(string: Column) -> Column:
+    """A string that was read after `mark_strings`, as it was before."""
+    return F.replace(F.substr(string, F.lit(2)), F.lit(f'"{STRING_MARK}'), F.lit('"'))
 
 
 def json_kind(token: Column) -> Column:
     """The JSON kind of a value that was read as text after `mark_strings`."""
-    first = F.substring(token, 1, 1)
     return (
-        F.when(first == STRING_MARK, "string")
+        F.when(token.startswith(STRING_MARK), "string")
         .when(token.isNull(), "null")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
         .otherwise("number")
     )

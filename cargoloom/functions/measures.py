@@ -49,6 +49,11 @@ def total_sales() -> Column:
     return F.sum(finite("sales")).alias("total_sales")
 
 
+def summed(*names: str) -> list[Column]:
+    """Aggregates: each column's sum under the column's own name, to add up figures that are sums already."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
 def sum_and_count(value: Column | str, prefix: str) -> list[Column]:
     """Aggregates: the two parts of a mean, which unlike the mean can be added up again later."""
     return [F.sum(value).alias(f"{prefix}_sum"), F.count(value).alias(f"{prefix}_count")]
@@ -61,7 +66,11 @@ def delivery_days() -> list[Column]:
 
 def city_key() -> list[Column]:
     """A customer's city. State and country belong to it because city names repeat."""
-    return [F.expr("customer_city AS city_name"), F.expr("customer_state AS state"), F.expr("customer_country AS country")]
+    return [
+        F.expr("customer_city AS city_name"),
+        F.expr("customer_state AS state"),
+        F.expr("customer_country AS country"),
+    ]
 
 
 def route_key() -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_SHIFT = 6
+_STRETCH_SHIFT = 17
 
 
 def offset_block() -> Column:
@@ -15,6 +16,11 @@ def offset_block() -> Column:
     return F.shiftright("kafka_offset", BLOCK_SHIFT).alias("offset_block")
 
 
+def offset_stretch() -> Column:
+    """The stretch of 131,072 offsets that holds the message. Windows cover a stretch, never a whole partition."""
+    return F.shiftright("kafka_offset", _STRETCH_SHIFT).alias("stretch")
+
+
 def offset_bit() -> Column:
     """The message's bit within its block."""
     return F.expr(f"shiftleft(1L, int(kafka_offset & {2**BLOCK_SHIFT - 1}))")

@@ -24,7 +24,8 @@ def cluster_cities(shipments: DataFrame, clusters: int = 5, least_rows: int = 5,
     split, it runs from several starts side by side and the tightest result wins.
     """
     cities = cut_lineage(
-        shipments.where(F.expr("customer_city IS NOT NULL AND days_for_shipping_real IS NOT NULL") & finite("sales").isNotNull())
+        shipments.withColumn("sales", finite("sales"))
+        .dropna(subset=["customer_city", "days_for_shipping_real", "sales"])
         .groupBy(F.col("customer_city").alias("city_name"))
         .agg(
             F.avg("days_for_shipping_real").alias("avg_delivery_days"),

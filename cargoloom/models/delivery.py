@@ -28,7 +28,11 @@ def order_day() -> Column:
 
 def circumstances() -> dict[str, Column]:
     """What slows or speeds a shipment besides its carrier, as text."""
-    return {"origin": F.col("order_country"), "weekday": F.expr("string(dayofweek(order_day))"), "month": F.expr("string(month(order_day))")}
+    return {
+        "origin": F.col("order_country"),
+        "weekday": F.expr("string(dayofweek(order_day))"),
+        "month": F.expr("string(month(order_day))"),
+    }
 
 
 def _traits() -> dict[str, Column]:
@@ -67,5 +71,5 @@ def with_baseline_days(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Add baseline_days: the carrier's mean days in the history, or everyone's for a null or new carrier."""
     carriers = Lookup(history.groupBy("shipping_mode").agg(*m.delivery_days()), ["shipping_mode"])
     overall = carriers.rows.agg(F.try_divide(F.sum("days_sum"), F.sum("days_count"))).first()[0]
-    baseline = F.coalesce(F.try_divide("days_sum", "days_count"), F.lit(overall))
-    return carriers.join(lines, spread_by=["record_id"], how="left").select(*lines.columns, baseline.alias("baseline_days"))
+    baseline = F.coalesce(F.try_divide("days_sum", "days_count"), F.lit(overall)).alias("baseline_days")
+    return carriers.join(lines, spread_by=["record_id"], how="left").select(*lines.columns, baseline)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.session import cut_lineage
-from cargoloom.sources.store import Store
+from cargoloom.sinks.warehouse import Warehouse
 
 _FEATURE_SLOTS = 2**14
 _ITERATIONS = 25
@@ -34,8 +34,8 @@ class Predictor:
     is_probability: bool
     traits: Callable[[], dict[str, Column]]
 
-    def train(self, rows: DataFrame, store: Store) -> str:
-        """Fit a model, save it in a new folder of the store, and return that path.
+    def train(self, rows: DataFrame, warehouse: Warehouse) -> str:
+        """Fit a model, save it in a new folder of the warehouse, and return that path.
 
         Rows that agree in all traits become one weighted row first, so the history is read once and
         the optimizer's passes do not grow with it.
@@ -53,7 +53,7 @@ class Predictor:
             raise ValueError(f"There are no rows to learn {self.output} from.")
         learner = LogisticRegression(family="binomial") if self.is_probability else LinearRegression()
         learner.setParams(weightCol="weight", regParam=_PRIOR_ROWS / row_count, standardization=False, maxIter=_ITERATIONS)
-        path = store.path(f"models/{self.output}-{uuid.uuid4().hex[:12]}")
+        path = warehouse.path(f"models/{self.output}-{uuid.uuid4().hex[:12]}")
         learner.fit(cells).save(path)
         return path
 

@@ -1,42 +1,42 @@
-"""Measuring models on held-out rows, and keeping the findings with the store."""
+"""Measuring models on held-out rows, and keeping the findings in the warehouse."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoloom.sources.store import Store
+from cargoloom.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _SCORE_STEPS = 10_000
 
 
-def record(store: Store, name: str, facts: Mapping[str, object]) -> None:
-    """Log facts about a model, and keep them as the store's note of that name."""
-    log.info("%s: %s", name, dict(facts))
-    with store.commit() as commit:
-        commit.notes[name] = dict(facts)
-
-
-def ranking_quality(scored: DataFrame, outcome: str, score: str) -> dict[str, float | None]:
-    """How well a probability separates a boolean outcome, and how its mean compares with the outcome's share.
+def ranking_quality(scored: DataFrame, outcome: str, score: str) -> DataFrame:
+    """One row on how well a probability separates a boolean outcome, and how its mean meets the outcome's share.
 
     The area under the ROC curve comes from a histogram of the scores, so the rows are never sorted.
     """
     steps = scored.groupBy(F.floor(F.col(score) * _SCORE_STEPS).alias("step")).agg(
-        F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"), F.sum(score).alias("scores")
+        F.count_if(outcome).alias("positives"),
+        F.count_if(~F.col(outcome)).alias("negatives"),
+        F.sum(score).alias("scores"),
     )
     outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    quality = steps.withColumn("outranked", outranked).selectExpr(
+    return steps.withColumn("outranked", outranked).selectExpr(
         "try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives)) AS area_under_roc",
         "sum(positives) / sum(positives + negatives) AS positive_share",
         "sum(scores) / sum(positives + negatives) AS mean_score",
     )
-    return quality.first().asDict()
 
 
-def mean_absolute_errors(scored: DataFrame, actual: str, *estimates: str) -> dict[str, float | None]:
-    """Each estimate's mean absolute error, under the estimate's name with '_error'."""
-    return scored.selectExpr(*[f"avg(abs({name} - {actual})) AS {name}_error" for name in estimates]).first().asDict()
+def mean_absolute_errors(scored: DataFrame, actual: str, *estimates: str) -> DataFrame:
+    """One row with each estimate's mean absolute error, under the estimate's name with '_error'."""
+    return scored.selectExpr(*[f"avg(abs({name} - {actual})) AS {name}_error" for name in estimates])
+
+
+def record(warehouse: Warehouse, name: str, findings: DataFrame, model_path: str | None = None) -> None:
+    """Write a row of findings as the table <name>_quality, with the path of the model they are about, and log it."""
+    if model_path:
+        findings = findings.withColumn("model_path", F.lit(model_path))
+    log.info("%s: %s", name, warehouse.replace(f"{name}_quality", findings).first().asDict())

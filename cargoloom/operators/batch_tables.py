@@ -1,16 +1,17 @@
-"""The ten tables derived from each batch of shipments: their columns, their constraints, and writing them."""
+"""The ten tables derived from each batch of shipments: their columns, their constraints and their rows."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargoloom.functions.times import JSON_TIMES
 from cargoloom.operators import figures
-from cargoloom.session import cut_lineage, run_together
-from cargoloom.sources.store import Commit, Mode, Store
+from cargoloom.session import cached
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,14 @@ class BatchTable:
     fields: Mapping[str, Field]
     sources: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def required_keys(self) -> list[str]:
+        """The keys that a row must have although an event may lack them."""
+        return [name for name, spec in self.fields.items() if spec.required and spec.kind == "string"]
+
     @property
     def rejects_name(self) -> str:
+        """The table that takes the rows without such a key."""
         return f"{self.name}_rejected"
 
     def rows(self, shipments: DataFrame) -> DataFrame:
@@ -243,30 +250,40 @@ SERVING_TABLES = (
 BATCH_TABLES = AGGREGATE_COLLECTIONS + SERVING_TABLES
 
 
-def build_tables(shipments: DataFrame, tables: Sequence[BatchTable]) -> list[DataFrame]:
-    """The rows of each table. Figures that several of them show are aggregated only once."""
-    shared = [build for build, users in Counter(table.build for table in tables).items() if users > 1]
-    computed = run_together(shipments.sparkSession, [partial(cut_lineage, build(shipments)) for build in shared])
-    ready = dict(zip(shared, computed))
-    return [table.conform(ready[table.build]) if table.build in ready else table.rows(shipments) for table in tables]
-
+@contextmanager
+def derive_tables(shipments: DataFrame, tables: Sequence[BatchTable]) -> Iterator[dict[str, DataFrame]]:
+    """Each table's rows by its name, to be written inside the block.
 
-def write_tables(commit: Commit, shipments: DataFrame, tables: Sequence[BatchTable], mode: Mode) -> list[DataFrame]:
-    """Write the tables side by side and return each one's new rows as read back.
-
-    A row without a required key goes to the table's `rejects_name`, and its batch goes on without it.
+    Rows without a required key come under the table's `rejects_name`, and their batch goes on
+    without them. Figures that several tables show are aggregated only once.
     """
+    with ExitStack() as caches:
+        built = {
+            build: caches.enter_context(cached(build(shipments))) if users > 1 else build(shipments)
+            for build, users in Counter(table.build for table in tables).items()
+        }
+        derived = {}
+        for table in tables:
+            rows, violation = table.conform(built[table.build]), table.violation()
+            derived[table.name] = rows.where(violation.isNull())
+            if table.required_keys:
+                derived[table.rejects_name] = rows.withColumn("violation", violation).where("violation IS NOT NULL")
+        yield derived
 
-    def write(table: BatchTable, rows: DataFrame) -> DataFrame:
-        route = F.expr(f"if(violation IS NULL, '{table.name}', '{table.rejects_name}')")
-        columns = {table.name: list(table.fields), table.rejects_name: [*table.fields, "violation"]}
-        return commit.write_routed(rows.withColumn("violation", table.violation()), route, columns, mode)[table.name]
-
-    writes = [partial(write, table, rows) for table, rows in zip(tables, build_tables(shipments, tables))]
-    return run_together(shipments.sparkSession, writes)
 
+def refused_rows(written: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the serving tables among `derive_tables`' that a relational database would not take.
 
-def backfill(store: Store, shipments: DataFrame, table: BatchTable, *more_tables: BatchTable) -> DataFrame:
-    """Replace tables with the figures of all stored batches, and return the first as read back."""
-    with store.commit() as commit:
-        return write_tables(commit, shipments, (table, *more_tables), "replace")[0]
+    Each comes as table_name, violation and row_json.
+    """
+    refused = [
+        written[name].select(
+            F.lit(table.name).alias("table_name"),
+            table.violation(check_lengths=True).alias("violation"),
+            F.to_json(F.struct(*table.fields), JSON_TIMES).alias("row_json"),
+        )
+        for table in SERVING_TABLES
+        for name in (table.name, table.rejects_name)
+        if name in written
+    ]
+    return reduce(DataFrame.union, refused).where("violation IS NOT NULL")

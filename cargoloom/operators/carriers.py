@@ -1,4 +1,4 @@
-"""How carriers perform: by status, by days past schedule, by month, by route and by backlog.
+"""How carriers perform: by status, by days past schedule, by origin, by month, by route and by backlog.
 
 Every function aggregates the shipments first; windows only ever see the aggregated rows.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
-from cargoloom.functions.numbers import percent
+from cargoloom.functions.numbers import percent, pooled_mean
 from cargoloom.functions.times import month_number, parse_order_time, utc_date, utc_month
 from cargoloom.operators.ranking import top_per_group
 from cargoloom.operators.rows import with_values
@@ -50,6 +50,38 @@ def days_late_distribution(shipments: DataFrame) -> DataFrame:
     )
 
 
+def promise_advice(shipments: DataFrame, service_level_pct: int = 90) -> DataFrame:
+    """Per carrier and country of origin: how often the promised days were kept, and what to promise instead.
+
+    advised_days is the least number of days within which the wanted share of the lines was shipped.
+    Canceled lines, and those without a promise or with negative days, are left out.
+    """
+    lane = ["shipping_mode", "origin_country"]
+    of_lane = Window.partitionBy(*lane)
+    lines_so_far, all_lines = F.sum("lines").over(of_lane.orderBy("days")), F.sum("lines").over(of_lane)
+    return (
+        shipments.where(~m.is_canceled())
+        .selectExpr(
+            "shipping_mode",
+            "order_country AS origin_country",
+            "days_for_shipping_real AS days",
+            "days_for_shipment_scheduled AS promised",
+        )
+        .dropna()
+        .where("days >= 0")
+        .groupBy(*lane, "days")
+        .agg(m.row_count("lines"), F.expr("count_if(days <= promised) AS kept"), *m.summed("promised"))
+        .withColumn("is_enough", 100 * lines_so_far >= service_level_pct * all_lines)
+        .groupBy(*lane)
+        .agg(
+            F.sum("lines").alias("shipment_count"),
+            pooled_mean("promised", "lines").alias("avg_promised_days"),
+            percent(F.sum("kept"), F.sum("lines")).alias("promise_kept_pct"),
+            F.expr("min(days) FILTER (WHERE is_enough) AS advised_days"),
+        )
+    )
+
+
 def monthly_trend(shipments: DataFrame) -> DataFrame:
     """Each carrier's delayed share per order month, in the calendar month before, and over three months."""
     by_month = Window.partitionBy("shipping_mode").orderBy(month_number("order_month"))
@@ -85,10 +117,16 @@ def _carrier_routes(shipments: DataFrame) -> DataFrame:
 def worst_routes(shipments: DataFrame, limit: int = 10, least_rows: int = LEAST_ROUTE_ROWS) -> DataFrame:
     """The routes on which each carrier is most often late, beside its delayed share on all routes."""
     routes = _carrier_routes(shipments)
-    overall = routes.groupBy("shipping_mode").agg(percent(F.sum("delayed"), F.sum("shipment_count")).alias("carrier_delayed_pct"))
+    overall = routes.groupBy("shipping_mode").agg(
+        percent(F.sum("delayed"), F.sum("shipment_count")).alias("carrier_delayed_pct")
+    )
+    qualifying = routes.where(f"shipment_count >= {least_rows} AND delayed > 0")
     order = [F.desc("delayed_pct"), F.desc("shipment_count"), "origin_city", "destination_city"]
-    worst = top_per_group(routes.where(f"shipment_count >= {least_rows} AND delayed > 0"), ["shipping_mode"], order, limit)
-    return worst.join(overall, "shipping_mode").select("shipping_mode", "list_rank", *routes.columns[1:], "carrier_delayed_pct")
+    return (
+        top_per_group(qualifying, ["shipping_mode"], order, limit)
+        .join(overall, "shipping_mode")
+        .select("shipping_mode", "list_rank", *routes.columns[1:], "carrier_delayed_pct")
+    )
 
 
 def best_per_route(shipments: DataFrame, least_rows: int = LEAST_ROUTE_ROWS) -> DataFrame:

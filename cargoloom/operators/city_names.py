@@ -1,10 +1,13 @@
 """Merging the spellings of a city, so that city and route figures stop splitting."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.names import match_key, one_letter_short, repair_encoding
+from cargoloom.operators import reports
 from cargoloom.operators.skew import Lookup
 from cargoloom.session import cut_lineage
 
@@ -79,11 +82,14 @@ def _typos(places: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def with_canonical_cities(shipments: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The shipments with both cities replaced by their canonical_city from `resolve_cities`."""
-    canonical = Lookup(resolved.select("city_name", "canonical_city"), ["city_name"])
-    rows = shipments
-    for end in ("order_city", "customer_city"):
-        joined = canonical.join(rows.withColumnRenamed(end, "city_name"), spread_by=["record_id"], how="left")
-        rows = joined.drop("city_name").withColumnRenamed("canonical_city", end)
-    return rows.select(*shipments.columns)
+def canonical_routes(shipments: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Every route's lines, mean days and sales, between the canonical cities from `resolve_cities`.
+
+    Lines are added up per route as spelled, and only those sums are looked up and added again.
+    """
+    canonical = Lookup(resolved.select("city_name", "canonical_city").dropna(), ["city_name"])
+    routes = shipments.groupBy(*m.route_key()).agg(m.row_count("shipment_count"), m.total_sales(), *m.delivery_days())
+    for end, other_end in permutations(("origin_city", "destination_city")):
+        joined = canonical.join(routes.withColumnRenamed(end, "city_name"), spread_by=[other_end])
+        routes = joined.drop("city_name").withColumnRenamed("canonical_city", end)
+    return reports.routes(routes)

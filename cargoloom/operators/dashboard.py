@@ -17,8 +17,8 @@ PANEL_LINES = 10
 def panels(read: Callable[[str], DataFrame]) -> DataFrame:
     """Rows of panel, list_rank, label and metric.
 
-    `read` gives a table by its name. Pass a snapshot's `read`, or `tables_of`, so that all panels
-    show the same moment.
+    `read` gives a table by its name. It should show all tables as of one moment, as `tables_of` and
+    ingest's `ingested_tables` do.
     """
     category_sales = (
         read("category_analytics")
@@ -27,13 +27,15 @@ def panels(read: Callable[[str], DataFrame]) -> DataFrame:
     )
     chart = top(category_sales, [F.desc("sales"), "category_name"], reports.CHART_CATEGORIES)
     headline = reports.latest_stats(read("shipment_stats")).withColumn("list_rank", F.lit(1))
+    hours = reports.hourly_series(read("hourly_shipments"))
+    recent = reports.recent_shipments(read("shipments"), PANEL_LINES)
     parts = [
         _panel("stats", headline, F.lit("total_shipments"), "total_shipments"),
         _panel("carriers", reports.carriers(read("carrier_performance")), "carrier_name", "total_shipments"),
         _panel("categories", chart, "category_name", "sales"),
         _panel("cities", reports.cities(read("city_stats")), "city_name", "total_shipments"),
-        _panel("hourly", reports.hourly_series(read("hourly_shipments")), utc_hour_label("hour_timestamp"), "shipment_count"),
-        _panel("recent", reports.recent_shipments(read("shipments"), PANEL_LINES), "shipment_id", "late_delivery_risk"),
+        _panel("hourly", hours, utc_hour_label("hour_timestamp"), "shipment_count"),
+        _panel("recent", recent, "shipment_id", "late_delivery_risk"),
         _panel("delayed", reports.longest_delays(read("delayed_shipments"), PANEL_LINES), "shipment_id", "delay_days"),
     ]
     return reduce(DataFrame.union, parts)

@@ -122,11 +122,15 @@ def carrier_sample(shipments: DataFrame, size: int, seed: int) -> DataFrame:
         .count()
         .withColumn("rows_below", so_far - F.col("count"))
         .groupBy("shipping_mode")
-        .agg(F.sum("count").alias("carrier_rows"), F.expr(f"max(_magnitude) FILTER (WHERE rows_below < {size}) AS _cut_off"))
+        .agg(
+            F.sum("count").alias("carrier_rows"),
+            F.expr(f"max(_magnitude) FILTER (WHERE rows_below < {size}) AS _cut_off"),
+        )
     )
     candidates = Lookup(cut_offs, ["shipping_mode"]).join(lines, spread_by=["record_id"]).where("_magnitude <= _cut_off")
     drawn = top_per_group(candidates, ["shipping_mode"], ["_draw", "record_id"], size)
-    return drawn.selectExpr(*shipments.columns, "carrier_rows", f"carrier_rows / least(carrier_rows, {size}) AS sample_weight")
+    weight = f"carrier_rows / least(carrier_rows, {size}) AS sample_weight"
+    return drawn.selectExpr(*shipments.columns, "carrier_rows", weight)
 
 
 def sample_estimates(sample: DataFrame) -> DataFrame:

@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from cargoloom.functions.json_text import STRING_MARK, mark_strings, parse_payload, parsed_object, payload_text
 from cargoloom.functions.numbers import finite
+from cargoloom.operators.rows import computed_once
 from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID, NUMERIC_EVENT_FIELDS, json_key
 
 POSITION = (*MESSAGE_ID, "kafka_timestamp")
-QUARANTINE_COLUMNS = (*POSITION, "reason", "bad_fields", "payload_bytes", "raw_value")
+
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+
+def plain_value(field: str, source: str | None = None) -> Column:
+    """An event field, from its own column or another source, with NaN and infinities as null."""
+    return (finite if EVENT_FIELDS[field] == "double" else F.expr)(source or field)
 
 
 def encode_event() -> Column:
     """A row's event fields as one line of UTF-8 JSON. NaN and infinities, which JSON lacks, become null."""
-    members = [_clean(name).alias(json_key(name)) for name in EVENT_FIELDS]
+    members = [plain_value(name).alias(json_key(name)) for name in EVENT_FIELDS]
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).cast("binary").alias("raw_value")
 
 
@@ -25,26 +32,16 @@ def trace_headers(*names: str) -> Column:
     return F.expr(f"array({', '.join(headers)}) AS headers")
 
 
-def header_value(name: str) -> Column:
-    """The text of one of a message's headers."""
-    return F.expr(f"string(map_from_entries(headers)['{name}'])")
+def header_value(name: str, kind: str = "string") -> Column:
+    """One of the columns that `trace_headers` put into a message."""
+    return F.expr(f"try_cast(string(get(filter(headers, h -> h.key = '{name}'), 0).value) AS {kind}) AS {name}")
 
 
 def fingerprint(fields: Iterable[str]) -> Column:
-    """A SHA-256 digest that stands for the given event fields in shuffles and in remembered state.
-
-    Non-finite numbers count as null, and adding zero makes the two zeros one.
-    """
-    values = [_clean(name) + 0.0 if EVENT_FIELDS[name] == "double" else F.expr(name) for name in fields]
-    return F.unhex(F.sha2(F.to_json(F.array(*[value.cast("string") for value in values])), 256)).alias("fingerprint")
-
-
-def once_each(messages: DataFrame) -> DataFrame:
-    """Messages, or rows computed from them, without second deliveries.
-
-    Deliveries of one message are equal throughout, and comparing whole rows needs no sort.
-    """
-    return messages.distinct()
+    """A SHA-256 digest that stands for some fields of a decoded event in shuffles and in remembered state."""
+    # Adding zero turns negative zero into zero.
+    texts = [f"string({name} + 0)" if EVENT_FIELDS[name] == "double" else f"string({name})" for name in fields]
+    return F.expr(f"unhex(sha2(to_json(array({', '.join(texts)})), 256)) AS fingerprint")
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
@@ -57,30 +54,28 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) ->
     Each payload is parsed once. Only those that this leaves in doubt are parsed again for the kinds
     of their values: the unreadable, and those with a NaN or infinity, which may have been quoted.
     """
-    members = ", ".join(f"`{json_key(name)}`: {EVENT_FIELDS[name]}" for name in sorted({*fields, *NUMERIC_EVENT_FIELDS}))
-    tokens = ", ".join(f"`{STRING_MARK}{name}`: string" for name in NUMERIC_EVENT_FIELDS)
+    typed = ", ".join(f"`{json_key(name)}`: {EVENT_FIELDS[name]}" for name in sorted({*fields, *NUMERIC_EVENT_FIELDS}))
+    untyped = ", ".join(f"`{STRING_MARK}{name}`: string" for name in NUMERIC_EVENT_FIELDS)
     doubles = ", ".join(f"abs(_event.{name})" for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "double")
-    in_doubt = f"_event IS NULL OR _parsed.unreadable IS NOT NULL OR greatest({doubles}) >= double('Infinity')"
+    in_doubt = F.expr(f"_event IS NULL OR _parsed.unreadable IS NOT NULL OR greatest({doubles}) >= double('Infinity')")
+    mistyped = ", ".join(map(_name_if_mistyped, NUMERIC_EVENT_FIELDS))
     text = payload_text("raw_value")
     examined = (
-        messages.withColumn("_parsed", parse_payload(text, f"struct<{members}>"))
+        messages.withColumn("_parsed", parse_payload(text, f"struct<{typed}>"))
         .withColumn("_event", parsed_object("_parsed"))
-        .withColumn("_reparsed", F.when(F.expr(in_doubt), parse_payload(mark_strings(text), f"struct<{tokens}>")))
+        .withColumn("_reparsed", F.when(in_doubt, parse_payload(mark_strings(text), f"struct<{untyped}>")))
         .withColumn("_tokens", parsed_object("_reparsed"))
+        .withColumn("_mistyped", F.expr(f"CASE WHEN _tokens IS NOT NULL THEN concat_ws(',', {mistyped}) END"))
     )
-    bad_fields = f"nullif(concat_ws(',', {', '.join(map(_name_if_mistyped, NUMERIC_EVENT_FIELDS))}), '')"
-    reason = f"""
-        CASE WHEN raw_value IS NULL THEN 'no_value'
-             WHEN _reparsed IS NULL AND _event IS NOT NULL THEN NULL
-             WHEN _tokens IS NULL THEN 'not_json_object'
-             WHEN {bad_fields} IS NOT NULL THEN 'wrong_type' END"""
-    outcome = F.struct(
-        F.expr(f"{reason} AS reason"),
-        F.expr(f"CASE WHEN _tokens IS NOT NULL THEN {bad_fields} END AS bad_fields"),
-        *[_clean(name, f"_event.`{json_key(name)}`").alias(name) for name in fields],
+    reason = F.expr(
+        """CASE WHEN raw_value IS NULL THEN 'no_value'
+                WHEN _reparsed IS NULL AND _event IS NOT NULL THEN NULL
+                WHEN _mistyped IS NULL THEN 'not_json_object'
+                WHEN _mistyped != '' THEN 'wrong_type' END"""
     )
-    # Coming out of a generator, the columns cannot be inlined into later filters, which would parse again.
-    return examined.select(*messages.columns, F.inline(F.array(outcome)))
+    values = {name: plain_value(name, f"_event.`{json_key(name)}`") for name in fields}
+    outcome = computed_once(reason=reason, bad_fields=F.expr("nullif(_mistyped, '')"), **values)
+    return examined.select(*messages.columns, outcome)
 
 
 def good_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
@@ -88,36 +83,28 @@ def good_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)
     return decode(messages, fields).where("reason IS NULL").select(*POSITION, *fields)
 
 
-def bad_messages(messages: DataFrame) -> DataFrame:
-    """Every message that is no event, with the reason and its untouched payload."""
-    rejected = decode(messages, fields=()).where("reason IS NOT NULL")
-    return rejected.withColumn("payload_bytes", _payload_bytes()).select(*QUARANTINE_COLUMNS)
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """Those of `decode`'s messages that are no events, with the reason and their untouched payload."""
+    payload_bytes = F.octet_length("raw_value").cast("bigint").alias("payload_bytes")
+    return decoded.where("reason IS NOT NULL").select(*POSITION, "reason", "bad_fields", payload_bytes, "raw_value")
 
 
-def triage(messages: DataFrame) -> DataFrame:
-    """Good and bad messages in one pass: events have a null reason, the others QUARANTINE_COLUMNS."""
-    return (
-        decode(messages.select(*POSITION, "raw_value"))
-        .withColumn("raw_value", F.expr("CASE WHEN reason IS NOT NULL THEN raw_value END"))
-        .withColumn("payload_bytes", _payload_bytes())
-    )
+def recovered_events(quarantine: DataFrame) -> DataFrame:
+    """The events of those quarantined messages that become good once the quotes around their numbers are removed."""
+    quoted_number = rf'("(?:{"|".join(NUMERIC_EVENT_FIELDS)})"\s*:\s*)"({_JSON_NUMBER})"'
+    unquoted = F.regexp_replace(payload_text("raw_value"), quoted_number, "$1$2").cast("binary").alias("raw_value")
+    return good_events(quarantine.where("reason = 'wrong_type'").select(*POSITION, unquoted))
 
 
 def archived(messages: DataFrame, processed_at: Column) -> DataFrame:
     """Messages as the raw archive keeps them: position and payload text, readable or not."""
-    return messages.select(*POSITION, F.make_valid_utf8("raw_value").alias("raw_value"), processed_at.alias("processed_at"))
-
-
-def _clean(field: str, source: str | None = None) -> Column:
-    return (finite if EVENT_FIELDS[field] == "double" else F.expr)(source or field)
-
-
-def _payload_bytes() -> Column:
-    return F.octet_length("raw_value").cast("bigint")
+    text = F.make_valid_utf8("raw_value").alias("raw_value")
+    return messages.select(*POSITION, text, processed_at.alias("processed_at"))
 
 
 def _name_if_mistyped(field: str) -> str:
-    """SQL for the field's name if its token is no number of its type. Bare NaN reads as '"NaN"'."""
+    """SQL for the field's name if its token is no bare number of its type. Bare NaN reads as '"NaN"'."""
     token = f"_tokens.`{STRING_MARK}{field}`"
     number = f"""try_cast(trim(BOTH '"' FROM {token}) AS {EVENT_FIELDS[field]})"""
-    return f"CASE WHEN {token} IS NOT NULL AND {number} IS NULL THEN '{field}' END"
+    is_string = f"startswith({token}, '{STRING_MARK}')"
+    return f"CASE WHEN {is_string} OR {token} IS NOT NULL AND {number} IS NULL THEN '{field}' END"

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.functions.csv_cells import convert_cell, line_text, split_cells
-from cargoloom.operators.skew import Lookup
+from cargoloom.functions.csv_cells import convert_cell, line_text, most_cells, with_cells
+from cargoloom.operators.skew import Lookup, spread
 from cargoloom.schemas import EVENT_FIELDS, NUMERIC_EVENT_FIELDS, ORDER_FIELDS, SHIPMENT_CREATED
+from cargoloom.session import cut_lineage
 
 LINE_ID = ("file_name", "line_no")
-REJECTED_EVENT_COLUMNS = (*LINE_ID, "reason", "field_name", "line_text")
-REJECTED_ORDER_COLUMNS = (*LINE_ID, "reason", "line_text")
 
 # The headers that are not simply a field's name in words, in lower case.
 _IRREGULAR_HEADERS = {
@@ -33,118 +32,141 @@ EVENT_HEADERS = {
 }
 
 
-def export_files(lines: DataFrame) -> DataFrame:
-    """One row per file: its header's line number, cells as written and as matched, and its data_lines."""
-    files = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"),
-        F.min_by("line_bytes", "line_no").alias("header_bytes"),
-        F.count_if(F.octet_length("line_bytes") > 0).alias("filled_lines"),
-    )
-    return files.select(
-        "file_name",
-        "header_line_no",
-        split_cells(line_text("header_bytes")).alias("header_cells"),
-        F.expr("filled_lines - int(octet_length(header_bytes) > 0) AS data_lines"),
-    ).withColumn("headers", F.expr("transform(header_cells, cell -> lower(trim(cell)))"))
-
-
-def header_check(lines: DataFrame) -> DataFrame:
-    """Per file, the headers that events need but it lacks, and how many of its cells go unused."""
-    needed = F.lit(sorted(set(EVENT_HEADERS.values())))
-    missing = F.array_except(needed, "headers")
-    return export_files(lines).select(
-        "file_name",
-        F.size("headers").alias("header_cells"),
-        F.array_join(missing, "|").alias("missing_headers"),
-        F.size(F.filter("headers", lambda header: ~F.array_contains(needed, header))).alias("unused_cells"),
-        "data_lines",
-        (F.size(missing) == 0).alias("is_complete"),
-    )
-
-
-def to_events(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Every data line as an event stamped with the present time, or with the reason why it is none.
-
-    A column that a file lacks gives '' or 0, an empty cell null. reason is null for an accepted
-    line, else the first of 'surplus_cells', 'not_a_number' and 'missing_integer' that applies;
-    rejected lines have REJECTED_EVENT_COLUMNS. Pass `files` if `export_files` is at hand already.
-    """
-    defaults = {name: "" if EVENT_FIELDS[name] == "string" else "0" for name in EVENT_HEADERS}
-    cells = _cells_by_field(lines, files or export_files(lines), EVENT_HEADERS, defaults)
-    values = cells.withColumns({f"_{name}": convert_cell(name, EVENT_FIELDS[name]) for name in NUMERIC_EVENT_FIELDS})
-    integers = [name for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "int"]
-    faults = [
-        ("surplus_cells > 0", "surplus_cells", "string(NULL)"),
-        *[(f"{name} IS NOT NULL AND _{name} IS NULL", "not_a_number", f"'{name}'") for name in NUMERIC_EVENT_FIELDS],
-        *[(f"{name} IS NULL", "missing_integer", f"'{name}'") for name in integers],
-    ]
-    first_fault = " ".join(
-        f"WHEN {test} THEN struct('{reason}' AS reason, {name} AS field_name, line_text)" for test, reason, name in faults
-    )
-    now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return values.select(
-        *LINE_ID,
-        F.expr(f"inline(array(CASE {first_fault} END))"),
-        *[F.expr(f"_{name} AS {name}") if name in NUMERIC_EVENT_FIELDS else name for name in EVENT_HEADERS],
-        F.translate(now_in_utc.cast("string"), " ", "T").alias("event_timestamp"),
-        F.lit(SHIPMENT_CREATED).alias("event_type"),
-    )
-
-
-def to_orders(lines: DataFrame) -> DataFrame:
-    """Every data line as a typed order line; what cannot be converted is null.
-
-    Overlong lines and repeated headers get a reason and REJECTED_ORDER_COLUMNS.
+class Exports:
+    """The lines of some export files, with each file's header read. A file's first line is its header.
+
+    `files` has one row per file: the header's line number, its cells as written (header_cells) and
+    as matched (headers), and the number of non-empty data_lines after it.
     """
-    return _orders(lines, F.expr("CASE WHEN surplus_cells > 0 THEN 'surplus_cells' WHEN is_header THEN 'repeated_header' END"))
 
+    def __init__(self, lines: DataFrame):
+        self._lines = lines
+        first_lines = cut_lineage(
+            lines.groupBy("file_name")
+            .agg(
+                F.min("line_no").alias("header_line_no"),
+                line_text(F.min_by("line_bytes", "line_no")).alias("header"),
+                F.count_if(F.octet_length("line_bytes") > 0).alias("filled_lines"),
+            )
+            .withColumn("data_lines", F.expr("filled_lines - int(header != '')"))
+        )
+        self.file_count, self.line_count, self._width = first_lines.agg(
+            F.count("*"), F.zeroifnull(F.sum("data_lines")), F.zeroifnull(F.max(most_cells(F.col("header"))))
+        ).first()
+        self.files = with_cells(first_lines, F.col("header"), self._width).selectExpr(
+            "file_name",
+            "header_line_no",
+            "cells AS header_cells",
+            "transform(cells, cell -> lower(trim(coalesce(cell, '')))) AS headers",
+            "data_lines",
+        )
 
-def to_order_changes(lines: DataFrame) -> DataFrame:
-    """Like `to_orders`, but stricter: a line that is to replace a stored one must be whole and have an id."""
-    has_id = F.col("order_item_id").rlike(r"\A[^.]*(\.0+)?\z") & convert_cell("order_item_id", "bigint").isNotNull()
-    reason = (
-        F.when(F.expr("surplus_cells > 0"), "surplus_cells")
-        .when(F.expr("surplus_cells < 0"), "missing_cells")
-        .when(~has_id, "no_order_item_id")
-    )
-    return _orders(lines, reason)
+    def header_check(self) -> DataFrame:
+        """Per file, the headers that events need but it lacks, and how many of its cells go unused."""
+        needed = F.lit(sorted(set(EVENT_HEADERS.values())))
+        missing = F.array_except(needed, "headers")
+        return self.files.select(
+            "file_name",
+            F.size("headers").alias("header_cells"),
+            F.array_join(missing, "|").alias("missing_headers"),
+            F.size(F.filter("headers", lambda header: ~F.array_contains(needed, header))).alias("unused_cells"),
+            "data_lines",
+            (F.size(missing) == 0).alias("is_complete"),
+        )
 
+    def events(self) -> DataFrame:
+        """Every data line as an event stamped with the present time, or with the reason why it is none.
+
+        A column that a file lacks gives '' or 0, an empty cell null. reason is null for an accepted
+        line, else the first of 'surplus_cells', 'not_a_number' and 'missing_integer' that applies;
+        a rejected line also has the field_name at fault and its line_text.
+        """
+        defaults = {name: "" if EVENT_FIELDS[name] == "string" else "0" for name in EVENT_HEADERS}
+        numbers = {f"_{name}": convert_cell(name, EVENT_FIELDS[name]) for name in NUMERIC_EVENT_FIELDS}
+        now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+        return (
+            self._cells_by_field(EVENT_HEADERS, defaults)
+            .withColumns(numbers)
+            .select(
+                *LINE_ID,
+                F.inline(F.array(_first_event_fault())),
+                *[F.expr(f"_{name} AS {name}") if name in NUMERIC_EVENT_FIELDS else name for name in EVENT_HEADERS],
+                F.translate(now_in_utc.cast("string"), " ", "T").alias("event_timestamp"),
+                F.lit(SHIPMENT_CREATED).alias("event_type"),
+            )
+        )
 
-def _orders(lines: DataFrame, reason: Column) -> DataFrame:
-    cells = _cells_by_field(lines, export_files(lines), ORDER_HEADERS, defaults={})
-    return cells.withColumn("reason", reason).select(
-        *LINE_ID,
-        "reason",
-        F.expr("CASE WHEN reason IS NOT NULL THEN line_text END AS line_text"),
-        *[name if kind == "string" else convert_cell(name, kind).alias(name) for name, kind in ORDER_FIELDS.items()],
-    )
+    def orders(self) -> DataFrame:
+        """Every data line as a typed order line; what cannot be converted is null.
 
+        Overlong lines and repeated headers get a reason and their line_text.
+        """
+        return self._orders(
+            F.when(F.col("surplus_cells") > 0, "surplus_cells").when(F.col("is_header"), "repeated_header")
+        )
 
-def _cells_by_field(
-    lines: DataFrame, files: DataFrame, headers: Mapping[str, str], defaults: Mapping[str, str]
-) -> DataFrame:
-    """The non-empty data lines with one text column per field, found by the header of the line's file.
+    def order_changes(self) -> DataFrame:
+        """Like `orders`, but stricter: a line that is to replace a stored one must be whole and have an id."""
+        is_whole_number = F.col("order_item_id").rlike(r"\A[^.]*(\.0+)?\z")
+        has_id = is_whole_number & convert_cell("order_item_id", "bigint").isNotNull()
+        return self._orders(
+            F.when(F.col("surplus_cells") > 0, "surplus_cells")
+            .when(F.col("surplus_cells") < 0, "missing_cells")
+            .when(~has_id, "no_order_item_id")
+        )
 
-    Headers are searched once per file. The lines stay where they are read, so a huge file is
-    converted by as many tasks as scan it.
-    """
-    places = ", ".join(f"int(array_position(headers, '{header}')) - 1" for header in headers.values())
-    layouts = files.select("file_name", "header_line_no", "header_cells", F.expr(f"array({places}) AS places"))
-    data = Lookup(layouts, ["file_name"]).join(lines.where("octet_length(line_bytes) > 0"), spread_by=["line_no"])
-
-    def cell(index: int, name: str) -> str:
-        found = f"nullif(get(cells, places[{index}]), '')"
-        return f"if(places[{index}] < 0, '{defaults[name]}', {found})" if name in defaults else found
-
-    return (
-        data.where("line_no > header_line_no")
-        .withColumn("line_text", line_text("line_bytes"))
-        .withColumn("cells", split_cells("line_text"))
-        .selectExpr(
+    def _orders(self, reason: Column) -> DataFrame:
+        return (
+            self._cells_by_field(ORDER_HEADERS, defaults={})
+            .withColumn("reason", reason)
+            .select(
+                *LINE_ID,
+                "reason",
+                F.expr("CASE WHEN reason IS NOT NULL THEN line_text END AS line_text"),
+                *[convert_cell(name, kind).alias(name) for name, kind in ORDER_FIELDS.items()],
+            )
+        )
+
+    def _cells_by_field(self, headers: Mapping[str, str], defaults: Mapping[str, str]) -> DataFrame:
+        """The non-empty data lines with one text column per field, found by the header of the line's file.
+
+        Headers are searched once per file and then joined to the lines, which are never grouped by
+        file: a huge file is converted by as many tasks as read it.
+        """
+        places = ", ".join(f"int(array_position(headers, '{header}')) - 1" for header in headers.values())
+        layouts = self.files.selectExpr("file_name", "header_line_no", "header_cells", f"array({places}) AS places")
+        filled = spread(self._lines.where("octet_length(line_bytes) > 0"), by=LINE_ID)
+        data = Lookup(layouts, ["file_name"]).join(filled, spread_by=["line_no"]).where("line_no > header_line_no")
+
+        def cell(index: int, name: str) -> str:
+            found = f"get(cells, places[{index}])"
+            return f"if(places[{index}] < 0, '{defaults[name]}', {found})" if name in defaults else found
+
+        texts = data.withColumn("line_text", line_text("line_bytes"))
+        return with_cells(texts, F.col("line_text"), self._width).selectExpr(
             *LINE_ID,
             "line_text",
             "size(cells) - size(header_cells) AS surplus_cells",
             "cells = header_cells AS is_header",
             *[f"{cell(index, name)} AS {name}" for index, name in enumerate(headers)],
         )
-    )
+
+
+def rejected_events(events: DataFrame) -> DataFrame:
+    """The lines that `Exports.events` rejected, with all that is needed to repair and resend them."""
+    return events.where("reason IS NOT NULL").select(*LINE_ID, "reason", "field_name", "line_text")
+
+
+def _first_event_fault() -> Column:
+    """A struct of reason, field_name and line_text, or null. Converted numbers have an underscore before their name."""
+    integers = [name for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "int"]
+    faults = [
+        ("surplus_cells > 0", "surplus_cells", "string(NULL)"),
+        *[(f"{name} IS NOT NULL AND _{name} IS NULL", "not_a_number", f"'{name}'") for name in NUMERIC_EVENT_FIELDS],
+        *[(f"{name} IS NULL", "missing_integer", f"'{name}'") for name in integers],
+    ]
+    cases = [
+        f"WHEN {test} THEN struct('{reason}' AS reason, {name} AS field_name, line_text)"
+        for test, reason, name in faults
+    ]
+    return F.expr(f"CASE {' '.join(cases)} END")

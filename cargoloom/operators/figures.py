@@ -24,7 +24,12 @@ def overall_figures(shipments: DataFrame) -> DataFrame:
     """The headline per batch. Only lines shipped on time count as delivered; delayed may overlap either side."""
     return (
         shipments.groupBy(F.expr("inserted_at AS stats_timestamp"))
-        .agg(m.row_count("total_shipments"), F.count_if(m.is_delivered()).alias("delivered"), m.delayed(), *m.delivery_days())
+        .agg(
+            m.row_count("total_shipments"),
+            F.count_if(m.is_delivered()).alias("delivered"),
+            m.delayed(),
+            *m.delivery_days(),
+        )
         .withColumns(
             {
                 "in_transit": F.expr("total_shipments - delivered"),
@@ -95,7 +100,9 @@ def hourly_figures(shipments: DataFrame, clocks: tuple[str, ...] = ("processing"
     'processing' is the time of storing. 'event' is the sender's time, and leaves out lines without one.
     """
     times = {"processing": F.col("inserted_at"), "event": parse_event_time("event_timestamp")}
-    hours = [F.struct(F.lit(clock).alias("time_basis"), utc_hour(times[clock]).alias("hour_timestamp")) for clock in clocks]
+    hours = [
+        F.struct(F.lit(clock).alias("time_basis"), utc_hour(times[clock]).alias("hour_timestamp")) for clock in clocks
+    ]
     return (
         shipments.select(F.inline(F.array(*hours)), F.expr("inserted_at AS created_at"), "sales")
         .where("hour_timestamp IS NOT NULL")

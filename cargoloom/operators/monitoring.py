@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
-from cargoloom.functions.json_text import json_kind, mark_strings, parse_payload, parsed_object, payload_text
-from cargoloom.functions.offsets import distinct_messages, offset_block
+from cargoloom.functions.json_text import json_kind, mark_strings, parse_payload, parsed_object, payload_text, unmarked
+from cargoloom.functions.offsets import distinct_messages, offset_block, offset_stretch
 from cargoloom.functions.times import HOUR_SECONDS, parse_event_time, period_number, utc_hour
-from cargoloom.operators.skew import running_total
+from cargoloom.operators.skew import running_total, spread
 from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID, TOPIC_PARTITION, json_key
 from cargoloom.session import cut_lineage
 
@@ -15,9 +15,6 @@ BASELINE_HOURS = 24
 BURST_FACTOR = 3
 DROP_FACTOR = 4
 
-# A window over offsets covers one stretch of 2 ** STRETCH_SHIFT, never a whole topic partition.
-STRETCH_SHIFT = 17
-
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets missing between neighbouring messages of a partition.
@@ -31,7 +28,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .agg(F.min("kafka_timestamp").alias("time"))
         .select(
             *TOPIC_PARTITION,
-            F.shiftright("kafka_offset", STRETCH_SHIFT).alias("stretch"),
+            offset_stretch(),
             "kafka_offset",
             F.struct(F.col("kafka_offset").alias("offset"), "time").alias("message"),
         )
@@ -63,13 +60,15 @@ def volume_anomalies(messages: DataFrame) -> DataFrame:
 
     The windows run over one row per hour.
     """
+    busy_hour = period_number("kafka_timestamp", HOUR_SECONDS).alias("busy_hour")
     hours = (
-        messages.groupBy(period_number("kafka_timestamp", HOUR_SECONDS).alias("busy_hour"), *TOPIC_PARTITION, offset_block())
+        messages.groupBy(busy_hour, *TOPIC_PARTITION, offset_block())
         .agg(distinct_messages().alias("messages"))
         .groupBy("busy_hour")
-        .agg(F.sum("messages").alias("messages"))
+        .agg(*m.summed("messages"))
     )
     day_before = Window.orderBy("hour").rowsBetween(-BASELINE_HOURS, -1)
+    has_whole_day = F.count("*").over(day_before) == BASELINE_HOURS
     verdict = (
         F.when(F.isnull("day_total"), "unknown")
         .when(F.col("messages") * BASELINE_HOURS > F.col("day_total") * BURST_FACTOR, "burst")
@@ -80,7 +79,7 @@ def volume_anomalies(messages: DataFrame) -> DataFrame:
         hours.withColumn("next_busy_hour", F.lead("busy_hour").over(Window.orderBy("busy_hour")))
         .withColumn("hour", F.expr("explode(sequence(busy_hour, coalesce(next_busy_hour - 1, busy_hour)))"))
         .withColumn("messages", F.expr("if(hour = busy_hour, messages, 0)"))
-        .withColumn("day_total", F.when(F.count("*").over(day_before) == BASELINE_HOURS, F.sum("messages").over(day_before)))
+        .withColumn("day_total", F.when(has_whole_day, F.sum("messages").over(day_before)))
         .select(
             F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("hour_timestamp"),
             "messages",
@@ -97,7 +96,8 @@ def payload_drift(messages: DataFrame) -> DataFrame:
     and only the shapes are taken apart. Of a repeated key the last value counts.
     """
     shapes = (
-        messages.withColumn("parsed", parse_payload(mark_strings(payload_text("raw_value")), "map<string, string>"))
+        spread(messages, by=[*TOPIC_PARTITION, offset_block()])
+        .withColumn("parsed", parse_payload(mark_strings(payload_text("raw_value")), "map<string, string>"))
         .withColumn("members", parsed_object("parsed"))
         .groupBy(
             *TOPIC_PARTITION,
@@ -111,11 +111,14 @@ def payload_drift(messages: DataFrame) -> DataFrame:
             F.max("kafka_timestamp").alias("last_seen"),
         )
     )
+    sightings = [*m.summed("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     return (
-        shapes.select("*", F.posexplode_outer("keys").alias("place", "key"))
+        shapes.groupBy("keys", "kinds")
+        .agg(*sightings)
+        .select("*", F.posexplode_outer("keys").alias("place", "key"))
         .where("array_position(reverse(keys), key) = size(keys) - place")
-        .groupBy(F.expr("substring(key, 2) AS field_name"), F.expr("kinds[place] AS json_kind"))
-        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .groupBy(unmarked(F.col("key")).alias("field_name"), F.expr("kinds[place] AS json_kind"))
+        .agg(*sightings)
         .withColumn("in_schema", F.col("field_name").isin([json_key(name) for name in EVENT_FIELDS]))
     )
 

@@ -1,51 +1,113 @@
 """The route network as a graph of cities: hubs, separate networks and fastest chains of routes.
 
-The shipments are read once and reduced to routes. Each iteration after that is a join and an
-aggregation over routes and cities, and ends in a checkpoint in the shared folder.
+The shipments are read once and reduced to routes. Each pass after that is a join and an
+aggregation over routes and cities, and every few passes end in a checkpoint in the shared folder.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
-from cargoloom.operators.skew import Lookup, join_side, measured_bytes
-from cargoloom.session import cut_lineage
+from cargoloom.operators.skew import Lookup, fits_broadcast, measured_bytes
+from cargoloom.session import cached, cut_lineage
+
+_PASSES_PER_CHECKPOINT = 5
 
 
 def hub_rank(shipments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank against the flow of goods: each city passes its score to its suppliers, by lines.
 
-    A city without suppliers passes its score to all cities alike. As scores add up to 1, that share
-    is whatever did not travel along routes.
+    Cities without suppliers pass their scores to all cities alike. Instead of a link per such pair
+    there is one more node, named null, that holds the sum of their scores and links to every city
+    (Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling Nodes", 2007).
     """
-    routes = cut_lineage(shipments.where("order_city != customer_city").groupBy(*m.route_key()).agg(m.row_count("lines")))
-    ends = "stack(2, origin_city, lines, 0L, destination_city, 0L, lines) AS (city_name, outbound, inbound)"
-    cities = cut_lineage(
-        routes.selectExpr(ends)
-        .groupBy("city_name")
-        .agg(F.sum("outbound").alias("outbound_rows"), F.sum("inbound").alias("inbound_rows"))
+    routes = cut_lineage(
+        shipments.where("order_city != customer_city").groupBy(*m.route_key()).agg(m.row_count("lines"))
+    )
+    ends = "stack(2, origin_city, lines, 0L, destination_city, 0L, lines) AS (city_name, outbound_rows, inbound_rows)"
+    cities = Lookup(
+        routes.selectExpr(ends).groupBy("city_name").agg(*m.summed("outbound_rows", "inbound_rows")), ["city_name"]
+    )
+    to_suppliers = cities.join(routes.withColumnRenamed("destination_city", "city_name"), spread_by=["origin_city"])
+    to_cities = to_suppliers.selectExpr("city_name AS source", "origin_city", "lines / inbound_rows AS share").union(
+        cities.rows.select(F.lit(None), "city_name", F.lit(1 / max(cities.rows.count(), 1)))
     )
-    city_count, city_bytes = max(cities.count(), 1), measured_bytes(cities)
-    inbound = join_side(cities.selectExpr("city_name AS destination_city", "inbound_rows"), city_bytes)
-    # A link of no weight from each city to itself keeps cities that supply nobody in the result.
+    targets = "explode(if(inbound_rows = 0, array(city_name, NULL), array(city_name))) AS target"
     links = cut_lineage(
-        routes.join(inbound, "destination_city")
-        .selectExpr("destination_city AS city_name", "origin_city AS supplier", "lines / inbound_rows AS share")
-        .union(cities.selectExpr("city_name", "city_name", "0D"))
+        cities.join(to_cities.withColumnRenamed("origin_city", "city_name"), spread_by=["source"])
+        .selectExpr("source", targets, "share")
+        .groupBy("source", "target")
+        .agg(*m.summed("share"))
     )
 
-    received, common_score = cities.selectExpr("city_name", "0D AS received"), 1 / city_count
-    for _ in range(iterations):
-        passed_on = F.sum(F.col("share") * (F.col("received") + common_score)) * damping
-        received = cut_lineage(
-            links.join(join_side(received, city_bytes), "city_name")
-            .groupBy(F.expr("supplier AS city_name"))
-            .agg(passed_on.alias("received"))
-        )
-        common_score = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / city_count
-    return cities.join(join_side(received, city_bytes), "city_name").select(
-        "city_name", (F.col("received") + common_score).alias("hub_score"), "outbound_rows"
+    scores = links.where("source IS NULL").selectExpr("target AS city_name", "share AS hub_score")
+    passed_on = F.zeroifnull("hub_score") * damping + F.when(F.isnull("source"), 1 - damping).otherwise(0)
+    with _passes_along(links, scores) as send:
+        for done in range(1, iterations + 1):
+            scores = send(scores).agg(F.sum(F.col("share") * passed_on).alias("hub_score"))
+            if done % _PASSES_PER_CHECKPOINT == 0 or done == iterations:
+                scores = cut_lineage(scores)
+    return cities.join(scores, spread_by=["city_name"]).drop("inbound_rows")
+
+
+def fastest_paths(shipments: DataFrame, hub: str | None = None) -> DataFrame:
+    """The least total days, and separately the fewest routes, from a hub to each city it can reach.
+
+    A route takes its lines' mean days. The hub defaults to the origin with the most lines. This is
+    Bellman-Ford, run until a pass improves nothing. A free link from each city to itself carries
+    its best values so far into the next pass.
+    """
+    routes = cut_lineage(
+        shipments.where("order_city != customer_city AND days_for_shipping_real >= 0")
+        .groupBy(F.expr("order_city AS source"), F.expr("customer_city AS target"))
+        .agg(m.row_count("lines"), F.avg("days_for_shipping_real").alias("days"))
+    )
+    if hub is None:
+        busiest = routes.groupBy("source").agg(*m.summed("lines")).orderBy(F.desc("lines"), "source").first()
+        hub = busiest.source if busiest else None
+    hub_city = F.lit(hub).cast("string").alias("hub_city")
+    at_hub = F.when(F.col("city_name") == hub_city, 0)
+    best = cut_lineage(
+        routes.selectExpr("explode(array(source, target)) AS city_name")
+        .distinct()
+        .withColumns({"total_days": at_hub.cast("double"), "fewest_legs": at_hub, "improved": at_hub.isNotNull()})
     )
+    stays = best.selectExpr("city_name", "city_name", "0D", "0")
+    with _passes_along(routes.selectExpr("source", "target", "days", "1 AS legs").union(stays), best) as send:
+        while not best.where("improved").isEmpty():
+            for _ in range(_PASSES_PER_CHECKPOINT):
+                best = _best_offers(send(best))
+            best = cut_lineage(best)
+    return best.where("total_days IS NOT NULL").select("city_name", hub_city, "total_days", "fewest_legs")
+
+
+def _best_offers(offers: GroupedData) -> DataFrame:
+    days, legs = F.expr("min(total_days + days)"), F.expr("min(fewest_legs + legs)")
+    own_days, own_legs = (F.expr(f"min({name}) FILTER (WHERE legs = 0)") for name in ("total_days", "fewest_legs"))
+    improved = ~(days.eqNullSafe(own_days) & legs.eqNullSafe(own_legs))
+    return offers.agg(days.alias("total_days"), legs.alias("fewest_legs"), improved.alias("improved"))
+
+
+@contextmanager
+def _passes_along(links: DataFrame, first_values: DataFrame) -> Iterator[Callable[[DataFrame], GroupedData]]:
+    """A function that sends each city_name's values along its links, and groups them by the city that gets them.
+
+    Every pass has the same cities as `first_values`. If these are few enough to broadcast, the
+    links are partitioned by target once and no pass needs a shuffle; even the busiest target then
+    has no more links than there are cities. Otherwise each pass is a shuffled join, in which
+    adaptive execution splits crowded sources.
+    """
+    is_small = fits_broadcast(links.sparkSession, measured_bytes(first_values))
+    with cached(links.repartition("target") if is_small else links) as ready:
+
+        def send(values: DataFrame) -> GroupedData:
+            side = F.broadcast(values) if is_small else values.hint("merge")
+            return ready.join(side, F.expr("source <=> city_name"), "left").groupBy(F.expr("target AS city_name"))
+
+        yield send
 
 
 def networks(shipments: DataFrame) -> DataFrame:
@@ -59,12 +121,14 @@ def networks(shipments: DataFrame) -> DataFrame:
         .selectExpr("greatest(order_city, customer_city) AS high", "least(order_city, customer_city) AS low")
         .distinct()
     )
-    cities = cut_lineage(pairs.selectExpr("explode(array(high, low)) AS city_name").distinct())
     links = pairs.where("high != low")
     while not _are_stars(links):
         links = _small_star(_large_star(links))
-    members = cities.join(links.selectExpr("high AS city_name", "low"), "city_name", "left").selectExpr(
-        "city_name", "coalesce(low, city_name) AS network_id"
+    members = cut_lineage(
+        pairs.selectExpr("stack(2, high, high, low, low) AS (high, low)")
+        .union(links)
+        .groupBy(F.expr("high AS city_name"))
+        .agg(F.min("low").alias("network_id"))
     )
     sizes = Lookup(members.groupBy("network_id").agg(m.row_count("network_cities")), ["network_id"])
     return sizes.join(members, spread_by=["city_name"]).select("city_name", "network_id", "network_cities")
@@ -73,58 +137,18 @@ def networks(shipments: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that city's own least neighbour."""
     least = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS least"))
-    return cut_lineage(links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low").distinct())
+    moved = links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return cut_lineage(moved.distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every city, and its other lower neighbours, to its least neighbour."""
     least = links.groupBy("high").agg(F.expr("min(low) AS least"))
-    return cut_lineage(links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct())
+    moved = links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
+    return cut_lineage(moved.distinct())
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether each city that links down to another has no other link at all."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (city, links_down)")
     return ends.groupBy("city").agg(F.expr("any(links_down) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
-
-
-def fastest_paths(shipments: DataFrame, hub: str | None = None) -> DataFrame:
-    """The least total days, and separately the fewest routes, from a hub to each city it can reach.
-
-    A route takes its lines' mean days. The hub defaults to the origin with the most lines. This is
-    Bellman-Ford: only cities that just improved pass their values on, until none improves.
-    """
-    routes = cut_lineage(
-        shipments.where("order_city != customer_city AND days_for_shipping_real >= 0")
-        .groupBy(F.expr("order_city AS city_name"), "customer_city")
-        .agg(m.row_count("lines"), F.avg("days_for_shipping_real").alias("days"))
-    )
-    if hub is None:
-        busiest = routes.groupBy("city_name").agg(F.sum("lines").alias("lines")).orderBy(F.desc("lines"), "city_name").first()
-        hub = busiest.city_name if busiest else None
-    hub_city = F.lit(hub).cast("string")
-    reached = (
-        shipments.sparkSession.range(1, numPartitions=1)
-        .select(hub_city.alias("city_name"), F.lit(0.0).alias("total_days"), F.lit(0).alias("fewest_legs"))
-        .dropna()
-    )
-    frontier = reached
-    while frontier_bytes := measured_bytes(frontier):
-        offers = routes.join(join_side(frontier, frontier_bytes), "city_name").selectExpr(
-            "customer_city", "total_days + days", "fewest_legs + 1", "false"
-        )
-        best = cut_lineage(
-            reached.selectExpr("*", "true AS is_known")
-            .union(offers)
-            .groupBy("city_name")
-            .agg(
-                F.expr("min(total_days) AS total_days"),
-                F.expr("min(fewest_legs) AS fewest_legs"),
-                F.expr("min(total_days) FILTER (WHERE is_known) AS known_days"),
-                F.expr("min(fewest_legs) FILTER (WHERE is_known) AS known_legs"),
-            )
-        )
-        reached = best.drop("known_days", "known_legs")
-        improved = best.where("known_days IS NULL OR total_days < known_days OR fewest_legs < known_legs")
-        frontier = improved.drop("known_days", "known_legs")
-    return reached.select("city_name", hub_city.alias("hub_city"), "total_days", "fewest_legs")

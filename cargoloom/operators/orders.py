@@ -1,54 +1,60 @@
-"""Keeping the order data set: loading exports, and applying them as corrections."""
+"""The order data set against what follows it: later corrections, and the shipments stored for it."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.operators import exports
+from cargoloom.operators.exports import LINE_ID
 from cargoloom.operators.ranking import top_per_group
 from cargoloom.schemas import ORDER_FIELDS
-from cargoloom.sources.store import Commit, Store
 
 # Among stored rows with one order_item_id, the greatest in these fields counts.
 _STORED_PRECEDENCE = ("days_for_shipping_real", "delivery_status", "sales")
 
 
-def load_exports(store: Store, lines: DataFrame) -> DataFrame:
-    """Write export lines as the typed table order_exports, unusable ones as rejected_order_lines; return the first."""
-    with store.commit() as commit:
-        return _write_accepted(commit, "order_exports", exports.to_orders(lines))
-
-
-def apply_exports(store: Store, order_lines: DataFrame, lines: DataFrame) -> DataFrame:
-    """Write the order lines with the exports applied as the table order_lines, and return it."""
-    with store.commit() as commit:
-        changes = _write_accepted(commit, "order_changes", exports.to_order_changes(lines))
-        return commit.write("order_lines", latest_versions(order_lines, changes), "replace")
-
-
 def latest_versions(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per order_item_id: the last exported line if there is one, else the stored row.
 
     outcome says whether the row was 'inserted', 'replaced' or 'kept', and file_name where it came
-    from. Both sides are cut to one row per id first, partly before their shuffle, and the join then
-    uses that partitioning.
+    from. Each task passes on one row per id, so a much repeated id does not crowd the shuffle. A
+    hash of the row breaks the last ties, which makes the result independent of row order.
     """
-    stored = _greatest(order_lines, [*_STORED_PRECEDENCE, F.xxhash64(*ORDER_FIELDS)], ORDER_FIELDS, "stored")
-    changed = _greatest(changes, exports.LINE_ID, [*ORDER_FIELDS, "file_name"], "changed")
-    return stored.join(changed, "order_item_id", "full").selectExpr(
-        *[f"if(changed IS NULL, stored.{name}, changed.{name}) AS {name}" for name in ORDER_FIELDS],
-        "CASE WHEN changed IS NULL THEN 'kept' WHEN stored IS NULL THEN 'inserted' ELSE 'replaced' END AS outcome",
-        "changed.file_name",
+    versions = changes.unionByName(order_lines.select(*ORDER_FIELDS), allowMissingColumns=True)
+    precedence = [F.desc_nulls_last(column) for column in (*LINE_ID, *_STORED_PRECEDENCE, F.xxhash64(*ORDER_FIELDS))]
+    stored_ids = order_lines.select("order_item_id").distinct().withColumn("was_stored", F.lit(True))
+    outcome = F.when(F.isnull("file_name"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
+    return (
+        top_per_group(versions, ["order_item_id"], precedence, 1)
+        .join(stored_ids.hint("merge"), "order_item_id", "left")
+        .select(*ORDER_FIELDS, outcome.alias("outcome"), "file_name")
     )
 
 
-def _greatest(rows: DataFrame, order: Sequence[Column | str], columns: Sequence[str], name: str) -> DataFrame:
-    winners = top_per_group(rows, ["order_item_id"], [F.desc_nulls_last(column) for column in order], 1)
-    return winners.selectExpr("order_item_id", f"struct({', '.join(columns)}) AS {name}")
+def discrepancies(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The orders with another number of stored shipment rows than distinct order lines.
 
-
-def _write_accepted(commit: Commit, table: str, parsed: DataFrame) -> DataFrame:
-    route = F.expr(f"if(reason IS NULL, '{table}', 'rejected_order_lines')")
-    columns = {table: [*exports.LINE_ID, *ORDER_FIELDS], "rejected_order_lines": exports.REJECTED_ORDER_COLUMNS}
-    return commit.write_routed(parsed, route, columns, "replace")[table]
+    Both sides are stacked and aggregated, which needs no join and so no care for oversized orders.
+    """
+    expected = (
+        order_lines.select("order_id", "order_item_id")
+        .distinct()
+        .selectExpr("string(order_id) AS order_id", "timestamp(NULL) AS inserted_at", "false AS is_stored")
+    )
+    stored = shipments.selectExpr("order_id", "inserted_at", "true AS is_stored")
+    finding = (
+        F.when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("expected_lines") == 0, "unknown")
+        .when(F.col("stored_rows") < F.col("expected_lines"), "short")
+        .otherwise("surplus")
+    )
+    return (
+        expected.union(stored)
+        .where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.count_if(~F.col("is_stored")).alias("expected_lines"),
+            F.count_if("is_stored").alias("stored_rows"),
+            F.max("inserted_at").alias("last_inserted_at"),
+        )
+        .where("expected_lines != stored_rows")
+        .select("order_id", "expected_lines", "stored_rows", finding.alias("finding"), "last_inserted_at")
+    )

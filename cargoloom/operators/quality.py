@@ -1,15 +1,26 @@
-"""Checks of the stored shipments: contradictions, values the serving tables would refuse, a field profile."""
+"""Checks of the stored shipments: contradictions, unservable values, corrected statuses, a field profile."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargoloom.functions import measures as m
 from cargoloom.functions.numbers import finite
-from cargoloom.functions.times import parse_order_time
+from cargoloom.functions.times import HOUR_US, parse_order_time
 from cargoloom.operators import batch_tables
 from cargoloom.schemas import DELIVERY_STATUSES, EVENT_FIELDS, LATE, SHIPPING_MODES
 
 _HALF_CENT = 0.005
 
+# The event fields that may change when a line is sent again.
+_CORRECTABLE_FIELDS = (
+    "shipping_date",
+    "delivery_date",
+    "days_for_shipping_real",
+    "delivery_status",
+    "late_delivery_risk",
+    "event_timestamp",
+)
+
 # Event field: whether serving tables require it, its length limit, and whether only late lines bring it there.
 _SERVED_FIELDS = {
     "shipping_mode": (True, batch_tables.MODE_LIMIT, False),
@@ -43,25 +54,27 @@ def rules() -> dict[str, Column]:
 
 
 def rule_verdicts(shipments: DataFrame) -> DataFrame:
-    """Rows of record_id, rule_name and is_broken, for every shipment row and rule."""
-    verdicts = [F.struct(F.lit(name).alias("rule_name"), broken.alias("is_broken")) for name, broken in rules().items()]
-    return shipments.select("record_id", F.inline(F.array(*verdicts)))
+    """Each row's record_id, and one column per rule with that rule's verdict."""
+    return shipments.select("record_id", *[verdict.alias(name) for name, verdict in rules().items()])
 
 
-def rule_violations(shipments: DataFrame) -> DataFrame:
-    """The record_id and rule_name of every violation."""
-    return rule_verdicts(shipments).where("is_broken").drop("is_broken")
+def rule_violations(verdicts: DataFrame) -> DataFrame:
+    """The record_id and rule_name of every violation among `rule_verdicts`."""
+    return verdicts.unpivot("record_id", None, "rule_name", "is_broken").where("is_broken").drop("is_broken")
 
 
-def rule_summary(shipments: DataFrame) -> DataFrame:
-    """Per rule, how many rows were checked, skipped and found in violation, from one aggregation."""
-    verdicts = rules()
+def rule_summary(verdicts: DataFrame) -> DataFrame:
+    """Per rule, how many rows of `rule_verdicts` were checked, skipped and found in violation."""
     counts = [
-        f"struct('{name}' AS rule_name, count({name}) AS checked_rows,"
-        f" count(*) - count({name}) AS skipped_rows, count_if({name}) AS violations)"
-        for name in verdicts
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count(name).alias("checked_rows"),
+            F.count_if(F.isnull(name)).alias("skipped_rows"),
+            F.count_if(name).alias("violations"),
+        )
+        for name in verdicts.drop("record_id").columns
     ]
-    return shipments.withColumns(verdicts).agg(F.expr(f"array({', '.join(counts)}) AS rules")).select(F.inline("rules"))
+    return verdicts.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
 
 
 def constraint_violations(shipments: DataFrame) -> DataFrame:
@@ -84,6 +97,24 @@ def constraint_violations(shipments: DataFrame) -> DataFrame:
     )
 
 
+def status_corrections(shipments: DataFrame) -> DataFrame:
+    """Per first_status and last_status, the lines whose status differs between their first and last stored row.
+
+    Rows are of one line if they agree in all that is known when it is ordered. Removing copies keeps
+    both versions of such a line, so these counts show how far totals still run high.
+    """
+    version = F.struct("inserted_at", "record_id", "delivery_status")
+    hours_between = (F.unix_micros("last.inserted_at") - F.unix_micros("first.inserted_at")) / HOUR_US
+    return (
+        shipments.where("shipment_id IS NOT NULL AND delivery_status IS NOT NULL")
+        .groupBy(*[name for name in EVENT_FIELDS if name not in _CORRECTABLE_FIELDS])
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .where("first.delivery_status != last.delivery_status")
+        .groupBy(F.expr("first.delivery_status AS first_status"), F.expr("last.delivery_status AS last_status"))
+        .agg(m.row_count("corrected_lines"), m.total_sales(), F.avg(hours_between).alias("avg_hours_between"))
+    )
+
+
 def field_profile(shipments: DataFrame) -> DataFrame:
     """Per event field: nulls, placeholders ('nan', '', NaN, infinities), distinct real values and ranges.
 

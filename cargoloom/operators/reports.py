@@ -22,10 +22,6 @@ LONGEST_DELAYS = 50
 HEADLINE = ("total_shipments", "delivered", "in_transit", "delayed", "avg_delivery_days", "on_time_delivery_rate")
 
 
-def _summed(*names: str) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
 def _averaged(*names: str) -> list[Column]:
     return [F.expr(f"avg({name}) AS {name}") for name in names]
 
@@ -52,7 +48,7 @@ def kpi_cards(shipment_stats: DataFrame, carrier_names: DataFrame) -> DataFrame:
     parts = ("total_shipments", "delivered", "delayed", "days_sum", "days_count")
     scopes = shipment_stats.unionByName(carrier_names.select("carrier_name").distinct(), allowMissingColumns=True).agg(
         F.max_by(F.struct(*parts), "stats_timestamp").alias("latest_batch"),
-        F.struct(*_summed(*parts)).alias("all_time"),
+        F.struct(*m.summed(*parts)).alias("all_time"),
         F.count("carrier_name").alias("active_carriers"),
     )
     return (
@@ -72,9 +68,9 @@ def kpi_cards(shipment_stats: DataFrame, carrier_names: DataFrame) -> DataFrame:
 def carriers(carrier_performance: DataFrame) -> DataFrame:
     """Every carrier's all-time figures and badge, busiest first."""
     totals = carrier_performance.groupBy("carrier_name").agg(
-        *_summed("total_shipments"),
+        *m.summed("total_shipments"),
         _true_delivery_days(),
-        *_summed("total_sales", "delayed_shipments"),
+        *m.summed("total_sales", "delayed_shipments"),
         percent(F.sum("delayed_shipments"), F.sum("total_shipments")).alias("late_rate"),
         percent(F.sum("on_time_shipments"), F.sum("total_shipments")).alias("on_time_rate"),
     )
@@ -84,15 +80,27 @@ def carriers(carrier_performance: DataFrame) -> DataFrame:
 def carriers_by_batch_means(carrier_performance: DataFrame) -> DataFrame:
     """Every carrier's totals with the plain means of its batches' days and late rates, busiest first."""
     totals = carrier_performance.groupBy("carrier_name").agg(
-        *_summed("total_shipments"), *_averaged("avg_delivery_days", "late_rate"), *_summed("delayed_shipments")
+        *m.summed("total_shipments"), *_averaged("avg_delivery_days", "late_rate"), *m.summed("delayed_shipments")
     )
     return _busiest_first(totals)
 
 
+def batch_mean_bias(carrier_performance: DataFrame) -> DataFrame:
+    """Per carrier, both kinds of roll-up side by side: how far the published figures move when switching over."""
+    return carrier_performance.groupBy("carrier_name").agg(
+        m.row_count("batches"),
+        *m.summed("total_shipments"),
+        F.avg("avg_delivery_days").alias("days_by_batch"),
+        pooled_mean("days_sum", "days_count").alias("days_by_line"),
+        F.avg("late_rate").alias("late_rate_by_batch"),
+        percent(F.sum("delayed_shipments"), F.sum("total_shipments")).alias("late_rate_by_line"),
+    )
+
+
 def categories(category_analytics: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
     """The best-selling categories. Those in the sales chart also get their share of it."""
     totals = category_analytics.groupBy("category_name").agg(
-        *_summed("total_shipments", "total_sales"),
+        *m.summed("total_shipments", "total_sales"),
         pooled_mean("quantity_sum", "quantity_count").alias("avg_quantity"),
         pooled_mean("price_sum", "price_count").alias("avg_price"),
     )
@@ -107,7 +115,7 @@ def categories(category_analytics: DataFrame, limit: int = TOP_CATEGORIES) -> Da
 def categories_by_batch_means(category_analytics: DataFrame, limit: int = TOP_CATEGORIES) -> DataFrame:
     """The best-selling categories with the plain means of their batches' quantities and prices."""
     totals = category_analytics.groupBy("category_name").agg(
-        *_summed("total_shipments", "total_sales"), *_averaged("avg_quantity", "avg_price")
+        *m.summed("total_shipments", "total_sales"), *_averaged("avg_quantity", "avg_price")
     )
     return top(totals, by_sales("category_name"), limit)
 
@@ -115,7 +123,7 @@ def categories_by_batch_means(category_analytics: DataFrame, limit: int = TOP_CA
 def cities(city_stats: DataFrame, limit: int = TOP_CITIES) -> DataFrame:
     """The customer cities with the most shipments."""
     city = ("city_name", "state", "country")
-    totals = city_stats.groupBy(*city).agg(*_summed("total_shipments", "total_sales"))
+    totals = city_stats.groupBy(*city).agg(*m.summed("total_shipments", "total_sales"))
     order = [F.desc("total_shipments"), *map(F.asc_nulls_last, city)]
     return top(totals, order, limit).select("list_rank", *totals.columns)
 
@@ -123,14 +131,14 @@ def cities(city_stats: DataFrame, limit: int = TOP_CITIES) -> DataFrame:
 def routes(route_analytics: DataFrame) -> DataFrame:
     """Every route's all-time figures."""
     return route_analytics.groupBy("origin_city", "destination_city").agg(
-        *_summed("shipment_count"), _true_delivery_days(), *_summed("total_sales")
+        *m.summed("shipment_count"), _true_delivery_days(), *m.summed("total_sales")
     )
 
 
 def hourly_series(hourly_shipments: DataFrame, clock: str = "processing") -> DataFrame:
     """Volume and sales per hour, oldest first."""
     hours = hourly_shipments.where(F.col("time_basis") == clock).groupBy("hour_timestamp")
-    return numbered(hours.agg(*_summed("shipment_count", "total_sales")), ["hour_timestamp"])
+    return numbered(hours.agg(*m.summed("shipment_count", "total_sales")), ["hour_timestamp"])
 
 
 def recent_shipments(shipments: DataFrame, limit: int = RECENT_SHIPMENTS) -> DataFrame:
@@ -152,7 +160,9 @@ def recent_shipments(shipments: DataFrame, limit: int = RECENT_SHIPMENTS) -> Dat
 
 def longest_delays(delayed_shipments: DataFrame, limit: int = LONGEST_DELAYS) -> DataFrame:
     """The delayed lines that took longest."""
-    lines = delayed_shipments.select("record_id", "shipment_id", "customer_name", "customer_city", "delay_days", "detected_at")
+    lines = delayed_shipments.select(
+        "record_id", "shipment_id", "customer_name", "customer_city", "delay_days", "detected_at"
+    )
     order = [F.desc_nulls_last("delay_days"), "shipment_id", "record_id"]
     return top(lines, order, limit).select("list_rank", *lines.columns)
 

@@ -1,17 +1,21 @@
-"""Two small idioms that several analyses need."""
+"""Small idioms that several operators need."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_values(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns, such as parsed dates, and keep the rows in which none of them is null.
+def computed_once(**columns: Column) -> Column:
+    """Costly columns, such as parsed text, for a `select` that later steps will filter on.
 
-    Spark would copy a plain column's expression into every filter on it. A generator's output
-    stays put, so each value is computed once.
+    Spark would copy a plain column's expression into every filter on it. These come out of a
+    generator, whose output stays put.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values))).dropna(subset=list(columns))
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
+def with_values(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, and keep the rows in which none of them is null."""
+    return rows.select("*", computed_once(**columns)).dropna(subset=list(columns))
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:

@@ -1,31 +1,35 @@
-"""Joins and running totals that stay spread over the cluster when one key holds most of the rows."""
+"""Keeping work spread over the cluster when one key, or one file, holds most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargoloom.session import cut_lineage
+from cargoloom.session import core_count, cut_lineage
 
 BROADCAST_LIMIT = "spark.cargoloom.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _HOT_KEY_SHARE = 0.002
 
 
+def spread(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    """Rows fresh from a scan, dealt out to all cores if their files give fewer tasks than that.
+
+    This pays before parsing or encoding text, which costs far more than a shuffle.
+    """
+    cores = core_count(rows.sparkSession)
+    return rows.repartition(cores, *by) if rows.select().rdd.getNumPartitions() < cores / 2 else rows
+
+
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows as JSON, which is more than they take in a join's hash table."""
+    """The size of the rows as JSON, which is about what they take in a join's hash table, or more."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def fits_broadcast(rows: DataFrame, size: int) -> bool:
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether rows of this measured size may be sent to every executor."""
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-
-
-def join_side(rows: DataFrame, size: int) -> DataFrame:
-    """The rows marked for broadcast if their measured size allows it, else for a shuffled join."""
-    return F.broadcast(rows) if fits_broadcast(rows, size) else rows.hint("merge")
+    return size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def frequent_key(rows: DataFrame, key: Sequence[str], share: float) -> Column:
@@ -33,26 +37,27 @@ def frequent_key(rows: DataFrame, key: Sequence[str], share: float) -> Column:
 
     One pass with 1 / share counters finds the candidates, without a shuffle of the rows.
     """
-    digest = F.xxhash64(*key)
-    candidates = rows.select(digest.alias("digest")).freqItems(["digest"], share).first()[0]
-    return digest.isin(candidates)
+    digest = f"xxhash64({', '.join(key)})"
+    candidates = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], share).first()[0]
+    return F.expr(f"{digest} IN ({', '.join(map(str, candidates))})") if candidates else F.lit(False)
 
 
 class Lookup:
     """A table with one row per key, ready to be joined to many rows whose keys are unevenly frequent.
 
     It is computed and measured once. If it is small it is broadcast. Otherwise the rows of frequent
-    keys are salted over all shuffle partitions, and only those keys' lookup rows are copied.
+    keys are salted over all shuffle partitions, and only those keys' lookup rows are copied. Pass
+    `is_stored` for rows that are cheap to read again.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self.rows = cut_lineage(rows)
+    def __init__(self, rows: DataFrame, key: Sequence[str], is_stored: bool = False):
+        self.rows = rows if is_stored else cut_lineage(rows)
         self._key = list(key)
-        self._size = measured_bytes(self.rows)
+        self._is_small = fits_broadcast(rows.sparkSession, measured_bytes(self.rows))
 
     def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join facts (left) to the lookup. `spread_by` names columns that vary among one key's facts."""
-        if fits_broadcast(self.rows, self._size):
+        if self._is_small:
             return facts.join(F.broadcast(self.rows), self._key, how)
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(frequent_key(facts, self._key, _HOT_KEY_SHARE), partitions).otherwise(1)

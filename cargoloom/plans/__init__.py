@@ -2,5 +2,5 @@
 
 Every public function of this package's modules is a plan: it takes a session and the data folder,
 does its job, and returns the result as a DataFrame. Plans that write tables also take `out_dir`,
-the root of the store to write to; without it they use a new folder under spark.checkpoint.dir.
+the root of the warehouse to write to; without it they use a new one under spark.checkpoint.dir.
 """

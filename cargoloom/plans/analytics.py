@@ -1,12 +1,10 @@
 """Analyses of carriers, markets, customers and the route network, exact or estimated."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cargoloom.functions import measures as m
 from cargoloom.operators import carriers, city_names, customers, estimates, markets, network
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.store import Store
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +17,11 @@ def days_late_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.days_late_distribution(tables.shipments(spark, data_dir))
 
 
+def promised_days_advice(spark: SparkSession, data_dir: str, service_level_pct: int = 90) -> DataFrame:
+    """Per carrier and country of origin, the days to promise so that nine lines in ten are shipped in time."""
+    return carriers.promise_advice(tables.shipments(spark, data_dir), service_level_pct)
+
+
 def carrier_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's delayed share by order month, with the month before and a three-month figure."""
     return carriers.monthly_trend(tables.shipments(spark, data_dir))
@@ -94,7 +97,7 @@ def sampled_carrier_estimates(
 ) -> DataFrame:
     """Write an equal-sized random audit sample per carrier, and estimate the carrier's figures from it."""
     sample = estimates.carrier_sample(tables.shipments(spark, data_dir), size, seed)
-    return estimates.sample_estimates(Store(spark, out_dir).replace("audit_sample", sample))
+    return estimates.sample_estimates(Warehouse(spark, out_dir).replace("audit_sample", sample))
 
 
 def route_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,15 +117,11 @@ def fastest_paths_from_hub(spark: SparkSession, data_dir: str, hub: str | None =
 
 def city_name_resolution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the canonical city for every misspelled, re-cased or mis-encoded city name."""
-    return Store(spark, out_dir).replace("city_names", city_names.resolve_cities(tables.shipments(spark, data_dir)))
+    resolved = city_names.resolve_cities(tables.shipments(spark, data_dir))
+    return Warehouse(spark, out_dir).replace("city_names", resolved)
 
 
 def routes_by_canonical_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route's volume, mean days and sales once the spellings of its cities are merged."""
     shipments = tables.shipments(spark, data_dir)
-    return (
-        city_names.with_canonical_cities(shipments, city_names.resolve_cities(shipments))
-        .dropna(subset=["order_city", "customer_city"])
-        .groupBy(*m.route_key())
-        .agg(m.row_count("shipment_count"), F.avg("days_for_shipping_real").alias("avg_delivery_days"), m.total_sales())
-    )
+    return city_names.canonical_routes(shipments, city_names.resolve_cities(shipments))

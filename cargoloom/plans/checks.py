@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoloom.operators import maintenance, monitoring, quality
+from cargoloom.operators import monitoring, orders, quality
+from cargoloom.session import cached
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.store import Store
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +35,23 @@ def shipment_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_quality_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows that break the data dictionary or contradict themselves, and count them per rule."""
-    shipments = tables.shipments(spark, data_dir)
-    Store(spark, out_dir).replace("rule_violations", quality.rule_violations(shipments))
-    return quality.rule_summary(shipments)
+    with cached(quality.rule_verdicts(tables.shipments(spark, data_dir))) as verdicts:
+        findings = {"rule_violations": quality.rule_violations(verdicts), "rule_counts": quality.rule_summary(verdicts)}
+        return Warehouse(spark, out_dir).replace_all(findings)["rule_counts"]
 
 
 def serving_constraint_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored values that the serving tables' required keys and length limits would refuse."""
-    return Store(spark, out_dir).replace("constraint_violations", quality.constraint_violations(tables.shipments(spark, data_dir)))
+    """Write the stored values that the serving tables' required keys and length limits would refuse."""
+    violations = quality.constraint_violations(tables.shipments(spark, data_dir))
+    return Warehouse(spark, out_dir).replace("constraint_violations", violations)
 
 
 def reconcile_orders_with_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The orders whose lines were lost or multiplied on the way into the store."""
-    found = maintenance.order_discrepancies(tables.order_lines(spark, data_dir), tables.shipments(spark, data_dir))
-    return Store(spark, out_dir).replace("order_discrepancies", found)
+    """Write the orders whose lines were lost or multiplied on their way into the shipment detail."""
+    found = orders.discrepancies(tables.order_lines(spark, data_dir), tables.shipments(spark, data_dir))
+    return Warehouse(spark, out_dir).replace("order_discrepancies", found)
+
+
+def status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often senders changed a line's delivery status when they sent it again, from which status to which."""
+    return quality.status_corrections(tables.shipments(spark, data_dir))

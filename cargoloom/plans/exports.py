@@ -4,63 +4,72 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoloom.operators import events, exports, orders, reports
+from cargoloom.maintenance import orders
+from cargoloom.operators import events, reports
 from cargoloom.operators.batch_tables import CARRIER_PERFORMANCE
+from cargoloom.operators.exports import Exports, rejected_events
 from cargoloom.schemas import EVENT_FIELDS
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.store import Store
 from cargoloom.sources.topics import FolderTopic
-from cargoloom.streaming import replay
 from cargoloom.streaming.ingest import Sinks, start_ingest
+from cargoloom.streaming.replay import FILES_PER_WAVE, Publisher
 from cargoloom.streaming.runner import Run, finish
 
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, the missing headers that would silently turn event fields into defaults."""
-    return exports.header_check(tables.exports(spark, data_dir).lines())
+    return Exports(tables.exports(spark, data_dir).lines()).header_check()
 
 
 def export_rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every export line that cannot become an event, with the reason, for repair."""
-    rejected = exports.to_events(tables.exports(spark, data_dir).lines()).where("reason IS NOT NULL")
-    return Store(spark, out_dir).replace("rejected_lines", rejected.select(*exports.REJECTED_EVENT_COLUMNS))
+    rejected = rejected_events(Exports(tables.exports(spark, data_dir).lines()).events())
+    return Warehouse(spark, out_dir).replace("export_quarantine", rejected)
 
 
 def load_order_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load exports of any layout into one typed table with all order fields."""
-    return orders.load_exports(Store(spark, out_dir), tables.exports(spark, data_dir).lines())
+    return orders.load_exports(Warehouse(spark, out_dir), tables.exports(spark, data_dir).lines())
 
 
 def upsert_order_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply exported order lines to the order data set, the latest winning, and show each line's outcome."""
-    merged = orders.apply_exports(Store(spark, out_dir), tables.order_lines(spark, data_dir), tables.exports(spark, data_dir).lines())
+    order_lines, lines = tables.order_lines(spark, data_dir), tables.exports(spark, data_dir).lines()
+    merged = orders.apply_exports(Warehouse(spark, out_dir), order_lines, lines)
     return merged.select("order_item_id", "outcome", "days_for_shipping_real", "delivery_status", "sales", "file_name")
 
 
 def replay_exports_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all exports as JSON events to a folder topic, and return the events as read back from it."""
-    store = Store(spark, out_dir)
-    topic = FolderTopic(spark, store.path("topic"))
-    replay.publish_all(store, tables.exports(spark, data_dir), topic)
+    warehouse = Warehouse(spark, out_dir)
+    topic = _own_topic(warehouse)
+    Publisher(tables.exports(spark, data_dir), topic, warehouse).publish_all()
     return events.good_events(topic.read()).select(*EVENT_FIELDS)
 
 
 def replay_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recovery drill: stop publishing after one wave, resume, and account for every file's lines."""
-    store, source = Store(spark, out_dir), tables.exports(spark, data_dir)
-    topic = FolderTopic(spark, store.path("topic"))
+    warehouse, source = Warehouse(spark, out_dir), tables.exports(spark, data_dir)
+    topic = _own_topic(warehouse)
     half_of_the_files = math.ceil(source.file_names().count() / 2)
-    replay.publish_wave(store, source, topic, min(half_of_the_files, replay.FILES_PER_WAVE))
-    restarted = Store(spark, store.root.path)
-    replay.publish_all(restarted, source, topic)
-    return replay.replay_audit(restarted, topic.read(with_headers=True))
+    Publisher(source, topic, warehouse).publish_wave(min(half_of_the_files, FILES_PER_WAVE))
+    restarted = Publisher(source, topic, warehouse)
+    restarted.publish_all()
+    return restarted.audit()
 
 
 def exports_to_carrier_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole chain: exports to the topic, the topic into the store, the store to the carrier report."""
-    store = Store(spark, out_dir)
-    topic = FolderTopic(spark, store.path("topic"))
-    replay.publish_all(store, tables.exports(spark, data_dir), topic)
-    finish(start_ingest(Run(store), topic.stream(), Sinks(tables=[CARRIER_PERFORMANCE], raw_events=False)))
-    carriers = reports.carriers(store.read(CARRIER_PERFORMANCE.name))
-    return carriers.select("carrier_name", "total_shipments", "avg_delivery_days", "delayed_shipments", "late_rate", "list_rank")
+    """The whole chain: exports to the topic, the topic into the warehouse, the warehouse to the carrier report."""
+    warehouse = Warehouse(spark, out_dir)
+    topic = _own_topic(warehouse)
+    Publisher(tables.exports(spark, data_dir), topic, warehouse).publish_all()
+    finish(start_ingest(Run(topic, warehouse), Sinks(tables=[CARRIER_PERFORMANCE], raw_events=False)))
+    return reports.carriers(warehouse.read(CARRIER_PERFORMANCE.name)).select(
+        "carrier_name", "total_shipments", "avg_delivery_days", "delayed_shipments", "late_rate", "list_rank"
+    )
+
+
+def _own_topic(warehouse: Warehouse) -> FolderTopic:
+    """A folder topic inside the warehouse. Its only publisher gives every message an offset of its own."""
+    return FolderTopic(warehouse.spark, warehouse.path("topic"), may_repeat=False)

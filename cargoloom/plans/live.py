@@ -4,77 +4,77 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargoloom.operators.events import POSITION
 from cargoloom.schemas import MESSAGE_ID
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.store import Store
 from cargoloom.streaming import alerts, consignments, event_time, live_tables, resends
 from cargoloom.streaming.runner import Run, finish
 
 
 def stream_city_totals_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One always-current row of totals per customer city."""
-    store = Store(spark, out_dir)
-    finish(live_tables.start_city_totals(Run(store), tables.topic(spark, data_dir).stream()))
-    return live_tables.city_totals(store.snapshot())
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    finish(live_tables.start_city_totals(run))
+    return live_tables.city_totals(run.warehouse)
 
 
 def stream_current_status_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each shipment's latest known status; an old event that arrives late never overwrites a newer one."""
-    store = Store(spark, out_dir)
-    finish(live_tables.start_current_status(Run(store), tables.topic(spark, data_dir).stream()))
-    return live_tables.current_status(store.snapshot())
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    finish(live_tables.start_current_status(run))
+    return live_tables.current_status(run.warehouse)
 
 
 def stream_sliding_carrier_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each carrier's on-time rate and badge over six-hour windows that advance hourly."""
-    store = Store(spark, out_dir)
-    finish(live_tables.start_carrier_health(Run(store), tables.topic(spark, data_dir).stream()))
-    return live_tables.carrier_health(store.snapshot())
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    finish(live_tables.start_carrier_health(run))
+    return live_tables.carrier_health(run.warehouse)
 
 
 def stream_daily_top_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A live leaderboard of each day's six best-selling categories."""
-    store = Store(spark, out_dir)
-    finish(live_tables.start_category_leaderboard(Run(store), tables.topic(spark, data_dir).stream()))
-    return store.read(live_tables.LEADERBOARD)
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    finish(live_tables.start_category_leaderboard(run))
+    return live_tables.category_leaderboard(run.warehouse)
 
 
 def stream_shipment_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Item events assembled into consignments, each closed by thirty quiet minutes."""
-    store = Store(spark, out_dir)
-    finish(consignments.start_consignments(Run(store), tables.topic(spark, data_dir).stream()))
-    return consignments.consignments(store.snapshot())
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    finish(consignments.start_consignments(run))
+    return consignments.consignments(run.warehouse)
 
 
 def stream_route_baseline_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arriving lines that took much longer than their route's stored history suggests."""
-    store = Store(spark, out_dir)
-    finish(alerts.start_route_alerts(Run(store), tables.topic(spark, data_dir).stream(), tables.shipments(spark, data_dir)))
-    return store.read(alerts.ROUTE_ALERTS)
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    finish(alerts.start_route_alerts(run, tables.shipments(spark, data_dir)))
+    return run.warehouse.read(alerts.ROUTE_ALERTS)
 
 
 def stream_delayed_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exactly one alert per delayed shipment, from the first of its late lines to arrive."""
-    store = Store(spark, out_dir)
-    finish(alerts.start_delay_alerts(Run(store), tables.topic(spark, data_dir).in_order().stream()))
-    return store.read(alerts.DELAY_ALERTS)
+    run = Run(tables.topic(spark, data_dir).in_order(), Warehouse(spark, out_dir))
+    finish(alerts.start_delay_alerts(run))
+    return run.warehouse.read(alerts.DELAY_ALERTS)
 
 
 def stream_dedupe_resent_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The events that remain when resends within 24 hours are dropped."""
-    store = Store(spark, out_dir)
-    finish(resends.start_resend_filter(Run(store), tables.topic(spark, data_dir).in_order().stream()))
-    return store.read(resends.CLEAN_EVENTS).select(*POSITION, "shipment_id", "product_name")
+    run = Run(tables.topic(spark, data_dir).in_order(), Warehouse(spark, out_dir))
+    finish(resends.start_resend_filter(run))
+    return run.warehouse.read(resends.CLEAN_EVENTS).select(*POSITION, "shipment_id", "product_name")
 
 
 def stream_hourly_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each event-time hour's lines and sales, emitted once, after two hours of grace for late events."""
-    store = Store(spark, out_dir)
-    finish(*event_time.start_closed_hours(Run(store), tables.topic(spark, data_dir).in_order().stream()))
-    return store.read(event_time.CLOSED_HOURS)
+    run = Run(tables.topic(spark, data_dir).in_order(), Warehouse(spark, out_dir))
+    finish(*event_time.start_closed_hours(run))
+    return run.warehouse.read(event_time.CLOSED_HOURS)
 
 
 def stream_out_of_order_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per partition, how far events arrive out of order: the wait that event-time windows need."""
-    store = Store(spark, out_dir)
-    finish(event_time.start_disorder_audit(Run(store), tables.topic(spark, data_dir).in_order(MESSAGE_ID).stream()))
-    return event_time.disorder(store.snapshot())
+    run = Run(tables.topic(spark, data_dir).in_order(MESSAGE_ID), Warehouse(spark, out_dir))
+    finish(event_time.start_disorder_audit(run))
+    return event_time.disorder(run.warehouse)

@@ -1,4 +1,4 @@
-"""Training models, scoring with them, and recording their quality on held-out rows as notes of the store."""
+"""Training models, scoring with them, and recording their quality on held-out rows."""
 
 from datetime import date
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cargoloom.functions import measures as m
 from cargoloom.functions.times import utc_date
 from cargoloom.models import city_profiles, delivery, demand, fraud, quality
-from cargoloom.session import cut_lineage
+from cargoloom.session import scratch_table
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.store import Store
 from cargoloom.streaming import scoring
 from cargoloom.streaming.runner import Run, finish
 
@@ -22,13 +22,13 @@ def late_risk_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn from earlier orders which lines will be late, and score the later ones."""
-    store = Store(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir)
     flagged = tables.shipments(spark, data_dir).where("late_delivery_risk IN (0, 1)")
     past, held_out = delivery.split_by_order_day(flagged, held_out_from)
-    path = delivery.LATE_RISK.train(past, store)
-    scored = delivery.LATE_RISK.score(held_out, path).select("record_id", m.is_late().alias("is_late"), "late_probability")
-    scores = store.replace("late_risk_predictions", scored)
-    quality.record(store, "late_risk_model", {"path": path, **quality.ranking_quality(scores, "is_late", "late_probability")})
+    path = delivery.LATE_RISK.train(past, warehouse)
+    scored = delivery.LATE_RISK.score(held_out, path).withColumn("is_late", m.is_late())
+    scores = warehouse.replace("late_risk_predictions", scored.select("record_id", "is_late", "late_probability"))
+    quality.record(warehouse, "late_risk", quality.ranking_quality(scores, "is_late", "late_probability"), path)
     return scores
 
 
@@ -36,16 +36,16 @@ def shipping_days_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn from earlier orders how many days a line takes, and predict the later ones beside the carrier's mean."""
-    store = Store(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir)
     timed = tables.shipments(spark, data_dir).where("days_for_shipping_real >= 0")
     past, held_out = delivery.split_by_order_day(timed, held_out_from)
-    path = delivery.SHIPPING_DAYS.train(past, store)
+    path = delivery.SHIPPING_DAYS.train(past, warehouse)
     scored = delivery.SHIPPING_DAYS.score(delivery.with_baseline_days(held_out, past), path).selectExpr(
         "record_id", "days_for_shipping_real AS actual_days", "baseline_days", "predicted_days"
     )
-    predictions = store.replace("shipping_days_predictions", scored)
+    predictions = warehouse.replace("shipping_days_predictions", scored)
     errors = quality.mean_absolute_errors(predictions, "actual_days", "baseline_days", "predicted_days")
-    quality.record(store, "shipping_days_model", {"path": path, **errors})
+    quality.record(warehouse, "shipping_days", errors, path)
     return predictions
 
 
@@ -53,13 +53,13 @@ def suspected_fraud_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn from earlier orders which are suspected of fraud, and score the later ones."""
-    store = Store(spark, out_dir)
-    orders = cut_lineage(fraud.orders(tables.order_lines(spark, data_dir)))
+    warehouse = Warehouse(spark, out_dir)
+    orders = scratch_table(fraud.orders(tables.order_lines(spark, data_dir)))
     is_past = utc_date("order_date") < F.expr(f"DATE '{held_out_from}'")
-    path = fraud.FRAUD.train(orders.where(is_past), store)
+    path = fraud.FRAUD.train(orders.where(is_past), warehouse)
     scored = fraud.FRAUD.score(orders.where(~is_past), path).select("order_id", "is_suspected", "fraud_score")
-    scores = store.replace("fraud_scores", scored)
-    quality.record(store, "fraud_model", {"path": path, **quality.ranking_quality(scores, "is_suspected", "fraud_score")})
+    scores = warehouse.replace("fraud_scores", scored)
+    quality.record(warehouse, "fraud", quality.ranking_quality(scores, "is_suspected", "fraud_score"), path)
     return scores
 
 
@@ -67,30 +67,35 @@ def category_demand_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_month: date = FORECAST_FROM
 ) -> DataFrame:
     """Forecast each category's ordered units for three months, beside its monthly mean and the real figure."""
-    store = Store(spark, out_dir)
-    forecast = store.replace("demand_forecast", demand.forecast_units(tables.order_lines(spark, data_dir), first_month))
-    quality.record(store, "demand_forecast", quality.mean_absolute_errors(forecast, "actual_units", "baseline_units", "forecast_units"))
+    warehouse, order_lines = Warehouse(spark, out_dir), tables.order_lines(spark, data_dir)
+    forecast = warehouse.replace("demand_forecast", demand.forecast_units(order_lines, first_month))
+    errors = quality.mean_absolute_errors(forecast, "actual_units", "baseline_units", "forecast_units")
+    quality.record(warehouse, "demand_forecast", errors)
     return forecast
 
 
 def city_delivery_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group customer cities into five service profiles, and write each profile."""
+    """Group customer cities into five service profiles, and write each city's cluster and each cluster's profile."""
     clustered = city_profiles.cluster_cities(tables.shipments(spark, data_dir))
-    Store(spark, out_dir).replace("city_cluster_profiles", city_profiles.cluster_profiles(clustered))
-    return clustered
+    findings = {"city_clusters": clustered, "city_cluster_profiles": city_profiles.cluster_profiles(clustered)}
+    return Warehouse(spark, out_dir).replace_all(findings)["city_clusters"]
 
 
 def stream_late_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every event on the topic with a late-risk model trained on the stored shipments."""
-    store = Store(spark, out_dir)
-    path = delivery.LATE_RISK.train(tables.shipments(spark, data_dir).withColumn("order_day", delivery.order_day()), store)
-    finish(scoring.start_scoring(Run(store), tables.topic(spark, data_dir).stream(), path))
-    return store.read(scoring.SCORES)
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    history = tables.shipments(spark, data_dir).withColumn("order_day", delivery.order_day())
+    finish(scoring.start_scoring(run, delivery.LATE_RISK.train(history, run.warehouse)))
+    return run.warehouse.read(scoring.SCORES).drop("kafka_timestamp")
 
 
-def stream_online_late_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None, least_batches: int = 4) -> DataFrame:
+def stream_online_late_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, least_batches: int = 4
+) -> DataFrame:
     """Score the topic batch by batch with a late-risk model that learns from each batch after scoring it."""
-    store = Store(spark, out_dir)
-    topic = tables.topic(spark, data_dir).in_order(least_batches=least_batches)
-    finish(scoring.start_online_scoring(Run(store), topic.stream()))
-    return store.read(scoring.ONLINE_SCORES)
+    run = Run(tables.topic(spark, data_dir).in_order(least_batches=least_batches), Warehouse(spark, out_dir))
+    finish(scoring.start_online_scoring(run))
+    scores = run.warehouse.read(scoring.ONLINE_SCORES)
+    judged = scores.where("batches_learned > 0 AND late_delivery_risk IN (0, 1)").withColumn("is_late", m.is_late())
+    quality.record(run.warehouse, "online_late_risk", quality.ranking_quality(judged, "is_late", "late_probability"))
+    return scores

@@ -4,23 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
-from cargoloom.operators import events, maintenance
+from cargoloom.maintenance import copies, layout
+from cargoloom.maintenance.catch_up import catch_up
+from cargoloom.operators import events
 from cargoloom.operators.batch_tables import CATEGORY_ANALYTICS
+from cargoloom.operators.skew import spread
 from cargoloom.schemas import EVENT_FIELDS
+from cargoloom.session import new_folder
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.store import Store
 from cargoloom.sources.topics import FolderTopic
 
 
 def dedupe_replayed_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the copies that retries and replays left, keeping each event's first row."""
-    kept = maintenance.remove_copies(Store(spark, out_dir), tables.shipments(spark, data_dir))
+    kept = copies.remove_copies(Warehouse(spark, out_dir), tables.shipments(spark, data_dir))
     return kept.select("record_id", "shipment_id", "inserted_at", "copies", "last_inserted_at")
 
 
 def merge_topic_into_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the topic's events that the shipments lack, and count the additions per shipping mode."""
-    merged = maintenance.catch_up(Store(spark, out_dir), tables.shipments(spark, data_dir), tables.topic(spark, data_dir).read())
+    shipments, messages = tables.shipments(spark, data_dir), tables.topic(spark, data_dir).read()
+    merged = catch_up(Warehouse(spark, out_dir), shipments, messages)
     return merged.groupBy("shipping_mode").agg(
         F.count_if(~F.col("is_inserted")).alias("rows_before"),
         F.count_if("is_inserted").alias("rows_inserted"),
@@ -31,20 +36,20 @@ def merge_topic_into_shipments(spark: SparkSession, data_dir: str, out_dir: str
 
 def rebuild_serving_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the mode, category, city and route tables without copies, and show each correction."""
-    return maintenance.rebuild_tables(Store(spark, out_dir), tables.shipments(spark, data_dir))
+    return copies.rebuild_tables(Warehouse(spark, out_dir), tables.shipments(spark, data_dir))
 
 
 def compact_category_partials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the per-batch category rows into daily ones that still give exact totals and means."""
-    store = Store(spark, out_dir)
+    warehouse = Warehouse(spark, out_dir)
     per_batch = CATEGORY_ANALYTICS.rows(tables.shipments(spark, data_dir)).where("category_name IS NOT NULL")
-    store.replace(maintenance.CATEGORY_PARTIALS, maintenance.category_partials(per_batch))
-    return maintenance.compact_partials(store)
+    warehouse.replace(layout.CATEGORY_PARTIALS, layout.category_partials(per_batch))
+    return layout.compact_partials(warehouse)
 
 
 def shipments_by_order_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the shipments with real timestamps, one folder per order month, and describe each month."""
-    months = maintenance.write_by_order_month(Store(spark, out_dir), tables.shipments(spark, data_dir))
+    months = layout.write_by_order_month(Warehouse(spark, out_dir), tables.shipments(spark, data_dir))
     return months.groupBy("order_month").agg(
         m.row_count("row_count"),
         F.min("ordered_at").alias("first_order_at"),
@@ -56,12 +61,13 @@ def shipments_by_order_month(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def republish_shipments_as_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refill a folder topic with the stored shipments, and show what its messages decode to."""
-    topic = FolderTopic(spark, Store(spark, out_dir).path("refilled_topic"))
-    topic.publish(tables.shipments(spark, data_dir).select(events.encode_event(), events.trace_headers("record_id")), "refill")
-    return events.decode(topic.read(with_headers=True)).select(
-        events.header_value("record_id").cast("bigint").alias("record_id"),
+def republish_shipments_as_json(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Refill a folder topic, by default a new one, with the stored shipments, and show what its messages decode to."""
+    topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
+    shipments = spread(tables.shipments(spark, data_dir), by=["record_id"])
+    topic.publish(shipments.select(events.encode_event(), events.trace_headers("record_id")))
+    return events.decode(topic.read()).select(
+        events.header_value("record_id", "bigint"),
         F.col("raw_value").cast("string").alias("message"),
         F.expr(" + ".join(f"int({name} IS NULL)" for name in EVENT_FIELDS)).alias("null_fields"),
         "shipment_id",

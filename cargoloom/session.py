@@ -18,12 +18,16 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this, cached rows keep one partition per shuffle partition, however few they are.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line. The library itself works with any session."""
+    """A session with the recommended settings. The library itself works with any session."""
     builder = SparkSession.builder.appName("cargoloom").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -33,16 +37,24 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them."""
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    """The folder that every executor can reach and that outlives any of them.
+
+    A cluster must name it. Only a single process may fall back on a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="cargoloom-")
-    spark.conf.set(CHECKPOINT_DIR, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cargoloom-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -52,14 +64,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where the loss of an executor cannot harm them."""
-    context = rows.sparkSession.sparkContext
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but as Parquet: for large results of which each later step reads a few columns."""
+    path = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that the block writes to several places. Parts that get lost are computed again."""
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side; wait for all, then raise the first failure."""
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

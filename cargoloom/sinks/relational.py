@@ -1,11 +1,10 @@
-"""Copies of the store's tables in a relational database and in a document database."""
+"""The eight serving tables in a relational database, in SQL that PostgreSQL and Derby both accept."""
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Protocol
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -13,53 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoloom.operators.batch_tables import SERVING_TABLES, SHIPMENT_STATS, BatchTable, Field
-from cargoloom.schemas import MESSAGE_ID
 from cargoloom.session import is_single_process, new_folder
-from cargoloom.sources.store import Commit
 
 JDBC_SETTINGS = "spark.cargoloom.jdbc."
 
-_SERVING_TABLES = {table.name: table for table in SERVING_TABLES}
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
 _MONEY_TYPE = "DECIMAL(28, 2)"
+_ROWS_PER_TRIP = 10_000
 _DERBY_SHUT_DOWN = "08006"
-_ID_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-# The columns that identify a document in each collection.
-_DOCUMENT_KEYS = {
-    "raw_events": MESSAGE_ID,
-    "shipments": MESSAGE_ID,
-    "carrier_aggregations": ("updated_at", "shipping_mode"),
-    "category_aggregations": ("updated_at", "category_name"),
-}
-
-
-class Mirror(Protocol):
-    """An outside system that receives whole batches of some tables. Receiving one again changes nothing."""
-
-    table_names: Sequence[str]
-
-    def load(self, name: str, rows: DataFrame, commit: Commit) -> None:
-        """Send a table's rows; those that the system would refuse are written to the commit instead."""
 
 
 @dataclass(frozen=True)
 class ServingDatabase:
-    """The eight serving tables behind a JDBC URL, in SQL that PostgreSQL and Derby both accept."""
+    """A database behind a JDBC URL. `properties` are those of Spark's JDBC source, such as user and password."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections_per_table: int = 8
-    table_names = tuple(_SERVING_TABLES)
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "ServingDatabase | None":
         """The database named by the settings spark.cargoloom.jdbc.url, .user, .password and so on, if any."""
         if spark.conf.get(f"{JDBC_SETTINGS}url", None) is None:
             return None
-        settings = {key.removeprefix(JDBC_SETTINGS): value for key, value in spark.conf.getAll.items() if key.startswith(JDBC_SETTINGS)}
-        return cls(spark, settings.pop("url"), settings)
+        settings = {
+            key.removeprefix(JDBC_SETTINGS): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(JDBC_SETTINGS)
+        }
+        url, connections = settings.pop("url"), settings.pop("connections", cls.connections_per_table)
+        return cls(spark, url, settings, int(connections))
 
     def create_tables(self) -> None:
         """Create the tables that are absent. A new shipment_stats gets one row of zeros, older than any batch."""
@@ -67,56 +50,62 @@ class ServingDatabase:
             for table in SERVING_TABLES:
                 if _has_table(statement.getConnection(), table.name):
                     continue
-                columns = ", ".join(f"{name} {self._column_type(spec)}" + " NOT NULL" * spec.required for name, spec in table.fields.items())
-                statement.execute(f"CREATE TABLE {table.name} ({columns})")
+                columns = [
+                    f"{name} {self._column_type(spec)}{' NOT NULL' if spec.required else ''}"
+                    for name, spec in table.fields.items()
+                ]
+                statement.execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
                 statement.execute(f"CREATE INDEX {table.name}_batch ON {table.name} ({table.batch_column})")
                 if table is SHIPMENT_STATS:
                     zeros = ", 0" * (len(table.fields) - 1)
                     statement.execute(f"INSERT INTO {table.name} VALUES ('1970-01-01 00:00:00'{zeros})")
 
-    def load(self, name: str, rows: DataFrame, commit: Commit) -> None:
-        """Make the rows the table's content for their batches.
+    def load(self, table: BatchTable, rows: DataFrame) -> None:
+        """Make the rows the table's content for their batches, leaving out those that `refused_rows` lists.
 
         Tasks fill a staging table in parallel. One transaction then swaps the batches in, so readers
-        never see part of one. Staged rows are numbered, which lets DISTINCT undo a task that ran
-        twice; for that, `rows` must come from files or a checkpoint. Rows that lack a key or exceed
-        a limit go to the store's table <name>_refused.
+        never see part of one and a second load changes nothing. Staged rows are numbered so that a
+        task that ran twice can be undone; for that, `rows` must be read from files.
         """
-        table = _SERVING_TABLES[name]
-        judged = table.checked(rows).withColumn("violation", table.violation(check_lengths=True))
-        commit.write(f"{name}_refused", judged.where("violation IS NOT NULL"), "append")
-
-        stage = f"stage_{uuid.uuid4().hex}"
-        accepted = judged.where("violation IS NULL").selectExpr(
-            "monotonically_increasing_id() AS row_no",
-            *[f"try_cast({column} AS {_MONEY_TYPE}) AS {column}" if spec.is_money else column for column, spec in table.fields.items()]
+        columns = [
+            F.col(name).try_cast(_MONEY_TYPE).alias(name) if spec.is_money else name
+            for name, spec in table.fields.items()
+        ]
+        accepted = (
+            table.checked(rows)
+            .where(table.violation(check_lengths=True).isNull())
+            .select(F.monotonically_increasing_id().alias("row_no"), *columns)
         )
-        writer = accepted.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
+        stage = f"stage_{uuid.uuid4().hex}"
+        writer = accepted.write.options(numPartitions=self.connections_per_table, batchsize=_ROWS_PER_TRIP)
         try:
             writer.jdbc(self.url, stage, properties=dict(self.properties))
-            self._swap_in(table, stage)
+            self._swap_in(table, stage, accepted.count())
         finally:
             with self._transaction() as statement:
                 if _has_table(statement.getConnection(), stage):
                     statement.execute(f"DROP TABLE {stage}")
 
-    def read(self, name: str) -> DataFrame:
-        """A table with the column names and types that it has in the store."""
-        rows = self.spark.read.option("fetchsize", 10_000).jdbc(self.url, name, properties=dict(self.properties))
-        return rows.selectExpr(*[f"CAST({column} AS {spec.kind}) AS {column}" for column, spec in _SERVING_TABLES[name].fields.items()])
-
-    def row_count(self, name: str) -> int:
+    def read(self, table: BatchTable) -> DataFrame:
+        """A table with the column names and types that it has in the warehouse, read in ranges of batch time."""
+        first, last = self._first_row(f"SELECT min({table.batch_column}), max({table.batch_column}) FROM {table.name}")
+        reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP)
+        if first is not None:
+            bounds = {"partitionColumn": table.batch_column, "lowerBound": first, "upperBound": last}
+            reader = reader.options(numPartitions=self.connections_per_table, **bounds)
+        rows = reader.jdbc(self.url, table.name, properties=dict(self.properties))
+        return rows.select(*[F.col(name).cast(spec.kind).alias(name) for name, spec in table.fields.items()])
+
+    def row_count(self, table_name: str) -> int:
         """A table's rows, counted by the database."""
-        with self._transaction() as statement:
-            counted = statement.executeQuery(f"SELECT count(*) FROM {_SERVING_TABLES[name].name}")
-            counted.next()
-            return counted.getLong(1)
+        return int(self._first_row(f"SELECT count(*) FROM {table_name}")[0])
 
-    def _swap_in(self, table: BatchTable, stage: str) -> None:
-        values = ", ".join(f'CAST("{name}" AS {self._column_type(spec)}) AS {name}' for name, spec in table.fields.items())
-        staged = f'SELECT DISTINCT "row_no", {values} FROM {stage}'
-        columns = ", ".join(table.fields)
+    def _swap_in(self, table: BatchTable, stage: str, expected_rows: int) -> None:
+        values = [f'CAST("{name}" AS {self._column_type(spec)}) AS {name}' for name, spec in table.fields.items()]
+        repeats = "ALL" if self.row_count(stage) == expected_rows else "DISTINCT"
+        staged = f'SELECT {repeats} "row_no", {", ".join(values)} FROM {stage}'
         batches = f'SELECT DISTINCT "{table.batch_column}" FROM {stage}'
+        columns = ", ".join(table.fields)
         with self._transaction() as statement:
             statement.execute(f"DELETE FROM {table.name} WHERE {table.batch_column} IN ({batches})")
             statement.execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM ({staged}) staged")
@@ -127,13 +116,22 @@ class ServingDatabase:
             return f"VARCHAR({spec.limit * (2 if self.url.startswith('jdbc:derby:') else 1)})"
         return _MONEY_TYPE if spec.is_money else _SQL_TYPES[spec.kind]
 
+    def _first_row(self, query: str) -> list[str | None]:
+        with self._transaction() as statement:
+            result = statement.executeQuery(query)
+            result.next()
+            return [result.getString(place + 1) for place in range(result.getMetaData().getColumnCount())]
+
     @contextmanager
     def _transaction(self) -> Iterator:
         """A JDBC statement whose work is committed at the end of the block, or undone if it raises."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
         properties.update(self.properties)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        # A class that came with --jars or --packages is found only by its name.
+        class_name = self.properties.get("driver")
+        connector = getattr(jvm, class_name)() if class_name else jvm.java.sql.DriverManager.getDriver(self.url)
+        with closing(connector.connect(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection.createStatement()
@@ -142,13 +140,6 @@ class ServingDatabase:
                 connection.rollback()
 
 
-def _has_table(connection, name: str) -> bool:
-    catalog = connection.getMetaData()
-    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-    with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as tables:
-        return tables.next()
-
-
 @contextmanager
 def open_serving_database(spark: SparkSession) -> Iterator[ServingDatabase]:
     """The configured database or, in local mode, a new embedded Derby one that is closed after the block."""
@@ -175,15 +166,8 @@ def open_serving_database(spark: SparkSession) -> Iterator[ServingDatabase]:
                 raise
 
 
-@dataclass(frozen=True)
-class DocumentDatabase:
-    """The four collections, written through a Spark connector that replaces documents by their _id."""
-
-    options: Mapping[str, str] = field(repr=False)
-    format: str = "mongodb"
-    table_names = tuple(_DOCUMENT_KEYS)
-
-    def load(self, name: str, rows: DataFrame, commit: Commit) -> None:
-        """Collections have no constraints, so nothing is refused."""
-        documents = rows.withColumn("_id", F.to_json(F.struct(*_DOCUMENT_KEYS[name]), _ID_FORMAT))
-        documents.write.format(self.format).options(**self.options, collection=name).mode("append").save()
+def _has_table(connection, name: str) -> bool:
+    catalog = connection.getMetaData()
+    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+    with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as tables:
+        return tables.next()

@@ -1 +1 @@
-"""Where rows come from and go to: exports, topics, the table store and outside databases."""
+"""Where rows come from: CSV exports, the shipment topic and the input tables of a data folder."""

@@ -1,8 +1,8 @@
 """The shipment topic: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
+import dataclasses
 import math
 import time
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -10,26 +10,34 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargoloom.files import Folder
 from cargoloom.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, ddl
-from cargoloom.session import new_folder
-from cargoloom.sources.files import Folder
+from cargoloom.session import core_count, new_folder
 
 DEFAULT_TOPIC = "shipments"
-HEADERS_TYPE = "array<struct<key: string, value: binary>>"
 
+_FIELDS_WITH_HEADERS = {**MESSAGE_FIELDS, "headers": "array<struct<key: string, value: binary>>"}
 # Compressed bytes of messages that one task gets at least, and one core per micro-batch at most.
 _LEAST_TASK_BYTES = 256 * 1024
 _BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 # monotonically_increasing_id numbers the rows of a task in this many low bits.
 _ROW_BITS = 33
+_ALL_FILES = 2**31 - 1
 
 
 class Topic(Protocol):
+    """`may_repeat` says whether one micro-batch can hold the same partition and offset twice."""
+
+    may_repeat: bool
+
     def stream(self) -> DataFrame:
         """All messages from the earliest on, with the columns of MESSAGE_FIELDS."""
 
-    def publish(self, messages: DataFrame, delivery_id: str) -> None:
-        """Send rows of raw_value and headers, without keys. A retry passes the same delivery_id."""
+    def read(self, since_us: int | None = None) -> DataFrame:
+        """The messages there are now, or those that arrived from a time on, with a further column headers."""
+
+    def publish(self, messages: DataFrame) -> None:
+        """Send rows of raw_value and headers, without keys."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,8 @@ class KafkaTopic:
     servers: str
     name: str = DEFAULT_TOPIC
     messages_per_batch: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    may_repeat = False
 
     def read_options(self) -> dict[str, str]:
         """Offsets lost to retention do not stop a job, and a crowded partition is read by several tasks."""
@@ -50,19 +59,27 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(core_count(self.spark)),
             **limit,
             **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
+        """A message counts as sent once all replicas have it."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+        records = self.spark.readStream.format("kafka").options(**self.read_options()).load()
+        return from_kafka_records(records).select(*MESSAGE_FIELDS)
+
+    def read(self, since_us: int | None = None) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.read_options(), includeHeaders=True)
+        if since_us is not None:
+            reader = reader.options(startingTimestamp=since_us // 1000, startingOffsetsByTimestampStrategy="latest")
+        return from_kafka_records(reader.load()).select(*_FIELDS_WITH_HEADERS)
 
-    def publish(self, messages: DataFrame, delivery_id: str) -> None:
-        """At least once: Spark's Kafka writer has no transactions, so a retry may repeat messages."""
+    def publish(self, messages: DataFrame) -> None:
+        """Spark's Kafka writer has no transactions, so a task that runs twice sends its messages twice."""
         records = messages.select(F.col("raw_value").alias("value"), "headers")
         records.write.format("kafka").options(**self.write_options()).save()
 
@@ -70,7 +87,7 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows under the column names that the jobs use."""
     renamed = {name: f"kafka_{name}" for name in ("partition", "offset", "timestamp", "key")}
-    return records.withColumnsRenamed({**renamed, "value": "raw_value"}).select(*MESSAGE_FIELDS)
+    return records.withColumnsRenamed({**renamed, "value": "raw_value"})
 
 
 @dataclass(frozen=True)
@@ -81,62 +98,64 @@ class FolderTopic:
     path: str
     name: str = DEFAULT_TOPIC
     files_per_batch: int | None = None
-
-    def read(self, with_headers: bool = False) -> DataFrame:
-        """All messages at once."""
-        fields = {**MESSAGE_FIELDS, "headers": HEADERS_TYPE} if with_headers else MESSAGE_FIELDS
-        return self.spark.read.schema(ddl(fields)).parquet(self.path, recursiveFileLookup=True)
+    may_repeat: bool = True
 
     def stream(self) -> DataFrame:
         if self.files_per_batch:
             limit = {"maxFilesPerTrigger": self.files_per_batch}
         else:
-            limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism}
+            limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * core_count(self.spark)}
         reader = self.spark.readStream.schema(ddl(MESSAGE_FIELDS)).options(**limit)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, delivery_id: str) -> None:
-        """Exactly once: the messages appear together as one numbered segment, and a retry adds nothing.
+    def read(self, since_us: int | None = None) -> DataFrame:
+        messages = self.spark.read.schema(ddl(_FIELDS_WITH_HEADERS)).parquet(self.path, recursiveFileLookup=True)
+        if since_us is None:
+            return messages
+        return messages.where(F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(since_us)))
+
+    def publish(self, messages: DataFrame) -> None:
+        """The messages appear together, as one numbered segment. A folder takes one publisher at a time.
 
         Each writing task acts as a partition, and each segment has a range of offsets to itself.
-        A folder takes one publisher at a time.
         """
         folder = Folder(self.spark, self.path)
-        segments = folder.matching("segment-*")
-        if any(segment.split("-", 2)[2] == delivery_id for segment in segments):
-            return
+        segment = max((int(name.removeprefix("segment-")) + 1 for name in folder.matching("segment-*")), default=0)
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-        draft = f"_draft-{uuid.uuid4().hex}"
-        messages.select(
+        records = messages.select(
             F.lit(self.name).alias("topic"),
             F.spark_partition_id().alias("kafka_partition"),
-            (row_in_task + (len(segments) << _ROW_BITS)).alias("kafka_offset"),
+            (row_in_task + (segment << _ROW_BITS)).alias("kafka_offset"),
             F.current_timestamp().alias("kafka_timestamp"),
             F.lit(None).cast("binary").alias("kafka_key"),
             "raw_value",
             "headers",
-        ).write.parquet(f"{folder.path}/{draft}")
-        folder.publish(draft, f"segment-{len(segments):08d}-{delivery_id}")
+        )
+        with folder.draft() as draft:
+            records.write.parquet(folder.path_of(draft))
+            folder.move(draft, f"segment-{segment:08d}")
 
-    def in_order(self, order: Sequence[str] = ARRIVAL_ORDER, least_batches: int = 2) -> "FolderTopic":
-        """A copy in the shared folder whose micro-batches follow one another in the given order.
+    def in_order(self, order: Sequence[str] = ARRIVAL_ORDER, least_batches: int = 1) -> "FolderTopic":
+        """The same messages as a topic whose micro-batches follow one another in the given order.
 
-        A live topic delivers in order by itself, but a dump of one may hold its rows anyhow. The
-        copy is range-partitioned, with a row's place in its file as the last key so that even
-        copies of one message spread over tasks.
+        A live topic delivers in order by itself, but a dump of one may hold its rows anyhow. Unless
+        it fits into a single micro-batch, it is range-partitioned into the shared folder. A row's
+        place in its file is the last key, so that even copies of one message spread over tasks.
         """
-        size, cores = Folder(self.spark, self.path).size(""), self.spark.sparkContext.defaultParallelism
+        size, cores = Folder(self.spark, self.path).size(), core_count(self.spark)
         batches = max(least_batches, math.ceil(size / (_BATCH_BYTES_PER_CORE * cores)))
+        if batches == 1:
+            return dataclasses.replace(self, files_per_batch=_ALL_FILES)
         files_per_batch = max(1, min(cores, size // batches // _LEAST_TASK_BYTES))
         copy = Folder(self.spark, new_folder(self.spark, "topic"))
         (
             self.read()
-            .withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+            .select(*MESSAGE_FIELDS, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place"))
             .repartitionByRange(batches * files_per_batch, *order, "place")
             .drop("place")
             .write.parquet(copy.path)
         )
-        files = copy.matching("part-*")
+        files = sorted(copy.matching("part-*"), key=lambda name: int(name.split("-")[1]))
         for second, name in enumerate(files, start=int(time.time()) - len(files)):
             copy.set_modified(name, second)
-        return FolderTopic(self.spark, copy.path, self.name, files_per_batch)
+        return dataclasses.replace(self, path=copy.path, files_per_batch=files_per_batch)

@@ -8,27 +8,28 @@ from cargoloom.functions import measures as m
 from cargoloom.operators.events import good_events
 from cargoloom.operators.skew import Lookup
 from cargoloom.schemas import ARRIVAL_ORDER, MESSAGE_ID
-from cargoloom.sources.store import Commit
-from cargoloom.streaming.runner import MicroBatch, Run, for_each_result, for_new_messages
+from cargoloom.streaming.runner import MicroBatch, Run, append_results, for_new_messages
 
 DELAY_ALERTS = "delay_alerts"
 ROUTE_ALERTS = "route_alerts"
 
 
-def start_delay_alerts(run: Run, messages: DataFrame) -> StreamingQuery:
+def start_delay_alerts(run: Run) -> StreamingQuery:
     """Append one row to DELAY_ALERTS per shipment, in the batch that brings its first late line.
 
     Spark's state keeps, per alerted shipment, that line and the time of that batch. A batch thus
-    touches only its own shipments, however many alerts there have been. The state never expires
-    because an alert must not repeat at any distance.
+    touches only its own shipments, however many alerts there have been, and a shipment's lines
+    are combined before the shuffle. The state never expires because an alert must not repeat at
+    any distance.
     """
     details = ("customer_fname", "customer_city", "shipping_mode", "days_for_shipping_real")
     alerts = (
-        good_events(messages, ("shipment_id", "late_delivery_risk", *details))
+        good_events(run.topic.stream(), ("shipment_id", "late_delivery_risk", *details))
         .where(F.isnotnull("shipment_id") & m.is_late())
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("shipment_id")
         .agg(F.min(F.struct(*ARRIVAL_ORDER, *details)).alias("first"), F.min("batch_time").alias("raised_at"))
+        .where(F.col("raised_at") == F.current_timestamp())
         .selectExpr(
             "shipment_id",
             "first.kafka_timestamp AS detected_at",
@@ -38,28 +39,19 @@ def start_delay_alerts(run: Run, messages: DataFrame) -> StreamingQuery:
             "first.customer_city",
             "first.shipping_mode",
             "first.days_for_shipping_real AS delay_days",
-            "raised_at = current_timestamp() AS is_new",
         )
     )
+    return append_results(run, DELAY_ALERTS, alerts, "update")
 
-    def append_new(touched: DataFrame, commit: Commit) -> None:
-        commit.write(DELAY_ALERTS, touched.where("is_new").drop("is_new"), "append")
 
-    return for_each_result(run, DELAY_ALERTS, alerts, append_new, "update")
-
-
-def start_route_alerts(
-    run: Run, messages: DataFrame, history: DataFrame, least_history: int = 5, tolerated_days: int = 2
-) -> StreamingQuery:
+def start_route_alerts(run: Run, history: DataFrame, least_history: int = 5, tolerated_days: int = 2) -> StreamingQuery:
     """Append to ROUTE_ALERTS each line that exceeds its route's mean days by more than the tolerance.
 
     The means are computed once, at the start, from the stored shipments in `history`.
     """
     route = ["order_city", "customer_city"]
-    baselines = Lookup(
-        history.dropna(subset=route).groupBy(*route).agg(*m.delivery_days()).where(F.col("days_count") >= least_history),
-        route,
-    )
+    routes = history.dropna(subset=route).groupBy(*route).agg(*m.delivery_days())
+    baselines = Lookup(routes.where(F.col("days_count") >= least_history), route)
 
     def append_slow(batch: MicroBatch) -> None:
         alerts = (
@@ -74,7 +66,7 @@ def start_route_alerts(
                 F.expr("days_count AS history_rows"),
             )
         )
-        batch.commit.write(ROUTE_ALERTS, alerts, "append")
+        batch.append(ROUTE_ALERTS, alerts)
 
-    lines = good_events(messages, ("shipment_id", *route, "days_for_shipping_real"))
+    lines = good_events(run.topic.stream(), ("shipment_id", *route, "days_for_shipping_real"))
     return for_new_messages(run, ROUTE_ALERTS, lines, append_slow)

@@ -1,22 +1,24 @@
 """Assembling a shipment's item events, scattered over partitions, into consignments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.times import MINUTE_US, period_number
 from cargoloom.operators.events import good_events
-from cargoloom.sources.store import Snapshot
+from cargoloom.session import cached
+from cargoloom.sinks.warehouse import Warehouse
+from cargoloom.streaming.progress import Progress
 from cargoloom.streaming.runner import MicroBatch, Run, for_new_messages
 
 CLOSED = "closed_consignments"
 OPEN = "open_consignments"
 
-_PROGRESS = "consignment_clock"
+_JOB = "consignments"
 
 
-def start_consignments(run: Run, messages: DataFrame, quiet_minutes: int = 30) -> StreamingQuery:
+def start_consignments(run: Run, quiet_minutes: int = 30) -> StreamingQuery:
     """Group each shipment's messages by arrival, starting anew after a longer pause; read with `consignments`.
 
     A batch is merged with the table OPEN only; what has gone quiet moves to CLOSED. Unlike a
@@ -24,34 +26,27 @@ def start_consignments(run: Run, messages: DataFrame, quiet_minutes: int = 30) -
     """
 
     def merge(batch: MicroBatch) -> None:
-        commit = batch.commit
-        progress = commit.base.notes.get(_PROGRESS, {"newest_us": None, "had_stragglers": False})
-        arrival_us = F.unix_micros("kafka_timestamp")
-        clock = batch.rows.agg(
-            F.greatest(F.max(arrival_us), F.lit(progress["newest_us"])).alias("newest_us"),
-            (F.min(arrival_us) < F.lit(progress["newest_us"])).alias("has_stragglers"),
-        ).first()
-        pieces = _pieces(batch.rows, quiet_minutes)
-        if commit.base.folders(OPEN):
-            pieces = pieces.unionByName(commit.base.read(OPEN))
-            commit.clear(OPEN)
-        merged = _joined(pieces, quiet_minutes)
-        is_quiet = F.unix_micros("last_item_at") + quiet_minutes * MINUTE_US < F.lit(clock.newest_us)
-        commit.write_routed(merged, F.when(is_quiet, CLOSED).otherwise(OPEN), dict.fromkeys((CLOSED, OPEN), merged.columns), "append")
-        commit.notes[_PROGRESS] = {
-            "newest_us": clock.newest_us,
-            "had_stragglers": progress["had_stragglers"] or bool(clock.has_stragglers),
-            "quiet_minutes": quiet_minutes,
-        }
-
-    items = good_events(messages, ("shipment_id", "sales", "late_delivery_risk"))
-    return for_new_messages(run, "consignments", items.where("shipment_id IS NOT NULL"), merge)
-
-
-def consignments(snapshot: Snapshot) -> DataFrame:
+        pieces, still_open = _pieces(batch.rows, quiet_minutes), batch.kept(OPEN)
+        if still_open is not None:
+            pieces = pieces.unionByName(still_open)
+        is_quiet = F.unix_micros("last_item_at") + quiet_minutes * MINUTE_US < F.lit(batch.clock_us)
+        with cached(_joined(pieces, quiet_minutes)) as merged:
+            batch.append(CLOSED, merged.where(is_quiet))
+            batch.keep(OPEN, merged.where(~is_quiet))
+        batch.notes["quiet_minutes"] = quiet_minutes
+        if not batch.follows_arrivals:
+            batch.notes["had_stragglers"] = True
+
+    items = good_events(run.topic.stream(), ("shipment_id", "sales", "late_delivery_risk"))
+    return for_new_messages(run, _JOB, items.where("shipment_id IS NOT NULL"), merge)
+
+
+def consignments(warehouse: Warehouse) -> DataFrame:
     """All consignments, closed or open. If messages ever came out of order, closed ones are rejoined with them."""
-    rows, progress = snapshot.read(CLOSED).unionByName(snapshot.read(OPEN)), snapshot.notes[_PROGRESS]
-    return _joined(rows, progress["quiet_minutes"]) if progress["had_stragglers"] else rows
+    progress = Progress(warehouse, _JOB)
+    closed = warehouse.read(CLOSED, through=progress.finished)
+    rows = closed.unionByName(warehouse.read_batches(OPEN, [progress.finished]))
+    return _joined(rows, progress.notes["quiet_minutes"]) if progress.notes.get("had_stragglers") else rows
 
 
 def _pieces(items: DataFrame, quiet_minutes: int) -> DataFrame:
@@ -70,20 +65,16 @@ def _pieces(items: DataFrame, quiet_minutes: int) -> DataFrame:
 
 
 def _joined(pieces: DataFrame, quiet_minutes: int) -> DataFrame:
+    """A piece takes in those that begin within its own length plus the pause."""
+    seconds = "(unix_micros(last_item_at) - unix_micros(first_item_at)) * 0.000001"
+    reach = F.expr(f"make_interval(0, 0, 0, 0, 0, {quiet_minutes}, {seconds})")
     return (
-        pieces.groupBy("shipment_id", F.session_window("first_item_at", _reach(quiet_minutes)))
+        pieces.groupBy("shipment_id", F.session_window("first_item_at", reach))
         .agg(
             F.min("first_item_at").alias("first_item_at"),
             F.max("last_item_at").alias("last_item_at"),
-            F.sum("item_events").alias("item_events"),
-            F.sum("total_sales").alias("total_sales"),
+            *m.summed("item_events", "total_sales"),
             F.bool_or("any_late").alias("any_late"),
         )
         .drop("session_window")
     )
-
-
-def _reach(quiet_minutes: int) -> Column:
-    """A piece takes in others for its own length plus the pause."""
-    seconds = "(unix_micros(last_item_at) - unix_micros(first_item_at)) * 0.000001"
-    return F.expr(f"make_interval(0, 0, 0, 0, 0, {quiet_minutes}, {seconds})")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.functions import measures as m
+from cargoloom.functions.offsets import offset_stretch
 from cargoloom.functions.times import HOUR_US, MINUTE_US, parse_event_time
-from cargoloom.operators.events import good_events
-from cargoloom.operators.monitoring import STRETCH_SHIFT
+from cargoloom.operators.events import POSITION, good_events
+from cargoloom.operators.rows import computed_once
 from cargoloom.schemas import MESSAGE_ID, TOPIC_PARTITION
-from cargoloom.sources.store import Commit, Snapshot
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.keyed import KeyedTable
-from cargoloom.streaming.runner import MicroBatch, Run, for_each_result, for_new_messages
+from cargoloom.streaming.runner import MicroBatch, Run, append_messages, append_results, for_new_messages
 
 CLOSED_HOURS = "closed_hours"
 UNTIMELY_EVENTS = "untimely_events"
@@ -26,12 +27,12 @@ DISORDER = KeyedTable(
 CLOCK_LEAD_MINUTES = 1
 
 
-def start_closed_hours(run: Run, messages: DataFrame, lateness_minutes: int = 120) -> list[StreamingQuery]:
+def start_closed_hours(run: Run, lateness_minutes: int = 120) -> list[StreamingQuery]:
     """Append each event-time hour to CLOSED_HOURS once it is final, and what it leaves out to UNTIMELY_EVENTS.
 
     A message is judged against its own arrival time, not against the watermark, so the verdict
     does not depend on batch boundaries, and a clock that runs ahead cannot close hours early. With
-    messages in arrival order, the watermark then never passes an hour that can still grow.
+    batches in arrival order, the watermark then never passes an hour that can still grow.
     """
     age = F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")
     reason = (
@@ -40,34 +41,30 @@ def start_closed_hours(run: Run, messages: DataFrame, lateness_minutes: int = 12
         .when(age < -CLOCK_LEAD_MINUTES * MINUTE_US, "future")
     )
     judged = (
-        good_events(messages, ("shipment_id", "event_timestamp", "sales"))
-        .withColumn("event_time", parse_event_time("event_timestamp"))
+        good_events(run.topic.stream(), ("shipment_id", "event_timestamp", "sales"))
+        .select("*", computed_once(event_time=parse_event_time("event_timestamp")))
         .withColumn("reason", reason)
     )
-    # With the hour in the key, message ids are remembered exactly as long as their hour is open.
-    hours = (
+    timely = (
         judged.where("reason IS NULL")
         .withWatermark("event_time", f"{lateness_minutes + CLOCK_LEAD_MINUTES} minutes")
         .select(F.window("event_time", "1 hour"), *MESSAGE_ID, "sales")
-        .dropDuplicates(["window", *MESSAGE_ID])
-        .groupBy("window")
+    )
+    if run.topic.may_repeat:
+        # With the hour in the key, message ids are remembered exactly as long as their hour is open.
+        timely = timely.dropDuplicates(["window", *MESSAGE_ID])
+    hours = (
+        timely.groupBy("window")
         .agg(m.row_count("shipment_count"), m.total_sales())
         .selectExpr("window.start AS hour_timestamp", "shipment_count", "total_sales")
     )
-
-    def append_hours(closed: DataFrame, commit: Commit) -> None:
-        commit.write(CLOSED_HOURS, closed.repartition(1), "append")
-
-    def append_untimely(batch: MicroBatch) -> None:
-        batch.commit.write(UNTIMELY_EVENTS, batch.rows, "append")
-
     return [
-        for_each_result(run, CLOSED_HOURS, hours, append_hours, "append"),
-        for_new_messages(run, UNTIMELY_EVENTS, judged.where("reason IS NOT NULL"), append_untimely),
+        append_results(run, CLOSED_HOURS, hours, "append"),
+        append_messages(run, UNTIMELY_EVENTS, judged.where("reason IS NOT NULL")),
     ]
 
 
-def start_disorder_audit(run: Run, messages: DataFrame) -> StreamingQuery:
+def start_disorder_audit(run: Run) -> StreamingQuery:
     """Keep, per partition, how far events lag behind the newest one before them; read it with `disorder`.
 
     Batches must follow each partition's offsets, as a topic's do; the job fails rather than miscount.
@@ -76,8 +73,7 @@ def start_disorder_audit(run: Run, messages: DataFrame) -> StreamingQuery:
     def merge(batch: MicroBatch) -> None:
         if not batch.follows_offsets:
             raise ValueError("The audit needs each partition's messages in offset order.")
-        base = batch.commit.base
-        earlier = DISORDER.read(base) if base.folders(DISORDER.name) else None
+        earlier = DISORDER.read(batch.warehouse, through=batch.previous_stamp) if batch.previous_stamp else None
         changes = (
             _with_lateness(batch.rows, earlier)
             .groupBy(*TOPIC_PARTITION)
@@ -90,32 +86,34 @@ def start_disorder_audit(run: Run, messages: DataFrame) -> StreamingQuery:
                 F.max("event_us").alias("newest_event_us"),
             )
         )
-        DISORDER.upsert(batch.commit, changes)
+        DISORDER.upsert(batch, changes)
 
     is_believable = F.col("event_us") <= F.unix_micros("kafka_timestamp") + CLOCK_LEAD_MINUTES * MINUTE_US
     times = (
-        good_events(messages, ("event_timestamp",))
+        good_events(run.topic.stream(), ("event_timestamp",))
         .withColumn("event_us", F.unix_micros(parse_event_time("event_timestamp")))
-        .select(*MESSAGE_ID, F.when(is_believable, F.col("event_us")).alias("event_us"))
+        .select(*POSITION, F.when(is_believable, F.col("event_us")).alias("event_us"))
     )
     return for_new_messages(run, DISORDER.name, times, merge)
 
 
-def disorder(snapshot: Snapshot) -> DataFrame:
-    return DISORDER.read(snapshot).drop("newest_event_us")
+def disorder(warehouse: Warehouse) -> DataFrame:
+    """Per topic partition: its messages, those without a usable time, those out of order, and the worst lateness."""
+    return DISORDER.read(warehouse).drop("newest_event_us")
 
 
 def _with_lateness(times: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """A running maximum by offset in three parts: earlier batches, earlier stretches, and the own stretch."""
     stretch = [*TOPIC_PARTITION, "stretch"]
-    rows = times.withColumn("stretch", F.shiftright("kafka_offset", STRETCH_SHIFT))
+    rows = times.select("*", offset_stretch())
     peaks = rows.groupBy(*stretch).agg(F.max("event_us").alias("newest_event_us"))
     if earlier is not None:
         peaks = peaks.unionByName(earlier.select(*TOPIC_PARTITION, "newest_event_us"), allowMissingColumns=True)
-    before = Window.partitionBy(*TOPIC_PARTITION).orderBy(F.asc_nulls_first("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*TOPIC_PARTITION).orderBy(F.asc_nulls_first("stretch"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = peaks.select(*stretch, F.max("newest_event_us").over(before).alias("carried_us"))
     return (
         rows.withColumn("peak_us", F.max("event_us").over(Window.partitionBy(*stretch).orderBy("kafka_offset")))
-        .join(carried, stretch)
+        .join(carried.hint("merge"), stretch)
         .withColumn("lateness_us", F.expr("coalesce(greatest(peak_us, carried_us) - event_us, 0)"))
     )

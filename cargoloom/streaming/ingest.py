@@ -1,6 +1,7 @@
 """The main job: from the topic into the raw archive, the shipment detail and the per-batch tables."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -9,17 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.operators import events
-from cargoloom.operators.batch_tables import BATCH_TABLES, BatchTable, write_tables
+from cargoloom.operators.batch_tables import BATCH_TABLES, SERVING_TABLES, BatchTable, derive_tables, refused_rows
 from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID
 from cargoloom.session import run_together
-from cargoloom.sources.databases import Mirror
-from cargoloom.sources.store import Snapshot, Store
-from cargoloom.streaming.runner import MicroBatch, Run, by_partition, for_new_messages
+from cargoloom.sinks.documents import DOCUMENT_KEYS, DocumentDatabase
+from cargoloom.sinks.relational import ServingDatabase
+from cargoloom.sinks.warehouse import Tables, Warehouse
+from cargoloom.streaming.offsets import by_partition
+from cargoloom.streaming.progress import Progress
+from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
 
-DETAIL_COLUMNS = ("record_id", *MESSAGE_ID, *EVENT_FIELDS, "inserted_at")
+log = logging.getLogger(__name__)
 
-_NEXT_RECORD_ID = "next_record_id"
-_UNMIRRORED = "unmirrored_tables"
+INGEST = "ingest"
 
 # Per sink: the shipments that one of its rows stands for, and its sales if it exists to report them.
 _COVERAGE = {
@@ -41,92 +44,116 @@ _COVERAGE = {
 
 @dataclass(frozen=True)
 class Sinks:
-    """What ingest writes besides the tables shipments and quarantine, and where it sends copies."""
+    """What ingest writes besides the tables shipments and quarantine, and the databases that get copies."""
 
     tables: Sequence[BatchTable] = BATCH_TABLES
     raw_events: bool = True
-    mirrors: Sequence[Mirror] = ()
+    database: ServingDatabase | None = None
+    documents: DocumentDatabase | None = None
 
 
-def start_ingest(run: Run, messages: DataFrame, sinks: Sinks = Sinks()) -> StreamingQuery:
-    """Decode each micro-batch once and write all its tables in one commit.
+def start_ingest(run: Run, sinks: Sinks = Sinks()) -> StreamingQuery:
+    """Decode each micro-batch once and write it to every sink.
 
-    The per-batch tables are computed from the detail just written, of which each reads only its own
-    columns. Any failed write fails the batch, and none of its tables shows it until the retry has
-    written them all. Mirrors get a batch after its commit, and again on restart if that broke off.
+    The detail goes first. The per-batch tables are computed from its files, of which each reads only
+    its own columns, and the databases are loaded from the files in turn. Any failed write fails the
+    batch, and the retry replaces what the failed attempt had written.
     """
-
-    def write_decoded(batch: MicroBatch) -> None:
-        decoded = events.triage(batch.rows).withColumns({"record_id": _record_ids(batch), "inserted_at": batch.time})
-        route = F.expr("if(reason IS NULL, 'shipments', 'quarantine')")
-        columns = {"shipments": DETAIL_COLUMNS, "quarantine": events.QUARANTINE_COLUMNS}
-        detail = batch.commit.write_routed(decoded, route, columns, "append")["shipments"]
-        write_tables(batch.commit, detail, sinks.tables, "append")
+    if sinks.database:
+        sinks.database.create_tables()
 
     def write_batch(batch: MicroBatch) -> None:
-        writers = [write_decoded, _write_raw_events] if sinks.raw_events else [write_decoded]
-        run_together(batch.rows.sparkSession, [partial(writer, batch) for writer in writers])
-        if sinks.mirrors:
-            grown = [name for name in _COVERAGE if batch.commit.folders(name) != batch.commit.base.folders(name)]
-            batch.commit.notes[_UNMIRRORED] = grown
+        written = batch.append_all(_message_tables(batch, sinks))
+        if sinks.tables:
+            with derive_tables(written["shipments"], sinks.tables) as derived:
+                written |= batch.append_all(derived)
+        run_together(batch.warehouse.spark, _database_loads(batch, sinks, written))
+        if log.isEnabledFor(logging.INFO):
+            stored = written["shipments"].count()
+            log.info("Stored %d shipment lines and quarantined %d messages", stored, batch.row_count - stored)
+
+    def decode(messages: DataFrame) -> DataFrame:
+        is_needed = F.lit(sinks.raw_events) | F.isnotnull("reason")
+        return events.decode(messages).withColumn("raw_value", F.when(is_needed, F.col("raw_value")))
+
+    return for_new_messages(run, INGEST, _payloads(run), write_batch, widen=decode)
 
-    update_mirrors = partial(_update_mirrors, run.store, sinks.mirrors)
-    update_mirrors()
-    return for_new_messages(run, "ingest", messages.select(*events.POSITION, "raw_value"), write_batch, update_mirrors)
 
+def start_archive(run: Run) -> StreamingQuery:
+    """Keep only the raw archive, the table raw_events, for a warehouse that is to be reprocessed later."""
 
-def start_archive(run: Run, messages: DataFrame) -> StreamingQuery:
-    """Keep only the raw archive, the table raw_events, for a store that is to be reprocessed later."""
-    return for_new_messages(run, "archive", messages.select(*events.POSITION, "raw_value"), _write_raw_events)
+    def write_batch(batch: MicroBatch) -> None:
+        batch.append("raw_events", events.archived(batch.rows, batch.time))
+
+    return for_new_messages(run, "archive", _payloads(run), write_batch)
 
 
-def start_quarantine(run: Run, messages: DataFrame) -> StreamingQuery:
+def start_quarantine(run: Run) -> StreamingQuery:
     """Keep only the bad messages, in the table quarantine. Good ones are dropped before any shuffle."""
+    return append_messages(run, "quarantine", events.quarantined(events.decode(_payloads(run), fields=())))
 
-    def write_batch(batch: MicroBatch) -> None:
-        batch.commit.write("quarantine", batch.rows, "append")
 
-    return for_new_messages(run, "quarantine", events.bad_messages(messages), write_batch)
+def ingested_tables(warehouse: Warehouse) -> Callable[[str], DataFrame]:
+    """A function that reads tables by name, all as of the batch that ingest has last finished by now."""
+    return partial(warehouse.read, through=Progress(warehouse, INGEST).finished)
 
 
-def sink_coverage(snapshot: Snapshot) -> DataFrame:
+def tables_at_rest(warehouse: Warehouse) -> Callable[[str], DataFrame]:
+    """Like `ingested_tables`, for a job that will replace some of them and so needs ingest to be stopped.
+
+    An ingest that still runs fails at its next step, rather than finish a batch that would then vanish.
+    """
+    Progress(warehouse, INGEST).take_over()
+    return ingested_tables(warehouse)
+
+
+def sink_coverage(warehouse: Warehouse) -> DataFrame:
     """Per sink of a full ingest, the shipments and the sales that it accounts for."""
-    totals = [
-        snapshot.read(sink).selectExpr(
-            f"'{sink}' AS sink",
-            f"coalesce(sum({shipments}), 0) AS shipments_covered",
-            f"coalesce(sum({sales}), 0) AS total_sales" if sales else "double(NULL) AS total_sales",
-        )
-        for sink, (shipments, sales) in _COVERAGE.items()
+    read = ingested_tables(warehouse)
+    zeros = [f"'{sink}', 0L, {'0D' if sales else 'double(NULL)'}" for sink, (_, sales) in _COVERAGE.items()]
+    every_sink = warehouse.spark.range(1, numPartitions=1).selectExpr(f"stack({len(zeros)}, {', '.join(zeros)})")
+    contents = [
+        read(sink).selectExpr(f"'{sink}'", shipments, sales or "NULL") for sink, (shipments, sales) in _COVERAGE.items()
     ]
-    return reduce(DataFrame.union, totals)
+    rows = reduce(DataFrame.union, contents, every_sink).toDF("sink", "shipments", "sales")
+    return rows.groupBy("sink").agg(F.sum("shipments").alias("shipments_covered"), F.sum("sales").alias("total_sales"))
+
+
+def _payloads(run: Run) -> DataFrame:
+    return run.topic.stream().select(*events.POSITION, "raw_value")
 
 
-def _write_raw_events(batch: MicroBatch) -> None:
-    batch.commit.write("raw_events", events.archived(batch.rows, batch.time), "append")
+def _message_tables(batch: MicroBatch, sinks: Sinks) -> Tables:
+    detail = batch.rows.where("reason IS NULL").select(
+        _record_ids(batch).alias("record_id"), *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at")
+    )
+    archive = {"raw_events": events.archived(batch.rows, batch.time)} if sinks.raw_events else {}
+    return {"shipments": detail, "quarantine": events.quarantined(batch.rows), **archive}
 
 
 def _record_ids(batch: MicroBatch) -> Column:
     """Unused ids that rise with batch and offset. Each partition's span gets a range, so no task waits for another."""
-    next_id, starts = batch.commit.base.notes.get(_NEXT_RECORD_ID, 1), {}
+    next_id, shifts = batch.notes.get("next_record_id") or _first_free_id(batch.warehouse), {}
     for span in batch.spans:
-        starts[span.label] = next_id - span.first
+        shifts[span.partition] = next_id - span.first
         next_id += span.last - span.first + 1
-    batch.commit.notes[_NEXT_RECORD_ID] = next_id
-    return by_partition(starts) + F.col("kafka_offset")
-
-
-def _update_mirrors(store: Store, mirrors: Sequence[Mirror]) -> None:
-    if not mirrors:
-        return
-    with store.commit() as commit:
-        pending = commit.base.notes.get(_UNMIRRORED)
-        if pending:
-            loads = [
-                partial(mirror.load, name, commit.base.read(name, newest_only=True), commit)
-                for mirror in mirrors
-                for name in mirror.table_names
-                if name in pending
-            ]
-            run_together(store.spark, loads)
-            commit.notes[_UNMIRRORED] = []
+    batch.notes["next_record_id"] = next_id
+    return by_partition(shifts) + F.col("kafka_offset")
+
+
+def _first_free_id(warehouse: Warehouse) -> int:
+    """The id after those of the history that the warehouse was given before the stream began, if any."""
+    if 0 not in warehouse.stamps("shipments"):
+        return 1
+    return (warehouse.read_batches("shipments", [0]).agg(F.max("record_id")).first()[0] or 0) + 1
+
+
+def _database_loads(batch: MicroBatch, sinks: Sinks, written: Tables) -> list[Callable[[], object]]:
+    loads = []
+    served = [table for table in SERVING_TABLES if table.name in written]
+    if sinks.database and served:
+        loads += [partial(sinks.database.load, table, written[table.name]) for table in served]
+        loads.append(partial(batch.append, "refused_rows", refused_rows(written)))
+    if sinks.documents:
+        loads += [partial(sinks.documents.load, name, rows) for name, rows in written.items() if name in DOCUMENT_KEYS]
+    return loads

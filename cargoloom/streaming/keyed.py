@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.sources.store import Commit, Snapshot
+from cargoloom.functions import measures as m
+from cargoloom.sinks.warehouse import Warehouse
+from cargoloom.streaming.runner import MicroBatch
 
 REWRITE_LIMIT = "spark.cargoloom.upsertRewriteLimitBytes"
 _DEFAULT_REWRITE_LIMIT = 256 * 1024 * 1024
@@ -25,29 +27,51 @@ class KeyedTable:
     summed: Sequence[str]
     greatest: Sequence[str] = ()
 
-    def upsert(self, commit: Commit, changes: DataFrame) -> None:
-        """Merge a batch's rows, one per key, into the table.
+    @property
+    def changes_name(self) -> str:
+        """The table that holds the batches which are not merged in yet."""
+        return f"{self.name}_changes"
+
+    def upsert(self, batch: MicroBatch, changes: DataFrame) -> None:
+        """Merge a batch's rows, one per key, into the table. A retry starts from the same earlier version.
 
         A small table is rewritten each time. For a large one that would cost far more than the
         batch, so changes are put beside it, where `read` merges them, until they outweigh it.
         """
-        store, folders = commit.base.store, commit.base.folders(self.name)
-        if not folders:
-            commit.write(self.name, changes, "replace")
-            return
-        base, *pending = map(store.root.size, folders)
-        is_small = base <= int(store.spark.conf.get(REWRITE_LIMIT, str(_DEFAULT_REWRITE_LIMIT)))
-        if is_small or sum(pending) >= base or len(pending) >= _MOST_PENDING_BATCHES:
-            commit.write(self.name, self._merge(changes.unionByName(commit.base.read(self.name))), "replace")
+        if not batch.previous_stamp:
+            batch.keep(self.name, changes)
+        elif self._is_rewrite_due(batch.warehouse, batch.previous_stamp):
+            earlier = self._stored(batch.warehouse, *self._parts(batch.warehouse, batch.previous_stamp))
+            batch.keep(self.name, self._merged(changes.unionByName(earlier)))
         else:
-            commit.write(self.name, changes, "append")
+            batch.warehouse.put_version(batch.stamp, self.changes_name, changes, kept=2 * _MOST_PENDING_BATCHES)
+
+    def read(self, warehouse: Warehouse, through: int | None = None) -> DataFrame:
+        """Every key's row: the current one, or the one as of the batch with a given stamp."""
+        version, pending = self._parts(warehouse, through)
+        rows = self._stored(warehouse, version, pending)
+        return self._merged(rows) if pending else rows
 
-    def read(self, state: Snapshot | Commit) -> DataFrame:
-        """The current row of every key."""
-        rows = state.read(self.name)
-        return self._merge(rows) if len(state.folders(self.name)) > 1 else rows
+    def _parts(self, warehouse: Warehouse, through: int | None) -> tuple[int, list[int]]:
+        """The stamps of the newest whole version and of the changes after it."""
+        versions, changes = (
+            [stamp for stamp in warehouse.stamps(table) if through is None or stamp <= through]
+            for table in (self.name, self.changes_name)
+        )
+        return versions[-1], [stamp for stamp in changes if stamp > versions[-1]]
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(
-            *[F.sum(name).alias(name) for name in self.summed], *[F.max(name).alias(name) for name in self.greatest]
+    def _is_rewrite_due(self, warehouse: Warehouse, through: int) -> bool:
+        version, pending = self._parts(warehouse, through)
+        size = warehouse.batch_bytes(self.name, version)
+        return (
+            size <= int(warehouse.spark.conf.get(REWRITE_LIMIT, str(_DEFAULT_REWRITE_LIMIT)))
+            or len(pending) >= _MOST_PENDING_BATCHES
+            or size <= sum(warehouse.batch_bytes(self.changes_name, stamp) for stamp in pending)
         )
+
+    def _stored(self, warehouse: Warehouse, version: int, pending: list[int]) -> DataFrame:
+        rows = warehouse.read_batches(self.name, [version])
+        return rows.unionByName(warehouse.read_batches(self.changes_name, pending)) if pending else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*m.summed(*self.summed), *[F.max(name).alias(name) for name in self.greatest])

@@ -15,7 +15,7 @@ from cargoloom.operators.events import good_events
 from cargoloom.operators.ranking import by_sales, top_per_group
 from cargoloom.operators.reports import CHART_CATEGORIES
 from cargoloom.schemas import ARRIVAL_ORDER
-from cargoloom.sources.store import Snapshot
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.keyed import KeyedTable
 from cargoloom.streaming.runner import MicroBatch, Run, for_new_messages
 
@@ -34,12 +34,12 @@ DAILY_CATEGORIES = KeyedTable(
 )
 LEADERBOARD = "category_leaderboard"
 
+_CITY_FIELDS = ("customer_city", "customer_state", "customer_country")
 _STATUS_FIELDS = ("delivery_status", "shipping_mode", "days_for_shipping_real", "late_delivery_risk")
 
 
-def start_city_totals(run: Run, messages: DataFrame) -> StreamingQuery:
+def start_city_totals(run: Run) -> StreamingQuery:
     """Keep one row of totals per customer city; read them with `city_totals`."""
-    fields = ("customer_city", "customer_state", "customer_country", "late_delivery_risk", "sales", "days_for_shipping_real")
 
     def merge(batch: MicroBatch) -> None:
         changes = batch.rows.groupBy(*m.city_key()).agg(
@@ -49,13 +49,15 @@ def start_city_totals(run: Run, messages: DataFrame) -> StreamingQuery:
             *m.delivery_days(),
             F.max("kafka_timestamp").alias("last_message_at"),
         )
-        CITY_TOTALS.upsert(batch.commit, changes)
+        CITY_TOTALS.upsert(batch, changes)
 
-    return for_new_messages(run, CITY_TOTALS.name, good_events(messages, fields).where("customer_city IS NOT NULL"), merge)
+    lines = good_events(run.topic.stream(), (*_CITY_FIELDS, "late_delivery_risk", "sales", "days_for_shipping_real"))
+    return for_new_messages(run, CITY_TOTALS.name, lines.where("customer_city IS NOT NULL"), merge)
 
 
-def city_totals(snapshot: Snapshot) -> DataFrame:
-    return CITY_TOTALS.read(snapshot).select(
+def city_totals(warehouse: Warehouse) -> DataFrame:
+    """Each customer city's lines, delayed lines, sales, mean shipping days and latest arrival."""
+    return CITY_TOTALS.read(warehouse).select(
         *CITY_TOTALS.key,
         "total_shipments",
         "delayed",
@@ -65,7 +67,7 @@ def city_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def start_current_status(run: Run, messages: DataFrame) -> StreamingQuery:
+def start_current_status(run: Run) -> StreamingQuery:
     """Keep each shipment's status as of its latest event time; read them with `current_status`.
 
     The winner's time and position stay in the row, so an old event that arrives late loses to it.
@@ -74,18 +76,19 @@ def start_current_status(run: Run, messages: DataFrame) -> StreamingQuery:
     def merge(batch: MicroBatch) -> None:
         version = F.struct(parse_event_time("event_timestamp").alias("event_time"), *ARRIVAL_ORDER, *_STATUS_FIELDS)
         changes = batch.rows.groupBy("shipment_id").agg(m.row_count("events_seen"), F.max(version).alias("latest"))
-        CURRENT_STATUS.upsert(batch.commit, changes)
+        CURRENT_STATUS.upsert(batch, changes)
 
-    statuses = good_events(messages, ("shipment_id", "event_timestamp", *_STATUS_FIELDS))
+    statuses = good_events(run.topic.stream(), ("shipment_id", "event_timestamp", *_STATUS_FIELDS))
     return for_new_messages(run, CURRENT_STATUS.name, statuses.where("shipment_id IS NOT NULL"), merge)
 
 
-def current_status(snapshot: Snapshot) -> DataFrame:
+def current_status(warehouse: Warehouse) -> DataFrame:
+    """Each shipment's latest known status, and how many of its events were seen."""
     latest = [f"latest.{name}" for name in ("event_time", *_STATUS_FIELDS)]
-    return CURRENT_STATUS.read(snapshot).select("shipment_id", *latest, "events_seen")
+    return CURRENT_STATUS.read(warehouse).select("shipment_id", *latest, "events_seen")
 
 
-def start_carrier_health(run: Run, messages: DataFrame, window_hours: int = 6) -> StreamingQuery:
+def start_carrier_health(run: Run, window_hours: int = 6) -> StreamingQuery:
     """Keep each carrier's counts in windows of arrival time that advance hourly; read them with `carrier_health`.
 
     Messages are counted per hour first, and only those counts are copied into the windows.
@@ -97,30 +100,36 @@ def start_carrier_health(run: Run, messages: DataFrame, window_hours: int = 6) -
             .agg(m.row_count("total_shipments"), m.delayed(), F.count_if(m.is_punctual()).alias("punctual"))
             .withColumn("window_start", F.window("hour", f"{window_hours} hours", "1 hour")["start"])
             .groupBy(*CARRIER_HEALTH.key)
-            .agg(*[F.sum(name).alias(name) for name in CARRIER_HEALTH.summed])
+            .agg(*m.summed(*CARRIER_HEALTH.summed))
         )
-        CARRIER_HEALTH.upsert(batch.commit, changes)
+        CARRIER_HEALTH.upsert(batch, changes)
 
-    flags = good_events(messages, ("shipping_mode", "late_delivery_risk"))
+    flags = good_events(run.topic.stream(), ("shipping_mode", "late_delivery_risk"))
     return for_new_messages(run, CARRIER_HEALTH.name, flags.where("shipping_mode IS NOT NULL"), merge)
 
 
-def carrier_health(snapshot: Snapshot) -> DataFrame:
-    rates = CARRIER_HEALTH.read(snapshot).withColumn("on_time_rate", percent("punctual", "total_shipments"))
+def carrier_health(warehouse: Warehouse) -> DataFrame:
+    """Per window and carrier: lines, delayed lines, the on-time rate and its badge."""
+    rates = CARRIER_HEALTH.read(warehouse).withColumn("on_time_rate", percent("punctual", "total_shipments"))
     return rates.select(*CARRIER_HEALTH.key, "total_shipments", "delayed", "on_time_rate", m.carrier_badge())
 
 
-def start_category_leaderboard(run: Run, messages: DataFrame, limit: int = CHART_CATEGORIES) -> StreamingQuery:
-    """Keep each arrival day's best-selling categories in the table LEADERBOARD.
+def start_category_leaderboard(run: Run, limit: int = CHART_CATEGORIES) -> StreamingQuery:
+    """Write each arrival day's best-selling categories after every batch; read them with `category_leaderboard`.
 
     Totals are kept for all categories, so one that returns to the board has lost nothing.
     """
 
     def merge(batch: MicroBatch) -> None:
         days = batch.rows.groupBy(utc_date("kafka_timestamp").alias("arrival_day"), "category_name")
-        DAILY_CATEGORIES.upsert(batch.commit, days.agg(m.row_count("total_shipments"), m.total_sales()))
-        board = top_per_group(DAILY_CATEGORIES.read(batch.commit), ["arrival_day"], by_sales("category_name"), limit)
-        batch.commit.write(LEADERBOARD, board.select("arrival_day", "list_rank", "category_name", *DAILY_CATEGORIES.summed), "replace")
+        DAILY_CATEGORIES.upsert(batch, days.agg(m.row_count("total_shipments"), m.total_sales()))
+        board = top_per_group(DAILY_CATEGORIES.read(batch.warehouse), ["arrival_day"], by_sales("category_name"), limit)
+        batch.keep(LEADERBOARD, board.select("arrival_day", "list_rank", "category_name", *DAILY_CATEGORIES.summed))
 
-    sales = good_events(messages, ("category_name", "sales"))
+    sales = good_events(run.topic.stream(), ("category_name", "sales"))
     return for_new_messages(run, LEADERBOARD, sales.where("category_name IS NOT NULL"), merge)
+
+
+def category_leaderboard(warehouse: Warehouse) -> DataFrame:
+    """The leaderboard as last written."""
+    return warehouse.read_batches(LEADERBOARD, warehouse.stamps(LEADERBOARD)[-1:])

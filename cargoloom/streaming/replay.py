@@ -1,27 +1,34 @@
 """Publishing CSV exports as shipment events, in a way that can stop at any point and resume.
 
-Files go out in waves. A wave's messages, rejected lines and file names are committed to the store
-first, and the messages are then sent from that outbox under an id of their own. After a stop, an
-unconfirmed outbox is sent again under the same id, and committed files are never read again.
+Files go out in waves. A wave's file names are saved before anything is sent, and every message
+names its file and line in its headers. After a stop, the unfinished wave is taken up again and
+only those of its lines are sent that the topic does not hold yet.
 """
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.operators import events, exports
+from cargoloom.functions import measures as m
+from cargoloom.functions.times import HOUR_US
+from cargoloom.operators import events
+from cargoloom.operators.exports import LINE_ID, Exports, rejected_events
+from cargoloom.session import cached
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources.exports import ExportSource
-from cargoloom.sources.store import Commit, Store
 from cargoloom.sources.topics import Topic
+from cargoloom.streaming.progress import Progress
 
 log = logging.getLogger(__name__)
 
+PUBLISHED_FILES = "published_files"
+REJECTED_LINES = "rejected_lines"
 FILES_PER_WAVE = 10_000
 
-_UNSENT = "unsent_outbox"
+# How far the clocks that stamp messages may lag behind the one that stamps waves.
+_CLOCK_MARGIN_US = HOUR_US
 
 
 @dataclass(frozen=True)
@@ -40,64 +47,66 @@ class ReplayCounts:
         return ReplayCounts(self.files + other.files, self.total + other.total, self.errors + other.errors)
 
 
-def publish_all(store: Store, source: ExportSource, topic: Topic, files_per_wave: int = FILES_PER_WAVE) -> ReplayCounts:
-    """Publish every file that is not published yet, including those that arrive between waves."""
-    counts = wave = publish_wave(store, source, topic, files_per_wave)
-    while wave.files == files_per_wave:
-        wave = publish_wave(store, source, topic, files_per_wave)
-        counts += wave
-    log.info("Published %d files: %d lines, %d sent, %d in error", counts.files, counts.total, counts.sent, counts.errors)
-    return counts
-
-
-def publish_wave(store: Store, source: ExportSource, topic: Topic, most_files: int) -> ReplayCounts:
-    """Publish the first unpublished files by name. Each message's headers name its file and line.
+class Publisher:
+    """Sends each line of the source's files to the topic once, and keeps its books in the warehouse.
 
     A file is taken once and as a whole, so it must be complete when it appears.
     """
-    _send_outbox(store, topic)
-    with store.commit() as commit:
-        has_published = bool(commit.base.folders("published_files"))
-        waiting = source.file_names()
-        if has_published:
-            waiting = waiting.join(commit.base.read("published_files"), "file_name", "left_anti")
-        file_names = [row.file_name for row in waiting.orderBy("file_name").take(most_files)]
-        if has_published and not file_names:
+
+    def __init__(self, source: ExportSource, topic: Topic, warehouse: Warehouse):
+        self._source = source
+        self._topic = topic
+        self._warehouse = warehouse
+        self._progress = Progress(warehouse, "publish")
+
+    def publish_all(self, files_per_wave: int = FILES_PER_WAVE) -> ReplayCounts:
+        """Publish every file that is not published yet, including those that arrive between waves."""
+        counts, may_have_more = ReplayCounts(), True
+        while may_have_more:
+            is_resumed = self._progress.unfinished is not None
+            wave = self.publish_wave(files_per_wave)
+            counts += wave
+            may_have_more = is_resumed or wave.files == files_per_wave
+        log.info("%d files: %d lines, %d sent, %d in error", counts.files, counts.total, counts.sent, counts.errors)
+        return counts
+
+    def publish_wave(self, most_files: int) -> ReplayCounts:
+        """Finish the wave that broke off or, if none did, publish the first waiting files by name."""
+        is_resumed = self._progress.unfinished is not None
+        file_names = self._progress.notes["files"] if is_resumed else self._waiting_files(most_files)
+        if self._progress.finished and not file_names:
             return ReplayCounts()
-        counts = _fill_outbox(commit, source.lines(file_names))
-    _send_outbox(store, topic)
-    return counts
-
-
-def _fill_outbox(commit: Commit, lines: DataFrame) -> ReplayCounts:
-    files = commit.write("published_files", exports.export_files(lines), "append")
-    messages = exports.to_events(lines, files).select(
-        *exports.REJECTED_EVENT_COLUMNS, events.encode_event(), events.trace_headers(*exports.LINE_ID)
-    )
-    commit.clear("outbox")
-    route = F.expr("if(reason IS NULL, 'outbox', 'rejected_lines')")
-    columns = {"outbox": ["raw_value", "headers"], "rejected_lines": exports.REJECTED_EVENT_COLUMNS}
-    rejected = commit.write_routed(messages, route, columns, "append")["rejected_lines"]
-    commit.notes[_UNSENT] = uuid.uuid4().hex
-    return ReplayCounts(*files.selectExpr("count(*)", "coalesce(sum(data_lines), 0)").first(), rejected.count())
-
-
-def replay_audit(store: Store, sent: DataFrame) -> DataFrame:
-    """Per published file: its data lines, its messages among those `sent`, and its rejected lines."""
-    snapshot = store.snapshot()
-    return (
-        snapshot.read("published_files")
-        .selectExpr("file_name", "data_lines", "0 AS sent", "0 AS errors")
-        .union(sent.select(events.header_value("file_name"), F.lit(0), F.lit(1), F.lit(0)))
-        .union(snapshot.read("rejected_lines").selectExpr("file_name", "0", "0", "1"))
-        .groupBy("file_name")
-        .agg(*[F.sum(name).alias(name) for name in ("data_lines", "sent", "errors")])
-    )
-
-
-def _send_outbox(store: Store, topic: Topic) -> None:
-    with store.commit() as commit:
-        delivery_id = commit.base.notes.get(_UNSENT)
-        if delivery_id:
-            topic.publish(commit.base.read("outbox"), delivery_id)
-            commit.notes[_UNSENT] = None
+        stamp = self._progress.begin(files=file_names)
+        exports = Exports(self._source.lines(file_names))
+        lines = exports.events().select(*LINE_ID, "reason", "field_name", "line_text", events.encode_event())
+        with cached(lines):
+            books = {PUBLISHED_FILES: exports.files, REJECTED_LINES: rejected_events(lines)}
+            errors = self._warehouse.put_batch(stamp, books)[REJECTED_LINES].count()
+            outgoing = lines.where("reason IS NULL")
+            if is_resumed:
+                outgoing = outgoing.join(self._sent_lines(stamp - _CLOCK_MARGIN_US), list(LINE_ID), "left_anti")
+            self._topic.publish(outgoing.select("raw_value", events.trace_headers(*LINE_ID)))
+        self._progress.finish(files=[])
+        return ReplayCounts(exports.file_count, exports.line_count, errors)
+
+    def audit(self) -> DataFrame:
+        """Per published file: its data_lines, the messages `sent` that the topic holds of it, and its `errors`."""
+        return (
+            self._warehouse.read(PUBLISHED_FILES)
+            .selectExpr("file_name", "data_lines", "0 AS sent", "0 AS errors")
+            .union(self._sent_lines().selectExpr("file_name", "0", "1", "0"))
+            .union(self._warehouse.read(REJECTED_LINES).selectExpr("file_name", "0", "0", "1"))
+            .groupBy("file_name")
+            .agg(*m.summed("data_lines", "sent", "errors"))
+            .where("file_name IS NOT NULL")
+        )
+
+    def _waiting_files(self, most_files: int) -> list[str]:
+        waiting = self._source.file_names()
+        if self._progress.finished:
+            waiting = waiting.join(self._warehouse.read(PUBLISHED_FILES), "file_name", "left_anti")
+        return [row.file_name for row in waiting.orderBy("file_name").take(most_files)]
+
+    def _sent_lines(self, since_us: int | None = None) -> DataFrame:
+        messages = self._topic.read(since_us)
+        return messages.select(events.header_value("file_name"), events.header_value("line_no", "bigint"))

@@ -15,39 +15,38 @@ log = logging.getLogger(__name__)
 
 CLEAN_EVENTS = "clean_events"
 SIGHTINGS = "event_sightings"
-RESEND_PROGRESS = "resends"
 
 
-def start_resend_filter(run: Run, messages: DataFrame, horizon_hours: int = 24) -> StreamingQuery:
+def start_resend_filter(run: Run, horizon_hours: int = 24) -> StreamingQuery:
     """Append to CLEAN_EVENTS each event unless an alike one, kept or not, arrived within the horizon before it.
 
     Events are alike if all fields but the sender's timestamp are. Each resend extends the horizon,
     which dropDuplicatesWithinWatermark does not do, so the job keeps its own table of fingerprints
-    seen within one horizon of the newest message. Messages must come in arrival order.
+    seen within one horizon of the newest message. Batches should follow arrival order; if they do
+    not, a resend may slip through, but no event is lost. The note `dropped` counts all resends.
     """
     horizon_us = horizon_hours * HOUR_US
 
     def append_kept(batch: MicroBatch) -> None:
-        commit = batch.commit
-        progress = commit.base.notes.get(RESEND_PROGRESS, {"newest_us": None, "dropped": 0})
         sightings = batch.rows.select(
             fingerprint(name for name in EVENT_FIELDS if name != "event_timestamp"),
             period_number("kafka_timestamp", horizon_hours * HOUR_SECONDS).alias("period"),
             F.unix_micros("kafka_timestamp").alias("last_us"),
             F.struct(*ARRIVAL_ORDER).alias("first"),
         )
-        if progress["newest_us"] is not None:
-            recent = commit.base.read(SIGHTINGS).where(F.col("last_us") >= progress["newest_us"] - horizon_us)
+        if batch.previous_clock_us is not None:
+            recent = batch.kept(SIGHTINGS).where(F.col("last_us") >= batch.previous_clock_us - horizon_us)
             sightings = sightings.unionByName(recent)
-        periods = sightings.groupBy("fingerprint", "period").agg(F.max("last_us").alias("last_us"), F.min("first").alias("first"))
-        periods = commit.write(SIGHTINGS, periods, "replace")
-        kept = batch.rows.join(_after_silence(periods, horizon_us), list(MESSAGE_ID), "left_semi")
-        dropped = batch.row_count - commit.write(CLEAN_EVENTS, kept.select(*POSITION, *EVENT_FIELDS), "append").count()
-        newest_us = periods.agg(F.max("last_us")).first()[0]
-        commit.notes[RESEND_PROGRESS] = {"newest_us": newest_us, "dropped": progress["dropped"] + dropped}
+        periods = sightings.groupBy("fingerprint", "period").agg(
+            F.max("last_us").alias("last_us"), F.min("first").alias("first")
+        )
+        originals = _after_silence(batch.keep(SIGHTINGS, periods), horizon_us)
+        kept = batch.rows.join(originals, list(MESSAGE_ID), "left_semi").select(*POSITION, *EVENT_FIELDS)
+        dropped = batch.row_count - batch.append(CLEAN_EVENTS, kept).count()
+        batch.notes["dropped"] = batch.notes.get("dropped", 0) + dropped
         log.info("Dropped %d of %d events as resends", dropped, batch.row_count)
 
-    return for_new_messages(run, CLEAN_EVENTS, good_events(messages), append_kept)
+    return for_new_messages(run, CLEAN_EVENTS, good_events(run.topic.stream()), append_kept)
 
 
 def _after_silence(periods: DataFrame, horizon_us: int) -> DataFrame:

@@ -1,190 +1,183 @@
-"""Running a stream into a store so that every message takes effect exactly once.
+"""Running a stream into a warehouse so that every message takes effect exactly once.
 
-Each micro-batch becomes one commit of the store. Two ways exist to tell what is new:
-
-- `for_new_messages` records the offsets it has consumed in that same commit. This covers retried
-  batches, second deliveries at any distance, and a replay from the start with a new checkpoint.
-- `for_each_result` serves Spark's stateful operators, whose output no longer has offsets. It
-  records the batch id, and so depends on the checkpoint just as their state does.
+- `for_new_messages` keeps the consumed offsets in the warehouse. This covers retried batches,
+  second deliveries at any distance, and a replay from the start with a new checkpoint.
+- `append_results` serves Spark's stateful operators, whose output no longer has offsets. It goes by
+  the batch id, and so depends on the checkpoint just as their state does.
 """
 
 import logging
-import time
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cargoloom.functions.offsets import BLOCK_SHIFT, offset_bit, offset_block
-from cargoloom.operators.events import once_each
-from cargoloom.schemas import TOPIC_PARTITION
-from cargoloom.session import default_settings, run_together
-from cargoloom.sources.store import Commit, Store
+from cargoloom.session import cached, core_count, default_settings, run_together
+from cargoloom.sinks.warehouse import Tables, Warehouse
+from cargoloom.sources.topics import Topic
+from cargoloom.streaming import offsets
+from cargoloom.streaming.progress import Progress
 
 log = logging.getLogger(__name__)
 
 # State goes to disk rather than the heap, and only its changes are copied to the checkpoint.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job writes and how it is triggered.
+    """What a job reads, where it writes and how it is triggered.
 
     Without an `interval` the job takes what the topic holds and stops. Checkpoints lie in a folder
-    per job under `checkpoints`, by default inside the store.
+    per job under `checkpoints`, by default inside the warehouse.
     """
 
-    store: Store
+    topic: Topic
+    warehouse: Warehouse
     checkpoints: str | None = None
     interval: str | None = None
 
     def start(self, job: str, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str) -> StreamingQuery:
+        """Start a checkpointed stream that hands each micro-batch of the rows to a function."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = f"{self.checkpoints or self.store.path('checkpoints')}/{job}"
+        checkpoint = f"{self.checkpoints or self.warehouse.path('_checkpoints')}/{job}"
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        with default_settings(rows.sparkSession, _STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(2 * core_count(rows.sparkSession))}
+        with default_settings(rows.sparkSession, {**_STATE_SETTINGS, **partitions}):
             return writer.start(checkpointLocation=checkpoint)
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """Messages that a job has not seen before, and the commit that is to hold their effects.
+    """The rows of messages that a job has not seen before, and the means to write their effects.
 
-    `spans` has a row per topic partition: its `label`, `first` and `last` offset and count of `rows`.
-    `follows_offsets` says whether every span lies above all that the job has consumed before.
+    `clock_us` is the latest arrival time that the job has seen, this batch included. The two
+    `follows_` flags say whether the batch lies wholly beyond all earlier ones in that respect.
+    `notes` are saved with the batch and handed on to the next.
     """
 
     rows: DataFrame
-    commit: Commit
-    time_us: int
-    spans: list[Row]
+    warehouse: Warehouse
+    stamp: int
+    previous_stamp: int
+    spans: list[offsets.Span]
+    clock_us: int | None
+    previous_clock_us: int | None
     follows_offsets: bool
+    notes: dict[str, Any]
 
     @property
-    def time(self) -> Column:
-        """The one time that everything written for this batch carries. It is later than any earlier batch's."""
-        return F.timestamp_micros(F.lit(self.time_us))
+    def follows_arrivals(self) -> bool:
+        return self.previous_clock_us is None or all(span.oldest_us >= self.previous_clock_us for span in self.spans)
 
     @property
     def row_count(self) -> int:
         return sum(span.rows for span in self.spans)
 
+    @property
+    def time(self) -> Column:
+        """The one time that everything written for this batch carries. It is later than any earlier batch's."""
+        return F.timestamp_micros(F.lit(self.stamp))
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write this batch's rows of a table, and return them as read back."""
+        return self.append_all({table: rows})[table]
 
-def partition_label() -> Column:
-    """A topic partition as one text."""
-    return F.concat_ws(":", *TOPIC_PARTITION)
+    def append_all(self, tables: Tables) -> dict[str, DataFrame]:
+        """Like `append`, for several tables side by side."""
+        return self.warehouse.put_batch(self.stamp, tables)
 
+    def keep(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table's whole content as of this batch, and return it as read back."""
+        return self.warehouse.put_version(self.stamp, table, rows)
 
-def by_partition(values: dict[str, int]) -> Column:
-    """Each row's value out of a mapping from `partition_label` to numbers."""
-    labels, numbers = F.lit(list(values)).cast("array<string>"), F.lit(list(values.values())).cast("array<bigint>")
-    return F.try_element_at(F.map_from_arrays(labels, numbers), partition_label())
+    def kept(self, table: str) -> DataFrame | None:
+        """What the batch before this one passed to `keep`; None in a job's first batch."""
+        return self.warehouse.read_batches(table, [self.previous_stamp]) if self.previous_stamp else None
 
 
 def for_new_messages(
     run: Run,
     job: str,
     rows: DataFrame,
-    handle: Callable[[MicroBatch], None],
-    after_commit: Callable[[], None] = lambda: None,
+    handle: Callable[[MicroBatch], object],
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a stream that hands each message's row to `handle` once.
 
-    `rows` has one row per message, with topic, partition and offset, and should be as narrow as the
-    job allows. A batch without new messages is skipped, except a job's first, which creates its tables.
+    `rows` has one row per message, with its position and arrival time, and should be as narrow as
+    the job allows; `widen` adds columns after second deliveries are gone. Those are equal to the
+    first in all columns. A batch without new messages is skipped, except a job's first, which
+    creates its tables.
     """
-    ledger = f"{job}_offsets"
+    warehouse, progress, ledger = run.warehouse, Progress(run.warehouse, job), f"_offsets/{job}"
 
     def on_batch(delivered: DataFrame, batch_id: int) -> None:
-        with ExitStack() as cleanup, run.store.commit() as commit:
-            progress = commit.base.notes.get(job, {"time_us": 0, "highest_offsets": {}})
-            highest = progress["highest_offsets"]
-            fresh = _cached(once_each(delivered), cleanup)
-            spans = _spans(fresh)
-            if revisited := _revisited(spans, highest):
-                fresh = _cached(_without_consumed(fresh, commit.base.read(ledger), revisited), cleanup)
-                spans = _spans(fresh)
-            if not spans and job in commit.base.notes:
+        highest, clock_us = progress.notes.get("highest_offsets", {}), progress.notes.get("clock_us")
+        with ExitStack() as caches:
+            fresh = caches.enter_context(cached(widen(delivered.distinct() if run.topic.may_repeat else delivered)))
+            spans = offsets.spans_of(fresh)
+            if doubtful := offsets.reaching_back(spans, highest):
+                consumed = warehouse.read(ledger, through=progress.finished)
+                fresh = caches.enter_context(cached(offsets.without_consumed(fresh, doubtful, consumed)))
+                spans = offsets.spans_of(fresh)
+            if progress.finished and not spans:
                 log.info("%s: batch %d has no new messages", job, batch_id)
                 return
-            time_us = max(time.time_ns() // 1000, progress["time_us"] + 1)
-            batch = MicroBatch(fresh, commit, time_us, spans, follows_offsets=not _revisited(spans, highest))
-            record_offsets = partial(commit.write, ledger, _consumed(fresh), "append")
-            run_together(delivered.sparkSession, [partial(handle, batch), record_offsets])
-            reached = {span.label: max(span.last, highest.get(span.label, span.last)) for span in spans}
-            commit.notes[job] = {"time_us": time_us, "rows": batch.row_count, "highest_offsets": highest | reached}
-        log.info("%s: batch %d committed with %d rows", job, batch_id, batch.row_count)
-        after_commit()
+            arrivals = [span.newest_us for span in spans] + ([] if clock_us is None else [clock_us])
+            batch = MicroBatch(
+                rows=fresh,
+                warehouse=warehouse,
+                stamp=progress.begin(),
+                previous_stamp=progress.finished,
+                spans=spans,
+                clock_us=max(arrivals, default=None),
+                previous_clock_us=clock_us,
+                follows_offsets=not offsets.reaching_back(spans, highest),
+                notes=dict(progress.notes),
+            )
+            record_offsets = partial(batch.append, ledger, offsets.ledger_entries(fresh))
+            run_together(fresh.sparkSession, [partial(handle, batch), record_offsets])
+        batch.notes.update(
+            rows=batch.row_count, clock_us=batch.clock_us, highest_offsets=offsets.highest_after(spans, highest)
+        )
+        progress.finish(**batch.notes)
+        log.info("%s: batch %d finished with %d messages", job, batch_id, batch.row_count)
 
     return run.start(job, rows, on_batch, "append")
 
 
-def _cached(rows: DataFrame, cleanup: ExitStack) -> DataFrame:
-    cleanup.callback(rows.unpersist)
-    return rows.persist()
-
-
-def _revisited(spans: list[Row], highest: dict[str, int]) -> list[Row]:
-    """The spans that reach back into consumed offsets. Without any, the ledger need not be read."""
-    return [span for span in spans if span.label in highest and span.first <= highest[span.label]]
+def append_messages(run: Run, table: str, rows: DataFrame) -> StreamingQuery:
+    """Start a stream that appends each message's row to a table once."""
+    return for_new_messages(run, table, rows, lambda batch: batch.append(table, batch.rows))
 
 
-def _spans(rows: DataFrame) -> list[Row]:
-    spans = rows.groupBy(*TOPIC_PARTITION).agg(
-        F.min("kafka_offset").alias("first"), F.max("kafka_offset").alias("last"), F.count("*").alias("rows")
-    )
-    return sorted(spans.select(partition_label().alias("label"), "first", "last", "rows").collect())
-
-
-def _consumed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*TOPIC_PARTITION, offset_block()).agg(F.bit_or(offset_bit()).alias("consumed_bits"))
-
-
-def _without_consumed(rows: DataFrame, ledger: DataFrame, spans: list[Row]) -> DataFrame:
-    """Only the ledger's blocks within the spans are joined, and a block meets 64 rows at most."""
-    block = [*TOPIC_PARTITION, "offset_block"]
-    first = by_partition({span.label: span.first >> BLOCK_SHIFT for span in spans})
-    last = by_partition({span.label: span.last >> BLOCK_SHIFT for span in spans})
-    consumed = (
-        ledger.where(F.col("offset_block").between(first, last))
-        .groupBy(*block)
-        .agg(F.bit_or("consumed_bits").alias("consumed_bits"))
-    )
-    return (
-        rows.select("*", offset_block())
-        .join(consumed, block, "left")
-        .where(F.coalesce("consumed_bits", F.lit(0)).bitwiseAND(offset_bit()) == 0)
-        .select(*rows.columns)
-    )
-
-
-def for_each_result(
-    run: Run, job: str, results: DataFrame, handle: Callable[[DataFrame, Commit], object], mode: str
-) -> StreamingQuery:
-    """Start a stateful stream that hands each micro-batch's output to `handle` once."""
+def append_results(run: Run, table: str, results: DataFrame, mode: str) -> StreamingQuery:
+    """Start a stateful stream, in the given output mode, that appends each micro-batch's output to a table once."""
+    progress = Progress(run.warehouse, table)
 
     def on_batch(output: DataFrame, batch_id: int) -> None:
         query_id = output.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with run.store.commit() as commit:
-            progress = commit.base.notes.get(job, {"query_id": query_id, "batch_id": -1})
-            if progress["query_id"] != query_id:
-                raise RuntimeError(f"{job} fed this store from another checkpoint; restore that or use a new store.")
-            if batch_id <= progress["batch_id"]:
-                # The output is stored already, but the state advances only if it is computed.
-                output.write.format("noop").mode("append").save()
-                return
-            handle(output, commit)
-            commit.notes[job] = {"query_id": query_id, "batch_id": batch_id}
-
-    return run.start(job, results, on_batch, mode)
+        if progress.notes.get("query_id", query_id) != query_id:
+            raise RuntimeError(f"{table} was fed from another checkpoint; restore that or use a new warehouse.")
+        if batch_id <= progress.notes.get("batch_id", -1):
+            # The output is stored already, but the state advances only if it is computed.
+            output.write.format("noop").mode("append").save()
+            return
+        run.warehouse.put_batch(progress.begin(), {table: output})
+        progress.finish(query_id=query_id, batch_id=batch_id)
+
+    return run.start(table, results, on_batch, mode)
 
 
 def finish(*queries: StreamingQuery) -> None:

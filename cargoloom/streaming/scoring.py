@@ -1,105 +1,54 @@
 """Scoring arriving events for the risk of lateness, with a fixed model or with one that keeps learning."""
 
-import logging
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cargoloom.functions import measures as m
-from cargoloom.functions.times import DAY_SECONDS
-from cargoloom.models import delivery
-from cargoloom.models.quality import ranking_quality
-from cargoloom.operators.events import good_events
-from cargoloom.operators.skew import Lookup
-from cargoloom.schemas import MESSAGE_ID
-from cargoloom.streaming.runner import MicroBatch, Run, for_new_messages
-
-log = logging.getLogger(__name__)
+from cargoloom.functions.times import HOUR_US
+from cargoloom.models import delivery, online
+from cargoloom.operators.events import POSITION, good_events
+from cargoloom.session import run_together
+from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
 
 SCORES = "late_risk_scores"
 ONLINE_SCORES = "online_late_risk_scores"
 ONLINE_MODEL = "online_late_risk_model"
 
-_SCORED = (*MESSAGE_ID, "shipment_id", "late_delivery_risk")
-# A circumstance's late share starts from its carrier's, as if seen on this many lines.
-_PRIOR_LINES = 10
-
+_SCORED = (*POSITION, "shipment_id", "late_delivery_risk")
 
-def _order_time_view(messages: DataFrame) -> DataFrame:
-    lines = good_events(messages, ("shipment_id", "late_delivery_risk", *delivery.INPUT_FIELDS))
-    return lines.withColumn("order_day", delivery.order_day())
 
-
-def start_scoring(run: Run, messages: DataFrame, model_path: str) -> StreamingQuery:
+def start_scoring(run: Run, model_path: str) -> StreamingQuery:
     """Append every event's late_probability to SCORES, by a saved model of `delivery.LATE_RISK`."""
+    scored = delivery.LATE_RISK.score(_as_known_at_order_time(run), model_path)
+    return append_messages(run, SCORES, scored.select(*_SCORED, "late_probability"))
 
-    def append(batch: MicroBatch) -> None:
-        batch.commit.write(SCORES, batch.rows, "append")
-
-    scored = delivery.LATE_RISK.score(_order_time_view(messages), model_path)
-    return for_new_messages(run, SCORES, scored.select(*_SCORED, "late_probability"), append)
 
-
-def start_online_scoring(run: Run, messages: DataFrame, half_life_days: float = 30.0) -> StreamingQuery:
+def start_online_scoring(run: Run, half_life_days: float = 30.0) -> StreamingQuery:
     """Score each batch into ONLINE_SCORES with the model so far, then let the model learn from the batch.
 
-    The model is naive Bayes per carrier. It is the table ONLINE_MODEL of line counts, so learning is
-    one aggregation and commits together with the scores: a restart neither forgets nor learns twice.
-    Counts fade with arrival time, which lets the model follow carriers that change. Each score
-    carries batches_learned, the number of batches behind it; with 0 the probability is one half.
+    The model is the table ONLINE_MODEL of line counts, kept anew with each batch, so a restart
+    neither forgets nor learns twice. Counts fade with arrival time, which lets the model follow
+    carriers that change. Each score carries batches_learned, the number of batches behind it; with
+    0 the probability is one half.
     """
 
     def score_then_learn(batch: MicroBatch) -> None:
-        commit = batch.commit
-        progress = commit.base.notes.get(ONLINE_MODEL, {"batches": 0, "clock_seconds": None})
-        evidence = batch.rows.select(*_SCORED, _evidence())
-        counts = _line_counts(evidence)
-        known = commit.base.read(ONLINE_MODEL) if progress["batches"] else counts.limit(0)
-
-        scores = _scores(evidence, known).withColumn("batches_learned", F.lit(progress["batches"]))
-        labelled = commit.write(ONLINE_SCORES, scores, "append").where("late_delivery_risk IN (0, 1)")
-        quality = ranking_quality(labelled.withColumn("is_late", m.is_late()), "is_late", "late_probability")
-        log.info("Quality before learning from batch %d: %s", progress["batches"] + 1, quality)
-
-        then = F.lit(progress["clock_seconds"])
-        now = batch.rows.agg(F.greatest(F.max(F.unix_seconds("kafka_timestamp")), then)).first()[0]
-        fade = F.pow(0.5, (F.lit(now) - then) / (half_life_days * DAY_SECONDS))
-        faded = known.withColumns({name: F.col(name) * fade for name in ("lines", "late_lines")})
-        commit.write(ONLINE_MODEL, _summed(counts.unionByName(faded)), "replace")
-        commit.notes[ONLINE_MODEL] = {"batches": progress["batches"] + 1, "clock_seconds": now, **quality}
-
-    return for_new_messages(run, ONLINE_SCORES, _order_time_view(messages), score_then_learn)
-
-
-def _evidence() -> Column:
-    """Rows of carrier and circumstance for a line; the empty circumstance stands for the carrier as such."""
-    circumstances = [F.lit(""), *[F.concat_ws("=", F.lit(name), value) for name, value in delivery.circumstances().items()]]
-    carrier = F.coalesce("shipping_mode", F.lit("")).alias("carrier")
-    return F.inline(F.array(*[F.struct(carrier, value.alias("circumstance")) for value in circumstances]))
-
-
-def _line_counts(evidence: DataFrame) -> DataFrame:
-    labelled = evidence.where("late_delivery_risk IN (0, 1)")
-    return _summed(labelled.selectExpr("carrier", "circumstance", "1D AS lines", "double(late_delivery_risk) AS late_lines"))
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("carrier", "circumstance").agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
-
-
-def _scores(evidence: DataFrame, counts: DataFrame) -> DataFrame:
-    """A line's log-odds are its carrier's, plus how far each of its circumstances departs from them."""
-
-    def log_odds(share: str) -> str:
-        return f"ln(({share}) / (1 - ({share})))"
-
-    carriers = counts.where("circumstance = ''").selectExpr("carrier", "(late_lines + 1) / (lines + 2) AS usual")
-    smoothed = f"(late_lines + {_PRIOR_LINES} * usual) / (lines + {_PRIOR_LINES})"
-    weight = f"if(circumstance = '', {log_odds('usual')}, {log_odds(smoothed)} - {log_odds('usual')}) AS weight"
-    weights = Lookup(counts.join(carriers, "carrier").selectExpr("carrier", "circumstance", weight), ["carrier", "circumstance"])
-    return (
-        weights.join(evidence, spread_by=MESSAGE_ID, how="left")
-        .groupBy(*_SCORED)
-        .agg(F.expr("1 / (1 + exp(-coalesce(sum(weight), 0))) AS late_probability"))
-    )
+        counts, known = online.line_counts(batch.rows), batch.kept(ONLINE_MODEL)
+        if known is None:
+            known = counts.limit(0)
+        learned = batch.notes.get("batches_learned", 0)
+        scores = online.score(batch.rows, known, identity=_SCORED).withColumn("batches_learned", F.lit(learned))
+        elapsed_us = 0 if batch.previous_clock_us is None else batch.clock_us - batch.previous_clock_us
+        model = online.updated(known, counts, fade=0.5 ** (elapsed_us / (half_life_days * 24 * HOUR_US)))
+        writes = [partial(batch.append, ONLINE_SCORES, scores), partial(batch.keep, ONLINE_MODEL, model)]
+        run_together(batch.warehouse.spark, writes)
+        batch.notes["batches_learned"] = learned + 1
+
+    return for_new_messages(run, ONLINE_SCORES, _as_known_at_order_time(run), score_then_learn)
+
+
+def _as_known_at_order_time(run: Run) -> DataFrame:
+    lines = good_events(run.topic.stream(), ("shipment_id", "late_delivery_risk", *delivery.INPUT_FIELDS))
+    return lines.withColumn("order_day", delivery.order_day())

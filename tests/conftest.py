@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from cargoloom.session import build_session
-from cargoloom.sources.store import Store
+from cargoloom.sinks.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +28,8 @@ def test_data() -> Path:
 
 
 @pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
