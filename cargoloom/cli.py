@@ -1,0 +1,243 @@
+"""The command line: publish exports, ingest the topic, answer reports, look after a warehouse, run any plan."""
+
+import argparse
+import inspect
+import logging
+import time
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from cargoloom.maintenance import copies, layout
+from cargoloom.maintenance.backfill import backfill
+from cargoloom.operators import dashboard, reports
+from cargoloom.operators.batch_tables import BATCH_TABLES
+from cargoloom.plans.catalog import plans
+from cargoloom.session import build_session
+from cargoloom.sinks.documents import DocumentDatabase
+from cargoloom.sinks.relational import ServingDatabase
+from cargoloom.sinks.warehouse import Warehouse
+from cargoloom.sources.exports import CsvFolder
+from cargoloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from cargoloom.streaming import alerts, consignments, event_time, ingest, live_tables, resends, scoring
+from cargoloom.streaming.replay import Publisher
+from cargoloom.streaming.runner import Run, finish
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+
+# Each report with the tables that it is computed from.
+REPORTS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
+    "stats": (reports.latest_stats, ["shipment_stats"]),
+    "kpis": (reports.kpi_cards, ["shipment_stats", "carrier_performance"]),
+    "carriers": (reports.carriers, ["carrier_performance"]),
+    "carriers-by-batch-means": (reports.carriers_by_batch_means, ["carrier_performance"]),
+    "categories": (reports.categories, ["category_analytics"]),
+    "categories-by-batch-means": (reports.categories_by_batch_means, ["category_analytics"]),
+    "cities": (reports.cities, ["city_stats"]),
+    "routes": (reports.routes, ["route_analytics"]),
+    "hourly": (reports.hourly_series, ["hourly_shipments"]),
+    "recent": (reports.recent_shipments, ["shipments"]),
+    "delayed": (reports.longest_delays, ["delayed_shipments"]),
+    "shipment": (reports.shipment_lines, ["shipments"]),
+}
+# The streaming jobs besides ingest, each with the function that reads its result from the warehouse.
+LIVE_JOBS: dict[str, tuple[Callable, Callable[[Warehouse], DataFrame]]] = {
+    "city-totals": (live_tables.start_city_totals, live_tables.city_totals),
+    "current-status": (live_tables.start_current_status, live_tables.current_status),
+    "carrier-health": (live_tables.start_carrier_health, live_tables.carrier_health),
+    "leaderboard": (live_tables.start_category_leaderboard, live_tables.category_leaderboard),
+    "consignments": (consignments.start_consignments, consignments.consignments),
+    "disorder": (event_time.start_disorder_audit, event_time.disorder),
+    "closed-hours": (event_time.start_closed_hours, lambda warehouse: warehouse.read(event_time.CLOSED_HOURS)),
+    "clean-events": (resends.start_resend_filter, lambda warehouse: warehouse.read(resends.CLEAN_EVENTS)),
+    "delay-alerts": (alerts.start_delay_alerts, lambda warehouse: warehouse.read(alerts.DELAY_ALERTS)),
+    "route-alerts": (alerts.start_route_alerts, lambda warehouse: warehouse.read(alerts.ROUTE_ALERTS)),
+    "scores": (scoring.start_scoring, lambda warehouse: warehouse.read(scoring.SCORES)),
+    "online-scores": (scoring.start_online_scoring, lambda warehouse: warehouse.read(scoring.ONLINE_SCORES)),
+}
+
+# How the text of --set becomes a value, by the type of the parameter's default.
+_CONVERSIONS = {int: int, float: float, date: date.fromisoformat, tuple: lambda text: tuple(text.split(","))}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status: 0, or 1 if a source, a sink or a parameter was at fault."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cargoloom").setLevel(logging.INFO)
+    try:
+        arguments.command(arguments)
+    except (PySparkException, OSError, ValueError) as failure:
+        log.error("%s", failure)
+        return 1
+    return 0
+
+
+def _publish(arguments: Arguments) -> None:
+    """Send the lines of CSV exports to the topic as events, each file once."""
+    spark = _session(arguments)
+    source, warehouse = CsvFolder(spark, arguments.exports), Warehouse(spark, arguments.warehouse)
+    publisher = Publisher(source, _topic(spark, arguments), warehouse)
+    publisher.publish_all()
+    while arguments.watch:
+        time.sleep(arguments.watch)
+        publisher.publish_all()
+
+
+def _ingest(arguments: Arguments) -> None:
+    """Feed the topic to the warehouse, and to the databases if any are configured."""
+    spark = _session(arguments)
+    documents = DocumentDatabase({"database": arguments.mongo_database}) if arguments.mongo_database else None
+    sinks = ingest.Sinks(database=ServingDatabase.configured(spark), documents=documents)
+    finish(ingest.start_ingest(_stream_run(spark, arguments), sinks))
+
+
+def _follow(arguments: Arguments) -> None:
+    """Follow the topic with one of the other streaming jobs."""
+    start, _ = LIVE_JOBS[arguments.job]
+    run = _stream_run(_session(arguments), arguments)
+    started = start(run, **_parameters(start, arguments, run))
+    finish(*started if isinstance(started, list) else [started])
+
+
+def _report(arguments: Arguments) -> None:
+    """Print a report, or a streaming job's result, from a warehouse as JSON lines."""
+    warehouse = Warehouse(_session(arguments), arguments.warehouse)
+    if arguments.name in LIVE_JOBS:
+        _, read_result = LIVE_JOBS[arguments.name]
+        rows = read_result(warehouse)
+    elif arguments.name == "dashboard":
+        rows = dashboard.panels(ingest.ingested_tables(warehouse))
+    else:
+        answer, table_names = REPORTS[arguments.name]
+        tables = list(map(ingest.ingested_tables(warehouse), table_names))
+        rows = answer(*tables, **_parameters(answer, arguments, *tables))
+    if arguments.save:
+        rows.write.parquet(arguments.save)
+    else:
+        for line in rows.toJSON().toLocalIterator():
+            print(line)
+
+
+def _backfill(arguments: Arguments) -> None:
+    """Compute all per-batch tables anew from the warehouse's shipments. Stop ingest first."""
+    warehouse = Warehouse(_session(arguments), arguments.warehouse)
+    backfill(warehouse, ingest.tables_at_rest(warehouse)("shipments"))
+
+
+def _rebuild(arguments: Arguments) -> None:
+    """Compute the mode, category, city and route tables anew, counting each event once. Stop ingest first."""
+    warehouse = Warehouse(_session(arguments), arguments.warehouse)
+    copies.rebuild_tables(warehouse, ingest.tables_at_rest(warehouse)("shipments"))
+
+
+def _compact(arguments: Arguments) -> None:
+    """Merge the many small files of ingest's tables. Stop ingest first."""
+    warehouse = Warehouse(_session(arguments), arguments.warehouse)
+    read = ingest.tables_at_rest(warehouse)
+    layout.merge_small_files(warehouse, {name: read(name) for name in arguments.tables})
+
+
+def _run(arguments: Arguments) -> None:
+    """Run a plan over a data folder and show the start of its result."""
+    plan, given = plans()[arguments.plan], (_session(arguments), arguments.data)
+    rows = plan(*given, **_parameters(plan, arguments, *given))
+    if arguments.save:
+        rows.write.parquet(arguments.save)
+    else:
+        rows.show()
+
+
+def _list(arguments: Arguments) -> None:
+    """List the plans."""
+    for name, plan in plans().items():
+        print(f"{name:36} {inspect.getdoc(plan)}")
+
+
+def _session(arguments: Arguments) -> SparkSession:
+    return build_session(arguments.master, dict(arguments.conf))
+
+
+def _topic(spark: SparkSession, arguments: Arguments, batch_limit: int | None = None) -> Topic:
+    if arguments.kafka:
+        return KafkaTopic(spark, arguments.kafka, arguments.topic, batch_limit, dict(arguments.kafka_option))
+    return FolderTopic(spark, arguments.topic_dir, arguments.topic, batch_limit)
+
+
+def _stream_run(spark: SparkSession, arguments: Arguments) -> Run:
+    topic, warehouse = _topic(spark, arguments, arguments.batch_limit), Warehouse(spark, arguments.warehouse)
+    return Run(topic, warehouse, arguments.checkpoints, arguments.interval)
+
+
+def _parameters(function: Callable, arguments: Arguments, *given: object) -> dict[str, object]:
+    """The values of --set as keyword arguments for a function, or a ValueError if they do not fit it."""
+    signature, texts = inspect.signature(function), dict(arguments.set)
+    try:
+        signature.bind(*given, **texts)
+    except TypeError as mismatch:
+        raise ValueError(f"--set does not fit {function.__name__}: {mismatch}") from None
+    defaults = {name: parameter.default for name, parameter in signature.parameters.items()}
+    return {name: _CONVERSIONS.get(type(defaults[name]), str)(text) for name, text in texts.items()}
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    session, warehouse, topic, stream, settable, savable = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    session.add_argument("--master", help="Spark master, unless spark-submit names one")
+    session.add_argument("--conf", **pairs, help="a Spark setting")
+    warehouse.add_argument("--warehouse", required=True, metavar="DIR", help="root folder of the tables")
+    place = topic.add_mutually_exclusive_group(required=True)
+    place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    place.add_argument("--topic-dir", metavar="DIR", help="a folder that stands in for the topic")
+    topic.add_argument("--topic", default=DEFAULT_TOPIC, help="name of the topic (default: %(default)s)")
+    topic.add_argument("--kafka-option", **pairs, help="an option of Spark's Kafka connector")
+    stream.add_argument("--checkpoints", metavar="DIR", help="folder of the checkpoints (default: in the warehouse)")
+    stream.add_argument("--batch-limit", type=int, metavar="N", help="Kafka messages, or files, per micro-batch")
+    stream.add_argument("--interval", help="keep running, with a trigger such as '5 seconds' (default: catch up)")
+    settable.add_argument("--set", **pairs, help="a parameter of the job's function, such as limit=10")
+    savable.add_argument("--save", metavar="DIR", help="write the whole result to a new Parquet folder instead")
+
+    parser = argparse.ArgumentParser(prog="cargoloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable[[Arguments], None], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        added = commands.add_parser(name, parents=options, help=purpose, description=purpose)
+        added.set_defaults(command=command)
+        return added
+
+    publish = add(_publish, topic, warehouse, session)
+    publish.add_argument("exports", help="a Latin-1 CSV file, or a folder of them")
+    publish.add_argument("--watch", type=float, metavar="SECONDS", help="keep looking for new files this often")
+    add(_ingest, topic, warehouse, stream, session).add_argument(
+        "--mongo-database", metavar="NAME", help="copy the four collections to this MongoDB database"
+    )
+    add(_follow, topic, warehouse, stream, settable, session).add_argument("job", choices=LIVE_JOBS)
+    report = add(_report, warehouse, settable, savable, session)
+    report.add_argument("name", choices=["dashboard", *REPORTS, *LIVE_JOBS])
+    add(_backfill, warehouse, session)
+    add(_rebuild, warehouse, session)
+    add(_compact, warehouse, session).add_argument(
+        "--tables",
+        nargs="+",
+        choices=ingest.TABLE_NAMES,
+        default=[table.name for table in BATCH_TABLES],
+        metavar="TABLE",
+        help="default: the per-batch tables",
+    )
+    run = add(_run, settable, savable, session)
+    run.add_argument("plan", choices=plans(), metavar="PLAN", help="see the command list")
+    run.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
+    add(_list)
+    return parser

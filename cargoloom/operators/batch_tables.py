@@ -215,7 +215,7 @@ HOURLY_SHIPMENTS = BatchTable(
     figures.hourly_figures,
     "created_at",
     {
-        "time_basis": Field("string", required=True, limit=len("processing")),
+        "time_basis": Field("string", limit=len("processing")),
         "created_at": _TIME,
         "hour_timestamp": _TIME,
         "shipment_count": _COUNT,

@@ -44,11 +44,16 @@ def start_delay_alerts(run: Run) -> StreamingQuery:
     return append_results(run, DELAY_ALERTS, alerts, "update")
 
 
-def start_route_alerts(run: Run, history: DataFrame, least_history: int = 5, tolerated_days: int = 2) -> StreamingQuery:
+def start_route_alerts(
+    run: Run, history: DataFrame | None = None, least_history: int = 5, tolerated_days: int = 2
+) -> StreamingQuery:
     """Append to ROUTE_ALERTS each line that exceeds its route's mean days by more than the tolerance.
 
-    The means are computed once, at the start, from the stored shipments in `history`.
+    The means are computed once, at the start, from the stored shipments in `history`, by default the
+    warehouse's own.
     """
+    if history is None:
+        history = run.warehouse.read("shipments")
     route = ["order_city", "customer_city"]
     routes = history.dropna(subset=route).groupBy(*route).agg(*m.delivery_days())
     baselines = Lookup(routes.where(F.col("days_count") >= least_history), route)

@@ -40,6 +40,7 @@ _COVERAGE = {
     "hourly_shipments": ("shipment_count", "total_sales"),
     "shipping_mode_stats": ("total_shipments", "total_sales"),
 }
+TABLE_NAMES = (*_COVERAGE, *[table.rejects_name for table in BATCH_TABLES if table.required_keys], "refused_rows")
 
 
 @dataclass(frozen=True)
