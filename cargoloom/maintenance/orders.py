@@ -1,19 +1,24 @@
 """Keeping the order data set: loading exports, and applying them as corrections."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cargoloom.operators.exports import LINE_ID, Exports
 from cargoloom.operators.orders import latest_versions
+from cargoloom.operators.rows import Sifted
 from cargoloom.schemas import ORDER_FIELDS
 from cargoloom.session import cached
 from cargoloom.sinks.warehouse import Warehouse
 
 
 def load_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Write export lines as the typed table order_exports, and return it. The unusable go to order_exports_rejected."""
-    with cached(Exports(lines).orders()) as judged:
-        tables = {"order_exports": _accepted(judged), "order_exports_rejected": _rejected(judged)}
-        return warehouse.replace_all(tables)["order_exports"]
+    """Write export lines as the typed table order_exports, and return its order fields with file and line.
+
+    The same pass writes the unusable lines to order_exports_rejected. Both tables have the columns
+    reason and line_text, which only the rejects fill.
+    """
+    judged = Sifted(Exports(lines).orders(), F.isnotnull("reason"), "order_exports_rejected")
+    return warehouse.replace("order_exports", judged).select(*LINE_ID, *ORDER_FIELDS)
 
 
 def apply_exports(warehouse: Warehouse, order_lines: DataFrame, lines: DataFrame) -> DataFrame:
@@ -22,13 +27,7 @@ def apply_exports(warehouse: Warehouse, order_lines: DataFrame, lines: DataFrame
     Lines that cannot replace a row go to order_lines_rejected. `order_lines` may be that same table.
     """
     with cached(Exports(lines).order_changes()) as judged:
-        merged = latest_versions(order_lines, _accepted(judged))
-        return warehouse.replace_all({"order_lines": merged, "order_lines_rejected": _rejected(judged)})["order_lines"]
-
-
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NULL").select(*LINE_ID, *ORDER_FIELDS)
-
-
-def _rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL").select(*LINE_ID, "reason", "line_text")
+        changes = judged.where("reason IS NULL").select(*LINE_ID, *ORDER_FIELDS)
+        rejected = judged.where("reason IS NOT NULL").select(*LINE_ID, "reason", "line_text")
+        tables = {"order_lines": latest_versions(order_lines, changes), "order_lines_rejected": rejected}
+        return warehouse.replace_all(tables)["order_lines"]

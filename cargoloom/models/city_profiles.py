@@ -45,7 +45,9 @@ def cluster_cities(shipments: DataFrame, clusters: int = 5, least_rows: int = 5,
     if not scores:
         return cities.withColumn("cluster_id", F.lit(0))
     points = cities.withColumn("features", array_to_vector(F.array(*scores)))
-    learners = [KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id") for seed in range(starts)]
+    learners = [
+        KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id") for seed in range(starts)
+    ]
     fits = run_together(shipments.sparkSession, [partial(learner.fit, points) for learner in learners])
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 

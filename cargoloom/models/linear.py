@@ -1,5 +1,6 @@
 """Regularized linear models over a few coarse traits, trained, saved and loaded with MLlib."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from cargoloom.session import cut_lineage
 from cargoloom.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _FEATURE_SLOTS = 2**14
 _ITERATIONS = 25
 # As many imagined rows as this pull each weight towards zero, which quiets rarely seen values.
@@ -38,36 +41,47 @@ class Predictor:
         """Fit a model, save it in a new folder of the warehouse, and return that path.
 
         Rows that agree in all traits become one weighted row first, so the history is read once and
-        the optimizer's passes do not grow with it.
+        the optimizer's passes do not grow with it. Without any history the model always says one half.
         """
-        traits = self._named_traits()
-        examples = rows.select(*traits.values(), F.expr(f"double({self.label}) AS outcome")).where("outcome IS NOT NULL")
-        cells = cut_lineage(
-            examples.groupBy(*traits, *(["outcome"] if self.is_probability else []))
-            .agg(F.avg("outcome").alias("label"), F.count("*").alias("weight"))
-            .transform(self._hasher().transform)
-            .select("features", "label", "weight")
-        )
-        row_count = cells.agg(F.sum("weight")).first()[0]
+        examples = cut_lineage(self._weighted_examples(rows))
+        row_count = examples.agg(F.sum("weight")).first()[0]
         if not row_count:
-            raise ValueError(f"There are no rows to learn {self.output} from.")
+            log.warning("There are no rows to learn %s from.", self.output)
+            even_odds = rows.sparkSession.range(2).selectExpr("double(id) AS label", "1L AS weight")
+            examples, row_count = examples.unionByName(even_odds, allowMissingColumns=True), 2
         learner = LogisticRegression(family="binomial") if self.is_probability else LinearRegression()
-        learner.setParams(weightCol="weight", regParam=_PRIOR_ROWS / row_count, standardization=False, maxIter=_ITERATIONS)
+        learner.setParams(
+            weightCol="weight", regParam=_PRIOR_ROWS / row_count, standardization=False, maxIter=_ITERATIONS
+        )
         path = warehouse.path(f"models/{self.output}-{uuid.uuid4().hex[:12]}")
-        learner.fit(cells).save(path)
+        learner.fit(self._hasher().transform(examples)).save(path)
         return path
 
-    def score(self, rows: DataFrame, model_path: str) -> DataFrame:
-        """Add the output column to a batch or a stream, with the model saved at the path."""
+    def load(self, model_path: str) -> Callable[[DataFrame], DataFrame]:
+        """A saved model, as a function that adds the output column to rows."""
         if self.is_probability:
             model, value = LogisticRegressionModel.load(model_path), vector_to_array(F.col("probability"))[1]
         else:
             model, value = LinearRegressionModel.load(model_path), F.greatest("prediction", F.lit(0.0))
-        features = self._hasher().transform(rows.select("*", *self._named_traits().values()))
-        return model.transform(features).select(*rows.columns, value.alias(self.output))
+        traits, hasher = self._named_traits(), self._hasher()
+
+        def score(rows: DataFrame) -> DataFrame:
+            features = hasher.transform(rows.withColumns(traits))
+            return model.transform(features).select(*rows.columns, value.alias(self.output))
+
+        return score
+
+    def _weighted_examples(self, rows: DataFrame) -> DataFrame:
+        traits = self._named_traits()
+        return (
+            rows.withColumns({**traits, "outcome": F.expr(f"double({self.label})")})
+            .where("outcome IS NOT NULL")
+            .groupBy(*traits, *(["outcome"] if self.is_probability else []))
+            .agg(F.avg("outcome").alias("label"), F.count("*").alias("weight"))
+        )
 
     def _named_traits(self) -> dict[str, Column]:
-        return {f"trait_{name}": value.alias(f"trait_{name}") for name, value in self.traits().items()}
+        return {f"trait_{name}": value for name, value in self.traits().items()}
 
     def _hasher(self) -> FeatureHasher:
         return FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(self._named_traits()), outputCol="features")

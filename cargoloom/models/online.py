@@ -4,16 +4,16 @@ The model is a table of lines and late_lines per carrier and circumstance, so le
 aggregation. The empty circumstance stands for the carrier as such.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
 from cargoloom.models.delivery import circumstances
 from cargoloom.operators.skew import Lookup
+from cargoloom.schemas import MESSAGE_ID
 
-_KEY = ["carrier", "circumstance"]
+_KEY = ("carrier", "circumstance")
+_COUNTS = ("lines", "late_lines")
 # A circumstance's late share starts from its carrier's, as if seen on this many lines.
 _PRIOR_LINES = 10
 
@@ -22,47 +22,48 @@ def line_counts(lines: DataFrame) -> DataFrame:
     """The model that the lines with a sound risk flag give by themselves."""
     return (
         lines.where("late_delivery_risk IN (0, 1)")
-        .select(_evidence(), F.lit(1.0).alias("lines"), F.expr("double(late_delivery_risk) AS late_lines"))
+        .select(_carrier(), F.explode(F.array(F.lit(""), *_circumstances())).alias("circumstance"), "late_delivery_risk")
         .groupBy(*_KEY)
-        .agg(*m.summed("lines", "late_lines"))
+        .agg(F.expr("double(count(*)) AS lines"), F.expr("double(sum(late_delivery_risk)) AS late_lines"))
     )
 
 
 def updated(model: DataFrame, counts: DataFrame, fade: float) -> DataFrame:
     """The model with its counts multiplied by `fade`, plus new counts."""
-    faded = model.withColumns({name: F.col(name) * fade for name in ("lines", "late_lines")})
-    return counts.unionByName(faded).groupBy(*_KEY).agg(*m.summed("lines", "late_lines"))
+    faded = model.withColumns({name: F.col(name) * fade for name in _COUNTS})
+    return counts.unionByName(faded).groupBy(*_KEY).agg(*m.summed(*_COUNTS))
 
 
-def score(lines: DataFrame, model: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The `identity` columns, which must tell the lines apart, and each line's late_probability.
+def score(lines: DataFrame, model: DataFrame) -> DataFrame:
+    """Add late_probability to lines from the topic.
 
     A line's log-odds are its carrier's, plus how far each of its circumstances departs from them.
     """
-    usual = F.coalesce(F.col("usual"), F.lit(0.5))
+    counts = Lookup(model, _KEY, is_stored=True)
 
-    def add_departure(total: Column, seen: Column) -> Column:
-        smoothed = (seen["late_lines"] + _PRIOR_LINES * usual) / (seen["lines"] + _PRIOR_LINES)
-        return total + _log_odds(smoothed) - _log_odds(usual)
+    def with_counts(rows: DataFrame, circumstance: Column) -> DataFrame:
+        keyed = rows.drop(*_COUNTS).withColumn("circumstance", circumstance)
+        return counts.join(keyed, spread_by=MESSAGE_ID, how="left").fillna(0, subset=_COUNTS)
 
-    return (
-        Lookup(model, _KEY, is_stored=True)
-        .join(lines.select(*identity, _evidence()), spread_by=identity, how="left")
-        .groupBy(*identity)
-        .agg(
-            F.expr("max((late_lines + 1) / (lines + 2)) FILTER (WHERE circumstance = '') AS usual"),
-            F.expr("collect_list(struct(lines, late_lines)) FILTER (WHERE circumstance != '' AND lines > 0) AS seen"),
-        )
-        .withColumn("log_odds", F.aggregate("seen", _log_odds(usual), add_departure))
-        .selectExpr(*identity, "1 / (1 + exp(-log_odds)) AS late_probability")
+    usual = F.col("usual_share")
+    scored = (
+        with_counts(lines.select("*", _carrier()), F.lit(""))
+        .withColumn("usual_share", F.expr("(late_lines + 1) / (lines + 2)"))
+        .withColumn("log_odds", _log_odds(usual))
     )
+    share = (F.col("late_lines") + _PRIOR_LINES * usual) / (F.col("lines") + _PRIOR_LINES)
+    shifted = F.col("log_odds") + _log_odds(share) - _log_odds(usual)
+    for circumstance in _circumstances():
+        scored = with_counts(scored, circumstance).withColumn("log_odds", shifted)
+    return scored.selectExpr(*lines.columns, "1 / (1 + exp(-log_odds)) AS late_probability")
+
+
+def _carrier() -> Column:
+    return F.coalesce("shipping_mode", F.lit("")).alias("carrier")
 
 
-def _evidence() -> Column:
-    """A line's few rows of carrier and circumstance."""
-    carrier = F.coalesce("shipping_mode", F.lit("")).alias("carrier")
-    values = [F.lit(""), *[F.concat_ws("=", F.lit(name), value) for name, value in circumstances().items()]]
-    return F.inline(F.array(*[F.struct(carrier, value.alias("circumstance")) for value in values]))
+def _circumstances() -> list[Column]:
+    return [F.concat_ws("=", F.lit(name), value) for name, value in circumstances().items()]
 
 
 def _log_odds(share: Column) -> Column:

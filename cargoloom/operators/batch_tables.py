@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cargoloom.functions.times import JSON_TIMES
 from cargoloom.operators import figures
+from cargoloom.operators.rows import Sifted
 from cargoloom.session import cached
 
 
@@ -251,11 +252,11 @@ BATCH_TABLES = AGGREGATE_COLLECTIONS + SERVING_TABLES
 
 
 @contextmanager
-def derive_tables(shipments: DataFrame, tables: Sequence[BatchTable]) -> Iterator[dict[str, DataFrame]]:
+def derive_tables(shipments: DataFrame, tables: Sequence[BatchTable]) -> Iterator[dict[str, DataFrame | Sifted]]:
     """Each table's rows by its name, to be written inside the block.
 
-    Rows without a required key come under the table's `rejects_name`, and their batch goes on
-    without them. Figures that several tables show are aggregated only once.
+    Rows without a required key go to the table's `rejects_name`, and their batch goes on without
+    them. Figures that several tables show are aggregated only once.
     """
     with ExitStack() as caches:
         built = {
@@ -264,15 +265,13 @@ def derive_tables(shipments: DataFrame, tables: Sequence[BatchTable]) -> Iterato
         }
         derived = {}
         for table in tables:
-            rows, violation = table.conform(built[table.build]), table.violation()
-            derived[table.name] = rows.where(violation.isNull())
-            if table.required_keys:
-                derived[table.rejects_name] = rows.withColumn("violation", violation).where("violation IS NOT NULL")
+            rows, lacks_key = table.conform(built[table.build]), table.violation().isNotNull()
+            derived[table.name] = Sifted(rows, lacks_key, table.rejects_name) if table.required_keys else rows
         yield derived
 
 
 def refused_rows(written: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the serving tables among `derive_tables`' that a relational database would not take.
+    """All rows of the serving tables and their rejects, given by name, that a relational database would not take.
 
     Each comes as table_name, violation and row_json.
     """

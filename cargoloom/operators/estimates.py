@@ -127,8 +127,8 @@ def carrier_sample(shipments: DataFrame, size: int, seed: int) -> DataFrame:
             F.expr(f"max(_magnitude) FILTER (WHERE rows_below < {size}) AS _cut_off"),
         )
     )
-    candidates = Lookup(cut_offs, ["shipping_mode"]).join(lines, spread_by=["record_id"]).where("_magnitude <= _cut_off")
-    drawn = top_per_group(candidates, ["shipping_mode"], ["_draw", "record_id"], size)
+    candidates = Lookup(cut_offs, ["shipping_mode"]).join(lines, spread_by=["record_id"])
+    drawn = top_per_group(candidates.where("_magnitude <= _cut_off"), ["shipping_mode"], ["_draw", "record_id"], size)
     weight = f"carrier_rows / least(carrier_rows, {size}) AS sample_weight"
     return drawn.selectExpr(*shipments.columns, "carrier_rows", weight)
 

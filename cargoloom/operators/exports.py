@@ -1,6 +1,7 @@
 """Reading CSV exports by their headers, into order lines or into shipment events."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,11 @@ class Exports:
         self.file_count, self.line_count, self._width = first_lines.agg(
             F.count("*"), F.zeroifnull(F.sum("data_lines")), F.zeroifnull(F.max(most_cells(F.col("header"))))
         ).first()
-        self.files = with_cells(first_lines, F.col("header"), self._width).selectExpr(
+        self.files = with_cells(first_lines, F.col("header"), self._width).select(
             "file_name",
             "header_line_no",
-            "cells AS header_cells",
-            "transform(cells, cell -> lower(trim(coalesce(cell, '')))) AS headers",
+            F.col("cells").alias("header_cells"),
+            F.transform("cells", _as_matched).alias("headers"),
             "data_lines",
         )
 
@@ -157,6 +158,11 @@ def rejected_events(events: DataFrame) -> DataFrame:
     return events.where("reason IS NOT NULL").select(*LINE_ID, "reason", "field_name", "line_text")
 
 
+def _as_matched(header: Column) -> Column:
+    """A header in lower case and without outer blanks. All known headers are ASCII."""
+    return F.translate(F.trim(F.coalesce(header, F.lit(""))), ascii_uppercase, ascii_lowercase)
+
+
 def _first_event_fault() -> Column:
     """A struct of reason, field_name and line_text, or null. Converted numbers have an underscore before their name."""
     integers = [name for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "int"]

@@ -7,6 +7,7 @@ from cargoloom.functions import measures as m
 from cargoloom.functions.numbers import finite
 from cargoloom.functions.times import HOUR_US, parse_order_time
 from cargoloom.operators import batch_tables
+from cargoloom.operators.rows import computed_once
 from cargoloom.schemas import DELIVERY_STATUSES, EVENT_FIELDS, LATE, SHIPPING_MODES
 
 _HALF_CENT = 0.005
@@ -54,25 +55,34 @@ def rules() -> dict[str, Column]:
 
 
 def rule_verdicts(shipments: DataFrame) -> DataFrame:
-    """Each row's record_id, and one column per rule with that rule's verdict."""
-    return shipments.select("record_id", *[verdict.alias(name) for name, verdict in rules().items()])
+    """One column per rule with its verdict, and the number of `rows` judged so.
+
+    A row that breaks a rule keeps its record_id. All others collapse into a few rows without one.
+    """
+    verdicts = rules()
+    return (
+        shipments.select("record_id", computed_once(**verdicts))
+        .groupBy(F.when(F.greatest(*verdicts), F.col("record_id")).alias("record_id"), *verdicts)
+        .agg(m.row_count("rows"))
+    )
 
 
 def rule_violations(verdicts: DataFrame) -> DataFrame:
     """The record_id and rule_name of every violation among `rule_verdicts`."""
-    return verdicts.unpivot("record_id", None, "rule_name", "is_broken").where("is_broken").drop("is_broken")
+    by_rule = verdicts.unpivot(["record_id", "rows"], None, "rule_name", "is_broken")
+    return by_rule.where("is_broken").select("record_id", "rule_name")
 
 
 def rule_summary(verdicts: DataFrame) -> DataFrame:
-    """Per rule, how many rows of `rule_verdicts` were checked, skipped and found in violation."""
+    """Per rule, how many of the rows behind `rule_verdicts` were checked, skipped and found in violation."""
     counts = [
         F.struct(
             F.lit(name).alias("rule_name"),
-            F.count(name).alias("checked_rows"),
-            F.count_if(F.isnull(name)).alias("skipped_rows"),
-            F.count_if(name).alias("violations"),
+            _rows_where(F.isnotnull(name)).alias("checked_rows"),
+            _rows_where(F.isnull(name)).alias("skipped_rows"),
+            _rows_where(F.col(name)).alias("violations"),
         )
-        for name in verdicts.drop("record_id").columns
+        for name in verdicts.drop("record_id", "rows").columns
     ]
     return verdicts.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
 
@@ -83,7 +93,9 @@ def constraint_violations(shipments: DataFrame) -> DataFrame:
     def violation(name: str, required: bool, limit: int, only_if_late: bool) -> str:
         exempt = "WHEN NOT late_delivery_risk <=> 1 THEN NULL" if only_if_late else ""
         missing = f"WHEN {name} IS NULL THEN 'null_key'" if required else ""
-        return f"CASE {exempt} {missing} WHEN octet_length({name}) > {limit} AND length({name}) > {limit} THEN 'too_long' END"
+        # Counting bytes is free, and spares nearly all values the counting of characters.
+        too_long = f"WHEN octet_length({name}) > {limit} AND length({name}) > {limit} THEN 'too_long'"
+        return f"CASE {exempt} {missing} {too_long} END"
 
     violations = {name: violation(name, *constraint) for name, constraint in _SERVED_FIELDS.items()}
     findings = ", ".join(
@@ -128,27 +140,28 @@ def field_profile(shipments: DataFrame) -> DataFrame:
     values = (
         shipments.selectExpr(f"stack({len(EVENT_FIELDS)}, {cells}) AS (field_name, text, number)")
         .groupBy("field_name", "text", "number")
-        .count()
+        .agg(m.row_count("rows"))
     )
     every_field = shipments.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(EVENT_FIELDS))).alias("field_name"), F.lit(0).alias("count")
+        F.explode(F.lit(list(EVENT_FIELDS))).alias("field_name"), F.lit(0).alias("rows")
     )
     is_null = F.expr("text IS NULL AND number IS NULL")
     is_real = F.coalesce(~F.col("text").isin("nan", ""), finite("number").isNotNull())
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         values.unionByName(every_field, allowMissingColumns=True)
         .groupBy("field_name")
         .agg(
-            rows_where(is_null).alias("null_rows"),
-            rows_where(~is_null & ~is_real).alias("placeholder_rows"),
-            rows_where(is_real).alias("real_rows"),
+            _rows_where(is_null).alias("null_rows"),
+            _rows_where(~is_null & ~is_real).alias("placeholder_rows"),
+            _rows_where(is_real).alias("real_rows"),
             F.count_if(is_real).alias("distinct_values"),
             F.min(finite("number")).alias("min_value"),
             F.max(finite("number")).alias("max_value"),
             F.max(F.when(is_real, F.length("text"))).alias("max_length"),
         )
     )
+
+
+def _rows_where(condition: Column) -> Column:
+    """Aggregate: the sum of the counts in the column `rows` that meet a condition, 0 if none does."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))

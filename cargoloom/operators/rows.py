@@ -1,9 +1,19 @@
 """Small idioms that several operators need."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class Sifted(NamedTuple):
+    """A table's rows, of which those that meet a condition go to a table of rejects in the same pass."""
+
+    rows: DataFrame
+    is_rejected: Column
+    rejects_name: str
+
+
 def computed_once(**columns: Column) -> Column:
     """Costly columns, such as parsed text, for a `select` that later steps will filter on.
 

@@ -13,12 +13,12 @@ _HOT_KEY_SHARE = 0.002
 
 
 def spread(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """Rows fresh from a scan, dealt out to all cores if their files give fewer tasks than that.
+    """Rows fresh from a scan, dealt out to more tasks if their files would leave most cores idle.
 
     This pays before parsing or encoding text, which costs far more than a shuffle.
     """
-    cores = core_count(rows.sparkSession)
-    return rows.repartition(cores, *by) if rows.select().rdd.getNumPartitions() < cores / 2 else rows
+    has_few_tasks = rows.select().rdd.getNumPartitions() < core_count(rows.sparkSession) / 2
+    return rows.repartition(*by) if has_few_tasks else rows
 
 
 def measured_bytes(rows: DataFrame) -> int:

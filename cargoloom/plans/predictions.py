@@ -26,7 +26,7 @@ def late_risk_model(
     flagged = tables.shipments(spark, data_dir).where("late_delivery_risk IN (0, 1)")
     past, held_out = delivery.split_by_order_day(flagged, held_out_from)
     path = delivery.LATE_RISK.train(past, warehouse)
-    scored = delivery.LATE_RISK.score(held_out, path).withColumn("is_late", m.is_late())
+    scored = held_out.transform(delivery.LATE_RISK.load(path)).withColumn("is_late", m.is_late())
     scores = warehouse.replace("late_risk_predictions", scored.select("record_id", "is_late", "late_probability"))
     quality.record(warehouse, "late_risk", quality.ranking_quality(scores, "is_late", "late_probability"), path)
     return scores
@@ -40,10 +40,9 @@ def shipping_days_model(
     timed = tables.shipments(spark, data_dir).where("days_for_shipping_real >= 0")
     past, held_out = delivery.split_by_order_day(timed, held_out_from)
     path = delivery.SHIPPING_DAYS.train(past, warehouse)
-    scored = delivery.SHIPPING_DAYS.score(delivery.with_baseline_days(held_out, past), path).selectExpr(
-        "record_id", "days_for_shipping_real AS actual_days", "baseline_days", "predicted_days"
-    )
-    predictions = warehouse.replace("shipping_days_predictions", scored)
+    scored = delivery.with_baseline_days(held_out, past).transform(delivery.SHIPPING_DAYS.load(path))
+    days = scored.selectExpr("record_id", "days_for_shipping_real AS actual_days", "baseline_days", "predicted_days")
+    predictions = warehouse.replace("shipping_days_predictions", days)
     errors = quality.mean_absolute_errors(predictions, "actual_days", "baseline_days", "predicted_days")
     quality.record(warehouse, "shipping_days", errors, path)
     return predictions
@@ -57,8 +56,8 @@ def suspected_fraud_model(
     orders = scratch_table(fraud.orders(tables.order_lines(spark, data_dir)))
     is_past = utc_date("order_date") < F.expr(f"DATE '{held_out_from}'")
     path = fraud.FRAUD.train(orders.where(is_past), warehouse)
-    scored = fraud.FRAUD.score(orders.where(~is_past), path).select("order_id", "is_suspected", "fraud_score")
-    scores = warehouse.replace("fraud_scores", scored)
+    scored = orders.where(~is_past).transform(fraud.FRAUD.load(path))
+    scores = warehouse.replace("fraud_scores", scored.select("order_id", "is_suspected", "fraud_score"))
     quality.record(warehouse, "fraud", quality.ranking_quality(scores, "is_suspected", "fraud_score"), path)
     return scores
 

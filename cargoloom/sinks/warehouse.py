@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargoloom.files import Folder, Rotation
+from cargoloom.operators.rows import Sifted
 from cargoloom.session import new_folder, run_together
 
-Tables = Mapping[str, DataFrame]
+Tables = Mapping[str, DataFrame | Sifted]
 
+# The stamp of rows that a job wrote as a whole. It comes before every micro-batch.
+WHOLE = 0
 KEPT_VERSIONS = 4
 
 
@@ -58,40 +61,43 @@ class Warehouse:
         return sorted(int(name.removeprefix("batch=")) for name in self.root.matching(f"{table}/batch=*"))
 
     def batch_bytes(self, table: str, stamp: int) -> int:
+        """The size of one batch's files."""
         return self.root.size(_batch_folder(table, stamp))
 
-    def replace(self, table: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame | Sifted, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Make the rows a table's whole content, and return them as read back.
 
         `check` sees the written rows first, and can keep them from being published by raising.
         """
         with self.root.draft() as draft:
-            self._write(draft, {table: rows}, stamp=0)
+            schemas = self._write(draft, {table: rows}, WHOLE)
             if check:
-                check(self.spark.read.schema(rows.schema).parquet(self.path(f"{draft}/{_batch_folder(table, 0)}")))
-            self._publish(draft, [table], {table: rows})
-        return self.read_batches(table, [0])
+                check(self.spark.read.parquet(self.path(f"{draft}/{_batch_folder(table, WHOLE)}")))
+            self._publish(draft, list(schemas), schemas)
+        return self.read_batches(table, [WHOLE])
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         """Replace several tables. They are written side by side, and none changes unless all could be written."""
         with self.root.draft() as draft:
-            self._write(draft, tables, stamp=0)
-            self._publish(draft, tables, tables)
-        return {table: self.read_batches(table, [0]) for table in tables}
+            schemas = self._write(draft, tables, WHOLE)
+            self._publish(draft, list(schemas), schemas)
+        return {table: self.read_batches(table, [WHOLE]) for table in schemas}
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
         """Keep a table in one folder per value of a column, and replace just the values that the rows have."""
         with self.root.draft() as draft:
             rows.write.partitionBy(column).parquet(self.path(f"{draft}/{table}"))
             partitions = [f"{table}/{name}" for name in self.root.matching(f"{draft}/{table}/{column}=*")]
-            self._publish(draft, partitions if self.root.exists(table) else [table], {table: rows})
+            self._publish(draft, partitions if self.root.exists(table) else [table], {table: rows.schema})
 
     def put_batch(self, stamp: int, tables: Tables) -> dict[str, DataFrame]:
         """Add one batch to each of the tables, in place of an earlier attempt at it; return the rows as read back."""
         with self.root.draft() as draft:
-            self._write(draft, tables, stamp)
-            self._publish(draft, [_batch_folder(table, stamp) for table in tables], tables)
-        return {table: self.read_batches(table, [stamp]) for table in tables}
+            schemas = self._write(draft, tables, stamp)
+            self._publish(draft, [_batch_folder(table, stamp) for table in schemas], schemas)
+        return {table: self.read_batches(table, [stamp]) for table in schemas}
 
     def put_version(self, stamp: int, table: str, rows: DataFrame, kept: int = KEPT_VERSIONS) -> DataFrame:
         """Like `put_batch`, for a table in which later batches supersede earlier ones; see `Rotation`."""
@@ -99,11 +105,35 @@ class Warehouse:
         self._versions.setdefault(table, Rotation(self.root, kept)).add(_batch_folder(table, stamp))
         return written
 
-    def _write(self, draft: str, tables: Tables, stamp: int) -> None:
-        paths = {table: self.path(f"{draft}/{_batch_folder(table, stamp)}") for table in tables}
-        run_together(self.spark, [partial(rows.write.parquet, paths[table]) for table, rows in tables.items()])
-
-    def _publish(self, draft: str, folders: Iterable[str], tables: Tables) -> None:
+    def _write(self, draft: str, tables: Tables, stamp: int) -> dict[str, StructType]:
+        """Write one batch of the tables into a draft, and return the schemas by table name, rejects included."""
+
+        def folder(table: str) -> str:
+            return f"{draft}/{_batch_folder(table, stamp)}"
+
+        writes, schemas = [], {}
+        for table, content in tables.items():
+            if isinstance(content, Sifted):
+                writes.append(partial(self._write_sifted, content, folder(table), folder(content.rejects_name)))
+                schemas[table] = schemas[content.rejects_name] = content.rows.schema
+            else:
+                writes.append(partial(content.write.parquet, self.path(folder(table))))
+                schemas[table] = content.schema
+        run_together(self.spark, writes)
+        return schemas
+
+    def _write_sifted(self, sifted: Sifted, accepted_folder: str, rejects_folder: str) -> None:
+        both = f"{accepted_folder}-sifted"
+        marked = sifted.rows.withColumn("is_rejected", sifted.is_rejected.eqNullSafe(True))
+        marked.write.partitionBy("is_rejected").parquet(self.path(both))
+        for side, folder in (("is_rejected=false", accepted_folder), ("is_rejected=true", rejects_folder)):
+            if self.root.exists(f"{both}/{side}"):
+                self.root.move(f"{both}/{side}", folder)
+            else:
+                # Readers take the columns from a file, so even no rows need one.
+                sifted.rows.limit(0).write.parquet(self.path(folder))
+
+    def _publish(self, draft: str, folders: Iterable[str], schemas: Mapping[str, StructType]) -> None:
         """Move folders out of a draft and retire what they replace. If one move fails, all are undone."""
         retired, moves = f"_retired/{now_us()}", []
         for folder in folders:
@@ -115,7 +145,7 @@ class Warehouse:
                 self.root.move(name, new_name)
                 undo.callback(self.root.move, new_name, name)
             undo.pop_all()
-        self._schemas.update({table: rows.schema for table, rows in tables.items()})
+        self._schemas.update(schemas)
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read

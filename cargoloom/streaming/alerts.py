@@ -8,7 +8,7 @@ from cargoloom.functions import measures as m
 from cargoloom.operators.events import good_events
 from cargoloom.operators.skew import Lookup
 from cargoloom.schemas import ARRIVAL_ORDER, MESSAGE_ID
-from cargoloom.streaming.runner import MicroBatch, Run, append_results, for_new_messages
+from cargoloom.streaming.runner import MicroBatch, Run, append_results, for_new_events
 
 DELAY_ALERTS = "delay_alerts"
 ROUTE_ALERTS = "route_alerts"
@@ -73,5 +73,4 @@ def start_route_alerts(
         )
         batch.append(ROUTE_ALERTS, alerts)
 
-    lines = good_events(run.topic.stream(), ("shipment_id", *route, "days_for_shipping_real"))
-    return for_new_messages(run, ROUTE_ALERTS, lines, append_slow)
+    return for_new_events(run, ROUTE_ALERTS, ("shipment_id", *route, "days_for_shipping_real"), append_slow)

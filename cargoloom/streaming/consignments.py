@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.times import MINUTE_US, period_number
-from cargoloom.operators.events import good_events
 from cargoloom.session import cached
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.progress import Progress
-from cargoloom.streaming.runner import MicroBatch, Run, for_new_messages
+from cargoloom.streaming.runner import MicroBatch, Run, for_new_events
 
 CLOSED = "closed_consignments"
 OPEN = "open_consignments"
@@ -37,8 +36,7 @@ def start_consignments(run: Run, quiet_minutes: int = 30) -> StreamingQuery:
         if not batch.follows_arrivals:
             batch.notes["had_stragglers"] = True
 
-    items = good_events(run.topic.stream(), ("shipment_id", "sales", "late_delivery_risk"))
-    return for_new_messages(run, _JOB, items.where("shipment_id IS NOT NULL"), merge)
+    return for_new_events(run, _JOB, ("shipment_id", "sales", "late_delivery_risk"), merge)
 
 
 def consignments(warehouse: Warehouse) -> DataFrame:
@@ -52,7 +50,8 @@ def consignments(warehouse: Warehouse) -> DataFrame:
 def _pieces(items: DataFrame, quiet_minutes: int) -> DataFrame:
     """Items within one period of the pause's length belong together, so even a huge shipment gives few rows."""
     return (
-        items.groupBy("shipment_id", period_number("kafka_timestamp", quiet_minutes * 60).alias("period"))
+        items.where("shipment_id IS NOT NULL")
+        .groupBy("shipment_id", period_number("kafka_timestamp", quiet_minutes * 60).alias("period"))
         .agg(
             F.min("kafka_timestamp").alias("first_item_at"),
             F.max("kafka_timestamp").alias("last_item_at"),

@@ -34,19 +34,9 @@ def start_closed_hours(run: Run, lateness_minutes: int = 120) -> list[StreamingQ
     does not depend on batch boundaries, and a clock that runs ahead cannot close hours early. With
     batches in arrival order, the watermark then never passes an hour that can still grow.
     """
-    age = F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")
-    reason = (
-        F.when(F.isnull("event_time"), "timeless")
-        .when(age > lateness_minutes * MINUTE_US, "late")
-        .when(age < -CLOCK_LEAD_MINUTES * MINUTE_US, "future")
-    )
-    judged = (
-        good_events(run.topic.stream(), ("shipment_id", "event_timestamp", "sales"))
-        .select("*", computed_once(event_time=parse_event_time("event_timestamp")))
-        .withColumn("reason", reason)
-    )
     timely = (
-        judged.where("reason IS NULL")
+        _judged(run.topic.stream(), lateness_minutes)
+        .where("reason IS NULL")
         .withWatermark("event_time", f"{lateness_minutes + CLOCK_LEAD_MINUTES} minutes")
         .select(F.window("event_time", "1 hour"), *MESSAGE_ID, "sales")
     )
@@ -58,10 +48,11 @@ def start_closed_hours(run: Run, lateness_minutes: int = 120) -> list[StreamingQ
         .agg(m.row_count("shipment_count"), m.total_sales())
         .selectExpr("window.start AS hour_timestamp", "shipment_count", "total_sales")
     )
-    return [
-        append_results(run, CLOSED_HOURS, hours, "append"),
-        append_messages(run, UNTIMELY_EVENTS, judged.where("reason IS NOT NULL")),
-    ]
+
+    def untimely(messages: DataFrame) -> DataFrame:
+        return _judged(messages, lateness_minutes).where("reason IS NOT NULL")
+
+    return [append_results(run, CLOSED_HOURS, hours, "append"), append_messages(run, UNTIMELY_EVENTS, untimely)]
 
 
 def start_disorder_audit(run: Run) -> StreamingQuery:
@@ -88,13 +79,7 @@ def start_disorder_audit(run: Run) -> StreamingQuery:
         )
         DISORDER.upsert(batch, changes)
 
-    is_believable = F.col("event_us") <= F.unix_micros("kafka_timestamp") + CLOCK_LEAD_MINUTES * MINUTE_US
-    times = (
-        good_events(run.topic.stream(), ("event_timestamp",))
-        .withColumn("event_us", F.unix_micros(parse_event_time("event_timestamp")))
-        .select(*POSITION, F.when(is_believable, F.col("event_us")).alias("event_us"))
-    )
-    return for_new_messages(run, DISORDER.name, times, merge)
+    return for_new_messages(run, DISORDER.name, merge, narrow=_usable_times)
 
 
 def disorder(warehouse: Warehouse) -> DataFrame:
@@ -102,6 +87,31 @@ def disorder(warehouse: Warehouse) -> DataFrame:
     return DISORDER.read(warehouse).drop("newest_event_us")
 
 
+def _judged(messages: DataFrame, lateness_minutes: int) -> DataFrame:
+    """The good messages with their event_time and, if that keeps them out of the hours, the reason."""
+    age = F.unix_micros("kafka_timestamp") - F.unix_micros("event_time")
+    reason = (
+        F.when(F.isnull("event_time"), "timeless")
+        .when(age > lateness_minutes * MINUTE_US, "late")
+        .when(age < -CLOCK_LEAD_MINUTES * MINUTE_US, "future")
+    )
+    return (
+        good_events(messages, ("shipment_id", "event_timestamp", "sales"))
+        .select("*", computed_once(event_time=parse_event_time("event_timestamp")))
+        .withColumn("reason", reason)
+    )
+
+
+def _usable_times(messages: DataFrame) -> DataFrame:
+    """The good messages with event_us, their sender's time if that is readable and believable."""
+    is_believable = F.col("event_us") <= F.unix_micros("kafka_timestamp") + CLOCK_LEAD_MINUTES * MINUTE_US
+    return (
+        good_events(messages, ("event_timestamp",))
+        .withColumn("event_us", F.unix_micros(parse_event_time("event_timestamp")))
+        .select(*POSITION, F.when(is_believable, F.col("event_us")).alias("event_us"))
+    )
+
+
 def _with_lateness(times: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """A running maximum by offset in three parts: earlier batches, earlier stretches, and the own stretch."""
     stretch = [*TOPIC_PARTITION, "stretch"]

@@ -1,7 +1,7 @@
 """The main job: from the topic into the raw archive, the shipment detail and the per-batch tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,7 +15,7 @@ from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID
 from cargoloom.session import run_together
 from cargoloom.sinks.documents import DOCUMENT_KEYS, DocumentDatabase
 from cargoloom.sinks.relational import ServingDatabase
-from cargoloom.sinks.warehouse import Tables, Warehouse
+from cargoloom.sinks.warehouse import WHOLE, Tables, Warehouse
 from cargoloom.streaming.offsets import by_partition
 from cargoloom.streaming.progress import Progress
 from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
@@ -77,7 +77,7 @@ def start_ingest(run: Run, sinks: Sinks = Sinks()) -> StreamingQuery:
         is_needed = F.lit(sinks.raw_events) | F.isnotnull("reason")
         return events.decode(messages).withColumn("raw_value", F.when(is_needed, F.col("raw_value")))
 
-    return for_new_messages(run, INGEST, _payloads(run), write_batch, widen=decode)
+    return for_new_messages(run, INGEST, write_batch, widen=decode)
 
 
 def start_archive(run: Run) -> StreamingQuery:
@@ -86,12 +86,12 @@ def start_archive(run: Run) -> StreamingQuery:
     def write_batch(batch: MicroBatch) -> None:
         batch.append("raw_events", events.archived(batch.rows, batch.time))
 
-    return for_new_messages(run, "archive", _payloads(run), write_batch)
+    return for_new_messages(run, "archive", write_batch)
 
 
 def start_quarantine(run: Run) -> StreamingQuery:
     """Keep only the bad messages, in the table quarantine. Good ones are dropped before any shuffle."""
-    return append_messages(run, "quarantine", events.quarantined(events.decode(_payloads(run), fields=())))
+    return append_messages(run, "quarantine", lambda messages: events.quarantined(events.decode(messages, fields=())))
 
 
 def ingested_tables(warehouse: Warehouse) -> Callable[[str], DataFrame]:
@@ -120,10 +120,6 @@ def sink_coverage(warehouse: Warehouse) -> DataFrame:
     return rows.groupBy("sink").agg(F.sum("shipments").alias("shipments_covered"), F.sum("sales").alias("total_sales"))
 
 
-def _payloads(run: Run) -> DataFrame:
-    return run.topic.stream().select(*events.POSITION, "raw_value")
-
-
 def _message_tables(batch: MicroBatch, sinks: Sinks) -> Tables:
     detail = batch.rows.where("reason IS NULL").select(
         _record_ids(batch).alias("record_id"), *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at")
@@ -144,12 +140,12 @@ def _record_ids(batch: MicroBatch) -> Column:
 
 def _first_free_id(warehouse: Warehouse) -> int:
     """The id after those of the history that the warehouse was given before the stream began, if any."""
-    if 0 not in warehouse.stamps("shipments"):
+    if WHOLE not in warehouse.stamps("shipments"):
         return 1
-    return (warehouse.read_batches("shipments", [0]).agg(F.max("record_id")).first()[0] or 0) + 1
+    return (warehouse.read_batches("shipments", [WHOLE]).agg(F.max("record_id")).first()[0] or 0) + 1
 
 
-def _database_loads(batch: MicroBatch, sinks: Sinks, written: Tables) -> list[Callable[[], object]]:
+def _database_loads(batch: MicroBatch, sinks: Sinks, written: Mapping[str, DataFrame]) -> list[Callable[[], object]]:
     loads = []
     served = [table for table in SERVING_TABLES if table.name in written]
     if sinks.database and served:

@@ -74,4 +74,5 @@ class KeyedTable:
         return rows.unionByName(warehouse.read_batches(self.changes_name, pending)) if pending else rows
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(*m.summed(*self.summed), *[F.max(name).alias(name) for name in self.greatest])
+        greatest = [F.max(name).alias(name) for name in self.greatest]
+        return rows.groupBy(*self.key).agg(*m.summed(*self.summed), *greatest)

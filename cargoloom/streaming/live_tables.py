@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cargoloom.functions import measures as m
 from cargoloom.functions.numbers import percent
 from cargoloom.functions.times import parse_event_time, utc_date, utc_hour
-from cargoloom.operators.events import good_events
 from cargoloom.operators.ranking import by_sales, top_per_group
 from cargoloom.operators.reports import CHART_CATEGORIES
 from cargoloom.schemas import ARRIVAL_ORDER
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.keyed import KeyedTable
-from cargoloom.streaming.runner import MicroBatch, Run, for_new_messages
+from cargoloom.streaming.runner import MicroBatch, Run, for_new_events
 
 CITY_TOTALS = KeyedTable(
     "city_totals",
@@ -42,7 +41,8 @@ def start_city_totals(run: Run) -> StreamingQuery:
     """Keep one row of totals per customer city; read them with `city_totals`."""
 
     def merge(batch: MicroBatch) -> None:
-        changes = batch.rows.groupBy(*m.city_key()).agg(
+        cities = batch.rows.where("customer_city IS NOT NULL").groupBy(*m.city_key())
+        changes = cities.agg(
             m.row_count("total_shipments"),
             m.delayed(),
             m.total_sales(),
@@ -51,8 +51,8 @@ def start_city_totals(run: Run) -> StreamingQuery:
         )
         CITY_TOTALS.upsert(batch, changes)
 
-    lines = good_events(run.topic.stream(), (*_CITY_FIELDS, "late_delivery_risk", "sales", "days_for_shipping_real"))
-    return for_new_messages(run, CITY_TOTALS.name, lines.where("customer_city IS NOT NULL"), merge)
+    fields = (*_CITY_FIELDS, "late_delivery_risk", "sales", "days_for_shipping_real")
+    return for_new_events(run, CITY_TOTALS.name, fields, merge)
 
 
 def city_totals(warehouse: Warehouse) -> DataFrame:
@@ -75,11 +75,10 @@ def start_current_status(run: Run) -> StreamingQuery:
 
     def merge(batch: MicroBatch) -> None:
         version = F.struct(parse_event_time("event_timestamp").alias("event_time"), *ARRIVAL_ORDER, *_STATUS_FIELDS)
-        changes = batch.rows.groupBy("shipment_id").agg(m.row_count("events_seen"), F.max(version).alias("latest"))
-        CURRENT_STATUS.upsert(batch, changes)
+        shipments = batch.rows.where("shipment_id IS NOT NULL").groupBy("shipment_id")
+        CURRENT_STATUS.upsert(batch, shipments.agg(m.row_count("events_seen"), F.max(version).alias("latest")))
 
-    statuses = good_events(run.topic.stream(), ("shipment_id", "event_timestamp", *_STATUS_FIELDS))
-    return for_new_messages(run, CURRENT_STATUS.name, statuses.where("shipment_id IS NOT NULL"), merge)
+    return for_new_events(run, CURRENT_STATUS.name, ("shipment_id", "event_timestamp", *_STATUS_FIELDS), merge)
 
 
 def current_status(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +95,8 @@ def start_carrier_health(run: Run, window_hours: int = 6) -> StreamingQuery:
 
     def merge(batch: MicroBatch) -> None:
         changes = (
-            batch.rows.groupBy(utc_hour("kafka_timestamp").alias("hour"), "shipping_mode")
+            batch.rows.where("shipping_mode IS NOT NULL")
+            .groupBy(utc_hour("kafka_timestamp").alias("hour"), "shipping_mode")
             .agg(m.row_count("total_shipments"), m.delayed(), F.count_if(m.is_punctual()).alias("punctual"))
             .withColumn("window_start", F.window("hour", f"{window_hours} hours", "1 hour")["start"])
             .groupBy(*CARRIER_HEALTH.key)
@@ -104,8 +104,7 @@ def start_carrier_health(run: Run, window_hours: int = 6) -> StreamingQuery:
         )
         CARRIER_HEALTH.upsert(batch, changes)
 
-    flags = good_events(run.topic.stream(), ("shipping_mode", "late_delivery_risk"))
-    return for_new_messages(run, CARRIER_HEALTH.name, flags.where("shipping_mode IS NOT NULL"), merge)
+    return for_new_events(run, CARRIER_HEALTH.name, ("shipping_mode", "late_delivery_risk"), merge)
 
 
 def carrier_health(warehouse: Warehouse) -> DataFrame:
@@ -121,13 +120,13 @@ def start_category_leaderboard(run: Run, limit: int = CHART_CATEGORIES) -> Strea
     """
 
     def merge(batch: MicroBatch) -> None:
-        days = batch.rows.groupBy(utc_date("kafka_timestamp").alias("arrival_day"), "category_name")
+        sales = batch.rows.where("category_name IS NOT NULL")
+        days = sales.groupBy(utc_date("kafka_timestamp").alias("arrival_day"), "category_name")
         DAILY_CATEGORIES.upsert(batch, days.agg(m.row_count("total_shipments"), m.total_sales()))
         board = top_per_group(DAILY_CATEGORIES.read(batch.warehouse), ["arrival_day"], by_sales("category_name"), limit)
         batch.keep(LEADERBOARD, board.select("arrival_day", "list_rank", "category_name", *DAILY_CATEGORIES.summed))
 
-    sales = good_events(run.topic.stream(), ("category_name", "sales"))
-    return for_new_messages(run, LEADERBOARD, sales.where("category_name IS NOT NULL"), merge)
+    return for_new_events(run, LEADERBOARD, ("category_name", "sales"), merge)
 
 
 def category_leaderboard(warehouse: Warehouse) -> DataFrame:

@@ -55,6 +55,11 @@ def highest_after(spans: Sequence[Span], highest: Mapping[str, int]) -> dict[str
     return {**highest, **{span.partition: max(span.last, highest.get(span.partition, span.last)) for span in spans}}
 
 
+def ledger_name(job: str) -> str:
+    """The warehouse table that is a job's ledger."""
+    return f"_offsets/{job}"
+
+
 def ledger_entries(rows: DataFrame) -> DataFrame:
     """The rows' offsets as the ledger keeps them."""
     return rows.groupBy(*TOPIC_PARTITION, offset_block()).agg(F.bit_or(offset_bit()).alias("consumed_bits"))

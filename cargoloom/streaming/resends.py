@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.functions.times import HOUR_SECONDS, HOUR_US, period_number
-from cargoloom.operators.events import POSITION, fingerprint, good_events
+from cargoloom.operators.events import POSITION, fingerprint
 from cargoloom.schemas import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID
-from cargoloom.streaming.runner import MicroBatch, Run, for_new_messages
+from cargoloom.streaming.runner import MicroBatch, Run, for_new_events
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def start_resend_filter(run: Run, horizon_hours: int = 24) -> StreamingQuery:
         batch.notes["dropped"] = batch.notes.get("dropped", 0) + dropped
         log.info("Dropped %d of %d events as resends", dropped, batch.row_count)
 
-    return for_new_messages(run, CLEAN_EVENTS, good_events(run.topic.stream()), append_kept)
+    return for_new_events(run, CLEAN_EVENTS, list(EVENT_FIELDS), append_kept)
 
 
 def _after_silence(periods: DataFrame, horizon_us: int) -> DataFrame:

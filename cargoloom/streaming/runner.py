@@ -1,22 +1,24 @@
 """Running a stream into a warehouse so that every message takes effect exactly once.
 
-- `for_new_messages` keeps the consumed offsets in the warehouse. This covers retried batches,
-  second deliveries at any distance, and a replay from the start with a new checkpoint.
+- `for_new_messages` and `for_new_events` keep the consumed offsets in the warehouse. This covers
+  retried batches, second deliveries at any distance, and a replay with a new checkpoint.
 - `append_results` serves Spark's stateful operators, whose output no longer has offsets. It goes by
   the batch id, and so depends on the checkpoint just as their state does.
 """
 
 import logging
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cargoloom.operators.events import POSITION, good_events
+from cargoloom.operators.skew import spread
+from cargoloom.schemas import MESSAGE_ID
 from cargoloom.session import cached, core_count, default_settings, run_together
 from cargoloom.sinks.warehouse import Tables, Warehouse
 from cargoloom.sources.topics import Topic
@@ -25,6 +27,8 @@ from cargoloom.streaming.progress import Progress
 
 log = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # State goes to disk rather than the heap, and only its changes are copied to the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,32 +61,39 @@ class Run:
             return writer.start(checkpointLocation=checkpoint)
 
 
-@dataclass(frozen=True)
 class MicroBatch:
-    """The rows of messages that a job has not seen before, and the means to write their effects.
+    """The `rows` of messages that a job has not seen before, and the means to write their effects.
 
-    `clock_us` is the latest arrival time that the job has seen, this batch included. The two
-    `follows_` flags say whether the batch lies wholly beyond all earlier ones in that respect.
-    `notes` are saved with the batch and handed on to the next.
+    `clock_us` is the latest arrival time that the job has seen, this batch included. `notes` are
+    saved when the batch is finished, and handed on to the next.
     """
 
-    rows: DataFrame
-    warehouse: Warehouse
-    stamp: int
-    previous_stamp: int
-    spans: list[offsets.Span]
-    clock_us: int | None
-    previous_clock_us: int | None
-    follows_offsets: bool
-    notes: dict[str, Any]
+    def __init__(self, rows: DataFrame, spans: list[offsets.Span], warehouse: Warehouse, progress: Progress):
+        self.rows = rows
+        self.spans = spans
+        self.warehouse = warehouse
+        self.row_count = sum(span.rows for span in spans)
+        self.previous_stamp, self.stamp = progress.finished, progress.unfinished
+        self.previous_clock_us: int | None = progress.notes.get("clock_us")
+        arrivals = [self.previous_clock_us, *[span.newest_us for span in spans]]
+        self.clock_us = max((arrival for arrival in arrivals if arrival is not None), default=None)
+        self._highest_before = progress.notes.get("highest_offsets", {})
+        self.notes = {
+            **progress.notes,
+            "rows": self.row_count,
+            "clock_us": self.clock_us,
+            "highest_offsets": offsets.highest_after(spans, self._highest_before),
+        }
 
     @property
-    def follows_arrivals(self) -> bool:
-        return self.previous_clock_us is None or all(span.oldest_us >= self.previous_clock_us for span in self.spans)
+    def follows_offsets(self) -> bool:
+        """Whether every message lies above all that earlier batches had of its partition."""
+        return not offsets.reaching_back(self.spans, self._highest_before)
 
     @property
-    def row_count(self) -> int:
-        return sum(span.rows for span in self.spans)
+    def follows_arrivals(self) -> bool:
+        """Whether no message arrived before one that an earlier batch had."""
+        return self.previous_clock_us is None or all(span.oldest_us >= self.previous_clock_us for span in self.spans)
 
     @property
     def time(self) -> Column:
@@ -109,57 +120,58 @@ class MicroBatch:
 def for_new_messages(
     run: Run,
     job: str,
-    rows: DataFrame,
     handle: Callable[[MicroBatch], object],
-    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    narrow: Transform | None = None,
+    widen: Transform | None = None,
 ) -> StreamingQuery:
-    """Start a stream that hands each message's row to `handle` once.
+    """Start a stream that hands each message, as its position, arrival time and raw_value, to `handle` once.
 
-    `rows` has one row per message, with its position and arrival time, and should be as narrow as
-    the job allows; `widen` adds columns after second deliveries are gone. Those are equal to the
-    first in all columns. A batch without new messages is skipped, except a job's first, which
-    creates its tables.
+    Removing second deliveries takes a shuffle. `narrow` is applied before it and may drop rows and
+    payloads; `widen` adds columns after it. A batch without new messages is skipped, except a job's
+    first, which creates its tables.
     """
-    warehouse, progress, ledger = run.warehouse, Progress(run.warehouse, job), f"_offsets/{job}"
-
-    def on_batch(delivered: DataFrame, batch_id: int) -> None:
-        highest, clock_us = progress.notes.get("highest_offsets", {}), progress.notes.get("clock_us")
-        with ExitStack() as caches:
-            fresh = caches.enter_context(cached(widen(delivered.distinct() if run.topic.may_repeat else delivered)))
-            spans = offsets.spans_of(fresh)
-            if doubtful := offsets.reaching_back(spans, highest):
-                consumed = warehouse.read(ledger, through=progress.finished)
-                fresh = caches.enter_context(cached(offsets.without_consumed(fresh, doubtful, consumed)))
-                spans = offsets.spans_of(fresh)
+    progress, ledger = Progress(run.warehouse, job), offsets.ledger_name(job)
+
+    def prepared(messages: DataFrame) -> DataFrame:
+        rows = narrow(spread(messages, by=MESSAGE_ID)) if narrow else messages
+        rows = rows.distinct() if run.topic.may_repeat else rows
+        return widen(rows) if widen else rows
+
+    @contextmanager
+    def unseen(delivered: DataFrame) -> Iterator[tuple[DataFrame, list[offsets.Span]]]:
+        with cached(delivered):
+            spans = offsets.spans_of(delivered)
+            doubtful = offsets.reaching_back(spans, progress.notes.get("highest_offsets", {}))
+            if not doubtful:
+                yield delivered, spans
+                return
+            consumed = run.warehouse.read(ledger, through=progress.finished)
+            with cached(offsets.without_consumed(delivered, doubtful, consumed)) as rows:
+                yield rows, offsets.spans_of(rows)
+
+    def on_batch(messages: DataFrame, batch_id: int) -> None:
+        with unseen(prepared(messages)) as (rows, spans):
             if progress.finished and not spans:
                 log.info("%s: batch %d has no new messages", job, batch_id)
                 return
-            arrivals = [span.newest_us for span in spans] + ([] if clock_us is None else [clock_us])
-            batch = MicroBatch(
-                rows=fresh,
-                warehouse=warehouse,
-                stamp=progress.begin(),
-                previous_stamp=progress.finished,
-                spans=spans,
-                clock_us=max(arrivals, default=None),
-                previous_clock_us=clock_us,
-                follows_offsets=not offsets.reaching_back(spans, highest),
-                notes=dict(progress.notes),
-            )
-            record_offsets = partial(batch.append, ledger, offsets.ledger_entries(fresh))
-            run_together(fresh.sparkSession, [partial(handle, batch), record_offsets])
-        batch.notes.update(
-            rows=batch.row_count, clock_us=batch.clock_us, highest_offsets=offsets.highest_after(spans, highest)
-        )
+            progress.begin()
+            batch = MicroBatch(rows, spans, run.warehouse, progress)
+            record_offsets = partial(batch.append, ledger, offsets.ledger_entries(rows))
+            run_together(rows.sparkSession, [partial(handle, batch), record_offsets])
         progress.finish(**batch.notes)
         log.info("%s: batch %d finished with %d messages", job, batch_id, batch.row_count)
 
-    return run.start(job, rows, on_batch, "append")
+    return run.start(job, run.topic.stream().select(*POSITION, "raw_value"), on_batch, "append")
+
+
+def for_new_events(run: Run, job: str, fields: Sequence[str], handle: Callable[[MicroBatch], object]) -> StreamingQuery:
+    """Like `for_new_messages`, with some event fields of each good message in place of its payload."""
+    return for_new_messages(run, job, handle, narrow=partial(good_events, fields=fields))
 
 
-def append_messages(run: Run, table: str, rows: DataFrame) -> StreamingQuery:
-    """Start a stream that appends each message's row to a table once."""
-    return for_new_messages(run, table, rows, lambda batch: batch.append(table, batch.rows))
+def append_messages(run: Run, table: str, transform: Transform) -> StreamingQuery:
+    """Start a stream that appends to a table, once, the row that `transform` makes of a message, if any."""
+    return for_new_messages(run, table, lambda batch: batch.append(table, batch.rows), narrow=transform)
 
 
 def append_results(run: Run, table: str, results: DataFrame, mode: str) -> StreamingQuery:

@@ -16,13 +16,13 @@ SCORES = "late_risk_scores"
 ONLINE_SCORES = "online_late_risk_scores"
 ONLINE_MODEL = "online_late_risk_model"
 
-_SCORED = (*POSITION, "shipment_id", "late_delivery_risk")
+_SCORED = (*POSITION, "shipment_id", "late_delivery_risk", "late_probability")
 
 
 def start_scoring(run: Run, model_path: str) -> StreamingQuery:
     """Append every event's late_probability to SCORES, by a saved model of `delivery.LATE_RISK`."""
-    scored = delivery.LATE_RISK.score(_as_known_at_order_time(run), model_path)
-    return append_messages(run, SCORES, scored.select(*_SCORED, "late_probability"))
+    score = delivery.LATE_RISK.load(model_path)
+    return append_messages(run, SCORES, lambda messages: score(_model_inputs(messages)).select(*_SCORED))
 
 
 def start_online_scoring(run: Run, half_life_days: float = 30.0) -> StreamingQuery:
@@ -39,16 +39,16 @@ def start_online_scoring(run: Run, half_life_days: float = 30.0) -> StreamingQue
         if known is None:
             known = counts.limit(0)
         learned = batch.notes.get("batches_learned", 0)
-        scores = online.score(batch.rows, known, identity=_SCORED).withColumn("batches_learned", F.lit(learned))
+        scores = online.score(batch.rows, known).select(*_SCORED, F.lit(learned).alias("batches_learned"))
         elapsed_us = 0 if batch.previous_clock_us is None else batch.clock_us - batch.previous_clock_us
         model = online.updated(known, counts, fade=0.5 ** (elapsed_us / (half_life_days * 24 * HOUR_US)))
         writes = [partial(batch.append, ONLINE_SCORES, scores), partial(batch.keep, ONLINE_MODEL, model)]
         run_together(batch.warehouse.spark, writes)
         batch.notes["batches_learned"] = learned + 1
 
-    return for_new_messages(run, ONLINE_SCORES, _as_known_at_order_time(run), score_then_learn)
+    return for_new_messages(run, ONLINE_SCORES, score_then_learn, narrow=_model_inputs)
 
 
-def _as_known_at_order_time(run: Run) -> DataFrame:
-    lines = good_events(run.topic.stream(), ("shipment_id", "late_delivery_risk", *delivery.INPUT_FIELDS))
+def _model_inputs(messages: DataFrame) -> DataFrame:
+    lines = good_events(messages, ("shipment_id", "late_delivery_risk", *delivery.INPUT_FIELDS))
     return lines.withColumn("order_day", delivery.order_day())
