@@ -23,6 +23,10 @@ class Folder:
         """An entry's full path, for Spark's readers and writers."""
         return f"{self.path}/{name}"
 
+    def ensure_exists(self) -> None:
+        """Create the folder itself unless it is there."""
+        self._file_system.mkdirs(self._entry(""))
+
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))
 

@@ -16,6 +16,8 @@ _END_MARK = "∎"
 # Quotes are escaped by doubling and in no other way.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": _END_MARK}
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
+# No number of this length or less overflows a double, so it need not be converted to find out.
+_SAFE_DOUBLE_DIGITS = 308
 
 
 def line_text(line_bytes: Column | str) -> Column:
@@ -53,5 +55,6 @@ def convert_cell(name: str, kind: str) -> Column:
     is_number = f"{name} RLIKE r'{_PLAIN_DECIMAL}'"
     if kind == "double":
         number = f"try_cast({name} AS double)"
-        return F.expr(f"CASE WHEN {is_number} AND abs({number}) < double('Infinity') THEN {number} END")
+        is_in_range = f"octet_length({name}) <= {_SAFE_DOUBLE_DIGITS} OR abs({number}) < double('Infinity')"
+        return F.expr(f"CASE WHEN {is_number} AND ({is_in_range}) THEN {number} END")
     return F.expr(f"CASE WHEN {is_number} THEN try_cast(substring_index({name}, '.', 1) AS {kind}) END")

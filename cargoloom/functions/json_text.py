@@ -1,15 +1,22 @@
 """Strict JSON reading on top of from_json.
 
 from_json stops at the end of the first value, and it does not tell a quoted "3" from a bare 3 once
-both are text. A message is therefore parsed as the first of two list items, which fails if anything
-trails it, and where the kind of a value matters its strings are marked beforehand.
+both are text. A message is therefore parsed as a list item that an end item must follow directly,
+and where the kind of a value matters its strings are marked beforehand.
 """
 
+import secrets
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cargoloom.schemas import ddl
+
 STRING_MARK = " "
 
+# Being random, this key cannot be imitated by a message.
+_FRAME_KEY = f"k{secrets.token_hex(6)}"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
@@ -18,18 +25,21 @@ def payload_text(raw_value: Column | str) -> Column:
     return F.try_validate_utf8(raw_value)
 
 
-def parse_payload(payload: Column, value_type: str) -> Column:
-    """Parse JSON text as the given type; pass the resulting column to `parsed_object`.
+def parse_payload(payload: Column, members: Mapping[str, str] | None = None) -> Column:
+    """Parse a JSON object's named members as their types, or all its members as a map of text.
 
-    The result's field `unreadable` is null only if the text is JSON and every value fits its type.
+    Pass the resulting column to `parsed_object`. Its field `unreadable` is null only if the text is
+    JSON and every value fits its type.
     """
-    framed = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
-    return F.from_json(framed, f"items array<{value_type}>, unreadable string", _OPTIONS)
+    item = f"struct<{ddl({**members, _FRAME_KEY: 'string'})}>" if members else "map<string, string>"
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), payload, F.lit(f',{{"{_FRAME_KEY}":"end"}}]}}'))
+    return F.from_json(framed, f"{_FRAME_KEY} array<{item}>, unreadable string", _OPTIONS)
 
 
 def parsed_object(name: str) -> Column:
     """The value in a column from `parse_payload`, null unless the text was exactly one JSON object."""
-    return F.expr(f"CASE WHEN size({name}.items) = 2 THEN {name}.items[0] END")
+    items = F.col(name)[_FRAME_KEY]
+    return F.when(F.get(items, 1)[_FRAME_KEY].isNotNull(), items[0])
 
 
 def mark_strings(payload: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Reading and bucketing times in UTC, whatever the session's time zone is."""
+"""Reading, writing and bucketing times in UTC, whatever the session's time zone is."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +8,12 @@ HOUR_US = 60 * MINUTE_US
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
+# How orders and senders write times. Neither names a zone; both mean UTC.
+ORDER_TIME_FORMAT = "M/d/yyyy H:mm"
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # Options that make to_json write instants in UTC and to the microsecond.
-JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+JSON_TIMES = {"timeZone": "UTC", "timestampFormat": f"{EVENT_TIME_FORMAT}XXX"}
 
 # Spark's parsers forgive padding, zones and overlong numbers; these patterns admit the exact forms only.
 _ORDER_TIME = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d\d\z"
@@ -18,7 +22,7 @@ _EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 def parse_order_time(text: Column | str) -> Column:
     """An order or shipping date written as M/d/yyyy H:mm; null for other forms and impossible dates."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("M/d/yyyy H:mmX"))
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{ORDER_TIME_FORMAT}X"))
     return F.when(F.regexp_like(text, F.lit(_ORDER_TIME)), instant)
 
 
@@ -28,6 +32,11 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(F.regexp_like(text, F.lit(_EVENT_TIME)), instant)
 
 
+def utc_text(instant: Column | str, pattern: str) -> Column:
+    """The instant as text in a pattern without commas. Unlike date_format, to_csv takes a time zone."""
+    return F.when(F.isnotnull(instant), F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": pattern}))
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """Which period of the given length the instant falls in, counted from the epoch."""
     return F.floor(F.unix_seconds(instant) / seconds)
@@ -53,11 +62,6 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
-def utc_hour_label(instant: Column | str) -> Column:
-    """The instant's UTC hour as yyyy-MM-dd HH."""
-    return F.format_string("%s %02d", utc_date(instant).cast("string"), utc_hour_of_day(instant))
-
-
 def month_number(day: Column | str) -> Column:
     """A number that grows by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)

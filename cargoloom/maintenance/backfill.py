@@ -1,12 +1,13 @@
 """The per-batch tables for shipments that are stored already, as the stream would have written them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.operators.batch_tables import BATCH_TABLES, SERVING_TABLES, BatchTable, derive_tables, refused_rows
+from cargoloom.schemas import MESSAGE_FIELDS, MESSAGE_ID, SHIPMENT_FIELDS
 from cargoloom.session import run_together
 from cargoloom.sinks.relational import ServingDatabase
 from cargoloom.sinks.warehouse import Warehouse
@@ -20,14 +21,25 @@ def backfill(
         return warehouse.replace_all(derived)
 
 
-def fill_database(warehouse: Warehouse, database: ServingDatabase, shipments: DataFrame) -> DataFrame:
-    """Backfill the eight serving tables and load them into the database; what it cannot take goes to refused_rows.
+def import_history(warehouse: Warehouse, shipments: DataFrame) -> None:
+    """Give a new warehouse the shipments stored so far and their per-batch tables, for ingest to continue."""
+    if warehouse.stamps("shipments"):
+        raise ValueError(f"{warehouse.path('shipments')} exists already.")
+    record_id, *fields = [F.col(name).cast(kind) for name, kind in SHIPMENT_FIELDS.items()]
+    unknown_position = [F.lit(None).cast(MESSAGE_FIELDS[name]).alias(name) for name in MESSAGE_ID]
+    backfill(warehouse, warehouse.replace("shipments", shipments.select(record_id, *unknown_position, *fields)))
+
+
+def fill_database(
+    warehouse: Warehouse, database: ServingDatabase, written: Mapping[str, DataFrame], keep_other_batches: bool = True
+) -> DataFrame:
+    """Load the eight serving tables, given by name, into the database; what it cannot take goes to refused_rows.
 
     Returns, per table_name, the loaded_rows that the database then holds and the rejected_rows.
     """
-    written = backfill(warehouse, shipments, SERVING_TABLES)
     database.create_tables()
-    loads = [partial(database.load, table, written[table.name]) for table in SERVING_TABLES]
+    load = database.load if keep_other_batches else database.replace
+    loads = [partial(load, table, written[table.name]) for table in SERVING_TABLES]
     set_aside = partial(warehouse.replace, "refused_rows", refused_rows(written))
     refused, *_ = run_together(warehouse.spark, [set_aside, *loads])
     counts = [

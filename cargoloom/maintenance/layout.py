@@ -1,5 +1,6 @@
 """Reorganizing tables for cheaper reads: fewer files, detail by order month, category figures by day."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.times import parse_event_time, parse_order_time, utc_date
-from cargoloom.sinks.warehouse import Tables, Warehouse
+from cargoloom.sinks.warehouse import Warehouse
 
 BY_MONTH = "shipments_by_month"
 CATEGORY_PARTIALS = "category_partials"
@@ -25,7 +26,7 @@ _PARTIAL_SUMS = (
 _SUMMING_TOLERANCE = 1e-9
 
 
-def merge_small_files(warehouse: Warehouse, tables: Tables) -> None:
+def merge_small_files(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     """Rewrite tables, to which every micro-batch has added a folder, as files of even size with the same rows."""
     warehouse.replace_all({name: rows.hint("rebalance") for name, rows in tables.items()})
 

@@ -20,9 +20,10 @@ _PRIOR_LINES = 10
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """The model that the lines with a sound risk flag give by themselves."""
+    circumstance = F.explode(F.array(F.lit(""), *_circumstances())).alias("circumstance")
     return (
-        lines.where("late_delivery_risk IN (0, 1)")
-        .select(_carrier(), F.explode(F.array(F.lit(""), *_circumstances())).alias("circumstance"), "late_delivery_risk")
+        lines.select(_carrier(), circumstance, "late_delivery_risk")
+        .where("late_delivery_risk IN (0, 1) AND circumstance IS NOT NULL")
         .groupBy(*_KEY)
         .agg(F.expr("double(count(*)) AS lines"), F.expr("double(sum(late_delivery_risk)) AS late_lines"))
     )
@@ -63,7 +64,8 @@ def _carrier() -> Column:
 
 
 def _circumstances() -> list[Column]:
-    return [F.concat_ws("=", F.lit(name), value) for name, value in circumstances().items()]
+    """Each as text such as 'weekday=2', or null if it is unknown and so no evidence."""
+    return [F.concat(F.lit(f"{name}="), value) for name, value in circumstances().items()]
 
 
 def _log_odds(share: Column) -> Column:

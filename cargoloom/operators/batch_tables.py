@@ -45,6 +45,11 @@ class BatchTable:
         """The table that takes the rows without such a key."""
         return f"{self.name}_rejected"
 
+    @property
+    def stored_names(self) -> list[str]:
+        """The names that the table's rows are written under."""
+        return [self.name, self.rejects_name] if self.required_keys else [self.name]
+
     def rows(self, shipments: DataFrame) -> DataFrame:
         """The table's rows for these shipments, before any constraint is applied."""
         return self.conform(self.build(shipments))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.functions.times import utc_hour_label
+from cargoloom.functions.times import utc_text
 from cargoloom.operators import reports
 from cargoloom.operators.batch_tables import BATCH_TABLES, HOURLY_SHIPMENTS, SHIPMENT_STATS
 from cargoloom.operators.ranking import top
@@ -34,7 +34,7 @@ def panels(read: Callable[[str], DataFrame]) -> DataFrame:
         _panel("carriers", reports.carriers(read("carrier_performance")), "carrier_name", "total_shipments"),
         _panel("categories", chart, "category_name", "sales"),
         _panel("cities", reports.cities(read("city_stats")), "city_name", "total_shipments"),
-        _panel("hourly", hours, utc_hour_label("hour_timestamp"), "shipment_count"),
+        _panel("hourly", hours, utc_text("hour_timestamp", "yyyy-MM-dd HH"), "shipment_count"),
         _panel("recent", recent, "shipment_id", "late_delivery_risk"),
         _panel("delayed", reports.longest_delays(read("delayed_shipments"), PANEL_LINES), "shipment_id", "delay_days"),
     ]

@@ -21,6 +21,11 @@ def _distinct_sketch(name: str, condition: Column | None = None) -> Column:
     return F.hll_sketch_agg(F.when(counted, F.xxhash64(name)), _SKETCH_BITS)
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch that was never merged estimates by the order of its values. Merged with itself, it does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def city_distinct_counts(shipments: DataFrame) -> DataFrame:
     """Per customer city name, its exact lines and its estimated distinct shipments and products."""
     return (
@@ -28,8 +33,8 @@ def city_distinct_counts(shipments: DataFrame) -> DataFrame:
         .groupBy(F.col("customer_city").alias("city_name"))
         .agg(
             m.row_count("item_rows"),
-            F.hll_sketch_estimate(_distinct_sketch("shipment_id")).alias("approx_shipments"),
-            F.hll_sketch_estimate(_distinct_sketch("product_name")).alias("approx_products"),
+            _distinct_count(_distinct_sketch("shipment_id")).alias("approx_shipments"),
+            _distinct_count(_distinct_sketch("product_name")).alias("approx_products"),
         )
     )
 
@@ -53,8 +58,8 @@ def rolling_customers(order_lines: DataFrame, days: int = 28) -> DataFrame:
         .groupBy(F.date_add("day", "days_after").alias("order_day"))
         .agg(
             F.expr("sum(lines) FILTER (WHERE days_after = 0) AS day_lines"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("delayed_customers")).alias("approx_delayed_customers"),
+            _distinct_count(F.hll_union_agg("customers")).alias("approx_customers"),
+            _distinct_count(F.hll_union_agg("delayed_customers")).alias("approx_delayed_customers"),
         )
         .where("day_lines IS NOT NULL")
     )

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from cargoloom.functions.json_text import STRING_MARK, mark_strings, parse_payload, parsed_object, payload_text
 from cargoloom.functions.numbers import finite
+from cargoloom.functions.times import EVENT_TIME_FORMAT, ORDER_TIME_FORMAT, utc_text
 from cargoloom.operators.rows import computed_once
-from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID, NUMERIC_EVENT_FIELDS, json_key
+from cargoloom.schemas import (
+    EVENT_FIELDS,
+    EVENT_SOURCES,
+    MESSAGE_ID,
+    NUMERIC_EVENT_FIELDS,
+    ORDER_FIELDS,
+    SHIPMENT_CREATED,
+    json_key,
+)
 
 POSITION = (*MESSAGE_ID, "kafka_timestamp")
 
@@ -20,6 +29,22 @@ def plain_value(field: str, source: str | None = None) -> Column:
     return (finite if EVENT_FIELDS[field] == "double" else F.expr)(source or field)
 
 
+def sender_fields() -> list[Column]:
+    """The two fields that a sender adds to an order line: the present time and the event's type."""
+    now = utc_text(F.current_timestamp(), EVENT_TIME_FORMAT)
+    return [now.alias("event_timestamp"), F.lit(SHIPMENT_CREATED).alias("event_type")]
+
+
+def order_line_event() -> list[Column]:
+    """The event fields for a typed order line that is sent now."""
+
+    def value(source: str) -> Column:
+        return utc_text(source, ORDER_TIME_FORMAT) if ORDER_FIELDS[source] == "timestamp" else F.col(source)
+
+    copied = [value(source).cast(EVENT_FIELDS[name]).alias(name) for name, source in EVENT_SOURCES.items()]
+    return copied + sender_fields()
+
+
 def encode_event() -> Column:
     """A row's event fields as one line of UTF-8 JSON. NaN and infinities, which JSON lacks, become null."""
     members = [plain_value(name).alias(json_key(name)) for name in EVENT_FIELDS]
@@ -54,16 +79,16 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) ->
     Each payload is parsed once. Only those that this leaves in doubt are parsed again for the kinds
     of their values: the unreadable, and those with a NaN or infinity, which may have been quoted.
     """
-    typed = ", ".join(f"`{json_key(name)}`: {EVENT_FIELDS[name]}" for name in sorted({*fields, *NUMERIC_EVENT_FIELDS}))
-    untyped = ", ".join(f"`{STRING_MARK}{name}`: string" for name in NUMERIC_EVENT_FIELDS)
+    typed = {json_key(name): EVENT_FIELDS[name] for name in (*fields, *NUMERIC_EVENT_FIELDS)}
+    untyped = {f"{STRING_MARK}{name}": "string" for name in NUMERIC_EVENT_FIELDS}
     doubles = ", ".join(f"abs(_event.{name})" for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "double")
     in_doubt = F.expr(f"_event IS NULL OR _parsed.unreadable IS NOT NULL OR greatest({doubles}) >= double('Infinity')")
     mistyped = ", ".join(map(_name_if_mistyped, NUMERIC_EVENT_FIELDS))
     text = payload_text("raw_value")
     examined = (
-        messages.withColumn("_parsed", parse_payload(text, f"struct<{typed}>"))
+        messages.withColumn("_parsed", parse_payload(text, typed))
         .withColumn("_event", parsed_object("_parsed"))
-        .withColumn("_reparsed", F.when(in_doubt, parse_payload(mark_strings(text), f"struct<{untyped}>")))
+        .withColumn("_reparsed", F.when(in_doubt, parse_payload(mark_strings(text), untyped)))
         .withColumn("_tokens", parsed_object("_reparsed"))
         .withColumn("_mistyped", F.expr(f"CASE WHEN _tokens IS NOT NULL THEN concat_ws(',', {mistyped}) END"))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions.csv_cells import convert_cell, line_text, most_cells, with_cells
+from cargoloom.operators.events import sender_fields
 from cargoloom.operators.skew import Lookup, spread
-from cargoloom.schemas import EVENT_FIELDS, NUMERIC_EVENT_FIELDS, ORDER_FIELDS, SHIPMENT_CREATED
+from cargoloom.schemas import EVENT_FIELDS, EVENT_SOURCES, NUMERIC_EVENT_FIELDS, ORDER_FIELDS
 from cargoloom.session import cut_lineage
 
 LINE_ID = ("file_name", "line_no")
@@ -22,15 +23,9 @@ _IRREGULAR_HEADERS = {
     "days_for_shipping_real": "days for shipping (real)",
     "late_delivery_risk": "late_delivery_risk",
 }
-# The event fields that repeat an order field of another name.
-_BORROWED_FIELDS = {"shipment_id": "order_id", "delivery_date": "delivery_status"}
 
 ORDER_HEADERS = {name: _IRREGULAR_HEADERS.get(name, name.replace("_", " ")) for name in ORDER_FIELDS}
-EVENT_HEADERS = {
-    name: ORDER_HEADERS[_BORROWED_FIELDS.get(name, name)]
-    for name in EVENT_FIELDS
-    if name not in ("event_timestamp", "event_type")
-}
+EVENT_HEADERS = {name: ORDER_HEADERS[source] for name, source in EVENT_SOURCES.items()}
 
 
 class Exports:
@@ -84,7 +79,6 @@ class Exports:
         """
         defaults = {name: "" if EVENT_FIELDS[name] == "string" else "0" for name in EVENT_HEADERS}
         numbers = {f"_{name}": convert_cell(name, EVENT_FIELDS[name]) for name in NUMERIC_EVENT_FIELDS}
-        now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
         return (
             self._cells_by_field(EVENT_HEADERS, defaults)
             .withColumns(numbers)
@@ -92,8 +86,7 @@ class Exports:
                 *LINE_ID,
                 F.inline(F.array(_first_event_fault())),
                 *[F.expr(f"_{name} AS {name}") if name in NUMERIC_EVENT_FIELDS else name for name in EVENT_HEADERS],
-                F.translate(now_in_utc.cast("string"), " ", "T").alias("event_timestamp"),
-                F.lit(SHIPMENT_CREATED).alias("event_type"),
+                *sender_fields(),
             )
         )
 

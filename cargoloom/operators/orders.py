@@ -1,10 +1,11 @@
 """The order data set against what follows it: later corrections, and the shipments stored for it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.operators.exports import LINE_ID
 from cargoloom.operators.ranking import top_per_group
+from cargoloom.operators.skew import Lookup
 from cargoloom.schemas import ORDER_FIELDS
 
 # Among stored rows with one order_item_id, the greatest in these fields counts.
@@ -15,15 +16,13 @@ def latest_versions(order_lines: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per order_item_id: the last exported line if there is one, else the stored row.
 
     outcome says whether the row was 'inserted', 'replaced' or 'kept', and file_name where it came
-    from. Each task passes on one row per id, so a much repeated id does not crowd the shuffle. A
-    hash of the row breaks the last ties, which makes the result independent of row order.
+    from. Each task passes on one row per id, so a much repeated id does not crowd the shuffle.
     """
     versions = changes.unionByName(order_lines.select(*ORDER_FIELDS), allowMissingColumns=True)
-    precedence = [F.desc_nulls_last(column) for column in (*LINE_ID, *_STORED_PRECEDENCE, F.xxhash64(*ORDER_FIELDS))]
     stored_ids = order_lines.select("order_item_id").distinct().withColumn("was_stored", F.lit(True))
     outcome = F.when(F.isnull("file_name"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     return (
-        top_per_group(versions, ["order_item_id"], precedence, 1)
+        top_per_group(versions, ["order_item_id"], _precedence(*LINE_ID), 1)
         .join(stored_ids.hint("merge"), "order_item_id", "left")
         .select(*ORDER_FIELDS, outcome.alias("outcome"), "file_name")
     )
@@ -58,3 +57,19 @@ def discrepancies(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
         .where("expected_lines != stored_rows")
         .select("order_id", "expected_lines", "stored_rows", finding.alias("finding"), "last_inserted_at")
     )
+
+
+def lost_lines(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The lines of the orders of which nothing at all is stored, each once.
+
+    Events do not name their order line, so an order that is only short cannot be mended this way.
+    """
+    stored = Lookup(shipments.selectExpr("order_id AS order_key").distinct(), ["order_key"])
+    lines = order_lines.where("order_id IS NOT NULL").withColumn("order_key", F.col("order_id").cast("string"))
+    lost = stored.join(lines, spread_by=["order_item_id"], how="left_anti")
+    return top_per_group(lost, ["order_id", "order_item_id"], _precedence(), 1).select(*ORDER_FIELDS)
+
+
+def _precedence(*leading: str) -> list[Column]:
+    """The version of a line that counts comes first. A hash breaks the last ties, so row order plays no part."""
+    return [F.desc_nulls_last(column) for column in (*leading, *_STORED_PRECEDENCE, F.xxhash64(*ORDER_FIELDS))]

@@ -1,7 +1,5 @@
 """CSV exports: checking them, loading them, publishing them."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cargoloom.maintenance import orders
@@ -11,9 +9,8 @@ from cargoloom.operators.exports import Exports, rejected_events
 from cargoloom.schemas import EVENT_FIELDS
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.topics import FolderTopic
 from cargoloom.streaming.ingest import Sinks, start_ingest
-from cargoloom.streaming.replay import FILES_PER_WAVE, Publisher
+from cargoloom.streaming.replay import Publisher, warehouse_topic
 from cargoloom.streaming.runner import Run, finish
 
 
@@ -43,33 +40,17 @@ def upsert_order_exports(spark: SparkSession, data_dir: str, out_dir: str | None
 def replay_exports_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all exports as JSON events to a folder topic, and return the events as read back from it."""
     warehouse = Warehouse(spark, out_dir)
-    topic = _own_topic(warehouse)
+    topic = warehouse_topic(warehouse)
     Publisher(tables.exports(spark, data_dir), topic, warehouse).publish_all()
     return events.good_events(topic.read()).select(*EVENT_FIELDS)
 
 
-def replay_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recovery drill: stop publishing after one wave, resume, and account for every file's lines."""
-    warehouse, source = Warehouse(spark, out_dir), tables.exports(spark, data_dir)
-    topic = _own_topic(warehouse)
-    half_of_the_files = math.ceil(source.file_names().count() / 2)
-    Publisher(source, topic, warehouse).publish_wave(min(half_of_the_files, FILES_PER_WAVE))
-    restarted = Publisher(source, topic, warehouse)
-    restarted.publish_all()
-    return restarted.audit()
-
-
 def exports_to_carrier_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole chain: exports to the topic, the topic into the warehouse, the warehouse to the carrier report."""
     warehouse = Warehouse(spark, out_dir)
-    topic = _own_topic(warehouse)
+    topic = warehouse_topic(warehouse)
     Publisher(tables.exports(spark, data_dir), topic, warehouse).publish_all()
     finish(start_ingest(Run(topic, warehouse), Sinks(tables=[CARRIER_PERFORMANCE], raw_events=False)))
     return reports.carriers(warehouse.read(CARRIER_PERFORMANCE.name)).select(
         "carrier_name", "total_shipments", "avg_delivery_days", "delayed_shipments", "late_rate", "list_rank"
     )
-
-
-def _own_topic(warehouse: Warehouse) -> FolderTopic:
-    """A folder topic inside the warehouse. Its only publisher gives every message an offset of its own."""
-    return FolderTopic(warehouse.spark, warehouse.path("topic"), may_repeat=False)

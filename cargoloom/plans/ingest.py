@@ -1,25 +1,13 @@
-"""The topic into the warehouse: the main job, its parts on their own, and drills of its recovery."""
+"""The topic into the warehouse: the main job, and its parts on their own."""
 
-import dataclasses
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
-
-from cargoloom.functions import measures as m
-from cargoloom.functions.numbers import pooled_mean
 from cargoloom.operators import events
-from cargoloom.operators.batch_tables import CARRIER_AGGREGATIONS, CATEGORY_AGGREGATIONS
-from cargoloom.schemas import MESSAGE_ID
-from cargoloom.session import new_folder
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.streaming.ingest import INGEST, Sinks, sink_coverage, start_archive, start_ingest, start_quarantine
-from cargoloom.streaming.progress import Progress
+from cargoloom.streaming.ingest import Sinks, sink_coverage, start_archive, start_ingest, start_quarantine
 from cargoloom.streaming.runner import Run, finish
 
-_DRILL_OUTAGE = "Recovery drill: the aggregate table is unavailable."
-
 
 def stream_ingest_all_sinks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main job: feed the topic to every collection and serving table, and show what each covers."""
@@ -54,50 +42,3 @@ def recover_quoted_numbers(spark: SparkSession, data_dir: str, out_dir: str | No
     run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
     finish(start_quarantine(run))
     return run.warehouse.replace("recovered_events", events.recovered_events(run.warehouse.read("quarantine")))
-
-
-def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recovery drill: fail a batch between detail and aggregates, restart, and count both per carrier."""
-    run = Run(tables.topic(spark, data_dir).in_order(least_batches=2), Warehouse(spark, out_dir))
-
-    def fail_after_first_batch(detail: DataFrame) -> DataFrame:
-        if Progress(run.warehouse, INGEST).finished:
-            raise OSError(_DRILL_OUTAGE)
-        return CARRIER_AGGREGATIONS.build(detail)
-
-    unavailable = dataclasses.replace(CARRIER_AGGREGATIONS, build=fail_after_first_batch)
-    try:
-        finish(start_ingest(run, Sinks(tables=[unavailable], raw_events=False)))
-    except StreamingQueryException as failure:
-        if _DRILL_OUTAGE not in str(failure):
-            raise
-    finish(start_ingest(run, Sinks(tables=[CARRIER_AGGREGATIONS], raw_events=False)))
-
-    return _detail_beside(run.warehouse, CARRIER_AGGREGATIONS.name, "shipping_mode").agg(
-        F.count("kafka_offset").alias("detail_rows"),
-        F.count_distinct(*MESSAGE_ID).alias("distinct_messages"),
-        F.sum("shipment_count").alias("aggregated_shipments"),
-        *m.summed("total_sales"),
-        pooled_mean("days_sum", "days_count").alias("avg_delivery_days"),
-    )
-
-
-def stream_replay_after_lost_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recovery drill: ingest all again, in other batches and with a new checkpoint, and count per category."""
-    topic, warehouse = tables.topic(spark, data_dir), Warehouse(spark, out_dir)
-    sinks = Sinks(tables=[CATEGORY_AGGREGATIONS], raw_events=False)
-    finish(start_ingest(Run(topic, warehouse), sinks))
-    replay = Run(topic.in_order(least_batches=2), warehouse, checkpoints=new_folder(spark, "checkpoints"))
-    finish(start_ingest(replay, sinks))
-
-    return _detail_beside(warehouse, CATEGORY_AGGREGATIONS.name, "category_name").agg(
-        F.count("kafka_offset").alias("detail_rows"),
-        *m.summed("shipment_count", "total_sales"),
-        pooled_mean("quantity_sum", "quantity_count").alias("avg_quantity"),
-    )
-
-
-def _detail_beside(warehouse: Warehouse, aggregates: str, key: str) -> GroupedData:
-    """The detail's message ids and an aggregate table's rows, stacked and grouped by their common key."""
-    detail = warehouse.read("shipments").select(key, *MESSAGE_ID)
-    return detail.unionByName(warehouse.read(aggregates), allowMissingColumns=True).groupBy(key)

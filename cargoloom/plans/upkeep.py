@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cargoloom.functions import measures as m
 from cargoloom.maintenance import copies, layout
 from cargoloom.maintenance.catch_up import catch_up
-from cargoloom.operators import events
+from cargoloom.operators import events, orders
 from cargoloom.operators.batch_tables import CATEGORY_ANALYTICS
 from cargoloom.operators.skew import spread
 from cargoloom.schemas import EVENT_FIELDS
@@ -34,6 +34,16 @@ def merge_topic_into_shipments(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
+def resend_missing_orders(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Publish the orders that never reached the shipments to a folder topic, and count its lines per order."""
+    topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
+    lost = orders.lost_lines(tables.order_lines(spark, data_dir), tables.shipments(spark, data_dir))
+    lost_events = lost.select("order_item_id", *events.order_line_event())
+    topic.publish(lost_events.select(events.encode_event(), events.trace_headers("order_item_id")))
+    resent = events.good_events(topic.read(), ("order_id", "sales"))
+    return resent.groupBy("order_id").agg(m.row_count("resent_lines"), m.total_sales())
+
+
 def rebuild_serving_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the mode, category, city and route tables without copies, and show each correction."""
     return copies.rebuild_tables(Warehouse(spark, out_dir), tables.shipments(spark, data_dir))

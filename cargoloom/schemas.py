@@ -1,4 +1,4 @@
-"""The three shapes an order line takes: a CSV record, a JSON event and a topic message."""
+"""The shapes an order line takes: a CSV record, a JSON event, a topic message and a stored row."""
 
 from collections.abc import Mapping
 
@@ -34,6 +34,9 @@ EVENT_FIELDS = {
 }
 NUMERIC_EVENT_FIELDS = sorted(name for name, kind in EVENT_FIELDS.items() if kind != "string")
 
+# A stored event. Rows that share inserted_at were written by one micro-batch.
+SHIPMENT_FIELDS = {"record_id": "bigint", **EVENT_FIELDS, "inserted_at": "timestamp"}
+
 # The fields of an order line in the order system's exports, with their types.
 ORDER_FIELDS = {
     "order_item_id": "bigint",
@@ -90,6 +93,13 @@ ORDER_FIELDS = {
     "shipping_mode": "string",
 }
 
+# The order field that each event field repeats. The two others are set by the sender.
+EVENT_SOURCES = {
+    name: {"shipment_id": "order_id", "delivery_date": "delivery_status"}.get(name, name)
+    for name in EVENT_FIELDS
+    if name not in ("event_timestamp", "event_type")
+}
+
 # A topic message as all jobs see it, whichever kind of topic it came from.
 MESSAGE_FIELDS = {
     "topic": "string",

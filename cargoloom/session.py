@@ -22,8 +22,13 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without this, cached rows keep one partition per shuffle partition, however few they are.
-_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# In force while rows are cached or written, in any session whose owner has left them open.
+PLAN_SETTINGS = {
+    # Without this, cached rows keep one partition per shuffle partition, however few they are.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, such as Spark would generate for all cells of an export.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,7 +85,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that the block writes to several places. Parts that get lost are computed again."""
-    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+    with default_settings(rows.sparkSession, PLAN_SETTINGS):
         rows.persist()
     try:
         yield rows
@@ -93,8 +98,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     actions = list(actions)
     if len(actions) == 1:
         return [actions[0]()]
+
+    def in_session(action: Callable[[], T]) -> T:
+        # Spark finds registered data sources through the thread's active session, and a new thread has none.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [future.result() for future in futures]
 
 

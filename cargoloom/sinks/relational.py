@@ -18,6 +18,7 @@ JDBC_SETTINGS = "spark.cargoloom.jdbc."
 
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
 _MONEY_TYPE = "DECIMAL(28, 2)"
+_INITIAL_TIME = "1970-01-01 00:00:00"
 _ROWS_PER_TRIP = 10_000
 _DERBY_SHUT_DOWN = "08006"
 
@@ -58,7 +59,7 @@ class ServingDatabase:
                 statement.execute(f"CREATE INDEX {table.name}_batch ON {table.name} ({table.batch_column})")
                 if table is SHIPMENT_STATS:
                     zeros = ", 0" * (len(table.fields) - 1)
-                    statement.execute(f"INSERT INTO {table.name} VALUES ('1970-01-01 00:00:00'{zeros})")
+                    statement.execute(f"INSERT INTO {table.name} VALUES ('{_INITIAL_TIME}'{zeros})")
 
     def load(self, table: BatchTable, rows: DataFrame) -> None:
         """Make the rows the table's content for their batches, leaving out those that `refused_rows` lists.
@@ -67,6 +68,38 @@ class ServingDatabase:
         never see part of one and a second load changes nothing. Staged rows are numbered so that a
         task that ran twice can be undone; for that, `rows` must be read from files.
         """
+        with self._staged(table, rows) as staged:
+            self._swap_in(table, staged, superseded=f"IN (SELECT DISTINCT {table.batch_column} FROM ({staged}) staged)")
+
+    def load_batch(self, table: BatchTable, rows: DataFrame, stamp: int) -> None:
+        """Like `load`, for the batch with a stamp. An earlier attempt at it goes even if there are no rows now."""
+        batch_time = self.spark._jvm.java.sql.Timestamp(stamp // 1000)
+        batch_time.setNanos(stamp % 1_000_000 * 1000)
+        with self._staged(table, rows) as staged:
+            self._swap_in(table, staged, superseded=f"= '{batch_time.toString()}'")
+
+    def replace(self, table: BatchTable, rows: DataFrame) -> None:
+        """Like `load`, but the rows take the place of all batches. Only the initial row of zeros stays."""
+        with self._staged(table, rows) as staged:
+            self._swap_in(table, staged, superseded=f"<> '{_INITIAL_TIME}'")
+
+    def read(self, table: BatchTable) -> DataFrame:
+        """A table with the column names and types that it has in the warehouse, read in ranges of batch time."""
+        first, last = self._first_row(f"SELECT min({table.batch_column}), max({table.batch_column}) FROM {table.name}")
+        reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP)
+        if first is not None:
+            bounds = {"partitionColumn": table.batch_column, "lowerBound": first, "upperBound": last}
+            reader = reader.options(numPartitions=self.connections_per_table, **bounds)
+        rows = reader.jdbc(self.url, table.name, properties=dict(self.properties))
+        return rows.select(*[F.col(name).cast(spec.kind).alias(name) for name, spec in table.fields.items()])
+
+    def row_count(self, table_name: str) -> int:
+        """A table's rows, counted by the database."""
+        return int(self._first_row(f"SELECT count(*) FROM {table_name}")[0])
+
+    @contextmanager
+    def _staged(self, table: BatchTable, rows: DataFrame) -> Iterator[str]:
+        """A query that gives each accepted row once, from a staging table that is dropped after the block."""
         columns = [
             F.col(name).try_cast(_MONEY_TYPE).alias(name) if spec.is_money else name
             for name, spec in table.fields.items()
@@ -78,36 +111,20 @@ class ServingDatabase:
         )
         stage = f"stage_{uuid.uuid4().hex}"
         writer = accepted.write.options(numPartitions=self.connections_per_table, batchsize=_ROWS_PER_TRIP)
+        values = [f'CAST("{name}" AS {self._column_type(spec)}) AS {name}' for name, spec in table.fields.items()]
         try:
             writer.jdbc(self.url, stage, properties=dict(self.properties))
-            self._swap_in(table, stage, accepted.count())
+            repeats = "ALL" if self.row_count(stage) == accepted.count() else "DISTINCT"
+            yield f'SELECT {repeats} "row_no", {", ".join(values)} FROM {stage}'
         finally:
             with self._transaction() as statement:
                 if _has_table(statement.getConnection(), stage):
                     statement.execute(f"DROP TABLE {stage}")
 
-    def read(self, table: BatchTable) -> DataFrame:
-        """A table with the column names and types that it has in the warehouse, read in ranges of batch time."""
-        first, last = self._first_row(f"SELECT min({table.batch_column}), max({table.batch_column}) FROM {table.name}")
-        reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP)
-        if first is not None:
-            bounds = {"partitionColumn": table.batch_column, "lowerBound": first, "upperBound": last}
-            reader = reader.options(numPartitions=self.connections_per_table, **bounds)
-        rows = reader.jdbc(self.url, table.name, properties=dict(self.properties))
-        return rows.select(*[F.col(name).cast(spec.kind).alias(name) for name, spec in table.fields.items()])
-
-    def row_count(self, table_name: str) -> int:
-        """A table's rows, counted by the database."""
-        return int(self._first_row(f"SELECT count(*) FROM {table_name}")[0])
-
-    def _swap_in(self, table: BatchTable, stage: str, expected_rows: int) -> None:
-        values = [f'CAST("{name}" AS {self._column_type(spec)}) AS {name}' for name, spec in table.fields.items()]
-        repeats = "ALL" if self.row_count(stage) == expected_rows else "DISTINCT"
-        staged = f'SELECT {repeats} "row_no", {", ".join(values)} FROM {stage}'
-        batches = f'SELECT DISTINCT "{table.batch_column}" FROM {stage}'
+    def _swap_in(self, table: BatchTable, staged: str, superseded: str) -> None:
         columns = ", ".join(table.fields)
         with self._transaction() as statement:
-            statement.execute(f"DELETE FROM {table.name} WHERE {table.batch_column} IN ({batches})")
+            statement.execute(f"DELETE FROM {table.name} WHERE {table.batch_column} {superseded}")
             statement.execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM ({staged}) staged")
 
     def _column_type(self, spec: Field) -> str:

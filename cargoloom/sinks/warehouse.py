@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from cargoloom.files import Folder, Rotation
 from cargoloom.operators.rows import Sifted
-from cargoloom.session import new_folder, run_together
+from cargoloom.session import PLAN_SETTINGS, default_settings, new_folder, run_together
 
 Tables = Mapping[str, DataFrame | Sifted]
 
@@ -119,19 +119,20 @@ class Warehouse:
             else:
                 writes.append(partial(content.write.parquet, self.path(folder(table))))
                 schemas[table] = content.schema
-        run_together(self.spark, writes)
+        with default_settings(self.spark, PLAN_SETTINGS):
+            run_together(self.spark, writes)
         return schemas
 
     def _write_sifted(self, sifted: Sifted, accepted_folder: str, rejects_folder: str) -> None:
-        both = f"{accepted_folder}-sifted"
         marked = sifted.rows.withColumn("is_rejected", sifted.is_rejected.eqNullSafe(True))
-        marked.write.partitionBy("is_rejected").parquet(self.path(both))
-        for side, folder in (("is_rejected=false", accepted_folder), ("is_rejected=true", rejects_folder)):
-            if self.root.exists(f"{both}/{side}"):
-                self.root.move(f"{both}/{side}", folder)
-            else:
-                # Readers take the columns from a file, so even no rows need one.
-                sifted.rows.limit(0).write.parquet(self.path(folder))
+        with self.root.draft() as both:
+            marked.write.partitionBy("is_rejected").parquet(self.path(both))
+            for side, folder in (("is_rejected=false", accepted_folder), ("is_rejected=true", rejects_folder)):
+                if self.root.exists(f"{both}/{side}"):
+                    self.root.move(f"{both}/{side}", folder)
+                else:
+                    # Readers take the columns from a file, so even no rows need one.
+                    sifted.rows.limit(0).write.parquet(self.path(folder))
 
     def _publish(self, draft: str, folders: Iterable[str], schemas: Mapping[str, StructType]) -> None:
         """Move folders out of a draft and retire what they replace. If one move fails, all are undone."""

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoloom.schemas import EVENT_FIELDS, ORDER_FIELDS, ddl
+from cargoloom.schemas import ORDER_FIELDS, SHIPMENT_FIELDS, ddl
 from cargoloom.sources.exports import ExportLinesTable
 from cargoloom.sources.topics import FolderTopic
 
-SHIPMENT_FIELDS = {"record_id": "bigint", **EVENT_FIELDS, "inserted_at": "timestamp"}
-
 
 def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored events. Rows that share inserted_at were written by one micro-batch."""
+    """The stored events."""
     return spark.read.schema(ddl(SHIPMENT_FIELDS)).parquet(f"{data_dir}/shipments.parquet")
 
 

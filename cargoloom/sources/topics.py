@@ -39,6 +39,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Send rows of raw_value and headers, without keys."""
 
+    def ensure_exists(self) -> None:
+        """Make the topic readable even before its first message."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -49,6 +52,7 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    format: str = "kafka"
     may_repeat = False
 
     def read_options(self) -> dict[str, str]:
@@ -69,11 +73,11 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
 
     def stream(self) -> DataFrame:
-        records = self.spark.readStream.format("kafka").options(**self.read_options()).load()
+        records = self.spark.readStream.format(self.format).options(**self.read_options()).load()
         return from_kafka_records(records).select(*MESSAGE_FIELDS)
 
     def read(self, since_us: int | None = None) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.read_options(), includeHeaders=True)
+        reader = self.spark.read.format(self.format).options(**self.read_options(), includeHeaders=True)
         if since_us is not None:
             reader = reader.options(startingTimestamp=since_us // 1000, startingOffsetsByTimestampStrategy="latest")
         return from_kafka_records(reader.load()).select(*_FIELDS_WITH_HEADERS)
@@ -81,7 +85,10 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Spark's Kafka writer has no transactions, so a task that runs twice sends its messages twice."""
         records = messages.select(F.col("raw_value").alias("value"), "headers")
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.format(self.format).options(**self.write_options()).mode("append").save()
+
+    def ensure_exists(self) -> None:
+        """Creating topics is left to the brokers and their owner."""
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -135,6 +142,9 @@ class FolderTopic:
             records.write.parquet(folder.path_of(draft))
             folder.move(draft, f"segment-{segment:08d}")
 
+    def ensure_exists(self) -> None:
+        Folder(self.spark, self.path).ensure_exists()
+
     def in_order(self, order: Sequence[str] = ARRIVAL_ORDER, least_batches: int = 1) -> "FolderTopic":
         """The same messages as a topic whose micro-batches follow one another in the given order.
 

@@ -16,7 +16,7 @@ from cargoloom.session import run_together
 from cargoloom.sinks.documents import DOCUMENT_KEYS, DocumentDatabase
 from cargoloom.sinks.relational import ServingDatabase
 from cargoloom.sinks.warehouse import WHOLE, Tables, Warehouse
-from cargoloom.streaming.offsets import by_partition
+from cargoloom.streaming.offsets import by_partition, ledger_name
 from cargoloom.streaming.progress import Progress
 from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
 
@@ -40,7 +40,9 @@ _COVERAGE = {
     "hourly_shipments": ("shipment_count", "total_sales"),
     "shipping_mode_stats": ("total_shipments", "total_sales"),
 }
-TABLE_NAMES = (*_COVERAGE, *[table.rejects_name for table in BATCH_TABLES if table.required_keys], "refused_rows")
+# The tables that every full ingest writes: those with about a row per message, and the far smaller others.
+MESSAGE_TABLES = ("raw_events", "shipments", "quarantine")
+SUMMARY_TABLES = (*[name for table in BATCH_TABLES for name in table.stored_names], ledger_name(INGEST))
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,7 @@ def _database_loads(batch: MicroBatch, sinks: Sinks, written: Mapping[str, DataF
     loads = []
     served = [table for table in SERVING_TABLES if table.name in written]
     if sinks.database and served:
-        loads += [partial(sinks.database.load, table, written[table.name]) for table in served]
+        loads += [partial(sinks.database.load_batch, table, written[table.name], batch.stamp) for table in served]
         loads.append(partial(batch.append, "refused_rows", refused_rows(written)))
     if sinks.documents:
         loads += [partial(sinks.documents.load, name, rows) for name, rows in written.items() if name in DOCUMENT_KEYS]

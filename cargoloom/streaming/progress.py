@@ -7,6 +7,13 @@ from typing import Any
 from cargoloom.files import Folder, Rotation
 from cargoloom.sinks.warehouse import KEPT_VERSIONS, Warehouse, now_us
 
+_FOLDER = "_progress"
+
+
+def started_jobs(warehouse: Warehouse) -> list[str]:
+    """The names of the jobs that have ever begun a batch in the warehouse."""
+    return warehouse.root.matching(f"{_FOLDER}/*")
+
 
 class Progress:
     """A job's last `finished` batch, the `unfinished` one if it broke off, and the `notes` it keeps for itself.
@@ -17,7 +24,7 @@ class Progress:
     """
 
     def __init__(self, warehouse: Warehouse, job: str):
-        self._folder = Folder(warehouse.spark, warehouse.path(f"_progress/{job}"))
+        self._folder = Folder(warehouse.spark, warehouse.path(f"{_FOLDER}/{job}"))
         self._files = Rotation(self._folder, KEPT_VERSIONS)
         names = self._folder.matching("*.json")
         saved = json.loads(self._folder.read_text(names[-1])) if names else {}
@@ -42,6 +49,8 @@ class Progress:
     def _save(self, finished: int, unfinished: int | None, changed_notes: Mapping[str, Any]) -> None:
         step, notes = self._step + 1, {**self.notes, **changed_notes}
         name = f"{step:012d}.json"
+        if any(saved >= name for saved in self._folder.matching("*.json")):
+            raise FileExistsError(f"Another instance of the job has taken over {self._folder.path}")
         state = {"step": step, "finished": finished, "unfinished": unfinished, "notes": notes}
         self._folder.create_text(name, json.dumps(state))
         self._files.add(name)

@@ -18,7 +18,7 @@ from cargoloom.operators.exports import LINE_ID, Exports, rejected_events
 from cargoloom.session import cached
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources.exports import ExportSource
-from cargoloom.sources.topics import Topic
+from cargoloom.sources.topics import FolderTopic, Topic
 from cargoloom.streaming.progress import Progress
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,11 @@ class ReplayCounts:
         return ReplayCounts(self.files + other.files, self.total + other.total, self.errors + other.errors)
 
 
+def warehouse_topic(warehouse: Warehouse) -> FolderTopic:
+    """A folder topic inside the warehouse. Its only publisher gives every message an offset of its own."""
+    return FolderTopic(warehouse.spark, warehouse.path("topic"), may_repeat=False)
+
+
 class Publisher:
     """Sends each line of the source's files to the topic once, and keeps its books in the warehouse.
 
@@ -76,6 +81,7 @@ class Publisher:
         file_names = self._progress.notes["files"] if is_resumed else self._waiting_files(most_files)
         if self._progress.finished and not file_names:
             return ReplayCounts()
+        self._topic.ensure_exists()
         stamp = self._progress.begin(files=file_names)
         exports = Exports(self._source.lines(file_names))
         lines = exports.events().select(*LINE_ID, "reason", "field_name", "line_text", events.encode_event())
