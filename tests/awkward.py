@@ -11,16 +11,15 @@ from datetime import datetime, timedelta
 
 from cargoloom.operators.exports import ORDER_HEADERS
 from cargoloom.schemas import DELIVERY_STATUSES, ORDER_FIELDS
-from tests.builders import at, export_file, payload, raw_message
-
-TICK = timedelta(microseconds=1)
+from tests.builders import TICK, at, export_file, payload, raw_message
 
 # U+FF5E sorts before the parcel by code point, but after it in UTF-16.
 CITIES = ["Avel", "Avel", "Avel", "avel", "Avel ", "Bréa", "Bréa", "～", "📦" * 100, "x" * 101, "nan", "", None]
 MODES = ["Standard Class", "Standard Class", "First Class", "First Class", "Same Day", "m" * 51, "unknown", "", None]
 AMOUNTS = [10.0, 10.0, 0.1, 0.2, 19.99, 2.675, -10.0, 0.0, -0.0, math.nan, math.inf, -math.inf, None]
 DATES = [
-    *["1/31/2023 0:00", "2/1/2023 23:59", "02/03/2023 09:05", "4/2/2023 2:30", "10/1/2023 2:30", "12/31/2022 23:59"] * 3,
+    *["1/31/2023 0:00", "2/1/2023 23:59", "02/03/2023 09:05"] * 3,
+    *["4/2/2023 2:30", "10/1/2023 2:30", "12/31/2022 23:59"] * 3,
     *["2/30/2023 1:00", "1/1/2023 24:00", "1/1/23 1:00", " 1/1/2023 1:00", "1/1/2023 1:00\n", "nan", None],
 ]
 EVENT_VALUES = {
@@ -48,11 +47,16 @@ EVENT_VALUES = {
     "order_item_profit_ratio": [0.25, -0.5, 0.0, math.nan, None],
 }
 BAD_PAYLOADS = [
-    *[None, b"", b"  ", b"hello", b"null", b"42", b'"text"', b"[1, 2]", b'[{"sales": 1}]', b'{"sales": 1', b'{"sales": 1} x'],
-    *[b'{"sales": "2.5"}', b'{"sales": "NaN"}', b'{"sales": true, "order_item_quantity": 1.0}', b'{"product_price": [1]}'],
+    *[None, b"", b"  ", b"hello", b"null", b"42", b'"text"', b"[1, 2]", b'[{"sales": 1}]'],
+    *[b'{"sales": 1', b'{"sales": 1} x', b'{"sales": "2.5"}', b'{"sales": "NaN"}'],
+    *[b'{"sales": true, "order_item_quantity": 1.0}', b'{"product_price": [1]}'],
     *[b'{"late_delivery_risk": 2147483648}', b'{"late_delivery_risk": NaN}', b'{"days_for_shipping_real": ""}'],
 ]
-UNUSUAL_PAYLOADS = [b"{}", b' {"shipment_id": 10, "late_delivery_risk": 1}\n', b'{"Sales": "x", "extra": {"sales": "x"}}']
+UNUSUAL_PAYLOADS = [
+    b"{}",
+    b' {"shipment_id": 10, "late_delivery_risk": 1}\n',
+    b'{"Sales": "x", "extra": {"sales": "x"}}',
+]
 CELLS = {
     "string": ["Standard Class", "First Class", "a,b", 'say "hi"', " padded ", "007", "Bréa", "back\\slash", ""],
     "bigint": [*map(str, range(1, 60)), "+7", "9223372036854775808", "tbd", ""],
@@ -74,12 +78,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def _sender_time(chance: random.Random, arrival: datetime) -> str | None:
-    edge = timedelta(minutes=chance.choice([0, 0, 5, 60, 120, 120, 300, -1, -1])) + chance.choice([-1, 0, 0, 1]) * TICK
+    minutes = chance.choice([0, 0, 5, 60, 120, 120, 300, -1, -1])
+    edge = timedelta(minutes=minutes) + chance.choice([-1, 0, 0, 1]) * TICK
     return chance.choice([*[(arrival - edge).isoformat()] * 12, "2025-02-30T00:00:00", "2025-03-20 10:00:00", "", None])
 
 
 def _shipments(chance: random.Random, events: list[dict]) -> list[dict]:
-    batches = [at(hours=1) - TICK, at(hours=1), at(hours=1, minutes=40), at(hours=13, minutes=45), at(days=1) - TICK, at(days=1)]
+    batches = [at(hours=1) - TICK, at(hours=1), at(minutes=100), at(hours=13.75), at(days=1) - TICK, at(days=1)]
     rows = []
     for record_id in chance.sample(range(-50, 5000), 1500):
         batch = chance.choice(batches)
@@ -94,10 +99,12 @@ def _messages(chance: random.Random, events: list[dict]) -> list[dict]:
     for _ in range(900):
         topic, partition = place = chance.choice(list(offsets))
         offsets[place] += chance.choice([*[1] * 30, 2, 64, 300_000])
-        arrival = at(days=chance.choice([0, 1, 2, 4]), minutes=30 * chance.randrange(12)) + chance.choice([0, 0, 0, 1]) * TICK
+        arrival = at(days=chance.choice([0, 1, 2, 4]), minutes=30 * chance.randrange(12))
+        arrival += chance.choice([0, 0, 0, 1]) * TICK
         good = payload(**chance.choice(events), event_timestamp=_sender_time(chance, arrival))
         raw_value = chance.choice(chance.choice([*[[good]] * 12, BAD_PAYLOADS, BAD_PAYLOADS, UNUSUAL_PAYLOADS]))
-        rows += [{**raw_message(offsets[place], raw_value, arrival, partition), "topic": topic}] * chance.choice([1, 1, 1, 2, 3])
+        delivery = {**raw_message(offsets[place], raw_value, arrival, partition), "topic": topic}
+        rows += [delivery] * chance.choice([1, 1, 1, 2, 3])
     chance.shuffle(rows)
     return rows
 
@@ -112,7 +119,8 @@ def _export_lines(chance: random.Random) -> list[dict]:
     for number in range(6):
         fields = chance.sample(list(ORDER_FIELDS), chance.choice([52, 52, 45, 20]))
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        header = [chance.choice([str.title, str.upper, " {}  ".format])(ORDER_HEADERS[name]) for name in fields] + ["Gift Note"]
+        spellings = [str.title, str.upper, " {}  ".format]
+        header = [chance.choice(spellings)(ORDER_HEADERS[name]) for name in fields] + ["Gift Note"]
         lines = [line(header, quoting)]
         for _ in range(50):
             cells = [chance.choice(CELLS[ORDER_FIELDS[name]]) for name in fields] + [""]
@@ -124,6 +132,7 @@ def _export_lines(chance: random.Random) -> list[dict]:
 
 
 def _order_lines(chance: random.Random) -> list[dict]:
+    shared = ("days_for_shipping_real", "delivery_status", "late_delivery_risk", "sales")
     choices = {
         "order_item_id": range(30, 200),
         "order_id": [*range(1, 40), None],
@@ -131,6 +140,6 @@ def _order_lines(chance: random.Random) -> list[dict]:
         "order_date": [*[at(days=-day) for day in range(5)], None],
         "market": ["East", "West", "unknown", "", None, None, None],
         "customer_segment": ["Home", "Trade", None, None],
-        **{name: EVENT_VALUES[name] for name in ("days_for_shipping_real", "delivery_status", "late_delivery_risk", "sales")},
+        **{name: EVENT_VALUES[name] for name in shared},
     }
     return [{name: chance.choice(options) for name, options in choices.items()} for _ in range(300)]

@@ -9,11 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoloom.schemas import MESSAGE_FIELDS, ORDER_FIELDS, json_key
-from cargoloom.sources.tables import SHIPMENT_FIELDS
+from cargoloom.schemas import MESSAGE_FIELDS, ORDER_FIELDS, SHIPMENT_FIELDS, json_key
 from cargoloom.sources.topics import FolderTopic
 
 START = datetime(2025, 3, 20)
+TICK = timedelta(microseconds=1)
 
 TABLE_FIELDS = {
     "shipments": SHIPMENT_FIELDS,
@@ -38,7 +38,8 @@ def at(**since_start: float) -> datetime:
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows of one of the input tables; fields that a row lacks are null."""
-    return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLE_FIELDS[table].items()}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLE_FIELDS[table].items()})
+    return pa.Table.from_pylist(rows, schema)
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
@@ -85,18 +86,15 @@ def export_file(name: str, *lines: str, first_line_no: int = 1) -> list[dict]:
     return [{"file_name": name, "line_no": number, "line_bytes": line.encode("latin-1")} for number, line in numbered]
 
 
-class ScriptedTopic:
-    """A folder topic on which each call of `deliver` makes exactly one micro-batch."""
+def scripted_topic(spark: SparkSession, folder: Path) -> FolderTopic:
+    """A new folder topic on which each call of `deliver` makes exactly one micro-batch."""
+    folder.mkdir()
+    return FolderTopic(spark, str(folder), files_per_batch=1)
 
-    def __init__(self, spark: SparkSession, folder: Path):
-        folder.mkdir()
-        self._folder = folder
-        self._deliveries = 0
-        self.stream = FolderTopic(spark, str(folder), files_per_batch=1).stream
 
-    def deliver(self, *messages: dict) -> None:
-        self._deliveries += 1
-        path = self._folder / f"{self._deliveries}.parquet"
-        pq.write_table(arrow_table("shipment_topic", list(messages)), path)
-        modified = START.timestamp() + self._deliveries
-        os.utime(path, (modified, modified))
+def deliver(topic: FolderTopic, *messages: dict) -> None:
+    number = len(os.listdir(topic.path))
+    path = Path(topic.path) / f"{number}.parquet"
+    pq.write_table(arrow_table("shipment_topic", list(messages)), path)
+    modified = START.timestamp() + number
+    os.utime(path, (modified, modified))

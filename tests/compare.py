@@ -1,11 +1,15 @@
 """Getting results out of Spark and DuckDB as plain Python values, and comparing them."""
 
+import io
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargoloom.plans.catalog import expand_sql
 
@@ -23,6 +27,19 @@ def values(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def evaluated(spark: SparkSession, expression: Column, kind: str, inputs: Iterable) -> dict:
+    """For each input, taken as a column `value` of the given type, what the expression makes of it."""
+    inputs = list(inputs)
+    rows = spark.range(1).select(F.posexplode(F.lit(inputs).cast(f"array<{kind}>")).alias("place", "value"))
+    return {inputs[row["place"]]: row["result"] for row in records(rows.select("place", expression.alias("result")))}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def query(data_dir: Path, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as database:

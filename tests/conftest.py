@@ -3,14 +3,19 @@ from pathlib import Path
 
 import pytest
 
+from cargoloom.operators.skew import BROADCAST_LIMIT
 from cargoloom.session import build_session
+from cargoloom.sinks.relational import open_serving_database
 from cargoloom.sinks.warehouse import Warehouse
+from cargoloom.streaming.runner import Run
+from tests.builders import scripted_topic
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The time zone is far from UTC and off the full hour, so that any dependence on it shows."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -32,6 +37,27 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run(spark, warehouse, tmp_path) -> Run:
+    """An empty scripted topic and an empty warehouse."""
+    return Run(scripted_topic(spark, tmp_path / "topic"), warehouse)
+
+
+@pytest.fixture
+def database(spark):
+    """A relational database embedded in the session's own process."""
+    with open_serving_database(spark) as opened:
+        yield opened
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def join_strategy(request, setting) -> str:
+    """Runs a test twice, the second time as if nothing were small enough to broadcast."""
+    if request.param == "salted":
+        setting(BROADCAST_LIMIT, -1)
+    return request.param
+
+
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the test ends."""
