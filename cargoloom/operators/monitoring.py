@@ -97,7 +97,7 @@ def payload_drift(messages: DataFrame) -> DataFrame:
     """
     shapes = (
         spread(messages, by=[*TOPIC_PARTITION, offset_block()])
-        .withColumn("parsed", parse_payload(mark_strings(payload_text("raw_value")), "map<string, string>"))
+        .withColumn("parsed", parse_payload(mark_strings(payload_text("raw_value"))))
         .withColumn("members", parsed_object("parsed"))
         .groupBy(
             *TOPIC_PARTITION,
