@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoloom.maintenance import backfill, copies, layout
+from cargoloom.maintenance import backfill, copies, layout, orders
 from cargoloom.operators import dashboard, reports
 from cargoloom.operators.batch_tables import SERVING_TABLES
+from cargoloom.operators.exports import Exports
 from cargoloom.plans.catalog import plans
 from cargoloom.session import build_session
 from cargoloom.sinks.documents import DocumentDatabase
@@ -77,6 +78,17 @@ _CONVERSIONS = {int: int, float: float, date: date.fromisoformat, tuple: lambda
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+def check_headers(arguments: Namespace) -> None:
+    """Print, per CSV export, the headers that events need but it lacks."""
+    _print_json(Exports(CsvFolder(_session(arguments), arguments.exports).lines()).header_check())
+
+
+def load_orders(arguments: Namespace) -> None:
+    """Apply CSV exports to the warehouse's typed table order_lines; the latest line of each id wins."""
+    warehouse = _warehouse(arguments)
+    orders.update_order_lines(warehouse, CsvFolder(warehouse.spark, arguments.exports).lines())
+
+
 def publish(arguments: Namespace) -> None:
     """Send the lines of CSV exports to the topic as events, each file once."""
     warehouse = _warehouse(arguments)
@@ -129,6 +141,7 @@ def status(arguments: Namespace) -> None:
             "job": job,
             "last_batch_at": _iso_time(progress.finished),
             "last_batch_messages": progress.notes.get("rows"),
+            "last_batch_quarantined": progress.notes.get("quarantined"),
             "newest_arrival": _iso_time(progress.notes.get("clock_us")),
             "open_batch_since": _iso_time(progress.unfinished),
         }
@@ -169,6 +182,12 @@ def compact(arguments: Namespace) -> None:
     layout.merge_small_files(warehouse, {name: read(name) for name in names})
 
 
+def train(arguments: Namespace) -> None:
+    """Learn the risk of lateness from the warehouse's shipments, and print the model_path for 'follow scores'."""
+    warehouse = _warehouse(arguments)
+    print(scoring.train_on_history(ingest.ingested_tables(warehouse)("shipments"), warehouse))
+
+
 def run_plan(arguments: Namespace) -> None:
     """Run a plan over a data folder and show the start of its result."""
     rows = _call(plans()[arguments.plan], arguments, _session(arguments), arguments.data)

@@ -21,8 +21,9 @@ def build_parser() -> ArgumentParser:
             add_group(added)
         return added
 
-    publish = add("publish", commands.publish, _topic, _warehouse, _session)
-    publish.add_argument("exports", help="a Latin-1 CSV file, or a folder of them")
+    add("check-headers", commands.check_headers, _exports, _session)
+    add("load-orders", commands.load_orders, _exports, _warehouse, _session)
+    publish = add("publish", commands.publish, _exports, _topic, _warehouse, _session)
     publish.add_argument("--watch", type=float, metavar="SECONDS", help="keep looking for new files this often")
 
     ingest = add("ingest", commands.ingest_topic, _topic, _warehouse, _stream, _session)
@@ -46,6 +47,7 @@ def build_parser() -> ArgumentParser:
         "--also", nargs="+", choices=MESSAGE_TABLES, default=[], help="large tables to rewrite as well"
     )
 
+    add("train", commands.train, _warehouse, _session)
     run = add("run", commands.run_plan, _parameters, _saving, _session)
     run.add_argument("plan", choices=plans(), metavar="PLAN", help="one of those that 'list' shows")
     run.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
@@ -58,6 +60,10 @@ def _session(parser: ArgumentParser) -> None:
     _add_pairs(parser, "--conf", "a Spark setting")
 
 
+def _exports(parser: ArgumentParser) -> None:
+    parser.add_argument("exports", help="a Latin-1 CSV file, or a folder of them")
+
+
 def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, metavar="DIR", help="root folder of the tables")
 

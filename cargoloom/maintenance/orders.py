@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cargoloom.operators.exports import LINE_ID, Exports
 from cargoloom.operators.orders import latest_versions
 from cargoloom.operators.rows import Sifted
-from cargoloom.schemas import ORDER_FIELDS
+from cargoloom.schemas import ORDER_FIELDS, ddl
 from cargoloom.session import cached
 from cargoloom.sinks.warehouse import Warehouse
 
@@ -31,3 +31,10 @@ def apply_exports(warehouse: Warehouse, order_lines: DataFrame, lines: DataFrame
         rejected = judged.where("reason IS NOT NULL").select(*LINE_ID, "reason", "line_text")
         tables = {"order_lines": latest_versions(order_lines, changes), "order_lines_rejected": rejected}
         return warehouse.replace_all(tables)["order_lines"]
+
+
+def update_order_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """`apply_exports` to the warehouse's own order_lines, which the first call creates."""
+    if warehouse.stamps("order_lines"):
+        return apply_exports(warehouse, warehouse.read("order_lines"), lines)
+    return apply_exports(warehouse, warehouse.spark.read.schema(ddl(ORDER_FIELDS)).parquet(), lines)

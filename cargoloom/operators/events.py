@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cargoloom.functions.json_text import STRING_MARK, mark_strings, parse_payload, parsed_object, payload_text
 from cargoloom.functions.numbers import finite
-from cargoloom.functions.times import EVENT_TIME_FORMAT, ORDER_TIME_FORMAT, utc_text
+from cargoloom.functions.times import EVENT_TIME_FORMAT, ORDER_TIME_FORMAT, SECOND_US, utc_text
 from cargoloom.operators.rows import computed_once
 from cargoloom.schemas import (
     EVENT_FIELDS,
@@ -29,10 +29,15 @@ def plain_value(field: str, source: str | None = None) -> Column:
     return (finite if EVENT_FIELDS[field] == "double" else F.expr)(source or field)
 
 
-def sender_fields() -> list[Column]:
-    """The two fields that a sender adds to an order line: the present time and the event's type."""
-    now = utc_text(F.current_timestamp(), EVENT_TIME_FORMAT)
-    return [now.alias("event_timestamp"), F.lit(SHIPMENT_CREATED).alias("event_type")]
+def sender_fields(serial: Column) -> list[Column]:
+    """The two fields that a sender adds to an order line: the present time and the event's type.
+
+    The time's microseconds come from the line's serial number. Equal lines that are sent together
+    thus stay different events, while a line that a retried task sends again is an exact copy.
+    """
+    sent_us = F.unix_seconds(F.current_timestamp()) * SECOND_US + F.pmod(serial, F.lit(SECOND_US))
+    sent = utc_text(F.timestamp_micros(sent_us), EVENT_TIME_FORMAT)
+    return [sent.alias("event_timestamp"), F.lit(SHIPMENT_CREATED).alias("event_type")]
 
 
 def order_line_event() -> list[Column]:
@@ -42,7 +47,7 @@ def order_line_event() -> list[Column]:
         return utc_text(source, ORDER_TIME_FORMAT) if ORDER_FIELDS[source] == "timestamp" else F.col(source)
 
     copied = [value(source).cast(EVENT_FIELDS[name]).alias(name) for name, source in EVENT_SOURCES.items()]
-    return copied + sender_fields()
+    return copied + sender_fields(F.col("order_item_id"))
 
 
 def encode_event() -> Column:

@@ -86,7 +86,7 @@ class Exports:
                 *LINE_ID,
                 F.inline(F.array(_first_event_fault())),
                 *[F.expr(f"_{name} AS {name}") if name in NUMERIC_EVENT_FIELDS else name for name in EVENT_HEADERS],
-                *sender_fields(),
+                *sender_fields(F.col("line_no").bitwiseXOR(F.xxhash64("file_name"))),
             )
         )
 

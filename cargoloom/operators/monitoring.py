@@ -7,6 +7,7 @@ from cargoloom.functions import measures as m
 from cargoloom.functions.json_text import json_kind, mark_strings, parse_payload, parsed_object, payload_text, unmarked
 from cargoloom.functions.offsets import distinct_messages, offset_block, offset_stretch
 from cargoloom.functions.times import HOUR_SECONDS, parse_event_time, period_number, utc_hour
+from cargoloom.operators.rows import computed_once
 from cargoloom.operators.skew import running_total, spread
 from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID, TOPIC_PARTITION, json_key
 from cargoloom.session import cut_lineage
@@ -26,12 +27,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     positions = (
         messages.groupBy(*MESSAGE_ID)
         .agg(F.min("kafka_timestamp").alias("time"))
-        .select(
-            *TOPIC_PARTITION,
-            offset_stretch(),
-            "kafka_offset",
-            F.struct(F.col("kafka_offset").alias("offset"), "time").alias("message"),
-        )
+        .select(*TOPIC_PARTITION, offset_stretch(), F.expr("struct(kafka_offset AS offset, time) AS message"))
         .repartition(*stretch)
     )
     ends = positions.groupBy(*stretch).agg(F.min("message").alias("first"), F.max("message").alias("last"))
@@ -39,7 +35,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     def neighbours(rows: DataFrame, lower: str, higher: str, window: WindowSpec) -> DataFrame:
         return rows.select(*TOPIC_PARTITION, F.lag(lower).over(window).alias("lower"), F.col(higher).alias("higher"))
 
-    within = neighbours(positions, "message", "message", Window.partitionBy(*stretch).orderBy("kafka_offset"))
+    within = neighbours(positions, "message", "message", Window.partitionBy(*stretch).orderBy("message"))
     between = neighbours(ends, "last", "first", Window.partitionBy(*TOPIC_PARTITION).orderBy("stretch"))
     return (
         within.union(between)
@@ -95,16 +91,12 @@ def payload_drift(messages: DataFrame) -> DataFrame:
     Most neighbouring messages have the same keys and kinds, so messages are counted per such shape
     and only the shapes are taken apart. Of a repeated key the last value counts.
     """
+    members = parsed_object("parsed")
     shapes = (
         spread(messages, by=[*TOPIC_PARTITION, offset_block()])
         .withColumn("parsed", parse_payload(mark_strings(payload_text("raw_value"))))
-        .withColumn("members", parsed_object("parsed"))
-        .groupBy(
-            *TOPIC_PARTITION,
-            offset_block(),
-            F.map_keys("members").alias("keys"),
-            F.transform(F.map_values("members"), json_kind).alias("kinds"),
-        )
+        .select("*", computed_once(keys=F.map_keys(members), kinds=F.transform(F.map_values(members), json_kind)))
+        .groupBy(*TOPIC_PARTITION, offset_block(), "keys", "kinds")
         .agg(
             distinct_messages().alias("messages"),
             F.min("kafka_timestamp").alias("first_seen"),
@@ -115,7 +107,7 @@ def payload_drift(messages: DataFrame) -> DataFrame:
     return (
         shapes.groupBy("keys", "kinds")
         .agg(*sightings)
-        .select("*", F.posexplode_outer("keys").alias("place", "key"))
+        .select("*", F.posexplode("keys").alias("place", "key"))
         .where("array_position(reverse(keys), key) = size(keys) - place")
         .groupBy(unmarked(F.col("key")).alias("field_name"), F.expr("kinds[place] AS json_kind"))
         .agg(*sightings)

@@ -142,8 +142,13 @@ def hourly_series(hourly_shipments: DataFrame, clock: str = "processing") -> Dat
 
 
 def recent_shipments(shipments: DataFrame, limit: int = RECENT_SHIPMENTS) -> DataFrame:
-    """The lines stored last, with their badge."""
-    lines = shipments.select(
+    """The lines stored last, with their badge.
+
+    A look at inserted_at alone tells how far back the list reaches, so the scan of the other columns
+    skips all older files.
+    """
+    newest_times = shipments.select("inserted_at").orderBy(F.desc("inserted_at")).limit(limit)
+    lines = shipments.where(F.col("inserted_at") >= newest_times.agg(F.min("inserted_at")).scalar()).select(
         "record_id",
         "shipment_id",
         "customer_fname",

@@ -9,6 +9,7 @@ from cargoloom.session import core_count, cut_lineage
 
 BROADCAST_LIMIT = "spark.cargoloom.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_HASH_ENTRY_BYTES = 80
 _HOT_KEY_SHARE = 0.002
 
 
@@ -22,8 +23,8 @@ def spread(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows as JSON, which is about what they take in a join's hash table, or more."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    """About what the rows take in a join's hash table: their size as JSON, and an entry for each."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})) + _HASH_ENTRY_BYTES
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -83,8 +83,8 @@ def city_delivery_clusters(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_late_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every event on the topic with a late-risk model trained on the stored shipments."""
     run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
-    history = tables.shipments(spark, data_dir).withColumn("order_day", delivery.order_day())
-    finish(scoring.start_scoring(run, delivery.LATE_RISK.train(history, run.warehouse)))
+    model_path = scoring.train_on_history(tables.shipments(spark, data_dir), run.warehouse)
+    finish(scoring.start_scoring(run, model_path))
     return run.warehouse.read(scoring.SCORES).drop("kafka_timestamp")
 
 

@@ -20,10 +20,14 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of ingest generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark's default type for times has no statistics by which a scan could skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # In force while rows are cached or written, in any session whose owner has left them open.
-PLAN_SETTINGS = {
+_PLAN_SETTINGS = {
     # Without this, cached rows keep one partition per shuffle partition, however few they are.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, such as Spark would generate for all cells of an export.
@@ -75,17 +79,23 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_parquet(rows: DataFrame, path: str, partition_column: str | None = None) -> None:
+    """Write rows to a new folder."""
+    with default_settings(rows.sparkSession, _PLAN_SETTINGS):
+        rows.write.parquet(path, partitionBy=partition_column)
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `cut_lineage`, but as Parquet: for large results of which each later step reads a few columns."""
     path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that the block writes to several places. Parts that get lost are computed again."""
-    with default_settings(rows.sparkSession, PLAN_SETTINGS):
+    with default_settings(rows.sparkSession, _PLAN_SETTINGS):
         rows.persist()
     try:
         yield rows

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from cargoloom.files import Folder, Rotation
 from cargoloom.operators.rows import Sifted
-from cargoloom.session import PLAN_SETTINGS, default_settings, new_folder, run_together
+from cargoloom.session import new_folder, run_together, write_parquet
 
 Tables = Mapping[str, DataFrame | Sifted]
 
@@ -88,7 +88,7 @@ class Warehouse:
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
         """Keep a table in one folder per value of a column, and replace just the values that the rows have."""
         with self.root.draft() as draft:
-            rows.write.partitionBy(column).parquet(self.path(f"{draft}/{table}"))
+            write_parquet(rows, self.path(f"{draft}/{table}"), column)
             partitions = [f"{table}/{name}" for name in self.root.matching(f"{draft}/{table}/{column}=*")]
             self._publish(draft, partitions if self.root.exists(table) else [table], {table: rows.schema})
 
@@ -117,22 +117,21 @@ class Warehouse:
                 writes.append(partial(self._write_sifted, content, folder(table), folder(content.rejects_name)))
                 schemas[table] = schemas[content.rejects_name] = content.rows.schema
             else:
-                writes.append(partial(content.write.parquet, self.path(folder(table))))
+                writes.append(partial(write_parquet, content, self.path(folder(table))))
                 schemas[table] = content.schema
-        with default_settings(self.spark, PLAN_SETTINGS):
-            run_together(self.spark, writes)
+        run_together(self.spark, writes)
         return schemas
 
     def _write_sifted(self, sifted: Sifted, accepted_folder: str, rejects_folder: str) -> None:
         marked = sifted.rows.withColumn("is_rejected", sifted.is_rejected.eqNullSafe(True))
         with self.root.draft() as both:
-            marked.write.partitionBy("is_rejected").parquet(self.path(both))
+            write_parquet(marked, self.path(both), "is_rejected")
             for side, folder in (("is_rejected=false", accepted_folder), ("is_rejected=true", rejects_folder)):
                 if self.root.exists(f"{both}/{side}"):
                     self.root.move(f"{both}/{side}", folder)
                 else:
                     # Readers take the columns from a file, so even no rows need one.
-                    sifted.rows.limit(0).write.parquet(self.path(folder))
+                    write_parquet(sifted.rows.limit(0), self.path(folder))
 
     def _publish(self, draft: str, folders: Iterable[str], schemas: Mapping[str, StructType]) -> None:
         """Move folders out of a draft and retire what they replace. If one move fails, all are undone."""

@@ -1,7 +1,11 @@
-"""The four input tables of a data folder, each a Parquet file or a folder of them."""
+"""The four input tables of a data folder, each a Parquet file or a folder of them.
+
+A table's name may lack the ending .parquet, so a warehouse serves as a data folder too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargoloom.files import Folder
 from cargoloom.schemas import ORDER_FIELDS, SHIPMENT_FIELDS, ddl
 from cargoloom.sources.exports import ExportLinesTable
 from cargoloom.sources.topics import FolderTopic
@@ -9,19 +13,24 @@ from cargoloom.sources.topics import FolderTopic
 
 def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events."""
-    return spark.read.schema(ddl(SHIPMENT_FIELDS)).parquet(f"{data_dir}/shipments.parquet")
+    return spark.read.schema(ddl(SHIPMENT_FIELDS)).parquet(_path(spark, data_dir, "shipments")).drop("batch")
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order data set."""
-    return spark.read.schema(ddl(ORDER_FIELDS)).parquet(f"{data_dir}/order_lines.parquet")
+    return spark.read.schema(ddl(ORDER_FIELDS)).parquet(_path(spark, data_dir, "order_lines")).drop("batch")
 
 
 def exports(spark: SparkSession, data_dir: str) -> ExportLinesTable:
     """The CSV exports that wait to be published."""
-    return ExportLinesTable(spark, f"{data_dir}/export_lines.parquet")
+    return ExportLinesTable(spark, _path(spark, data_dir, "export_lines"))
 
 
 def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The messages that the shipment topic retains."""
-    return FolderTopic(spark, f"{data_dir}/shipment_topic.parquet")
+    return FolderTopic(spark, _path(spark, data_dir, "shipment_topic"))
+
+
+def _path(spark: SparkSession, data_dir: str, table: str) -> str:
+    folder, file_name = Folder(spark, data_dir), f"{table}.parquet"
+    return folder.path_of(file_name if folder.exists(file_name) else table)

@@ -41,8 +41,8 @@ def start_closed_hours(run: Run, lateness_minutes: int = 120) -> list[StreamingQ
         .select(F.window("event_time", "1 hour"), *MESSAGE_ID, "sales")
     )
     if run.topic.may_repeat:
-        # With the hour in the key, message ids are remembered exactly as long as their hour is open.
-        timely = timely.dropDuplicates(["window", *MESSAGE_ID])
+        # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle.
+        timely = timely.groupBy("window", *MESSAGE_ID).agg(F.max("sales").alias("sales"))
     hours = (
         timely.groupBy("window")
         .agg(m.row_count("shipment_count"), m.total_sales())

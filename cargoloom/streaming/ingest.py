@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cargoloom.operators import events
 from cargoloom.operators.batch_tables import BATCH_TABLES, SERVING_TABLES, BatchTable, derive_tables, refused_rows
 from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID
-from cargoloom.session import run_together
+from cargoloom.session import cached, run_together
 from cargoloom.sinks.documents import DOCUMENT_KEYS, DocumentDatabase
 from cargoloom.sinks.relational import ServingDatabase
-from cargoloom.sinks.warehouse import WHOLE, Tables, Warehouse
+from cargoloom.sinks.warehouse import WHOLE, Warehouse
 from cargoloom.streaming.offsets import by_partition, ledger_name
 from cargoloom.streaming.progress import Progress
 from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
@@ -66,20 +66,15 @@ def start_ingest(run: Run, sinks: Sinks = Sinks()) -> StreamingQuery:
         sinks.database.create_tables()
 
     def write_batch(batch: MicroBatch) -> None:
-        written = batch.append_all(_message_tables(batch, sinks))
+        written = _write_messages(batch, sinks)
         if sinks.tables:
             with derive_tables(written["shipments"], sinks.tables) as derived:
                 written |= batch.append_all(derived)
         run_together(batch.warehouse.spark, _database_loads(batch, sinks, written))
-        if log.isEnabledFor(logging.INFO):
-            stored = written["shipments"].count()
-            log.info("Stored %d shipment lines and quarantined %d messages", stored, batch.row_count - stored)
+        quarantined = batch.notes["quarantined"]
+        log.info("Stored %d shipment lines and quarantined %d messages", batch.row_count - quarantined, quarantined)
 
-    def decode(messages: DataFrame) -> DataFrame:
-        is_needed = F.lit(sinks.raw_events) | F.isnotnull("reason")
-        return events.decode(messages).withColumn("raw_value", F.when(is_needed, F.col("raw_value")))
-
-    return for_new_messages(run, INGEST, write_batch, widen=decode)
+    return for_new_messages(run, INGEST, write_batch)
 
 
 def start_archive(run: Run) -> StreamingQuery:
@@ -113,21 +108,31 @@ def tables_at_rest(warehouse: Warehouse) -> Callable[[str], DataFrame]:
 def sink_coverage(warehouse: Warehouse) -> DataFrame:
     """Per sink of a full ingest, the shipments and the sales that it accounts for."""
     read = ingested_tables(warehouse)
-    zeros = [f"'{sink}', 0L, {'0D' if sales else 'double(NULL)'}" for sink, (_, sales) in _COVERAGE.items()]
-    every_sink = warehouse.spark.range(1, numPartitions=1).selectExpr(f"stack({len(zeros)}, {', '.join(zeros)})")
-    contents = [
-        read(sink).selectExpr(f"'{sink}'", shipments, sales or "NULL") for sink, (shipments, sales) in _COVERAGE.items()
-    ]
-    rows = reduce(DataFrame.union, contents, every_sink).toDF("sink", "shipments", "sales")
-    return rows.groupBy("sink").agg(F.sum("shipments").alias("shipments_covered"), F.sum("sales").alias("total_sales"))
-
-
-def _message_tables(batch: MicroBatch, sinks: Sinks) -> Tables:
-    detail = batch.rows.where("reason IS NULL").select(
-        _record_ids(batch).alias("record_id"), *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at")
-    )
-    archive = {"raw_events": events.archived(batch.rows, batch.time)} if sinks.raw_events else {}
-    return {"shipments": detail, "quarantine": events.quarantined(batch.rows), **archive}
+
+    def coverage(sink: str, shipments: str, sales: str | None) -> DataFrame:
+        return read(sink).selectExpr(
+            f"'{sink}' AS sink",
+            f"zeroifnull(sum({shipments})) AS shipments_covered",
+            f"zeroifnull(sum({sales})) AS total_sales" if sales else "double(NULL) AS total_sales",
+        )
+
+    return reduce(DataFrame.union, [coverage(sink, *measures) for sink, measures in _COVERAGE.items()])
+
+
+def _write_messages(batch: MicroBatch, sinks: Sinks) -> dict[str, DataFrame]:
+    """Write the detail, the quarantine and, if wanted, the archive; return them as read back.
+
+    Counting the bad messages first also fills the cache, so that writes side by side do not each decode.
+    """
+    payload_if_bad = F.when(F.isnotnull("reason"), F.col("raw_value"))
+    with cached(events.decode(batch.rows).withColumn("raw_value", payload_if_bad)) as decoded:
+        quarantine = events.quarantined(decoded)
+        batch.notes["quarantined"] = quarantine.count()
+        detail = decoded.where("reason IS NULL").select(
+            _record_ids(batch).alias("record_id"), *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at")
+        )
+        archive = {"raw_events": events.archived(batch.rows, batch.time)} if sinks.raw_events else {}
+        return batch.append_all({"shipments": detail, "quarantine": quarantine, **archive})
 
 
 def _record_ids(batch: MicroBatch) -> Column:

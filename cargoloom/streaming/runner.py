@@ -118,25 +118,15 @@ class MicroBatch:
 
 
 def for_new_messages(
-    run: Run,
-    job: str,
-    handle: Callable[[MicroBatch], object],
-    narrow: Transform | None = None,
-    widen: Transform | None = None,
+    run: Run, job: str, handle: Callable[[MicroBatch], object], narrow: Transform = lambda messages: messages
 ) -> StreamingQuery:
     """Start a stream that hands each message, as its position, arrival time and raw_value, to `handle` once.
 
-    Removing second deliveries takes a shuffle. `narrow` is applied before it and may drop rows and
-    payloads; `widen` adds columns after it. A batch without new messages is skipped, except a job's
-    first, which creates its tables.
+    `narrow` may drop rows and replace payloads before they are shuffled or cached. A batch without
+    new messages is skipped, except a job's first, which creates its tables.
     """
     progress, ledger = Progress(run.warehouse, job), offsets.ledger_name(job)
 
-    def prepared(messages: DataFrame) -> DataFrame:
-        rows = narrow(spread(messages, by=MESSAGE_ID)) if narrow else messages
-        rows = rows.distinct() if run.topic.may_repeat else rows
-        return widen(rows) if widen else rows
-
     @contextmanager
     def unseen(delivered: DataFrame) -> Iterator[tuple[DataFrame, list[offsets.Span]]]:
         with cached(delivered):
@@ -150,7 +140,8 @@ def for_new_messages(
                 yield rows, offsets.spans_of(rows)
 
     def on_batch(messages: DataFrame, batch_id: int) -> None:
-        with unseen(prepared(messages)) as (rows, spans):
+        delivered = narrow(spread(messages, by=MESSAGE_ID))
+        with unseen(delivered.distinct() if run.topic.may_repeat else delivered) as (rows, spans):
             if progress.finished and not spans:
                 log.info("%s: batch %d has no new messages", job, batch_id)
                 return

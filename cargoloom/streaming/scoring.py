@@ -10,6 +10,7 @@ from cargoloom.functions.times import HOUR_US
 from cargoloom.models import delivery, online
 from cargoloom.operators.events import POSITION, good_events
 from cargoloom.session import run_together
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
 
 SCORES = "late_risk_scores"
@@ -19,6 +20,11 @@ ONLINE_MODEL = "online_late_risk_model"
 _SCORED = (*POSITION, "shipment_id", "late_delivery_risk", "late_probability")
 
 
+def train_on_history(shipments: DataFrame, warehouse: Warehouse) -> str:
+    """Learn a model for `start_scoring` from all stored shipments, and return its path."""
+    return delivery.LATE_RISK.train(shipments.withColumn("order_day", delivery.order_day()), warehouse)
+
+
 def start_scoring(run: Run, model_path: str) -> StreamingQuery:
     """Append every event's late_probability to SCORES, by a saved model of `delivery.LATE_RISK`."""
     score = delivery.LATE_RISK.load(model_path)

@@ -95,6 +95,7 @@ def test_files_are_published_once_as_they_arrive(spark, warehouse, inbox):
     assert Publisher(source, topic, warehouse).publish_all() == ReplayCounts(files=1, total=1)
     assert Publisher(source, topic, warehouse).publish_all() == ReplayCounts()
     assert values(events.good_events(topic.read()), "order_id") == ["1", "1", "3", "4"]
+    assert len(set(values(topic.read(), "raw_value"))) == 4
     assert len(set(values(topic.read(), "kafka_partition", "kafka_offset"))) == 4
     assert set(values(topic.read(), "topic", "kafka_key")) == {("shipments", None)}
 
