@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargoloom.functions.json_text import row_json
 from cargoloom.maintenance import backfill, copies, layout, orders
 from cargoloom.operators import dashboard, reports
 from cargoloom.operators.batch_tables import SERVING_TABLES
@@ -249,7 +250,7 @@ def _call(function: Callable, arguments: Namespace, *given: object):
 
 
 def _print_json(rows: DataFrame) -> None:
-    for line in rows.toJSON().toLocalIterator():
+    for (line,) in rows.select(row_json()).toLocalIterator():
         print(line)
 
 

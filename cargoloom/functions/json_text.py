@@ -1,4 +1,4 @@
-"""Strict JSON reading on top of from_json.
+"""Rows as JSON text, and strict JSON reading on top of from_json.
 
 from_json stops at the end of the first value, and it does not tell a quoted "3" from a bare 3 once
 both are text. A message is therefore parsed as a list item that an end item must follow directly,
@@ -11,13 +11,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cargoloom.functions.times import EVENT_TIME_FORMAT
 from cargoloom.schemas import ddl
 
 STRING_MARK = " "
 
 # Being random, this key cannot be imitated by a message.
 _FRAME_KEY = f"k{secrets.token_hex(6)}"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+_WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": f"{EVENT_TIME_FORMAT}XXX"}
+
+
+def row_json(*columns: Column | str) -> Column:
+    """Some or all columns as a one-line JSON object, with nulls kept and instants in UTC to the microsecond."""
+    return F.to_json(F.struct(*columns or ["*"]), _WRITE_OPTIONS)
 
 
 def payload_text(raw_value: Column | str) -> Column:
@@ -33,7 +40,7 @@ def parse_payload(payload: Column, members: Mapping[str, str] | None = None) ->
     """
     item = f"struct<{ddl({**members, _FRAME_KEY: 'string'})}>" if members else "map<string, string>"
     framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), payload, F.lit(f',{{"{_FRAME_KEY}":"end"}}]}}'))
-    return F.from_json(framed, f"{_FRAME_KEY} array<{item}>, unreadable string", _OPTIONS)
+    return F.from_json(framed, f"{_FRAME_KEY} array<{item}>, unreadable string", _READ_OPTIONS)
 
 
 def parsed_object(name: str) -> Column:

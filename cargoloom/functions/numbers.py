@@ -22,9 +22,8 @@ def pooled_mean(total: str, count: str) -> Column:
 def mean_in_cents(name: str) -> Column:
     """Aggregate: the exact mean of amounts taken to whole cents, itself taken half up to whole cents.
 
-    Spark's decimal average keeps six places, and shortening that again can be a cent off, so the
-    division is done on integers.
+    Whole cents add up exactly. Spark's decimal average would round to six places first, and
+    shortening that again can be a cent off.
     """
-    amount = f"try_cast({name} AS decimal(18, 2))"
-    total, count = f"sum({amount})", f"nullif(count({amount}), 0)"
-    return F.expr(f"signum({total}) * ((200 * abs({total}) + {count}) div (2 * {count})) / 100")
+    cents = F.rint(F.round(finite(name), 2) * 100)
+    return F.round(F.avg(cents)) / 100

@@ -13,9 +13,6 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 ORDER_TIME_FORMAT = "M/d/yyyy H:mm"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Options that make to_json write instants in UTC and to the microsecond.
-JSON_TIMES = {"timeZone": "UTC", "timestampFormat": f"{EVENT_TIME_FORMAT}XXX"}
-
 # Spark's parsers forgive padding, zones and overlong numbers; these patterns admit the exact forms only.
 _ORDER_TIME = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d\d\z"
 _EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.operators import events
-from cargoloom.operators.skew import Lookup
-from cargoloom.schemas import EVENT_FIELDS
+from cargoloom.operators.skew import Lookup, spread
+from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID
 from cargoloom.session import cached
 from cargoloom.sinks.warehouse import Warehouse
 
@@ -38,11 +38,11 @@ def catch_up(warehouse: Warehouse, shipments: DataFrame, messages: DataFrame) ->
     """
     last_id = shipments.agg(F.max("record_id")).first()[0] or 0
     stored = shipments.select("record_id", *EVENT_FIELDS, "inserted_at")
-    with cached(events.decode(messages.select(*events.POSITION, "raw_value").distinct())) as decoded:
+    payloads = spread(messages.select(*events.POSITION, "raw_value"), by=MESSAGE_ID)
+    with cached(events.events_or_payloads(payloads)) as decoded:
         inserted = missing_events(stored, decoded.where("reason IS NULL")).withColumns(
             {"record_id": F.monotonically_increasing_id() + (last_id + 1), "inserted_at": F.current_timestamp()}
         )
-        written = warehouse.replace_all(
-            {"shipments_merged": stored.unionByName(inserted), "unmerged_messages": events.quarantined(decoded)}
-        )
+        bad = events.quarantined(decoded).distinct()
+        written = warehouse.replace_all({"shipments_merged": stored.unionByName(inserted), "unmerged_messages": bad})
     return written["shipments_merged"].withColumn("is_inserted", F.col("record_id") > last_id)

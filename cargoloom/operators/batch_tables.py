@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.functions.times import JSON_TIMES
+from cargoloom.functions.json_text import row_json
 from cargoloom.operators import figures
 from cargoloom.operators.rows import Sifted
 from cargoloom.session import cached
@@ -284,7 +284,7 @@ def refused_rows(written: Mapping[str, DataFrame]) -> DataFrame:
         written[name].select(
             F.lit(table.name).alias("table_name"),
             table.violation(check_lengths=True).alias("violation"),
-            F.to_json(F.struct(*table.fields), JSON_TIMES).alias("row_json"),
+            row_json(*table.fields).alias("row_json"),
         )
         for table in SERVING_TABLES
         for name in (table.name, table.rejects_name)

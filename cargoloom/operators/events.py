@@ -5,7 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.functions.json_text import STRING_MARK, mark_strings, parse_payload, parsed_object, payload_text
+from cargoloom.functions.json_text import (
+    STRING_MARK,
+    mark_strings,
+    parse_payload,
+    parsed_object,
+    payload_text,
+    row_json,
+)
 from cargoloom.functions.numbers import finite
 from cargoloom.functions.times import EVENT_TIME_FORMAT, ORDER_TIME_FORMAT, SECOND_US, utc_text
 from cargoloom.operators.rows import computed_once
@@ -53,7 +60,7 @@ def order_line_event() -> list[Column]:
 def encode_event() -> Column:
     """A row's event fields as one line of UTF-8 JSON. NaN and infinities, which JSON lacks, become null."""
     members = [plain_value(name).alias(json_key(name)) for name in EVENT_FIELDS]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).cast("binary").alias("raw_value")
+    return row_json(*members).cast("binary").alias("raw_value")
 
 
 def trace_headers(*names: str) -> Column:
@@ -108,6 +115,11 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) ->
     return examined.select(*messages.columns, outcome)
 
 
+def events_or_payloads(messages: DataFrame) -> DataFrame:
+    """Like `decode`, for rows that will be cached: only bad messages keep their payload."""
+    return decode(messages).withColumn("raw_value", F.when(F.isnotnull("reason"), F.col("raw_value")))
+
+
 def good_events(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
     """The wanted fields of every good message, with its position on the topic."""
     return decode(messages, fields).where("reason IS NULL").select(*POSITION, *fields)

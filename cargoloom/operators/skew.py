@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cargoloom.functions.json_text import row_json
 from cargoloom.session import core_count, cut_lineage
 
 BROADCAST_LIMIT = "spark.cargoloom.broadcastLimitBytes"
@@ -24,7 +25,7 @@ def spread(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
 
 def measured_bytes(rows: DataFrame) -> int:
     """About what the rows take in a join's hash table: their size as JSON, and an entry for each."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})) + _HASH_ENTRY_BYTES
+    row_bytes = F.octet_length(row_json()) + _HASH_ENTRY_BYTES
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
 _PLAN_SETTINGS = {
     # Without this, cached rows keep one partition per shuffle partition, however few they are.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Caches here are read once or twice, which does not repay building dictionaries for them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The JVM never compiles a longer method, such as Spark would generate for all cells of an export.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

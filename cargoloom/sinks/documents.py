@@ -4,9 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cargoloom.functions.times import JSON_TIMES
+from cargoloom.functions.json_text import row_json
 from cargoloom.schemas import MESSAGE_ID
 
 # The collections, each with the columns that identify one of its documents.
@@ -27,5 +26,5 @@ class DocumentDatabase:
 
     def load(self, collection: str, rows: DataFrame) -> None:
         """Write rows as documents. Each _id comes from the row's key, so a second load changes nothing."""
-        documents = rows.withColumn("_id", F.to_json(F.struct(*DOCUMENT_KEYS[collection]), JSON_TIMES))
+        documents = rows.withColumn("_id", row_json(*DOCUMENT_KEYS[collection]))
         documents.write.format(self.format).options(**self.options, collection=collection).mode("append").save()

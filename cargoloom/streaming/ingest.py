@@ -124,8 +124,7 @@ def _write_messages(batch: MicroBatch, sinks: Sinks) -> dict[str, DataFrame]:
 
     Counting the bad messages first also fills the cache, so that writes side by side do not each decode.
     """
-    payload_if_bad = F.when(F.isnotnull("reason"), F.col("raw_value"))
-    with cached(events.decode(batch.rows).withColumn("raw_value", payload_if_bad)) as decoded:
+    with cached(events.events_or_payloads(batch.rows)) as decoded:
         quarantine = events.quarantined(decoded)
         batch.notes["quarantined"] = quarantine.count()
         detail = decoded.where("reason IS NULL").select(

@@ -58,6 +58,8 @@ class KeyedTable:
             [stamp for stamp in warehouse.stamps(table) if through is None or stamp <= through]
             for table in (self.name, self.changes_name)
         )
+        if not versions:
+            raise FileNotFoundError(f"{warehouse.path(self.name)} has not been written yet.")
         return versions[-1], [stamp for stamp in changes if stamp > versions[-1]]
 
     def _is_rewrite_due(self, warehouse: Warehouse, through: int) -> bool:

@@ -22,8 +22,9 @@ def start_resend_filter(run: Run, horizon_hours: int = 24) -> StreamingQuery:
 
     Events are alike if all fields but the sender's timestamp are. Each resend extends the horizon,
     which dropDuplicatesWithinWatermark does not do, so the job keeps its own table of fingerprints
-    seen within one horizon of the newest message. Batches should follow arrival order; if they do
-    not, a resend may slip through, but no event is lost. The note `dropped` counts all resends.
+    seen within one horizon of the newest message. Every batch rewrites that table, so on a busy
+    topic prefer a trigger of many minutes. Batches should follow arrival order; if they do not, a
+    resend may slip through, but no event is lost. The note `dropped` counts all resends.
     """
     horizon_us = horizon_hours * HOUR_US
 
