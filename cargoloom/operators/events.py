@@ -42,7 +42,7 @@ def sender_fields(serial: Column) -> list[Column]:
     The time's microseconds come from the line's serial number. Equal lines that are sent together
     thus stay different events, while a line that a retried task sends again is an exact copy.
     """
-    sent_us = F.unix_seconds(F.current_timestamp()) * SECOND_US + F.pmod(serial, F.lit(SECOND_US))
+    sent_us = F.unix_seconds(F.current_timestamp()) * SECOND_US + F.pmod(F.zeroifnull(serial), F.lit(SECOND_US))
     sent = utc_text(F.timestamp_micros(sent_us), EVENT_TIME_FORMAT)
     return [sent.alias("event_timestamp"), F.lit(SHIPMENT_CREATED).alias("event_type")]
 
