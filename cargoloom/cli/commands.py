@@ -179,7 +179,7 @@ def compact(arguments: Namespace) -> None:
     """Merge the many small files of the per-batch tables. Stop ingest first."""
     warehouse = _warehouse(arguments)
     read = ingest.tables_at_rest(warehouse)
-    names = [name for name in (*ingest.SUMMARY_TABLES, *arguments.also) if warehouse.stamps(name)]
+    names = [name for name in (*ingest.SUMMARY_TABLES, *arguments.also) if warehouse.has(name)]
     layout.merge_small_files(warehouse, {name: read(name) for name in names})
 
 

@@ -23,7 +23,7 @@ def backfill(
 
 def import_history(warehouse: Warehouse, shipments: DataFrame) -> None:
     """Give a new warehouse the shipments stored so far and their per-batch tables, for ingest to continue."""
-    if warehouse.stamps("shipments"):
+    if warehouse.has("shipments"):
         raise ValueError(f"{warehouse.path('shipments')} exists already.")
     record_id, *fields = [F.col(name).cast(kind) for name, kind in SHIPMENT_FIELDS.items()]
     unknown_position = [F.lit(None).cast(MESSAGE_FIELDS[name]).alias(name) for name in MESSAGE_ID]

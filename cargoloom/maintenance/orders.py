@@ -35,6 +35,6 @@ def apply_exports(warehouse: Warehouse, order_lines: DataFrame, lines: DataFrame
 
 def update_order_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """`apply_exports` to the warehouse's own order_lines, which the first call creates."""
-    if warehouse.stamps("order_lines"):
+    if warehouse.has("order_lines"):
         return apply_exports(warehouse, warehouse.read("order_lines"), lines)
     return apply_exports(warehouse, warehouse.spark.read.schema(ddl(ORDER_FIELDS)).parquet(), lines)

@@ -47,6 +47,10 @@ class Warehouse:
         """The full path of a table or another entry."""
         return self.root.path_of(name)
 
+    def has(self, table: str) -> bool:
+        """Whether the table was ever written."""
+        return self.root.exists(table)
+
     def read(self, table: str, through: int | None = None) -> DataFrame:
         """A table's rows: all of them, or those of the batches up to a stamp."""
         rows = self._scan(table, [table])
@@ -90,7 +94,7 @@ class Warehouse:
         with self.root.draft() as draft:
             write_parquet(rows, self.path(f"{draft}/{table}"), column)
             partitions = [f"{table}/{name}" for name in self.root.matching(f"{draft}/{table}/{column}=*")]
-            self._publish(draft, partitions if self.root.exists(table) else [table], {table: rows.schema})
+            self._publish(draft, partitions if self.has(table) else [table], {table: rows.schema})
 
     def put_batch(self, stamp: int, tables: Tables) -> dict[str, DataFrame]:
         """Add one batch to each of the tables, in place of an earlier attempt at it; return the rows as read back."""

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from cargoloom.session import cached, run_together
 from cargoloom.sinks.documents import DOCUMENT_KEYS, DocumentDatabase
 from cargoloom.sinks.relational import ServingDatabase
 from cargoloom.sinks.warehouse import WHOLE, Warehouse
-from cargoloom.streaming.offsets import by_partition, ledger_name
+from cargoloom.streaming.offsets import ledger_name, with_spans
 from cargoloom.streaming.progress import Progress
 from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
 
@@ -127,21 +127,19 @@ def _write_messages(batch: MicroBatch, sinks: Sinks) -> dict[str, DataFrame]:
     with cached(events.events_or_payloads(batch.rows)) as decoded:
         quarantine = events.quarantined(decoded)
         batch.notes["quarantined"] = quarantine.count()
-        detail = decoded.where("reason IS NULL").select(
-            _record_ids(batch).alias("record_id"), *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at")
+        detail = _with_record_ids(decoded.where("reason IS NULL"), batch).select(
+            "record_id", *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at")
         )
         archive = {"raw_events": events.archived(batch.rows, batch.time)} if sinks.raw_events else {}
         return batch.append_all({"shipments": detail, "quarantine": quarantine, **archive})
 
 
-def _record_ids(batch: MicroBatch) -> Column:
-    """Unused ids that rise with batch and offset. Each partition's span gets a range, so no task waits for another."""
-    next_id, shifts = batch.notes.get("next_record_id") or _first_free_id(batch.warehouse), {}
-    for span in batch.spans:
-        shifts[span.partition] = next_id - span.first
-        next_id += span.last - span.first + 1
-    batch.notes["next_record_id"] = next_id
-    return by_partition(shifts) + F.col("kafka_offset")
+def _with_record_ids(rows: DataFrame, batch: MicroBatch) -> DataFrame:
+    """Add unused ids that rise with batch and offset. Each span gets a range, so no task waits for another."""
+    first_id = batch.notes.get("next_record_id") or _first_free_id(batch.warehouse)
+    batch.notes["next_record_id"] = first_id + sum(span.length for span in batch.spans)
+    place_in_batch = F.expr("kafka_offset - span.first + span.start")
+    return with_spans(rows, batch.spans).withColumn("record_id", place_in_batch + first_id)
 
 
 def _first_free_id(warehouse: Warehouse) -> int:

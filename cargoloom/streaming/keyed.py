@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
+from cargoloom.operators.skew import Lookup
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.runner import MicroBatch
 
@@ -24,7 +25,7 @@ class KeyedTable:
 
     name: str
     key: Sequence[str]
-    summed: Sequence[str]
+    summed: Sequence[str] = ()
     greatest: Sequence[str] = ()
 
     @property
@@ -32,24 +33,32 @@ class KeyedTable:
         """The table that holds the batches which are not merged in yet."""
         return f"{self.name}_changes"
 
-    def upsert(self, batch: MicroBatch, changes: DataFrame) -> None:
+    def upsert(self, batch: MicroBatch, changes: DataFrame, is_needed: Column | None = None) -> None:
         """Merge a batch's rows, one per key, into the table. A retry starts from the same earlier version.
 
         A small table is rewritten each time. For a large one that would cost far more than the
-        batch, so changes are put beside it, where `read` merges them, until they outweigh it.
+        batch, so changes are put beside it, where `read` merges them, until they outweigh it. A
+        rewrite leaves out the earlier rows that fail `is_needed`.
         """
         if not batch.previous_stamp:
             batch.keep(self.name, changes)
         elif self._is_rewrite_due(batch.warehouse, batch.previous_stamp):
             earlier = self._stored(batch.warehouse, *self._parts(batch.warehouse, batch.previous_stamp))
+            if is_needed is not None:
+                earlier = earlier.where(is_needed)
             batch.keep(self.name, self._merged(changes.unionByName(earlier)))
         else:
             batch.warehouse.put_version(batch.stamp, self.changes_name, changes, kept=2 * _MOST_PENDING_BATCHES)
 
-    def read(self, warehouse: Warehouse, through: int | None = None) -> DataFrame:
-        """Every key's row: the current one, or the one as of the batch with a given stamp."""
+    def read(self, warehouse: Warehouse, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Every key's row: the current one, or the one as of the batch with a given stamp.
+
+        `among` has some of the key columns, and picks the keys to read before anything is merged.
+        """
         version, pending = self._parts(warehouse, through)
         rows = self._stored(warehouse, version, pending)
+        if among is not None:
+            rows = Lookup(among.distinct(), among.columns).join(rows, spread_by=self.key)
         return self._merged(rows) if pending else rows
 
     def _parts(self, warehouse: Warehouse, through: int | None) -> tuple[int, list[int]]:

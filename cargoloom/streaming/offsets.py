@@ -5,7 +5,9 @@ up. Only messages at or below that are checked against the ledger, a table of al
 as bitmaps.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,10 @@ class Span(NamedTuple):
     oldest_us: int
     newest_us: int
 
+    @property
+    def length(self) -> int:
+        return self.last - self.first + 1
+
 
 def spans_of(rows: DataFrame) -> list[Span]:
     """One span for each topic partition that the rows come from."""
@@ -35,10 +41,16 @@ def spans_of(rows: DataFrame) -> list[Span]:
     return sorted(Span(*row) for row in spans.collect())
 
 
-def by_partition(numbers: Mapping[str, int]) -> Column:
-    """Each row's number out of a mapping whose keys are the spans' partitions; null if its partition has none."""
-    keys, values = F.lit(list(numbers)).cast("array<string>"), F.lit(list(numbers.values())).cast("array<bigint>")
-    return F.try_element_at(F.map_from_arrays(keys, values), _partition())
+def with_spans(rows: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """Add a column `span` for each row's partition, null if it has none. What is broadcast has one row per partition.
+
+    Besides first and last it has `start`, the number of offsets that the spans before it cover.
+    """
+    starts = accumulate((span.length for span in spans), initial=0)
+    text = json.dumps([{**span._asdict(), "start": start} for span, start in zip(spans, starts)])
+    listed = F.from_json(F.lit(text), "array<struct<partition: string, first: bigint, last: bigint, start: bigint>>")
+    per_partition = rows.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("span"))
+    return rows.join(F.broadcast(per_partition), _partition() == F.col("span.partition"), "left")
 
 
 def reaching_back(spans: Sequence[Span], highest: Mapping[str, int]) -> list[Span]:
@@ -67,22 +79,21 @@ def ledger_entries(rows: DataFrame) -> DataFrame:
 
 def without_consumed(rows: DataFrame, doubtful: Sequence[Span], ledger: DataFrame) -> DataFrame:
     """The rows that the ledger lacks. Just the doubtful spans are joined, and a block meets 64 rows at most."""
-    first = by_partition({span.partition: span.first for span in doubtful})
-    last = by_partition({span.partition: span.last for span in doubtful})
     block = [*TOPIC_PARTITION, "offset_block"]
     consumed = (
-        ledger.where(F.col("offset_block").between(F.shiftright(first, BLOCK_SHIFT), F.shiftright(last, BLOCK_SHIFT)))
+        with_spans(ledger, doubtful)
+        .where(f"offset_block BETWEEN shiftright(span.first, {BLOCK_SHIFT}) AND shiftright(span.last, {BLOCK_SHIFT})")
         .groupBy(*block)
         .agg(F.bit_or("consumed_bits").alias("consumed_bits"))
     )
-    is_doubtful = F.coalesce(F.col("kafka_offset") <= last, F.lit(False))
+    marked, is_doubtful = with_spans(rows, doubtful), F.expr("coalesce(kafka_offset <= span.last, false)")
     stragglers = (
-        rows.where(is_doubtful)
+        marked.where(is_doubtful)
         .select("*", offset_block())
         .join(consumed.hint("merge"), block, "left")
         .where(F.zeroifnull("consumed_bits").bitwiseAND(offset_bit()) == 0)
     )
-    return rows.where(~is_doubtful).union(stragglers.select(*rows.columns))
+    return marked.where(~is_doubtful).select(*rows.columns).union(stragglers.select(*rows.columns))
 
 
 def _partition() -> Column:

@@ -9,7 +9,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.times import HOUR_US

@@ -9,56 +9,58 @@ from pyspark.sql.streaming import StreamingQuery
 from cargoloom.functions.times import HOUR_SECONDS, HOUR_US, period_number
 from cargoloom.operators.events import POSITION, fingerprint
 from cargoloom.schemas import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID
+from cargoloom.session import cached
+from cargoloom.streaming.keyed import KeyedTable
 from cargoloom.streaming.runner import MicroBatch, Run, for_new_events
 
 log = logging.getLogger(__name__)
 
 CLEAN_EVENTS = "clean_events"
-SIGHTINGS = "event_sightings"
+SIGHTINGS = KeyedTable("event_sightings", key=("fingerprint", "period"), greatest=("last_us",))
 
 
 def start_resend_filter(run: Run, horizon_hours: int = 24) -> StreamingQuery:
     """Append to CLEAN_EVENTS each event unless an alike one, kept or not, arrived within the horizon before it.
 
     Events are alike if all fields but the sender's timestamp are. Each resend extends the horizon,
-    which dropDuplicatesWithinWatermark does not do, so the job keeps its own table of fingerprints
-    seen within one horizon of the newest message. Every batch rewrites that table, so on a busy
-    topic prefer a trigger of many minutes. Batches should follow arrival order; if they do not, a
-    resend may slip through, but no event is lost. The note `dropped` counts all resends.
+    which dropDuplicatesWithinWatermark does not do, so the job keeps the fingerprints of one horizon
+    in SIGHTINGS and looks up those of each batch. Batches should follow arrival order; if they do
+    not, a resend may slip through, but no event is lost. The note `dropped` counts all resends.
     """
     horizon_us = horizon_hours * HOUR_US
 
     def append_kept(batch: MicroBatch) -> None:
-        sightings = batch.rows.select(
-            fingerprint(name for name in EVENT_FIELDS if name != "event_timestamp"),
-            period_number("kafka_timestamp", horizon_hours * HOUR_SECONDS).alias("period"),
-            F.unix_micros("kafka_timestamp").alias("last_us"),
-            F.struct(*ARRIVAL_ORDER).alias("first"),
-        )
-        if batch.previous_clock_us is not None:
-            recent = batch.kept(SIGHTINGS).where(F.col("last_us") >= batch.previous_clock_us - horizon_us)
-            sightings = sightings.unionByName(recent)
-        periods = sightings.groupBy("fingerprint", "period").agg(
-            F.max("last_us").alias("last_us"), F.min("first").alias("first")
-        )
-        originals = _after_silence(batch.keep(SIGHTINGS, periods), horizon_us)
-        kept = batch.rows.join(originals, list(MESSAGE_ID), "left_semi").select(*POSITION, *EVENT_FIELDS)
-        dropped = batch.row_count - batch.append(CLEAN_EVENTS, kept).count()
+        with cached(_sightings(batch.rows, horizon_hours)) as sightings:
+            is_recent = F.col("last_us") + horizon_us >= F.lit(batch.clock_us)
+            SIGHTINGS.upsert(batch, sightings.drop("first"), is_needed=is_recent)
+            if batch.previous_stamp:
+                earlier = SIGHTINGS.read(batch.warehouse, batch.previous_stamp, among=sightings.select("fingerprint"))
+                sightings = sightings.unionByName(earlier, allowMissingColumns=True)
+            kept = batch.rows.join(_after_silence(sightings, horizon_us), list(MESSAGE_ID), "left_semi")
+            dropped = batch.row_count - batch.append(CLEAN_EVENTS, kept.select(*POSITION, *EVENT_FIELDS)).count()
         batch.notes["dropped"] = batch.notes.get("dropped", 0) + dropped
         log.info("Dropped %d of %d events as resends", dropped, batch.row_count)
 
     return for_new_events(run, CLEAN_EVENTS, list(EVENT_FIELDS), append_kept)
 
 
-def _after_silence(periods: DataFrame, horizon_us: int) -> DataFrame:
-    """The ids of the messages that follow more than a horizon without an alike one.
+def _sightings(lines: DataFrame, horizon_hours: int) -> DataFrame:
+    """Per fingerprint and period of arrival, the `first` message and the time of the last.
 
-    Periods are one horizon long, so only the first message of each can qualify. A flood of resends
+    Periods are one horizon long, so only the first message of each can be kept. A flood of resends
     is thereby one row per period before it is shuffled or sorted.
     """
-    previous_us = F.lag("last_us").over(Window.partitionBy("fingerprint").orderBy("period"))
+    return lines.groupBy(
+        fingerprint(name for name in EVENT_FIELDS if name != "event_timestamp"),
+        period_number("kafka_timestamp", horizon_hours * HOUR_SECONDS).alias("period"),
+    ).agg(F.max(F.unix_micros("kafka_timestamp")).alias("last_us"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+
+
+def _after_silence(sightings: DataFrame, horizon_us: int) -> DataFrame:
+    """The ids of the `first` messages that follow more than a horizon without an alike one."""
+    in_order = Window.partitionBy("fingerprint").orderBy("period", F.asc_nulls_first("first"))
     return (
-        periods.withColumn("silence_us", F.unix_micros("first.kafka_timestamp") - previous_us)
-        .where(f"silence_us IS NULL OR silence_us > {horizon_us}")
+        sightings.withColumn("silence_us", F.unix_micros("first.kafka_timestamp") - F.lag("last_us").over(in_order))
+        .where(f"first IS NOT NULL AND (silence_us IS NULL OR silence_us > {horizon_us})")
         .select(*[f"first.{name}" for name in MESSAGE_ID])
     )

@@ -84,6 +84,13 @@ def test_a_batch_that_failed_between_sinks_is_invisible_and_then_made_good(run,
     assert run.warehouse.read("shipments").count() == 4
 
 
+def test_record_ids_stay_distinct_over_thousands_of_partitions(run):
+    deliver(run.topic, *[line for partition in range(5000) for line in lines(7, 9, partition=partition)])
+    deliver(run.topic, *[line for partition in range(5000) for line in lines(8, 9, partition=partition)])
+    finish(start_ingest(run, CARRIERS))
+    assert_stored(run.warehouse, sorted([7, 8, 9] * 5000))
+
+
 def test_a_batch_survives_the_loss_of_its_cached_rows(spark, run):
     def lose_cache_then_write(batch):
         spark.catalog.clearCache()

@@ -136,6 +136,16 @@ def test_each_resend_extends_the_horizon(run):
     finish(resends.start_resend_filter(run))
     assert values(run.warehouse.read(resends.CLEAN_EVENTS), "kafka_offset") == [0, 3]
     assert Progress(run.warehouse, resends.CLEAN_EVENTS).notes["dropped"] == 2
+    assert resends.SIGHTINGS.read(run.warehouse).count() == 1
+
+
+def test_resends_are_found_in_changes_that_are_not_merged_yet(run, setting, join_strategy):
+    setting(REWRITE_LIMIT, 0)
+    for offset, shipment_id in enumerate("122"):
+        deliver(run.topic, message(offset, shipment_id=shipment_id))
+    finish(resends.start_resend_filter(run))
+    assert run.warehouse.stamps(resends.SIGHTINGS.changes_name)
+    assert values(run.warehouse.read(resends.CLEAN_EVENTS), "kafka_offset") == [0, 1]
 
 
 @pytest.mark.parametrize("is_recorded", [False, True], ids=["before the record", "after the record"])
