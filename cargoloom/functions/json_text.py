@@ -43,10 +43,14 @@ def parse_payload(payload: Column, members: Mapping[str, str] | None = None) ->
     return F.from_json(framed, f"{_FRAME_KEY} array<{item}>, unreadable string", _READ_OPTIONS)
 
 
-def parsed_object(name: str) -> Column:
-    """The value in a column from `parse_payload`, null unless the text was exactly one JSON object."""
+def parsed_object(name: str, even_in_part: bool = False) -> Column:
+    """The value in a column from `parse_payload`, null unless the text was exactly one JSON object.
+
+    With `even_in_part`, members that could not be read are null instead of the whole.
+    """
     items = F.col(name)[_FRAME_KEY]
-    return F.when(F.get(items, 1)[_FRAME_KEY].isNotNull(), items[0])
+    ends_well = F.get(items, 1)[_FRAME_KEY].isNotNull()
+    return F.when(ends_well if even_in_part else ends_well & F.isnull(f"{name}.unreadable"), items[0])
 
 
 def mark_strings(payload: Column) -> Column:

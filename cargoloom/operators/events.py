@@ -14,7 +14,7 @@ from cargoloom.functions.json_text import (
     row_json,
 )
 from cargoloom.functions.numbers import finite
-from cargoloom.functions.times import EVENT_TIME_FORMAT, ORDER_TIME_FORMAT, SECOND_US, utc_text
+from cargoloom.functions.times import EVENT_TIME_FORMAT, ORDER_TIME_FORMAT, utc_text
 from cargoloom.operators.rows import computed_once
 from cargoloom.schemas import (
     EVENT_FIELDS,
@@ -28,6 +28,7 @@ from cargoloom.schemas import (
 
 POSITION = (*MESSAGE_ID, "kafka_timestamp")
 
+_SERIAL_RANGE_US = 2**17
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
@@ -39,10 +40,10 @@ def plain_value(field: str, source: str | None = None) -> Column:
 def sender_fields(serial: Column) -> list[Column]:
     """The two fields that a sender adds to an order line: the present time and the event's type.
 
-    The time's microseconds come from the line's serial number. Equal lines that are sent together
+    The line's serial number adds some microseconds to the time. Equal lines that are sent together
     thus stay different events, while a line that a retried task sends again is an exact copy.
     """
-    sent_us = F.unix_seconds(F.current_timestamp()) * SECOND_US + F.pmod(F.zeroifnull(serial), F.lit(SECOND_US))
+    sent_us = F.unix_micros(F.current_timestamp()) + F.pmod(F.zeroifnull(serial), F.lit(_SERIAL_RANGE_US))
     sent = utc_text(F.timestamp_micros(sent_us), EVENT_TIME_FORMAT)
     return [sent.alias("event_timestamp"), F.lit(SHIPMENT_CREATED).alias("event_type")]
 
@@ -87,32 +88,15 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) ->
     reason is null for a good message, else 'no_value', 'not_json_object' or 'wrong_type'; for the
     last, bad_fields lists the numeric fields that hold something else than a bare number of their
     type. Non-finite numbers become null.
-
-    Each payload is parsed once. Only those that this leaves in doubt are parsed again for the kinds
-    of their values: the unreadable, and those with a NaN or infinity, which may have been quoted.
     """
-    typed = {json_key(name): EVENT_FIELDS[name] for name in (*fields, *NUMERIC_EVENT_FIELDS)}
-    untyped = {f"{STRING_MARK}{name}": "string" for name in NUMERIC_EVENT_FIELDS}
-    doubles = ", ".join(f"abs(_event.{name})" for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "double")
-    in_doubt = F.expr(f"_event IS NULL OR _parsed.unreadable IS NOT NULL OR greatest({doubles}) >= double('Infinity')")
-    mistyped = ", ".join(map(_name_if_mistyped, NUMERIC_EVENT_FIELDS))
-    text = payload_text("raw_value")
-    examined = (
-        messages.withColumn("_parsed", parse_payload(text, typed))
-        .withColumn("_event", parsed_object("_parsed"))
-        .withColumn("_reparsed", F.when(in_doubt, parse_payload(mark_strings(text), untyped)))
-        .withColumn("_tokens", parsed_object("_reparsed"))
-        .withColumn("_mistyped", F.expr(f"CASE WHEN _tokens IS NOT NULL THEN concat_ws(',', {mistyped}) END"))
-    )
-    reason = F.expr(
-        """CASE WHEN raw_value IS NULL THEN 'no_value'
-                WHEN _reparsed IS NULL AND _event IS NOT NULL THEN NULL
-                WHEN _mistyped IS NULL THEN 'not_json_object'
-                WHEN _mistyped != '' THEN 'wrong_type' END"""
+    reason = (
+        F.when(F.isnull("raw_value"), "no_value")
+        .when(F.isnull("_mistyped"), "not_json_object")
+        .when(F.col("_mistyped") != "", "wrong_type")
     )
     values = {name: plain_value(name, f"_event.`{json_key(name)}`") for name in fields}
     outcome = computed_once(reason=reason, bad_fields=F.expr("nullif(_mistyped, '')"), **values)
-    return examined.select(*messages.columns, outcome)
+    return _with_mistyped(_with_event(messages, fields)).select(*messages.columns, outcome)
 
 
 def events_or_payloads(messages: DataFrame) -> DataFrame:
@@ -144,6 +128,36 @@ def archived(messages: DataFrame, processed_at: Column) -> DataFrame:
     return messages.select(*POSITION, text, processed_at.alias("processed_at"))
 
 
+def _with_event(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Parse each payload into `_event`, which has the wanted and all numeric fields.
+
+    `_in_doubt` marks the unreadable ones, and those with a NaN or infinity, which may have been quoted.
+    """
+    members = {json_key(name): EVENT_FIELDS[name] for name in (*fields, *NUMERIC_EVENT_FIELDS)}
+    sizes = ", ".join(f"abs(_event.{name})" for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "double")
+    in_doubt = f"_event IS NULL OR _parsed.unreadable IS NOT NULL OR greatest({sizes}, 0) >= double('Infinity')"
+    return (
+        messages.withColumn("_parsed", parse_payload(payload_text("raw_value"), members))
+        .withColumn("_event", parsed_object("_parsed", even_in_part=True))
+        .withColumn("_in_doubt", F.expr(in_doubt))
+    )
+
+
+def _with_mistyped(parsed: DataFrame) -> DataFrame:
+    """Add `_mistyped`: the wrongly typed fields' names, '' if there are none, null if the payload is no object.
+
+    Only the payloads in doubt are parsed a second time, for the kinds of their values.
+    """
+    members = {f"{STRING_MARK}{name}": "string" for name in NUMERIC_EVENT_FIELDS}
+    reparsed = parse_payload(mark_strings(payload_text("raw_value")), members)
+    names = F.expr(f"concat_ws(',', {', '.join(map(_name_if_mistyped, NUMERIC_EVENT_FIELDS))})")
+    return (
+        parsed.withColumn("_reparsed", F.when(F.col("_in_doubt"), reparsed))
+        .withColumn("_tokens", parsed_object("_reparsed"))
+        .withColumn("_mistyped", F.when(~F.col("_in_doubt"), "").when(F.isnotnull("_tokens"), names))
+    )
+
+
 def _name_if_mistyped(field: str) -> str:
     """SQL for the field's name if its token is no bare number of its type. Bare NaN reads as '"NaN"'."""
     token = f"_tokens.`{STRING_MARK}{field}`"

@@ -130,13 +130,13 @@ class Exports:
         places = ", ".join(f"int(array_position(headers, '{header}')) - 1" for header in headers.values())
         layouts = self.files.selectExpr("file_name", "header_line_no", "header_cells", f"array({places}) AS places")
         filled = spread(self._lines.where("octet_length(line_bytes) > 0"), by=LINE_ID)
-        data = Lookup(layouts, ["file_name"]).join(filled, spread_by=["line_no"]).where("line_no > header_line_no")
+        with_layout = Lookup(layouts, ["file_name"], is_stored=True).join(filled, spread_by=["line_no"])
 
         def cell(index: int, name: str) -> str:
             found = f"get(cells, places[{index}])"
             return f"if(places[{index}] < 0, '{defaults[name]}', {found})" if name in defaults else found
 
-        texts = data.withColumn("line_text", line_text("line_bytes"))
+        texts = with_layout.where("line_no > header_line_no").withColumn("line_text", line_text("line_bytes"))
         return with_cells(texts, F.col("line_text"), self._width).selectExpr(
             *LINE_ID,
             "line_text",

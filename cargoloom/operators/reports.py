@@ -36,8 +36,9 @@ def _busiest_first(carriers: DataFrame) -> DataFrame:
 
 def latest_stats(shipment_stats: DataFrame) -> DataFrame:
     """The newest batch's headline figures; one row of zeros while nothing is stored."""
-    newest = shipment_stats.agg(F.max(F.struct("stats_timestamp", *HEADLINE)).alias("newest"))
-    return newest.selectExpr("newest.stats_timestamp", *[f"coalesce(newest.{name}, 0) AS {name}" for name in HEADLINE])
+    newest = shipment_stats.orderBy(F.desc("stats_timestamp")).limit(1)
+    figures = [F.zeroifnull(F.max(name)).alias(name) for name in HEADLINE]
+    return newest.agg(F.max("stats_timestamp").alias("stats_timestamp"), *figures)
 
 
 def kpi_cards(shipment_stats: DataFrame, carrier_names: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import json
 import math
+import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from cargoloom.operators import events
+from cargoloom.operators import events, monitoring
 from cargoloom.plans import ingest, upkeep
-from cargoloom.schemas import EVENT_FIELDS, json_key
+from cargoloom.schemas import EVENT_FIELDS, NUMERIC_EVENT_FIELDS, json_key
 from tests.awkward import awkward_tables
 from tests.builders import frame, raw_message, shipments, write_tables
 from tests.compare import records, values
@@ -34,6 +36,10 @@ VERDICTS = {
 }
 
 
+def as_sent(value):
+    return None if isinstance(value, float) and not math.isfinite(value) else value
+
+
 def messages(payloads) -> list[dict]:
     return [raw_message(offset, payload) for offset, payload in enumerate(payloads)]
 
@@ -44,6 +50,59 @@ def test_verdict_does_not_depend_on_the_wanted_fields(spark, fields):
     assert {row["raw_value"]: (row["reason"], row["bad_fields"]) for row in decoded} == VERDICTS
 
 
+def damaged_payloads(count: int) -> set[bytes]:
+    """Objects with values of every kind, half of them with one character dropped, added or cut off after."""
+    chance, payloads = random.Random(11), set()
+    keys = ["sales", "order_item_quantity", "late_delivery_risk", "product_name", "other"]
+    tokens = ["1", "-20", "2.5", "1e2", "3000000000", "NaN", "-Infinity", "null", "true", '"3"', '"NaN"', '""']
+    tokens += ['"a\\"b"', '"\\\\"', '"\\u0022"', "[]", '[1,"x"]', '{"sales":"x"}']
+    while len(payloads) < count:
+        members = [f'"{key}":{chance.choice(tokens)}' for key in chance.choices(keys, k=chance.randrange(4))]
+        text = "{" + ",".join(members) + "}"
+        place, stray = chance.randrange(len(text) + 1), chance.choice('{}[]",:\\ 0.-\n')
+        damaged = [text[:place], text[:place] + text[place + 1 :], text[:place] + stray + text[place:]]
+        payloads.add(chance.choice([text, chance.choice(damaged)]).encode())
+    return payloads
+
+
+def judged_by_python(payload: bytes) -> tuple:
+    """A payload's reason and bad_fields and, if it is good, its sales and quantity."""
+    try:
+        event = json.loads(payload)
+    except ValueError:
+        return NO_OBJECT
+    if not isinstance(event, dict):
+        return NO_OBJECT
+
+    def fits(name: str) -> bool:
+        value = event.get(name)
+        if EVENT_FIELDS[name] == "int":
+            return value is None or (type(value) is int and -(2**31) <= value < 2**31)
+        return value is None or type(value) in (int, float)
+
+    if mistyped := [name for name in NUMERIC_EVENT_FIELDS if not fits(name)]:
+        return "wrong_type", ",".join(mistyped)
+    return *GOOD, as_sent(event.get("sales")), event.get("order_item_quantity")
+
+
+def test_damaged_payloads_are_judged_as_by_a_plain_json_parser(spark):
+    payloads = damaged_payloads(20_000)
+    found = {}
+    for row in records(events.decode(frame(spark, "shipment_topic", messages(payloads)))):
+        numbers = () if row["reason"] else (row["sales"], row["order_item_quantity"])
+        found[row["raw_value"]] = (row["reason"], row["bad_fields"], *numbers)
+    assert {payload: found[payload] for payload in payloads if found[payload] != judged_by_python(payload)} == {}
+
+
+def test_drift_finds_the_kinds_that_a_plain_json_parser_does(spark):
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    payloads = damaged_payloads(20_000)
+    objects = [json.loads(payload) for payload in payloads if judged_by_python(payload) != NO_OBJECT]
+    expected = Counter((key, kinds.get(type(value), "null")) for event in objects for key, value in event.items())
+    drift = records(monitoring.payload_drift(frame(spark, "shipment_topic", messages(payloads))))
+    assert {(row["field_name"], row["json_kind"]): row["messages"] for row in drift} == expected
+
+
 def test_values_of_a_good_message(spark):
     payload = rb"""{"shipment_id": 17, "order_id": true, "product_name": "a\"\\\n\u00e9\ud83d\udce6", "order_city": "",
         "category_name": {"a":[1,"b"]}, "sales": 3, "product_price": NaN, "timestamp": "nan", "event_timestamp": "x"}"""
@@ -62,10 +121,6 @@ def test_values_of_a_good_message(spark):
 def test_republished_shipments_decode_to_the_stored_values(spark, tmp_path):
     rows = awkward_tables(seed=2)["shipments"]
     republished = records(upkeep.republish_shipments_as_json(spark, write_tables(tmp_path, shipments=rows)))
-
-    def as_sent(value):
-        return None if isinstance(value, float) and not math.isfinite(value) else value
-
     expected = {row["record_id"]: {json_key(name): as_sent(row.get(name)) for name in EVENT_FIELDS} for row in rows}
     assert sorted(row["record_id"] for row in republished) == sorted(expected)
     for row in republished:

@@ -4,8 +4,10 @@ import csv
 import io
 import math
 import random
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -41,6 +43,24 @@ def test_event_times_are_read_strictly(spark):
     assert evaluated(spark, times.parse_event_time("value"), "string", expected) == expected
 
 
+@pytest.mark.parametrize(
+    ("parse", "layout"),
+    [
+        (times.parse_order_time, "{1}/{2}/{0:04} {3}:{4:02}"),
+        (times.parse_event_time, "{0:04}-{1:02}-{2:02}T{3:02}:{4:02}:00"),
+    ],
+)
+def test_times_exist_exactly_if_the_calendar_has_them(spark, parse, layout):
+    def on_calendar(*parts: int) -> datetime | None:
+        with suppress(ValueError):
+            return datetime(*parts)
+
+    edges = [0, 1, 1582, 1900, 2024, 9999], [0, 2, 10, 12, 13], [0, 10, 29, 30, 31, 32], [0, 23, 24], [0, 59, 60]
+    expected = {layout.format(*parts): on_calendar(*parts) for parts in product(*edges)}
+    texts = spark.createDataFrame(pa.table({"text": list(expected)}))
+    assert dict(values(texts.select("text", parse("text")))) == expected
+
+
 def test_times_are_bucketed_and_written_in_utc(spark):
     instant = times.parse_event_time("value")
     parts = F.struct(
@@ -83,12 +103,12 @@ def test_mean_in_cents_equals_decimal_arithmetic(spark):
 
 
 def test_cells_are_those_that_a_csv_writer_was_given(spark):
-    chance, rows = random.Random(0), []
+    chance, letters, rows = random.Random(0), 'a é,"\\#\t\r\n\0\x85\xa0\xff', []
     for _ in range(2000):
-        cells = ["".join(chance.choices('a é,"\\#\t', k=chance.randrange(4))) for _ in range(chance.randint(2, 6))]
+        cells = ["".join(chance.choices(letters, k=chance.randrange(4))) for _ in range(chance.randint(2, 6))]
         text = io.StringIO()
-        csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(cells)
-        rows.append({"text": text.getvalue(), "written": [cell or None for cell in cells]})
+        csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(cells)
+        rows.append({"text": text.getvalue().removesuffix("\r\n"), "written": [cell or None for cell in cells]})
     split = with_cells(spark.createDataFrame(pa.Table.from_pylist(rows)), F.col("text"), width=6)
     assert [row for row in records(split) if row["cells"] != row["written"]] == []
 
