@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.functions.times import HOUR_SECONDS, HOUR_US, period_number
-from cargoloom.operators.events import POSITION, fingerprint
+from cargoloom.operators.events import fingerprint
 from cargoloom.schemas import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID
 from cargoloom.session import cached
+from cargoloom.streaming import offsets
 from cargoloom.streaming.keyed import KeyedTable
 from cargoloom.streaming.runner import MicroBatch, Run, for_new_events
 
@@ -36,8 +37,8 @@ def start_resend_filter(run: Run, horizon_hours: int = 24) -> StreamingQuery:
             if batch.previous_stamp:
                 earlier = SIGHTINGS.read(batch.warehouse, batch.previous_stamp, among=sightings.select("fingerprint"))
                 sightings = sightings.unionByName(earlier, allowMissingColumns=True)
-            kept = batch.rows.join(_after_silence(sightings, horizon_us), list(MESSAGE_ID), "left_semi")
-            dropped = batch.row_count - batch.append(CLEAN_EVENTS, kept.select(*POSITION, *EVENT_FIELDS)).count()
+            kept = offsets.among(batch.rows, _after_silence(sightings, horizon_us))
+            dropped = batch.row_count - batch.append(CLEAN_EVENTS, kept).count()
         batch.notes["dropped"] = batch.notes.get("dropped", 0) + dropped
         log.info("Dropped %d of %d events as resends", dropped, batch.row_count)
 

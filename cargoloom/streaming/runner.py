@@ -147,7 +147,7 @@ def for_new_messages(
                 return
             progress.begin()
             batch = MicroBatch(rows, spans, run.warehouse, progress)
-            record_offsets = partial(batch.append, ledger, offsets.ledger_entries(rows))
+            record_offsets = partial(batch.append, ledger, offsets.bitmaps(rows))
             run_together(rows.sparkSession, [partial(handle, batch), record_offsets])
         progress.finish(**batch.notes)
         log.info("%s: batch %d finished with %d messages", job, batch_id, batch.row_count)
