@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoloom.operators.batch_tables import SERVING_TABLES, SHIPMENT_STATS, BatchTable, Field
@@ -100,10 +100,7 @@ class ServingDatabase:
     @contextmanager
     def _staged(self, table: BatchTable, rows: DataFrame) -> Iterator[str]:
         """A query that gives each accepted row once, from a staging table that is dropped after the block."""
-        columns = [
-            F.col(name).try_cast(_MONEY_TYPE).alias(name) if spec.is_money else name
-            for name, spec in table.fields.items()
-        ]
+        columns = [_storable(name, spec).alias(name) for name, spec in table.fields.items()]
         accepted = (
             table.checked(rows)
             .where(table.violation(check_lengths=True).isNull())
@@ -183,6 +180,13 @@ def open_serving_database(spark: SparkSession) -> Iterator[ServingDatabase]:
                 raise
 
 
+def _storable(name: str, spec: Field) -> Column:
+    """A value as the database takes it. A single NUL character would make PostgreSQL refuse the whole batch."""
+    if spec.kind == "string":
+        return F.replace(name, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.col(name).try_cast(_MONEY_TYPE) if spec.is_money else F.col(name)
+
+
 def _has_table(connection, name: str) -> bool:
     catalog = connection.getMetaData()
     stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name

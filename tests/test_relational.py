@@ -54,6 +54,13 @@ def test_each_kind_of_load_supersedes_its_own_batches(warehouse, database):
     assert stored_totals(database) == [0, 3]
 
 
+def test_money_is_stored_in_cents_and_text_without_nul_characters(spark, warehouse, database):
+    written = backfill(warehouse, shipments(spark, [{"customer_city": "A\0", "sales": 0.125}]), [t.CITY_STATS])
+    database.create_tables()
+    database.load(t.CITY_STATS, written["city_stats"])
+    assert values(database.read(t.CITY_STATS), "city_name", "total_sales") == [("A\ufffd", 0.13)]
+
+
 def test_tasks_that_ran_twice_add_nothing_twice(warehouse, database, monkeypatch):
     write = DataFrameWriter.jdbc
 
