@@ -55,6 +55,9 @@ class Tokenizer:
         self._slot_ids[self._hash.slots(list(ranks))] = list(ranks.values())
         self._remembered_merge = None
 
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_remembered_merge": None}
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as UTF-8."""
         return pa.concat_arrays([self._encode(chunk) for chunk in in_chunks(texts.to_pylist(), len, _ENCODED_AT_ONCE)])
