@@ -24,7 +24,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """Masks that all keep the `fixed` bits, and of which one hides any `radius` of the other bits."""
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"The radius must lie between 0 and {MAX_RADIUS}: the number of tables doubles with it.")
-    vectors = range(1, 2 ** (radius + 1))
+    # The unit vectors come first, so that every mask gets some of the positions left over in the last turn.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     free = [1 << bit for bit in range(64) if not fixed >> bit & 1]
     return [
         fixed + sum(bit for place, bit in enumerate(free) if (vectors[place % len(vectors)] & vector).bit_count() % 2)
