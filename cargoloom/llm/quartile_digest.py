@@ -50,7 +50,16 @@ def difference(left: Column, right: Column) -> Column:
     A bucket adds the quartiles between its two codes, but 6 for the two extremes. Each step of length adds 2,
     each percent of a quartile ratio a half, and a different checksum 1.
     """
+    unbounded = let(F.array(left, right), lambda pair: _unbounded_difference(pair[0], pair[1]))
+    return let(unbounded, lambda found: F.when(found > MAX_DIFFERENCE, MAX_DIFFERENCE).otherwise(found))
 
+
+def likeness(left: Column, right: Column) -> Column:
+    """The `difference` of two digests on a scale from 1 for equal ones down to 0."""
+    return 1 - difference(left, right) / MAX_DIFFERENCE
+
+
+def _unbounded_difference(left: Column, right: Column) -> Column:
     def gap(field: tuple[int, int]) -> Column:
         return F.abs(_number(left, *field) - _number(right, *field))
 
@@ -59,14 +68,7 @@ def difference(left: Column, right: Column) -> Column:
         return so_far + let(F.array(one, other), lambda pair: _bucket_difference(pair[0], pair[1]))
 
     header = F.signum(gap(_CHECKSUM)) + 2 * gap(_LENGTH) + (gap(_FIRST_RATIO) + gap(_SECOND_RATIO)) / 2
-    starts = F.sequence(F.lit(_BODY_START), F.lit(_DIGEST_DIGITS), F.lit(_WORD_DIGITS))
-    unbounded = F.aggregate(starts, header, add_word)
-    return F.when(left.isNotNull() & right.isNotNull(), F.least(unbounded, F.lit(MAX_DIFFERENCE)))
-
-
-def likeness(left: Column, right: Column) -> Column:
-    """The `difference` of two digests on a scale from 1 for equal ones down to 0."""
-    return 1 - difference(left, right) / MAX_DIFFERENCE
+    return F.aggregate(F.sequence(F.lit(_BODY_START), F.lit(_DIGEST_DIGITS), F.lit(_WORD_DIGITS)), header, add_word)
 
 
 def _number(digits: Column, start: Column | int, length: int) -> Column:
