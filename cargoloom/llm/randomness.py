@@ -5,7 +5,8 @@ independent, uniform draws of that alphabet, each as a statistic that is about s
 
 Passing them proves little for a short token, so the null hypothesis is that the token was written. The
 squared departures of words, names and paths grow with their length, and the p-value is the chance that
-a written token of this length would depart as little as this one.
+a written token of this length would depart as little as this one. Writing repeats symbols and makes long
+runs, so those two tests are one-sided: a key that somebody typed at random errs the other way.
 """
 
 import math
@@ -51,8 +52,9 @@ def battery(token: Column) -> Column:
         )
 
     def judge(tests: Column) -> Column:
+        repeats, long_runs = F.greatest(tests["uniformity"], F.lit(0)), F.least(tests["runs"], F.lit(0))
         # The root of a noncentral chi-squared value with three degrees of freedom is close to normal.
-        departure = F.sqrt(tests["uniformity"] ** 2 + tests["runs"] ** 2 + tests["serial"] ** 2)
+        departure = F.sqrt(repeats**2 + long_runs**2 + tests["serial"] ** 2)
         p_value = let(departure - F.sqrt(WRITTEN_DEPARTURE * size + 2), _normal_cdf)
         return tests.withField("p_value", F.coalesce(p_value, F.lit(1.0)))
 
