@@ -73,8 +73,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     marked = F.transform("found", lambda one: span(one["kind"], one["start"], one["end"], new=_marker(one["kind"])))
     findings = F.concat(marked, F.coalesce("terms", F.array()))
     results = {"findings": bare(findings), "sanitised": replaced(text, findings, lambda one: one["new"])}
-    joined = term_spans.join(rows, spread_by=["content"], how="left")
-    return joined.select(*row_columns(docs, without=results), *[value.alias(name) for name, value in results.items()])
+    joined = term_spans.join(rows, spread_by=["content"], how="left").withColumns(results)
+    return joined.select(*row_columns(docs, without=results), *results)
 
 
 def _texts_with_identifiers(docs: DataFrame) -> DataFrame:
