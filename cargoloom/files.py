@@ -1,8 +1,10 @@
 """The few file operations that jobs need besides Spark's readers and writers, on any Hadoop file system.
 
-Only `Folder.draft` and `Rotation` remove anything, and only what was made in the same run.
+Only `draft`, `scratch`, `until_success` and `Rotation` remove anything, and only what was made in the same run.
 """
 
+import copy
+import json
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -10,6 +12,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A superseded entry stays until so many newer ones exist, for the readers that still use it.
+KEPT_VERSIONS = 4
+
 
 class Folder:
     """A folder and the entries directly or indirectly inside it, addressed by relative name."""
@@ -23,6 +28,12 @@ class Folder:
         """An entry's full path, for Spark's readers and writers."""
         return f"{self.path}/{name}"
 
+    def child(self, name: str) -> "Folder":
+        """An entry as a folder of its own."""
+        child = copy.copy(self)
+        child.path = self.path_of(name)
+        return child
+
     def ensure_exists(self) -> None:
         """Create the folder itself unless it is there."""
         self._file_system.mkdirs(self._entry(""))
@@ -74,6 +85,20 @@ class Folder:
         finally:
             self._remove(name)
 
+    @contextmanager
+    def until_success(self, label: str) -> Iterator["Folder"]:
+        """A new folder that is removed after the block, unless that raises."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        yield self.child(name)
+        self._remove(name)
+
+    def scratch(self, label: str) -> str:
+        """The path of a new, empty folder that is removed when the application ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._entry(name))
+        self._file_system.deleteOnExit(self._entry(name))
+        return self.path_of(name)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
@@ -84,7 +109,7 @@ class Folder:
 class Rotation:
     """A series of entries that supersede one another. Of those made in this run, only the newest are kept."""
 
-    def __init__(self, folder: Folder, kept: int):
+    def __init__(self, folder: Folder, kept: int = KEPT_VERSIONS):
         self._folder = folder
         self._kept = kept
         self._made: deque[str] = deque()
@@ -95,3 +120,26 @@ class Rotation:
             self._made.append(name)
         if len(self._made) > self._kept:
             self._folder._remove(self._made.popleft())
+
+
+class Journal:
+    """A small state that changes in single steps. Each is saved as a new numbered JSON file, and the newest counts."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._files = Rotation(folder)
+
+    def latest(self) -> tuple[int, dict]:
+        """The number of the last step and its state; 0 and an empty state before the first."""
+        names = self._folder.matching("*.json")
+        if not names:
+            return 0, {}
+        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+
+    def save(self, step: int, state: dict) -> None:
+        """Take a step, or raise FileExistsError if somebody else has got this far."""
+        name = f"{step:012d}.json"
+        if any(saved >= name for saved in self._folder.matching("*.json")):
+            raise FileExistsError(f"Another job has gone on in {self._folder.path}")
+        self._folder.create_text(name, json.dumps(state))
+        self._files.add(name)

@@ -46,8 +46,7 @@ def write_by_order_month(warehouse: Warehouse, shipments: DataFrame) -> DataFram
     )
     month = F.coalesce(F.substring_index(utc_date("ordered_at").cast("string"), "-", 2), F.lit("unknown"))
     by_month = timed.withColumn("order_month", month).hint("rebalance", "order_month")
-    warehouse.replace_partitions(BY_MONTH, by_month, "order_month")
-    return warehouse.read(BY_MONTH)
+    return warehouse.replace_partitions(BY_MONTH, by_month, "order_month")
 
 
 def category_partials(category_analytics: DataFrame) -> DataFrame:

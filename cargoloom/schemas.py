@@ -100,6 +100,9 @@ EVENT_SOURCES = {
     if name not in ("event_timestamp", "event_type")
 }
 
+# The column of the shipment detail that names the order line behind an event, if its sender did.
+ORIGIN = "origin"
+
 # A topic message as all jobs see it, whichever kind of topic it came from.
 MESSAGE_FIELDS = {
     "topic": "string",
@@ -109,6 +112,7 @@ MESSAGE_FIELDS = {
     "kafka_key": "binary",
     "raw_value": "binary",
 }
+MESSAGE_FIELDS_WITH_HEADERS = {**MESSAGE_FIELDS, "headers": "array<struct<key: string, value: binary>>"}
 TOPIC_PARTITION = ("topic", "kafka_partition")
 MESSAGE_ID = (*TOPIC_PARTITION, "kafka_offset")
 ARRIVAL_ORDER = ("kafka_timestamp", *MESSAGE_ID)

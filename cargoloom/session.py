@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cargoloom.files import Folder
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -73,6 +75,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cargoloom/{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession) -> Folder:
+    """The library's part of the shared folder."""
+    return Folder(spark, f"{shared_folder(spark)}/cargoloom")
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where the loss of an executor cannot harm them."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
@@ -89,7 +96,7 @@ def write_parquet(rows: DataFrame, path: str, partition_column: str | None = Non
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `cut_lineage`, but as Parquet: for large results of which each later step reads a few columns."""
-    path = new_folder(rows.sparkSession, "scratch")
+    path = working_folder(rows.sparkSession).scratch("scratch") + "/rows"
     write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,32 +1,41 @@
-"""The warehouse: plain Parquet tables under one root folder.
+"""The warehouse: Parquet tables under one root folder.
 
-    <root>/<table>/batch=<stamp>/   one micro-batch, stamped with its time in microseconds
-    <root>/<table>/batch=0/         what a job wrote as a whole
-    <root>/_retired/<stamp>/        content that was replaced; it stays until its owner expires it
+    <root>/<table>/<version>/batch=<stamp>/   one micro-batch, stamped with its time in microseconds
+    <root>/<table>/<version>/batch=0/         what was written as a whole when the version began
+    <root>/_versions/<step>.json              the current version of each table that was ever replaced
 
-Rows are written to a draft folder and then moved into place, so readers never meet half a write and
-a failed job leaves the earlier content as it was. Like Spark's streaming checkpoints, this wants a
-file system that renames in one step.
+A table begins as version v0. Replacing tables writes new versions beside the old ones and then saves
+one small file that names them all, so whenever a job stops, readers find all old tables or all new ones.
+Like Spark's streaming checkpoints, this wants a file system that renames in one step.
 """
 
+import json
+import threading
 import time
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import ExitStack
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cargoloom.files import Folder, Rotation
+from cargoloom.files import KEPT_VERSIONS, Folder, Journal, Rotation
 from cargoloom.operators.rows import Sifted
 from cargoloom.session import new_folder, run_together, write_parquet
 
 Tables = Mapping[str, DataFrame | Sifted]
+Versions = Mapping[str, str]
 
 # The stamp of rows that a job wrote as a whole. It comes before every micro-batch.
 WHOLE = 0
-KEPT_VERSIONS = 4
+
+_FIRST_VERSION = "v0"
+_KEY_FILE = "_key.json"
+# Listing and opening one more folder costs a reader about as much as reading this many bytes.
+_FOLDER_COST_BYTES = 4 * 1024 * 1024
+# A local file system lets two threads rename onto the same name.
+_COMMITTING = threading.Lock()
 
 
 def now_us() -> int:
@@ -40,33 +49,50 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root or new_folder(spark, "warehouse"))
+        self._journal = Journal(self.root.child("_versions"))
         self._schemas: dict[str, StructType] = {}
-        self._versions: dict[str, Rotation] = {}
+        self._rotations: dict[str, Rotation] = {}
 
     def path(self, name: str) -> str:
-        """The full path of a table or another entry."""
+        """The full path of an entry."""
         return self.root.path_of(name)
 
+    def versions(self) -> Versions:
+        """The tables' versions at this moment, with which `read` shows several tables as of it."""
+        return self._journal.latest()[1]
+
+    def location(self, table: str) -> str:
+        """The folder of a table's current version, for any reader of Parquet."""
+        return self.path(_folder(table, self.versions()))
+
     def has(self, table: str) -> bool:
         """Whether the table was ever written."""
-        return self.root.exists(table)
-
-    def read(self, table: str, through: int | None = None) -> DataFrame:
-        """A table's rows: all of them, or those of the batches up to a stamp."""
-        rows = self._scan(table, [table])
-        return (rows if through is None else rows.where(F.col("batch") <= through)).drop("batch")
+        return self.root.exists(_folder(table, self.versions()))
+
+    def read(self, table: str, through: int | None = None, versions: Versions | None = None) -> DataFrame:
+        """A table's rows: all of them, or those of the batches up to a stamp. A keyed table has one per key."""
+        folder = _folder(table, self.versions() if versions is None else versions)
+        rows = self._scan(folder, [folder])
+        rows = (rows if through is None else rows.where(F.col("batch") <= through)).drop("batch")
+        if not self.root.exists(f"{table}/{_KEY_FILE}"):
+            return rows
+        rule = json.loads(self.root.read_text(f"{table}/{_KEY_FILE}"))
+        return rows.groupBy(*rule["key"]).agg(*map(F.expr, rule["aggregates"]))
 
     def read_batches(self, table: str, stamps: Iterable[int]) -> DataFrame:
-        """The rows of some batches, without a look at the table's other folders."""
-        return self._scan(table, [_batch_folder(table, stamp) for stamp in stamps])
+        """The rows of some batches as they were written, without a look at the table's other folders."""
+        folder = _folder(table, self.versions())
+        return self._scan(folder, [_batch_folder(folder, stamp) for stamp in stamps])
 
     def stamps(self, table: str) -> list[int]:
         """The stamps of a table's batches, oldest first; none if it was never written."""
-        return sorted(int(name.removeprefix("batch=")) for name in self.root.matching(f"{table}/batch=*"))
+        names = self.root.matching(f"{_folder(table, self.versions())}/batch=*")
+        return sorted(int(name.removeprefix("batch=")) for name in names)
 
-    def batch_bytes(self, table: str, stamp: int) -> int:
-        """The size of one batch's files."""
-        return self.root.size(_batch_folder(table, stamp))
+    def declare_key(self, table: str, key: Sequence[str], aggregates: Sequence[str]) -> None:
+        """Make a new table a keyed one: `read` merges the rows of each key by these SQL aggregates."""
+        with suppress(FileExistsError):
+            self.root.create_text(f"{table}/{_KEY_FILE}", json.dumps({"key": key, "aggregates": aggregates}))
 
     def replace(
         self, table: str, rows: DataFrame | Sifted, check: Callable[[DataFrame], None] | None = None
@@ -79,36 +105,71 @@ class Warehouse:
             schemas = self._write(draft, {table: rows}, WHOLE)
             if check:
                 check(self.spark.read.parquet(self.path(f"{draft}/{_batch_folder(table, WHOLE)}")))
-            self._publish(draft, list(schemas), schemas)
-        return self.read_batches(table, [WHOLE])
+            return self._publish(draft, schemas)[table]
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
-        """Replace several tables. They are written side by side, and none changes unless all could be written."""
+        """Replace several tables in one step. They are written side by side."""
         with self.root.draft() as draft:
-            schemas = self._write(draft, tables, WHOLE)
-            self._publish(draft, list(schemas), schemas)
-        return {table: self.read_batches(table, [WHOLE]) for table in schemas}
+            return self._publish(draft, self._write(draft, tables, WHOLE))
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
-        """Keep a table in one folder per value of a column, and replace just the values that the rows have."""
+    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+        """Keep a table in one folder per value of a column, and replace just the values that the rows have.
+
+        Each of these folders has a version of its own. Returns `read_partitions`.
+        """
+        version = f"v{now_us()}"
         with self.root.draft() as draft:
-            write_parquet(rows, self.path(f"{draft}/{table}"), column)
-            partitions = [f"{table}/{name}" for name in self.root.matching(f"{draft}/{table}/{column}=*")]
-            self._publish(draft, partitions if self.has(table) else [table], {table: rows.schema})
+            write_parquet(rows, self.path(draft), column)
+            partitions = self.root.matching(f"{draft}/{column}=*")
+            self.root.move(draft, f"{table}/{version}")
+        self._schemas[f"{table}/{version}"] = rows.schema
+        self._commit({f"{table}/{partition}": version for partition in partitions})
+        return reduce(DataFrame.unionByName, self._partition_scans(table), rows.limit(0))
+
+    def read_partitions(self, table: str) -> DataFrame:
+        """The current rows of a table that `replace_partitions` keeps."""
+        return reduce(DataFrame.unionByName, self._partition_scans(table))
 
     def put_batch(self, stamp: int, tables: Tables) -> dict[str, DataFrame]:
-        """Add one batch to each of the tables, in place of an earlier attempt at it; return the rows as read back."""
+        """Add one batch to each of the tables, and return the rows as read back.
+
+        An earlier attempt at the batch moves to the folder _retired.
+        """
+        written = {}
         with self.root.draft() as draft:
-            schemas = self._write(draft, tables, stamp)
-            self._publish(draft, [_batch_folder(table, stamp) for table in schemas], schemas)
-        return {table: self.read_batches(table, [stamp]) for table in schemas}
+            schemas, versions = self._write(draft, tables, stamp), self.versions()
+            for table, schema in schemas.items():
+                folder = _folder(table, versions)
+                batch, self._schemas[folder] = _batch_folder(folder, stamp), schema
+                if self.root.exists(batch):
+                    self.root.move(batch, f"_retired/{now_us()}/{batch}")
+                self.root.move(f"{draft}/{_batch_folder(table, stamp)}", batch)
+                written[table] = self._scan(folder, [batch])
+        return written
 
     def put_version(self, stamp: int, table: str, rows: DataFrame, kept: int = KEPT_VERSIONS) -> DataFrame:
-        """Like `put_batch`, for a table in which later batches supersede earlier ones; see `Rotation`."""
+        """Like `put_batch`, for a job's state, of which each batch supersedes the one before; see `Rotation`."""
         written = self.put_batch(stamp, {table: rows})[table]
-        self._versions.setdefault(table, Rotation(self.root, kept)).add(_batch_folder(table, stamp))
+        folder = _folder(table, self.versions())
+        self._rotations.setdefault(folder, Rotation(self.root, kept)).add(_batch_folder(folder, stamp))
         return written
 
+    def fold(self, tables: Iterable[str], through: int, is_needed: Column | None = None) -> None:
+        """Merge the batches up to a stamp into one, in each table in which they outweigh what was merged before.
+
+        Readers get the same rows from fewer folders, less those that fail `is_needed`. Since a table is
+        rewritten only for as much new weight as it has, a batch's share of that work does not grow with it.
+        """
+        versions, due = self.versions(), {}
+        for table in filter(self.has, tables):
+            folder, stamps = _folder(table, versions), self.stamps(table)
+            merged = self.root.size(_batch_folder(folder, WHOLE)) if WHOLE in stamps else 0
+            if self.root.size(folder) + len(stamps) * _FOLDER_COST_BYTES >= 2 * merged:
+                rows = self.read(table, through, versions)
+                due[table] = (rows if is_needed is None else rows.where(is_needed)).hint("rebalance")
+        if due:
+            self.replace_all(due)
+
     def _write(self, draft: str, tables: Tables, stamp: int) -> dict[str, StructType]:
         """Write one batch of the tables into a draft, and return the schemas by table name, rejects included."""
 
@@ -137,24 +198,41 @@ class Warehouse:
                     # Readers take the columns from a file, so even no rows need one.
                     write_parquet(sifted.rows.limit(0), self.path(folder))
 
-    def _publish(self, draft: str, folders: Iterable[str], schemas: Mapping[str, StructType]) -> None:
-        """Move folders out of a draft and retire what they replace. If one move fails, all are undone."""
-        retired, moves = f"_retired/{now_us()}", []
-        for folder in folders:
-            if self.root.exists(folder):
-                moves.append((folder, f"{retired}/{folder}"))
-            moves.append((f"{draft}/{folder}", folder))
-        with ExitStack() as undo:
-            for name, new_name in moves:
-                self.root.move(name, new_name)
-                undo.callback(self.root.move, new_name, name)
-            undo.pop_all()
-        self._schemas.update(schemas)
-
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
-        return reader.parquet(*map(self.path, folders))
-
-
-def _batch_folder(table: str, stamp: int) -> str:
-    return f"{table}/batch={stamp}"
+    def _publish(self, draft: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+        """Make the tables of a draft the current versions, and return them as read back."""
+        versions = dict.fromkeys(schemas, f"v{now_us()}")
+        folders = {table: _folder(table, versions) for table in schemas}
+        for table, folder in folders.items():
+            self.root.move(f"{draft}/{table}", folder)
+            self._schemas[folder] = schemas[table]
+        self._commit(versions)
+        for table, folder in folders.items():
+            self._rotations.setdefault(table, Rotation(self.root)).add(folder)
+        return {table: self._scan(folder, [_batch_folder(folder, WHOLE)]) for table, folder in folders.items()}
+
+    def _commit(self, changed: Versions) -> None:
+        """Save the new versions together with all others. If another job was quicker, start from its step."""
+        while True:
+            with _COMMITTING, suppress(FileExistsError):
+                step, versions = self._journal.latest()
+                return self._journal.save(step + 1, {**versions, **changed})
+
+    def _partition_scans(self, table: str) -> list[DataFrame]:
+        by_version: dict[str, list[str]] = {}
+        for name, version in self.versions().items():
+            owner, _, partition = name.rpartition("/")
+            if owner == table:
+                by_version.setdefault(f"{table}/{version}", []).append(f"{table}/{version}/{partition}")
+        return [self._scan(folder, parts, basePath=self.path(folder)) for folder, parts in by_version.items()]
+
+    def _scan(self, folder: str, parts: list[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schemas[folder]) if folder in self._schemas else self.spark.read
+        return reader.options(**options).parquet(*map(self.path, parts))
+
+
+def _folder(table: str, versions: Versions) -> str:
+    return f"{table}/{versions.get(table, _FIRST_VERSION)}"
+
+
+def _batch_folder(folder: str, stamp: int) -> str:
+    return f"{folder}/batch={stamp}"

@@ -1,12 +1,13 @@
 """The four input tables of a data folder, each a Parquet file or a folder of them.
 
-A table's name may lack the ending .parquet, so a warehouse serves as a data folder too.
+A warehouse that has tables of these names serves as a data folder too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cargoloom.files import Folder
-from cargoloom.schemas import ORDER_FIELDS, SHIPMENT_FIELDS, ddl
+from cargoloom.schemas import ORDER_FIELDS, ORIGIN, SHIPMENT_FIELDS, ddl
+from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources.exports import ExportLinesTable
 from cargoloom.sources.topics import FolderTopic
 
@@ -16,6 +17,12 @@ def shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ddl(SHIPMENT_FIELDS)).parquet(_path(spark, data_dir, "shipments")).drop("batch")
 
 
+def traced_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events with their origin, null if the table has none: for jobs that tell copies from equal lines."""
+    fields = {**SHIPMENT_FIELDS, ORIGIN: "string"}
+    return spark.read.schema(ddl(fields)).parquet(_path(spark, data_dir, "shipments")).drop("batch")
+
+
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded order data set."""
     return spark.read.schema(ddl(ORDER_FIELDS)).parquet(_path(spark, data_dir, "order_lines")).drop("batch")
@@ -33,4 +40,7 @@ def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 def _path(spark: SparkSession, data_dir: str, table: str) -> str:
     folder, file_name = Folder(spark, data_dir), f"{table}.parquet"
-    return folder.path_of(file_name if folder.exists(file_name) else table)
+    if folder.exists(file_name):
+        return folder.path_of(file_name)
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.location(table) if warehouse.has(table) else folder.path_of(table)

@@ -1,11 +1,13 @@
 """How far a job has come, kept beside its tables so that it outlives a lost streaming checkpoint."""
 
-import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
-from cargoloom.files import Folder, Rotation
-from cargoloom.sinks.warehouse import KEPT_VERSIONS, Warehouse, now_us
+from pyspark.sql import DataFrame
+
+from cargoloom.files import Journal
+from cargoloom.sinks.warehouse import Warehouse, now_us
 
 _FOLDER = "_progress"
 
@@ -15,20 +17,30 @@ def started_jobs(warehouse: Warehouse) -> list[str]:
     return warehouse.root.matching(f"{_FOLDER}/*")
 
 
+def finished_tables(warehouse: Warehouse, job: str) -> Callable[[str], DataFrame]:
+    """A function that reads tables by name, all as of the batch that a job has last finished by now."""
+    while True:
+        versions, finished = warehouse.versions(), Progress(warehouse, job).finished
+        if versions == warehouse.versions():
+            return partial(warehouse.read, through=finished, versions=versions)
+
+
+def finished_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """A table as of the batch that the job of the same name has last finished."""
+    return finished_tables(warehouse, table)(table)
+
+
 class Progress:
     """A job's last `finished` batch, the `unfinished` one if it broke off, and the `notes` it keeps for itself.
 
     A batch is known by its stamp, the time of its first attempt. A retry gets the same stamp, so its
-    rows take the place of whatever that attempt left. Each step is saved as a new small JSON file;
-    of two instances of a job that run by mistake, the second to save fails.
+    rows take the place of whatever that attempt left. Of two instances of a job that run by mistake,
+    the second to save a step fails.
     """
 
     def __init__(self, warehouse: Warehouse, job: str):
-        self._folder = Folder(warehouse.spark, warehouse.path(f"{_FOLDER}/{job}"))
-        self._files = Rotation(self._folder, KEPT_VERSIONS)
-        names = self._folder.matching("*.json")
-        saved = json.loads(self._folder.read_text(names[-1])) if names else {}
-        self._step: int = saved.get("step", 0)
+        self._journal = Journal(warehouse.root.child(f"{_FOLDER}/{job}"))
+        self._step, saved = self._journal.latest()
         self.finished: int = saved.get("finished", 0)
         self.unfinished: int | None = saved.get("unfinished")
         self.notes: dict[str, Any] = saved.get("notes", {})
@@ -48,10 +60,5 @@ class Progress:
 
     def _save(self, finished: int, unfinished: int | None, changed_notes: Mapping[str, Any]) -> None:
         step, notes = self._step + 1, {**self.notes, **changed_notes}
-        name = f"{step:012d}.json"
-        if any(saved >= name for saved in self._folder.matching("*.json")):
-            raise FileExistsError(f"Another instance of the job has taken over {self._folder.path}")
-        state = {"step": step, "finished": finished, "unfinished": unfinished, "notes": notes}
-        self._folder.create_text(name, json.dumps(state))
-        self._files.add(name)
+        self._journal.save(step, {"finished": finished, "unfinished": unfinished, "notes": notes})
         self._step, self.finished, self.unfinished, self.notes = step, finished, unfinished, notes

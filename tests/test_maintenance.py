@@ -1,7 +1,6 @@
 """Repair jobs can be run again without further effect, and a failed one leaves the earlier tables."""
 
 import math
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from cargoloom.maintenance.backfill import backfill
 from cargoloom.maintenance.catch_up import catch_up
 from cargoloom.operators import batch_tables as t
 from cargoloom.plans import checks
+from cargoloom.sinks.warehouse import Warehouse
 from tests.builders import START, at, frame, message, raw_message, shipments, stored, write_tables
 from tests.compare import values
 
@@ -65,7 +65,8 @@ def test_a_rerun_replaces_its_months_and_keeps_the_others(spark, warehouse):
     layout.write_by_order_month(warehouse, shipments(spark, [january, february, february, {}]))
     months = layout.write_by_order_month(warehouse, shipments(spark, [february]))
     assert values(months, "order_month") == ["2023-01", "2023-02", "unknown"]
-    assert len(list(Path(warehouse.path(layout.BY_MONTH)).glob("order_month=*"))) == 3
+    assert values(Warehouse(spark, warehouse.root.path).read_partitions(layout.BY_MONTH)) == values(months)
+    assert len(set(warehouse.root.matching(f"{layout.BY_MONTH}/*/order_month=*"))) == 3
 
 
 def test_compacting_twice_equals_compacting_once(spark, warehouse):

@@ -1,12 +1,13 @@
 """Tables change as a whole or not at all, and nothing that an earlier run made is ever removed."""
 
-from pathlib import Path
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from cargoloom.files import Folder
+from cargoloom.files import KEPT_VERSIONS, Folder
 from cargoloom.operators.rows import Sifted
+from cargoloom.session import run_together
 from cargoloom.sinks.warehouse import WHOLE, Warehouse
 from cargoloom.streaming.progress import Progress, started_jobs
 from tests.compare import values
@@ -16,12 +17,14 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root.path)
 
 
-def test_replaced_content_is_retired_and_not_removed(spark, warehouse):
-    warehouse.replace("numbers", spark.range(2))
-    warehouse.replace("numbers", spark.range(5, 6))
-    assert values(reopened(warehouse).read("numbers"), "id") == [5]
-    [retired] = Path(warehouse.path("_retired")).glob("*/numbers")
-    assert values(spark.read.parquet(str(retired)), "id") == [0, 1]
+def test_replaced_content_stays_readable_and_is_not_removed_by_a_later_run(spark, warehouse):
+    earlier, later_run = warehouse.replace("numbers", spark.range(2)), reopened(warehouse)
+    for number in range(KEPT_VERSIONS + 2):
+        later_run.replace("numbers", spark.range(number, number + 1))
+    assert values(reopened(warehouse).read("numbers"), "id") == [KEPT_VERSIONS + 1]
+    assert values(spark.read.parquet(warehouse.location("numbers")), "id") == [KEPT_VERSIONS + 1]
+    assert values(earlier, "id") == [0, 1]
+    assert len(warehouse.root.matching("numbers/*")) == 1 + KEPT_VERSIONS
 
 
 def test_no_table_changes_if_one_of_them_cannot_be_written(spark, warehouse):
@@ -30,22 +33,38 @@ def test_no_table_changes_if_one_of_them_cannot_be_written(spark, warehouse):
     with pytest.raises(Exception, match="disk full"):
         warehouse.replace_all({"left": spark.range(3), "right": failing})
     assert values(warehouse.read("left"), "id") == values(warehouse.read("right"), "id") == [0]
-    assert warehouse.root.matching("*") == ["left", "right"]
+    assert warehouse.root.matching("*") == ["_versions", "left", "right"]
 
 
-def test_moves_are_undone_if_a_later_one_fails(spark, warehouse, monkeypatch):
-    warehouse.replace_all({"left": spark.range(1), "right": spark.range(1)})
-    move = Folder.move
+def test_after_every_file_operation_a_reader_finds_all_old_tables_or_all_new_ones(spark, warehouse, monkeypatch):
+    warehouse.put_batch(1, {"left": spark.range(1), "right": spark.range(1)})
+    move, seen = Folder.move, []
 
-    def refuse_right(folder, name, new_name):
-        if name.startswith("_draft") and new_name == "right":
-            raise OSError("refused")
+    def move_and_look(folder, name, new_name):
         move(folder, name, new_name)
+        seen.append(tuple(reopened(warehouse).read(table).count() for table in ("left", "right")))
 
-    monkeypatch.setattr(Folder, "move", refuse_right)
-    with pytest.raises(OSError, match="refused"):
-        warehouse.replace_all({"left": spark.range(3), "right": spark.range(3)})
-    assert values(warehouse.read("left"), "id") == values(warehouse.read("right"), "id") == [0]
+    monkeypatch.setattr(Folder, "move", move_and_look)
+    warehouse.replace_all({"left": spark.range(3), "right": spark.range(3)})
+    assert seen == [(1, 1), (1, 1), (3, 3)]
+
+
+def test_tables_that_are_replaced_side_by_side_all_take_effect(spark, warehouse):
+    names = [f"table_{number}" for number in range(6)]
+    run_together(spark, [partial(reopened(warehouse).replace, name, spark.range(1)) for name in names])
+    assert sorted(warehouse.versions()) == names
+
+
+def test_batches_are_folded_only_once_they_outweigh_the_rest(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("cargoloom.sinks.warehouse._FOLDER_COST_BYTES", 0)
+    warehouse.replace("numbers", spark.range(20_000))
+    warehouse.put_batch(1, {"numbers": spark.range(1)})
+    warehouse.fold(["numbers", "absent"], through=1)
+    assert warehouse.stamps("numbers") == [WHOLE, 1]
+    warehouse.put_batch(2, {"numbers": spark.range(40_000)})
+    warehouse.put_batch(3, {"numbers": spark.range(7)})
+    warehouse.fold(["numbers"], through=2)
+    assert (warehouse.stamps("numbers"), warehouse.read("numbers").count()) == ([WHOLE], 60_001)
 
 
 def test_a_check_can_keep_rows_from_being_published(spark, warehouse):
