@@ -1,20 +1,20 @@
 """Cutting CSV lines into cells and converting cells to typed values.
 
 Exports differ in layout from file to file, and a line is judged by how many cells it really has.
-from_csv pads or cuts every line to its schema, so an end mark is appended as one more cell.
+from_csv would pad or cut every line to one schema, and fail the job on a very wide one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cargoloom.functions.times import parse_order_time
 
 EXPORT_ENCODING = "ISO-8859-1"
 
-# Latin-1 lacks this character, so no export can contain it.
-_END_MARK = "∎"
 # Quotes are escaped by doubling and in no other way.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": _END_MARK}
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+# A comma and the cell after it: in quotes, with a quote that never closes, or plain.
+_CELL = rf',("{_QUOTED_TEXT}(?:"(?=,|\z)|\z)|[^,]*+)'
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 # No number of this length or less overflows a double, so it need not be converted to find out.
 _SAFE_DOUBLE_DIGITS = 308
@@ -25,25 +25,19 @@ def line_text(line_bytes: Column | str) -> Column:
     return F.decode(line_bytes, EXPORT_ENCODING)
 
 
-def most_cells(text: Column) -> Column:
-    """An upper bound for the number of cells in a line."""
-    return F.regexp_count(text, F.lit(",")) + 1
+def cells_of(text: Column) -> Column:
+    """A line's cells, however many, with their quoting removed and empty ones as null. An empty line has none.
 
+    A cell that is not properly quoted keeps its quotes. If its quote never closes, it runs to the line's end.
+    """
 
-def with_cells(lines: DataFrame, text: Column, width: int) -> DataFrame:
-    """Add `cells`: the line's cells with their quoting removed, empty ones as null. An empty line has none.
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = cell.startswith('"') & cell.rlike(rf'\A"{_QUOTED_TEXT}"\z')
+        return F.when(cell.isin("", '""'), None).when(is_quoted, inner).otherwise(cell)
 
-    A line of more than `width` cells, or with a quote that never closes, shows as `width` + 1 cells.
-    """
-    names = [f"c{place}" for place in range(width + 1)]
-    marked = F.concat(text, F.when(F.octet_length(text) > 0, f",{_END_MARK}").otherwise(_END_MARK))
-    length = f"coalesce(nullif(int(array_position(_padded, '{_END_MARK}')), 0) - 1, {width + 1})"
-    return (
-        lines.withColumn("_record", F.from_csv(marked, ", ".join(f"{name} string" for name in names), _CSV_OPTIONS))
-        .withColumn("_padded", F.expr("array(_record.*)"))
-        .withColumn("cells", F.expr(f"slice(_padded, 1, {length})"))
-        .drop("_record", "_padded")
-    )
+    cells = F.regexp_extract_all(F.concat(F.when(text != "", ",").otherwise(""), text), F.lit(_CELL), 1)
+    return F.transform(cells, unquoted)
 
 
 def convert_cell(name: str, kind: str) -> Column:

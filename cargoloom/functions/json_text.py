@@ -15,6 +15,7 @@ from cargoloom.functions.times import EVENT_TIME_FORMAT
 from cargoloom.schemas import ddl
 
 STRING_MARK = " "
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # Being random, this key cannot be imitated by a message.
 _FRAME_KEY = f"k{secrets.token_hex(6)}"
@@ -61,6 +62,13 @@ def mark_strings(payload: Column) -> Column:
     return F.replace(payload, F.lit('"'), F.lit(f'"{STRING_MARK}'))
 
 
+def quote_numbers(payload: Column) -> Column:
+    """JSON text with every bare number in quotes, so that it is read as it is spelled. Faulty text stays faulty."""
+    before = r'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9NI+-]++)*+'
+    number = rf"{JSON_NUMBER}|NaN|[+-]?Infinity|[+-]INF"
+    return F.regexp_replace(payload, rf"\G({before})({number})(?=\s*+[,}}\]])", '$1"$2"')
+
+
 def unmarked(string: Column) -> Column:
     """A string that was read after `mark_strings`, as it was before."""
     return F.replace(F.substr(string, F.lit(2)), F.lit(f'"{STRING_MARK}'), F.lit('"'))

@@ -21,11 +21,8 @@ def repair_encoding(name: Column) -> Column:
 
 
 def match_key(name: Column) -> Column:
-    """A name's letters and digits in lower case, without accents, and with single blanks between words.
-
-    A remark after ' / ' is not part of the name.
-    """
-    lowered = F.lower(F.substring_index(repair_encoding(name), " / ", 1))
+    """A name's letters and digits in lower case, without accents, and with single blanks between words."""
+    lowered = F.lower(repair_encoding(name))
     plain = F.translate(lowered, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     unmarked = F.regexp_replace(plain, r"[\p{InCombiningDiacriticalMarks}'’]", "")
     return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}]+", " "))

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions.json_text import (
+    JSON_NUMBER,
     STRING_MARK,
     mark_strings,
     parse_payload,
     parsed_object,
     payload_text,
+    quote_numbers,
     row_json,
 )
 from cargoloom.functions.numbers import finite
@@ -22,14 +24,14 @@ from cargoloom.schemas import (
     MESSAGE_ID,
     NUMERIC_EVENT_FIELDS,
     ORDER_FIELDS,
+    ORIGIN,
     SHIPMENT_CREATED,
     json_key,
 )
 
 POSITION = (*MESSAGE_ID, "kafka_timestamp")
 
-_SERIAL_RANGE_US = 2**17
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_RESPELLED_NUMBER = r'-?\d++\.\d++(E-?\d++)?|"(NaN|-?Infinity)"'
 
 
 def plain_value(field: str, source: str | None = None) -> Column:
@@ -37,14 +39,12 @@ def plain_value(field: str, source: str | None = None) -> Column:
     return (finite if EVENT_FIELDS[field] == "double" else F.expr)(source or field)
 
 
-def sender_fields(serial: Column) -> list[Column]:
-    """The two fields that a sender adds to an order line: the present time and the event's type.
+def sender_fields() -> list[Column]:
+    """The two fields that a sender adds to an order line: the time of publishing and the event's type.
 
-    The line's serial number adds some microseconds to the time. Equal lines that are sent together
-    thus stay different events, while a line that a retried task sends again is an exact copy.
+    Equal lines that are published together are thus equal events, and only their `origin` tells them apart.
     """
-    sent_us = F.unix_micros(F.current_timestamp()) + F.pmod(F.zeroifnull(serial), F.lit(_SERIAL_RANGE_US))
-    sent = utc_text(F.timestamp_micros(sent_us), EVENT_TIME_FORMAT)
+    sent = utc_text(F.current_timestamp(), EVENT_TIME_FORMAT)
     return [sent.alias("event_timestamp"), F.lit(SHIPMENT_CREATED).alias("event_type")]
 
 
@@ -55,7 +55,7 @@ def order_line_event() -> list[Column]:
         return utc_text(source, ORDER_TIME_FORMAT) if ORDER_FIELDS[source] == "timestamp" else F.col(source)
 
     copied = [value(source).cast(EVENT_FIELDS[name]).alias(name) for name, source in EVENT_SOURCES.items()]
-    return copied + sender_fields(F.col("order_item_id"))
+    return copied + sender_fields()
 
 
 def encode_event() -> Column:
@@ -75,10 +75,21 @@ def header_value(name: str, kind: str = "string") -> Column:
     return F.expr(f"try_cast(string(get(filter(headers, h -> h.key = '{name}'), 0).value) AS {kind}) AS {name}")
 
 
+def origin() -> Column:
+    """The order line that a message was made from, as its headers name it; null if they do not."""
+    line = F.concat(header_value("file_name"), F.lit(":"), header_value("line_no"))
+    return F.coalesce(header_value(ORIGIN), line).alias(ORIGIN)
+
+
+def identifying_columns(shipments: DataFrame) -> list[str]:
+    """The columns in which stored copies of one event agree: its fields, and its origin where a table has that."""
+    return [*EVENT_FIELDS, ORIGIN] if ORIGIN in shipments.columns else list(EVENT_FIELDS)
+
+
 def fingerprint(fields: Iterable[str]) -> Column:
     """A SHA-256 digest that stands for some fields of a decoded event in shuffles and in remembered state."""
     # Adding zero turns negative zero into zero.
-    texts = [f"string({name} + 0)" if EVENT_FIELDS[name] == "double" else f"string({name})" for name in fields]
+    texts = [f"string({name} + 0)" if EVENT_FIELDS.get(name) == "double" else f"string({name})" for name in fields]
     return F.expr(f"unhex(sha2(to_json(array({', '.join(texts)})), 256)) AS fingerprint")
 
 
@@ -94,9 +105,9 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) ->
         .when(F.isnull("_mistyped"), "not_json_object")
         .when(F.col("_mistyped") != "", "wrong_type")
     )
-    values = {name: plain_value(name, f"_event.`{json_key(name)}`") for name in fields}
+    values = {name: _decoded_value(name) for name in fields}
     outcome = computed_once(reason=reason, bad_fields=F.expr("nullif(_mistyped, '')"), **values)
-    return _with_mistyped(_with_event(messages, fields)).select(*messages.columns, outcome)
+    return _with_mistyped(_with_event(messages, fields), fields).select(*messages.columns, outcome)
 
 
 def events_or_payloads(messages: DataFrame) -> DataFrame:
@@ -117,39 +128,50 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 def recovered_events(quarantine: DataFrame) -> DataFrame:
     """The events of those quarantined messages that become good once the quotes around their numbers are removed."""
-    quoted_number = rf'("(?:{"|".join(NUMERIC_EVENT_FIELDS)})"\s*:\s*)"({_JSON_NUMBER})"'
+    quoted_number = rf'("(?:{"|".join(NUMERIC_EVENT_FIELDS)})"\s*:\s*)"({JSON_NUMBER})"'
     unquoted = F.regexp_replace(payload_text("raw_value"), quoted_number, "$1$2").cast("binary").alias("raw_value")
     return good_events(quarantine.where("reason = 'wrong_type'").select(*POSITION, unquoted))
 
 
 def archived(messages: DataFrame, processed_at: Column) -> DataFrame:
-    """Messages as the raw archive keeps them: position and payload text, readable or not."""
+    """Messages as the raw archive keeps them: position, headers and payload text, readable or not."""
     text = F.make_valid_utf8("raw_value").alias("raw_value")
-    return messages.select(*POSITION, text, processed_at.alias("processed_at"))
+    headers = ["headers"] if "headers" in messages.columns else []
+    return messages.select(*POSITION, text, *headers, processed_at.alias("processed_at"))
+
+
+def _text_keys(fields: Sequence[str]) -> list[str]:
+    return [json_key(name) for name in fields if EVENT_FIELDS[name] == "string"]
 
 
 def _with_event(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Parse each payload into `_event`, which has the wanted and all numeric fields.
 
-    `_in_doubt` marks the unreadable ones, and those with a NaN or infinity, which may have been quoted.
+    `_in_doubt` marks the unreadable ones, those with a NaN or infinity, which may have been quoted, and
+    those with a text that looks as the parser respells a bare fraction.
     """
     members = {json_key(name): EVENT_FIELDS[name] for name in (*fields, *NUMERIC_EVENT_FIELDS)}
     sizes = ", ".join(f"abs(_event.{name})" for name in NUMERIC_EVENT_FIELDS if EVENT_FIELDS[name] == "double")
-    in_doubt = f"_event IS NULL OR _parsed.unreadable IS NOT NULL OR greatest({sizes}, 0) >= double('Infinity')"
+    texts = "".join(f"_event.`{key}`, " for key in _text_keys(fields))
+    doubts = [
+        "_event IS NULL OR _parsed.unreadable IS NOT NULL",
+        f"greatest({sizes}, 0) >= double('Infinity')",
+        f"concat_ws(';', '', {texts}'') RLIKE r';({_RESPELLED_NUMBER});'",
+    ]
     return (
         messages.withColumn("_parsed", parse_payload(payload_text("raw_value"), members))
         .withColumn("_event", parsed_object("_parsed", even_in_part=True))
-        .withColumn("_in_doubt", F.expr(in_doubt))
+        .withColumn("_in_doubt", F.expr(" OR ".join(doubts)))
     )
 
 
-def _with_mistyped(parsed: DataFrame) -> DataFrame:
+def _with_mistyped(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `_mistyped`: the wrongly typed fields' names, '' if there are none, null if the payload is no object.
 
-    Only the payloads in doubt are parsed a second time, for the kinds of their values.
+    Only the payloads in doubt are parsed a second time, into `_tokens`, for their values as they were written.
     """
-    members = {f"{STRING_MARK}{name}": "string" for name in NUMERIC_EVENT_FIELDS}
-    reparsed = parse_payload(mark_strings(payload_text("raw_value")), members)
+    members = {f"{STRING_MARK}{key}": "string" for key in (*_text_keys(fields), *NUMERIC_EVENT_FIELDS)}
+    reparsed = parse_payload(quote_numbers(mark_strings(payload_text("raw_value"))), members)
     names = F.expr(f"concat_ws(',', {', '.join(map(_name_if_mistyped, NUMERIC_EVENT_FIELDS))})")
     return (
         parsed.withColumn("_reparsed", F.when(F.col("_in_doubt"), reparsed))
@@ -158,9 +180,17 @@ def _with_mistyped(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _decoded_value(field: str) -> Column:
+    """A field of `_event`. A bare number in a text field is spelled as in the message."""
+    value, token = f"_event.`{json_key(field)}`", f"_tokens.`{STRING_MARK}{json_key(field)}`"
+    if EVENT_FIELDS[field] != "string":
+        return plain_value(field, value)
+    return F.expr(f"if(contains('+-0123456789IN', left({token}, 1)), {token}, {value})")
+
+
 def _name_if_mistyped(field: str) -> str:
-    """SQL for the field's name if its token is no bare number of its type. Bare NaN reads as '"NaN"'."""
+    """SQL for the field's name if its token is no bare number of its type."""
     token = f"_tokens.`{STRING_MARK}{field}`"
-    number = f"""try_cast(trim(BOTH '"' FROM {token}) AS {EVENT_FIELDS[field]})"""
+    number = f"try_cast({token} AS {EVENT_FIELDS[field]})"
     is_string = f"startswith({token}, '{STRING_MARK}')"
     return f"CASE WHEN {is_string} OR {token} IS NOT NULL AND {number} IS NULL THEN '{field}' END"

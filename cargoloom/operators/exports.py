@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.functions.csv_cells import convert_cell, line_text, most_cells, with_cells
+from cargoloom.functions.csv_cells import cells_of, convert_cell, line_text
 from cargoloom.operators.events import sender_fields
+from cargoloom.operators.rows import computed_once
 from cargoloom.operators.skew import Lookup, spread
 from cargoloom.schemas import EVENT_FIELDS, EVENT_SOURCES, NUMERIC_EVENT_FIELDS, ORDER_FIELDS
 from cargoloom.session import cut_lineage
@@ -37,24 +38,18 @@ class Exports:
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
-        first_lines = cut_lineage(
-            lines.groupBy("file_name")
-            .agg(
-                F.min("line_no").alias("header_line_no"),
-                line_text(F.min_by("line_bytes", "line_no")).alias("header"),
-                F.count_if(F.octet_length("line_bytes") > 0).alias("filled_lines"),
-            )
-            .withColumn("data_lines", F.expr("filled_lines - int(header != '')"))
+        extents = lines.groupBy("file_name").agg(
+            F.min("line_no").alias("line_no"), F.count_if(F.octet_length("line_bytes") > 0).alias("filled_lines")
         )
-        self.file_count, self.line_count, self._width = first_lines.agg(
-            F.count("*"), F.zeroifnull(F.sum("data_lines")), F.zeroifnull(F.max(most_cells(F.col("header"))))
-        ).first()
-        self.files = with_cells(first_lines, F.col("header"), self._width).select(
-            "file_name",
-            "header_line_no",
-            F.col("cells").alias("header_cells"),
-            F.transform("cells", _as_matched).alias("headers"),
-            "data_lines",
+        first_lines = Lookup(extents, LINE_ID).join(lines, spread_by=["line_no"])
+        self.files = cut_lineage(
+            first_lines.withColumn("header_cells", cells_of(line_text("line_bytes"))).select(
+                "file_name",
+                F.col("line_no").alias("header_line_no"),
+                "header_cells",
+                F.transform("header_cells", _as_matched).alias("headers"),
+                F.expr("filled_lines - int(size(header_cells) > 0) AS data_lines"),
+            )
         )
 
     def header_check(self) -> DataFrame:
@@ -86,7 +81,7 @@ class Exports:
                 *LINE_ID,
                 F.inline(F.array(_first_event_fault())),
                 *[F.expr(f"_{name} AS {name}") if name in NUMERIC_EVENT_FIELDS else name for name in EVENT_HEADERS],
-                *sender_fields(F.col("line_no").bitwiseXOR(F.xxhash64("file_name"))),
+                *sender_fields(),
             )
         )
 
@@ -137,7 +132,7 @@ class Exports:
             return f"if(places[{index}] < 0, '{defaults[name]}', {found})" if name in defaults else found
 
         texts = with_layout.where("line_no > header_line_no").withColumn("line_text", line_text("line_bytes"))
-        return with_cells(texts, F.col("line_text"), self._width).selectExpr(
+        return texts.select("*", computed_once(cells=cells_of(F.col("line_text")))).selectExpr(
             *LINE_ID,
             "line_text",
             "size(cells) - size(header_cells) AS surplus_cells",

@@ -1,6 +1,6 @@
 """CSV exports as rows of file_name, line_no and line_bytes: one row per line, still undecoded."""
 
-from collections.abc import Sequence
+import re
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from cargoloom.operators.skew import Lookup
 from cargoloom.session import cut_lineage
 
+_LINE_FIELDS = "file_name string, line_no bigint, line_bytes binary"
+_GLOB_CHARACTER = re.compile(r"[][*?{}\\]")
+
 
 class ExportSource(Protocol):
     def file_names(self) -> DataFrame:
         """One row per file_name that has arrived by now."""
 
-    def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        """All lines of the named files, or of all files."""
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """All lines of the files in a stored table of distinct names, or of all files."""
 
 
 @dataclass(frozen=True)
@@ -29,9 +32,11 @@ class ExportLinesTable:
     def file_names(self) -> DataFrame:
         return self.lines().select("file_name").distinct()
 
-    def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        lines = self.spark.read.schema("file_name string, line_no bigint, line_bytes binary").parquet(self.path)
-        return _of_files(lines, file_names)
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        lines = self.spark.read.schema(_LINE_FIELDS).parquet(self.path)
+        if files is None:
+            return lines
+        return Lookup(files, ["file_name"], is_stored=True).join(lines, spread_by=["line_no"], how="left_semi")
 
 
 @dataclass(frozen=True)
@@ -42,19 +47,23 @@ class CsvFolder:
     path: str
 
     def file_names(self) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(self.path).where("length > 0")
-        return files.select("_metadata.file_name")
+        return self._listing().select("file_name")
 
-    def lines(self, file_names: Sequence[str] | None = None) -> DataFrame:
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
         """Large files are read in parallel blocks; a line's number counts on from the blocks before it.
 
         The text source hands over bytes without decoding them. The positions are fixed by a
-        checkpoint because two scans need not cut the files alike.
+        checkpoint because two scans need not cut the files alike. Only the wanted files are opened;
+        their paths are fewer than those that Spark holds in any case while it lists the folder.
         """
-        text = self.spark.read.text(self.path).select(
+        wanted = self._listing() if files is None else self._listing().join(files, "file_name", "left_semi")
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in wanted.collect()]
+        if not paths:
+            return self.spark.read.schema(_LINE_FIELDS).parquet()
+        text = self.spark.read.text(paths).select(
             "_metadata.file_name", "_metadata.file_block_start", F.col("value").cast("binary").alias("line_bytes")
         )
-        lines = cut_lineage(_of_files(text, file_names).withColumn("position", F.monotonically_increasing_id()))
+        lines = cut_lineage(text.withColumn("position", F.monotonically_increasing_id()))
         block = ["file_name", "file_block_start"]
         lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
         shifts = (
@@ -65,6 +74,6 @@ class CsvFolder:
         numbered = Lookup(shifts, block).join(lines, spread_by=["position"])
         return numbered.select("file_name", F.expr("position + shift AS line_no"), "line_bytes")
 
-
-def _of_files(lines: DataFrame, file_names: Sequence[str] | None) -> DataFrame:
-    return lines if file_names is None else lines.where(F.col("file_name").isin(list(file_names)))
+    def _listing(self) -> DataFrame:
+        files = self.spark.read.format("binaryFile").load(self.path).where("length > 0")
+        return files.select("_metadata.file_name", "path")

@@ -1,8 +1,8 @@
 """Publishing CSV exports as shipment events, in a way that can stop at any point and resume.
 
-Files go out in waves. A wave's file names are saved before anything is sent, and every message
-names its file and line in its headers. After a stop, the unfinished wave is taken up again and
-only those of its lines are sent that the topic does not hold yet.
+All waiting files go out as one wave. Their names are saved as a table before anything is sent, and
+every message names its file and line in its headers. After a stop, the unfinished wave is taken up
+again and only those of its lines are sent that the topic does not hold yet.
 """
 
 import logging
@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 
 PUBLISHED_FILES = "published_files"
 REJECTED_LINES = "rejected_lines"
-FILES_PER_WAVE = 10_000
 
+_WAVE = "_wave_files"
 # How far the clocks that stamp messages may lag behind the one that stamps waves.
 _CLOCK_MARGIN_US = HOUR_US
 
@@ -63,26 +63,22 @@ class Publisher:
         self._warehouse = warehouse
         self._progress = Progress(warehouse, "publish")
 
-    def publish_all(self, files_per_wave: int = FILES_PER_WAVE) -> ReplayCounts:
-        """Publish every file that is not published yet, including those that arrive between waves."""
-        counts, may_have_more = ReplayCounts(), True
-        while may_have_more:
-            is_resumed = self._progress.unfinished is not None
-            wave = self.publish_wave(files_per_wave)
-            counts += wave
-            may_have_more = is_resumed or wave.files == files_per_wave
+    def publish_all(self) -> ReplayCounts:
+        """Finish the wave that broke off, if any, and then publish all files that are waiting now."""
+        counts = self.publish_wave() if self._progress.unfinished else ReplayCounts()
+        counts += self.publish_wave()
         log.info("%d files: %d lines, %d sent, %d in error", counts.files, counts.total, counts.sent, counts.errors)
         return counts
 
-    def publish_wave(self, most_files: int) -> ReplayCounts:
-        """Finish the wave that broke off or, if none did, publish the first waiting files by name."""
+    def publish_wave(self, most_files: int | None = None) -> ReplayCounts:
+        """Finish the wave that broke off or, if none did, publish the waiting files, or the first of them by name."""
         is_resumed = self._progress.unfinished is not None
-        file_names = self._progress.notes["files"] if is_resumed else self._waiting_files(most_files)
-        if self._progress.finished and not file_names:
+        files = self._warehouse.read(_WAVE) if is_resumed else self._warehouse.replace(_WAVE, self._waiting(most_files))
+        if self._progress.finished and not is_resumed and files.isEmpty():
             return ReplayCounts()
         self._topic.ensure_exists()
-        stamp = self._progress.begin(files=file_names)
-        exports = Exports(self._source.lines(file_names))
+        stamp = self._progress.begin()
+        exports = Exports(self._source.lines(files))
         lines = exports.events().select(*LINE_ID, "reason", "field_name", "line_text", events.encode_event())
         with cached(lines):
             books = {PUBLISHED_FILES: exports.files, REJECTED_LINES: rejected_events(lines)}
@@ -91,8 +87,8 @@ class Publisher:
             if is_resumed:
                 outgoing = outgoing.join(self._sent_lines(stamp - _CLOCK_MARGIN_US), list(LINE_ID), "left_anti")
             self._topic.publish(outgoing.select("raw_value", events.trace_headers(*LINE_ID)))
-        self._progress.finish(files=[])
-        return ReplayCounts(exports.file_count, exports.line_count, errors)
+        self._progress.finish()
+        return ReplayCounts(*exports.files.selectExpr("count(*)", "zeroifnull(sum(data_lines))").first(), errors)
 
     def audit(self) -> DataFrame:
         """Per published file: its data_lines, the messages `sent` that the topic holds of it, and its `errors`."""
@@ -106,11 +102,11 @@ class Publisher:
             .where("file_name IS NOT NULL")
         )
 
-    def _waiting_files(self, most_files: int) -> list[str]:
+    def _waiting(self, most_files: int | None) -> DataFrame:
         waiting = self._source.file_names()
         if self._progress.finished:
             waiting = waiting.join(self._warehouse.read(PUBLISHED_FILES), "file_name", "left_anti")
-        return [row.file_name for row in waiting.orderBy("file_name").take(most_files)]
+        return waiting if most_files is None else waiting.orderBy("file_name").limit(most_files)
 
     def _sent_lines(self, since_us: int | None = None) -> DataFrame:
         messages = self._topic.read(since_us)

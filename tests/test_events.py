@@ -171,3 +171,12 @@ def test_bytes_that_are_no_text_stay_whole_in_quarantine(spark):
     broken = frame(spark, "shipment_topic", messages([b'{"a": "\xff"}']))
     assert values(events.quarantined(events.decode(broken)), "payload_bytes", "raw_value") == [(10, b'{"a": "\xff"}')]
     assert values(events.archived(broken, F.current_timestamp()), "raw_value") == ['{"a": "\ufffd"}']
+
+
+def test_bare_numbers_in_text_fields_keep_their_spelling(spark):
+    tokens = ["12345678.5", "1.10", "0.1234567890123456789012", "-2E+3", "1e999", "NaN", "-Infinity", "7"]
+    payloads = [f'{{"note": "\\" 1,", "order_id": {token} , "order_city": "1.50", "sales": 1.50}}' for token in tokens]
+    rows = [raw_message(offset, text.encode()) for offset, text in enumerate(payloads)]
+    decoded = events.good_events(frame(spark, "shipment_topic", rows))
+    expected = [(offset, token, "1.50", 1.5) for offset, token in enumerate(tokens)]
+    assert values(decoded, "kafka_offset", "order_id", "order_city", "sales") == expected

@@ -1,6 +1,7 @@
 """Reading, loading and publishing CSV exports. The faulty lines are made up for the tests."""
 
 import dataclasses
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from cargoloom.maintenance import orders
 from cargoloom.operators import events
 from cargoloom.operators.exports import Exports, rejected_events
+from cargoloom.plans import drills, exports
 from cargoloom.schemas import ORDER_FIELDS
 from cargoloom.sources.exports import CsvFolder
 from cargoloom.sources.topics import FolderTopic
 from cargoloom.streaming.replay import Publisher, ReplayCounts, warehouse_topic
-from tests.builders import export_file, frame
+from tests.builders import export_file, frame, write_tables
 from tests.compare import values
 
 
@@ -60,6 +62,35 @@ def test_a_line_is_rejected_for_its_first_fault(spark):
     ]
 
 
+def test_an_unclosed_quote_is_no_surplus_cell(spark):
+    lines = lines_of(spark, export_file("a.csv", "Order Id,Sales,Order Item Quantity", 'a,1,"7'))
+    assert values(Exports(lines).events(), "reason", "field_name") == [("not_a_number", "order_item_quantity")]
+
+
+@pytest.mark.parametrize(
+    ("plan", "quarantine"),
+    [
+        (exports.export_rejected_lines, "export_quarantine"),
+        (exports.load_order_exports, "order_exports_rejected"),
+        (exports.upsert_order_exports, "order_lines_rejected"),
+        (exports.replay_exports_to_topic, "rejected_lines"),
+        (exports.exports_to_carrier_report, "rejected_lines"),
+        (drills.replay_resume_after_stop, "rejected_lines"),
+    ],
+)
+def test_a_very_wide_line_is_quarantined_and_stops_no_job(spark, tmp_path, warehouse, plan, quarantine):
+    lines = export_file("a.csv", "Order Item Id,Shipping Mode", "," * 25_000, "1,Same Day")
+    assert plan(spark, write_tables(tmp_path, export_lines=lines, order_lines=[]), warehouse.root.path).count() == 1
+    assert values(warehouse.read(quarantine), "line_no", "reason") == [(2, "surplus_cells")]
+
+
+def test_events_carry_the_true_time_of_publishing(spark):
+    before = datetime.now(timezone.utc).replace(tzinfo=None)
+    times = values(Exports(lines_of(spark, export_file("a.csv", "Order Id", *"1" * 50))).events(), "event_timestamp")
+    [sent] = map(datetime.fromisoformat, set(times))
+    assert before <= sent <= datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def test_loading_sets_overlong_lines_and_repeated_headers_aside(spark, warehouse):
     header = "Order Item Id,Customer Zipcode"
     lines = lines_of(spark, export_file("a.csv", header, "1,007", header, "2,0,0", "x"))
@@ -89,13 +120,13 @@ def test_the_latest_export_wins_and_applying_it_again_changes_nothing(spark, war
 
 def test_files_are_published_once_as_they_arrive(spark, warehouse, inbox):
     source, topic = CsvFolder(spark, str(inbox)), warehouse_topic(warehouse)
-    counts = Publisher(source, topic, warehouse).publish_all(files_per_wave=1)
+    counts = Publisher(source, topic, warehouse).publish_wave(1) + Publisher(source, topic, warehouse).publish_all()
     assert (counts.files, counts.total, counts.sent, counts.errors) == (2, 4, 3, 1)
-    (inbox / "0 sorts first.csv").write_bytes(b"Order Id\n4\n")
+    (inbox / "0 sorts [first] 5%.csv").write_bytes(b"Order Id\n4\n")
     assert Publisher(source, topic, warehouse).publish_all() == ReplayCounts(files=1, total=1)
     assert Publisher(source, topic, warehouse).publish_all() == ReplayCounts()
     assert values(events.good_events(topic.read()), "order_id") == ["1", "1", "3", "4"]
-    assert len(set(values(topic.read(), "raw_value"))) == 4
+    assert len(set(values(topic.read().select(events.origin())))) == 4
     assert len(set(values(topic.read(), "kafka_partition", "kafka_offset"))) == 4
     assert set(values(topic.read(), "topic", "kafka_key")) == {("shipments", None)}
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargoloom.functions import times
-from cargoloom.functions.csv_cells import convert_cell, with_cells
+from cargoloom.functions.csv_cells import cells_of, convert_cell
 from cargoloom.functions.names import match_key
 from cargoloom.functions.numbers import finite, mean_in_cents, percent
 from cargoloom.functions.offsets import distinct_messages, offset_block
@@ -109,14 +109,20 @@ def test_cells_are_those_that_a_csv_writer_was_given(spark):
         text = io.StringIO()
         csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(cells)
         rows.append({"text": text.getvalue().removesuffix("\r\n"), "written": [cell or None for cell in cells]})
-    split = with_cells(spark.createDataFrame(pa.Table.from_pylist(rows)), F.col("text"), width=6)
+    split = spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("cells", cells_of(F.col("text")))
     assert [row for row in records(split) if row["cells"] != row["written"]] == []
 
 
-def test_lines_that_do_not_fit_show_as_one_cell_too_many(spark):
-    expected = {"": 0, ",": 2, "a,b,c": 3, "a,b,c,": 4, "a,b,c,d,e,f": 4, 'a,"never closed': 4}
-    lines = spark.createDataFrame(pa.table({"text": list(expected)}))
-    assert dict(values(with_cells(lines, F.col("text"), width=3).select("text", F.size("cells")))) == expected
+def test_lines_of_any_width_and_with_faulty_quotes_keep_all_their_cells(spark):
+    expected = {
+        "": [],
+        ",": [None, None],
+        "a," * 25_000: ["a"] * 25_000 + [None],
+        'a,"never, closed': ["a", '"never, closed'],
+        '"a"b,c"d,"': ['"a"b', 'c"d', '"'],
+        '"' + '""' * 50_000 + '"': ['"' * 50_000],
+    }
+    assert evaluated(spark, cells_of(F.col("value")), "string", expected) == expected
 
 
 @pytest.mark.parametrize(
@@ -132,9 +138,9 @@ def test_only_plain_decimals_within_range_are_numbers(spark, kind, expected):
 
 
 def test_harmless_differences_of_spelling_give_one_key(spark):
-    spellings = ["São Brél", " SÃO  BRÉL", "Sa\u0303o Bre\u0301l", "SÃ£o BrÃ©l", "sao-brel", "São Brél / see note"]
-    keys = evaluated(spark, match_key(F.col("value")), "string", [*spellings, "Ωρα 2", "?!"])
-    assert keys == {**dict.fromkeys(spellings, "sao brel"), "Ωρα 2": "ωρα 2", "?!": ""}
+    spellings = ["São Brél", " SÃO  BRÉL", "Sa\u0303o Bre\u0301l", "SÃ£o BrÃ©l", "sao-brel"]
+    keys = evaluated(spark, match_key(F.col("value")), "string", [*spellings, "Ωρα 2", "?!", "Orn / Sea"])
+    assert keys == {**dict.fromkeys(spellings, "sao brel"), "Ωρα 2": "ωρα 2", "?!": "", "Orn / Sea": "orn sea"}
 
 
 def test_bitmaps_count_each_offset_once(spark):
