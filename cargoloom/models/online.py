@@ -1,7 +1,8 @@
-"""A late-risk model that can learn batch by batch: naive Bayes per carrier.
+"""A late-risk model that learns period by period: naive Bayes per carrier.
 
-The model is a table of lines and late_lines per carrier and circumstance, so learning is one
-aggregation. The empty circumstance stands for the carrier as such.
+The model is a table with one row per carrier, circumstance and `period`: the lines and late_lines of all
+earlier periods, faded by their age, and the new_lines and new_late_lines of the period itself. The empty
+circumstance stands for the carrier as such. Lines need a column `period`, which counts periods.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,38 +10,61 @@ from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
 from cargoloom.models.delivery import circumstances
+from cargoloom.operators.ranking import top_per_group
 from cargoloom.operators.skew import Lookup
 from cargoloom.schemas import MESSAGE_ID
 
 _KEY = ("carrier", "circumstance")
 _COUNTS = ("lines", "late_lines")
+_NEW_COUNTS = ("new_lines", "new_late_lines")
 # A circumstance's late share starts from its carrier's, as if seen on this many lines.
 _PRIOR_LINES = 10
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
-    """The model that the lines with a sound risk flag give by themselves."""
+def learned(latest: DataFrame | None, lines: DataFrame, fade: float) -> DataFrame:
+    """The model for every period of the lines, going on from the `latest_rows` of an earlier one.
+
+    Counts are multiplied by `fade` from one period to the next. Each key's periods are folded in order,
+    so the arithmetic is the same however the lines were dealt into calls.
+    """
     circumstance = F.explode(F.array(F.lit(""), *_circumstances())).alias("circumstance")
+    rows = lines.select(_carrier(), circumstance, "period", "late_delivery_risk").selectExpr(
+        *_KEY,
+        "period",
+        *[f"0D AS {name}" for name in _COUNTS],
+        "bigint(late_delivery_risk <=> 0 OR late_delivery_risk <=> 1) AS new_lines",
+        "bigint(late_delivery_risk <=> 1) AS new_late_lines",
+    )
+
+    def carry_over(done: Column, row: Column) -> Column:
+        before = F.element_at(done, -1)
+        kept = F.pow(fade, row["period"] - before["period"])
+        for old, new in zip(_COUNTS, _NEW_COUNTS):
+            row = row.withField(old, (before[old] + before[new]) * kept)
+        return F.array_append(done, row)
+
     return (
-        lines.select(_carrier(), circumstance, "late_delivery_risk")
-        .where("late_delivery_risk IN (0, 1) AND circumstance IS NOT NULL")
+        (rows if latest is None else rows.unionByName(latest))
+        .where("circumstance IS NOT NULL")
+        .groupBy(*_KEY, "period")
+        .agg(*m.summed(*_COUNTS, *_NEW_COUNTS))
         .groupBy(*_KEY)
-        .agg(F.expr("double(count(*)) AS lines"), F.expr("double(sum(late_delivery_risk)) AS late_lines"))
+        .agg(F.array_sort(F.collect_list(F.struct("period", *_COUNTS, *_NEW_COUNTS))).alias("rows"))
+        .select(*_KEY, F.inline(F.aggregate(F.slice("rows", 2, F.size("rows")), F.slice("rows", 1, 1), carry_over)))
     )
 
 
-def updated(model: DataFrame, counts: DataFrame, fade: float) -> DataFrame:
-    """The model with its counts multiplied by `fade`, plus new counts."""
-    faded = model.withColumns({name: F.col(name) * fade for name in _COUNTS})
-    return counts.unionByName(faded).groupBy(*_KEY).agg(*m.summed(*_COUNTS))
+def latest_rows(model: DataFrame) -> DataFrame:
+    """All that later lines need of a model."""
+    return top_per_group(model, _KEY, [F.desc("period")], 1).drop("list_rank")
 
 
 def score(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """Add late_probability to lines from the topic.
+    """Add late_probability by the periods before each line's own, and how many of its carrier's lines those weigh.
 
     A line's log-odds are its carrier's, plus how far each of its circumstances departs from them.
     """
-    counts = Lookup(model, _KEY, is_stored=True)
+    counts = Lookup(model.drop(*_NEW_COUNTS), [*_KEY, "period"], is_stored=True)
 
     def with_counts(rows: DataFrame, circumstance: Column) -> DataFrame:
         keyed = rows.drop(*_COUNTS).withColumn("circumstance", circumstance)
@@ -49,14 +73,14 @@ def score(lines: DataFrame, model: DataFrame) -> DataFrame:
     usual = F.col("usual_share")
     scored = (
         with_counts(lines.select("*", _carrier()), F.lit(""))
-        .withColumn("usual_share", F.expr("(late_lines + 1) / (lines + 2)"))
+        .withColumns({"usual_share": F.expr("(late_lines + 1) / (lines + 2)"), "lines_learned": F.col("lines")})
         .withColumn("log_odds", _log_odds(usual))
     )
     share = (F.col("late_lines") + _PRIOR_LINES * usual) / (F.col("lines") + _PRIOR_LINES)
     shifted = F.col("log_odds") + _log_odds(share) - _log_odds(usual)
     for circumstance in _circumstances():
         scored = with_counts(scored, circumstance).withColumn("log_odds", shifted)
-    return scored.selectExpr(*lines.columns, "1 / (1 + exp(-log_odds)) AS late_probability")
+    return scored.selectExpr(*lines.columns, "1 / (1 + exp(-log_odds)) AS late_probability", "lines_learned")
 
 
 def _carrier() -> Column:

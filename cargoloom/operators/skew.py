@@ -14,13 +14,17 @@ _HASH_ENTRY_BYTES = 80
 _HOT_KEY_SHARE = 0.002
 
 
+def has_few_tasks(scanned: DataFrame) -> bool:
+    """Whether the files behind rows fresh from a scan would leave most cores idle."""
+    return scanned.select().rdd.getNumPartitions() < core_count(scanned.sparkSession) / 2
+
+
 def spread(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Rows fresh from a scan, dealt out to more tasks if their files would leave most cores idle.
 
     This pays before parsing or encoding text, which costs far more than a shuffle.
     """
-    has_few_tasks = rows.select().rdd.getNumPartitions() < core_count(rows.sparkSession) / 2
-    return rows.repartition(*by) if has_few_tasks else rows
+    return rows.repartition(*by) if has_few_tasks(rows) else rows
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -55,11 +59,11 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: Sequence[str], is_stored: bool = False):
         self.rows = rows if is_stored else cut_lineage(rows)
         self._key = list(key)
-        self._is_small = fits_broadcast(rows.sparkSession, measured_bytes(self.rows))
+        self.is_broadcast = fits_broadcast(rows.sparkSession, measured_bytes(self.rows))
 
     def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join facts (left) to the lookup. `spread_by` names columns that vary among one key's facts."""
-        if self._is_small:
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self._key, how)
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(frequent_key(facts, self._key, _HOT_KEY_SHARE), partitions).otherwise(1)

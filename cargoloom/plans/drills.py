@@ -5,6 +5,7 @@ Run them before trusting a new cluster or file system with the jobs' exactly-onc
 
 import dataclasses
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -17,9 +18,10 @@ from cargoloom.schemas import MESSAGE_ID
 from cargoloom.session import new_folder
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
+from cargoloom.sources.topics import DUMP_BATCH_LIMIT, FolderTopic
 from cargoloom.streaming.ingest import INGEST, Sinks, start_ingest
 from cargoloom.streaming.progress import Progress
-from cargoloom.streaming.replay import FILES_PER_WAVE, Publisher, warehouse_topic
+from cargoloom.streaming.replay import Publisher, warehouse_topic
 from cargoloom.streaming.runner import Run, finish
 
 _OUTAGE = "Recovery drill: the aggregate table is unavailable."
@@ -30,7 +32,7 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str |
     warehouse, source = Warehouse(spark, out_dir), tables.exports(spark, data_dir)
     topic = warehouse_topic(warehouse)
     half_of_the_files = math.ceil(source.file_names().count() / 2)
-    Publisher(source, topic, warehouse).publish_wave(min(half_of_the_files, FILES_PER_WAVE))
+    Publisher(source, topic, warehouse).publish_wave(half_of_the_files)
     restarted = Publisher(source, topic, warehouse)
     restarted.publish_all()
     return restarted.audit()
@@ -38,22 +40,24 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_restart_from_checkpoint(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fail a batch between detail and aggregates, restart from the checkpoint, and count both per carrier."""
-    run = Run(tables.topic(spark, data_dir).in_order(least_batches=2), Warehouse(spark, out_dir))
+    warehouse = Warehouse(spark, out_dir)
 
     def fail_after_first_batch(detail: DataFrame) -> DataFrame:
-        if Progress(run.warehouse, INGEST).finished:
+        if Progress(warehouse, INGEST).finished:
             raise OSError(_OUTAGE)
         return CARRIER_AGGREGATIONS.build(detail)
 
     unavailable = dataclasses.replace(CARRIER_AGGREGATIONS, build=fail_after_first_batch)
-    try:
-        finish(start_ingest(run, Sinks(tables=[unavailable], raw_events=False)))
-    except StreamingQueryException as failure:
-        if _OUTAGE not in str(failure):
-            raise
-    finish(start_ingest(run, Sinks(tables=[CARRIER_AGGREGATIONS], raw_events=False)))
-
-    return _detail_beside(run.warehouse, CARRIER_AGGREGATIONS.name, "shipping_mode").agg(
+    with _in_several_batches(tables.topic(spark, data_dir)) as topic:
+        run = Run(topic, warehouse)
+        try:
+            finish(start_ingest(run, Sinks(tables=[unavailable], raw_events=False)))
+        except StreamingQueryException as failure:
+            if _OUTAGE not in str(failure):
+                raise
+        finish(start_ingest(run, Sinks(tables=[CARRIER_AGGREGATIONS], raw_events=False)))
+
+    return _detail_beside(warehouse, CARRIER_AGGREGATIONS.name, "shipping_mode").agg(
         F.count("kafka_offset").alias("detail_rows"),
         F.count_distinct(*MESSAGE_ID).alias("distinct_messages"),
         F.sum("shipment_count").alias("aggregated_shipments"),
@@ -67,8 +71,8 @@ def stream_replay_after_lost_checkpoint(spark: SparkSession, data_dir: str, out_
     topic, warehouse = tables.topic(spark, data_dir), Warehouse(spark, out_dir)
     sinks = Sinks(tables=[CATEGORY_AGGREGATIONS], raw_events=False)
     finish(start_ingest(Run(topic, warehouse), sinks))
-    replay = Run(topic.in_order(least_batches=2), warehouse, checkpoints=new_folder(spark, "checkpoints"))
-    finish(start_ingest(replay, sinks))
+    with _in_several_batches(topic) as replayed:
+        finish(start_ingest(Run(replayed, warehouse, checkpoints=new_folder(spark, "checkpoints")), sinks))
 
     return _detail_beside(warehouse, CATEGORY_AGGREGATIONS.name, "category_name").agg(
         F.count("kafka_offset").alias("detail_rows"),
@@ -77,6 +81,11 @@ def stream_replay_after_lost_checkpoint(spark: SparkSession, data_dir: str, out_
     )
 
 
+def _in_several_batches(topic: FolderTopic) -> AbstractContextManager[FolderTopic]:
+    messages = topic.read().select(*MESSAGE_ID).distinct().count()
+    return topic.in_order(most_messages=min(max(math.ceil(messages / 2), 1), DUMP_BATCH_LIMIT))
+
+
 def _detail_beside(warehouse: Warehouse, aggregates: str, key: str) -> GroupedData:
     """The detail's message ids and an aggregate table's rows, stacked and grouped by their common key."""
     detail = warehouse.read("shipments").select(key, *MESSAGE_ID)

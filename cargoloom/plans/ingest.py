@@ -1,11 +1,24 @@
 """The topic into the warehouse: the main job, and its parts on their own."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargoloom.operators import events
+from cargoloom.schemas import MESSAGE_ID, ORIGIN
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.streaming.ingest import Sinks, sink_coverage, start_archive, start_ingest, start_quarantine
+from cargoloom.sources.topics import BATCH_LIMIT
+from cargoloom.streaming.ingest import (
+    Sinks,
+    message_destinations,
+    sink_coverage,
+    start_archive,
+    start_ingest,
+    start_quarantine,
+    work_off_backlog,
+)
 from cargoloom.streaming.runner import Run, finish
 
 
@@ -16,18 +29,30 @@ def stream_ingest_all_sinks(spark: SparkSession, data_dir: str, out_dir: str | N
     return sink_coverage(run.warehouse)
 
 
+def stream_backlog_catch_up(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, planned_batches: int = 40
+) -> DataFrame:
+    """Work off the topic's backlog in bounded batches, and show which batch put each message where."""
+    run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
+    waiting = run.topic.read().select(*MESSAGE_ID).distinct().count()
+    limit = max(BATCH_LIMIT, math.ceil(waiting / planned_batches))
+    work_off_backlog(run, Sinks(tables=(), raw_events=False), limit)
+    batch_limit = F.lit(limit).cast("bigint").alias("batch_limit")
+    return message_destinations(run.warehouse).select(*MESSAGE_ID, "sink", batch_limit, "batch_no")
+
+
 def raw_event_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every message once and untouched, with its position, for audits and reprocessing."""
     run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
     finish(start_archive(run))
-    return run.warehouse.read("raw_events")
+    return run.warehouse.read("raw_events").drop("headers")
 
 
 def decode_shipment_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the topic's good messages into the flat, typed shipment detail."""
     run = Run(tables.topic(spark, data_dir), Warehouse(spark, out_dir))
     finish(start_ingest(run, Sinks(tables=(), raw_events=False)))
-    return run.warehouse.read("shipments").drop("record_id")
+    return run.warehouse.read("shipments").drop("record_id", ORIGIN)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

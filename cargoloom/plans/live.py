@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cargoloom.operators.events import POSITION
-from cargoloom.schemas import MESSAGE_ID
+from cargoloom.schemas import ARRIVAL_ORDER, MESSAGE_ID
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
+from cargoloom.sources.topics import DUMP_BATCH_LIMIT
 from cargoloom.streaming import alerts, consignments, event_time, live_tables, resends
 from cargoloom.streaming.runner import Run, finish
 
@@ -52,29 +53,41 @@ def stream_route_baseline_alerts(spark: SparkSession, data_dir: str, out_dir: st
     return run.warehouse.read(alerts.ROUTE_ALERTS)
 
 
-def stream_delayed_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_delayed_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_limit: int = DUMP_BATCH_LIMIT
+) -> DataFrame:
     """Exactly one alert per delayed shipment, from the first of its late lines to arrive."""
-    run = Run(tables.topic(spark, data_dir).in_order(), Warehouse(spark, out_dir))
-    finish(alerts.start_delay_alerts(run))
-    return run.warehouse.read(alerts.DELAY_ALERTS)
+    warehouse = Warehouse(spark, out_dir)
+    with tables.topic(spark, data_dir).in_order(ARRIVAL_ORDER, batch_limit) as topic:
+        finish(alerts.start_delay_alerts(Run(topic, warehouse)))
+    return warehouse.read(alerts.DELAY_ALERTS)
 
 
-def stream_dedupe_resent_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dedupe_resent_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_limit: int = DUMP_BATCH_LIMIT
+) -> DataFrame:
     """The events that remain when resends within 24 hours are dropped."""
-    run = Run(tables.topic(spark, data_dir).in_order(), Warehouse(spark, out_dir))
-    finish(resends.start_resend_filter(run))
-    return run.warehouse.read(resends.CLEAN_EVENTS).select(*POSITION, "shipment_id", "product_name")
+    warehouse = Warehouse(spark, out_dir)
+    with tables.topic(spark, data_dir).in_order(ARRIVAL_ORDER, batch_limit) as topic:
+        finish(resends.start_resend_filter(Run(topic, warehouse)))
+    return warehouse.read(resends.CLEAN_EVENTS).select(*POSITION, "shipment_id", "product_name")
 
 
-def stream_hourly_closed_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_closed_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_limit: int = DUMP_BATCH_LIMIT
+) -> DataFrame:
     """Each event-time hour's lines and sales, emitted once, after two hours of grace for late events."""
-    run = Run(tables.topic(spark, data_dir).in_order(), Warehouse(spark, out_dir))
-    finish(*event_time.start_closed_hours(run))
-    return run.warehouse.read(event_time.CLOSED_HOURS)
+    warehouse = Warehouse(spark, out_dir)
+    with tables.topic(spark, data_dir).in_order(ARRIVAL_ORDER, batch_limit) as topic:
+        finish(event_time.start_closed_hours(Run(topic, warehouse)))
+    return warehouse.read(event_time.CLOSED_HOURS)
 
 
-def stream_out_of_order_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_out_of_order_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_limit: int = DUMP_BATCH_LIMIT
+) -> DataFrame:
     """Per partition, how far events arrive out of order: the wait that event-time windows need."""
-    run = Run(tables.topic(spark, data_dir).in_order(MESSAGE_ID), Warehouse(spark, out_dir))
-    finish(event_time.start_disorder_audit(run))
-    return event_time.disorder(run.warehouse)
+    warehouse = Warehouse(spark, out_dir)
+    with tables.topic(spark, data_dir).in_order(MESSAGE_ID, batch_limit) as topic:
+        finish(event_time.start_disorder_audit(Run(topic, warehouse)))
+    return event_time.disorder(warehouse)

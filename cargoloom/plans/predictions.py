@@ -11,6 +11,7 @@ from cargoloom.models import city_profiles, delivery, demand, fraud, quality
 from cargoloom.session import scratch_table
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
+from cargoloom.sources.topics import DUMP_BATCH_LIMIT
 from cargoloom.streaming import scoring
 from cargoloom.streaming.runner import Run, finish
 
@@ -89,12 +90,17 @@ def stream_late_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_online_late_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, least_batches: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period_minutes: int = 60,
+    batch_limit: int = DUMP_BATCH_LIMIT,
 ) -> DataFrame:
-    """Score the topic batch by batch with a late-risk model that learns from each batch after scoring it."""
-    run = Run(tables.topic(spark, data_dir).in_order(least_batches=least_batches), Warehouse(spark, out_dir))
-    finish(scoring.start_online_scoring(run))
-    scores = run.warehouse.read(scoring.ONLINE_SCORES)
-    judged = scores.where("batches_learned > 0 AND late_delivery_risk IN (0, 1)").withColumn("is_late", m.is_late())
-    quality.record(run.warehouse, "online_late_risk", quality.ranking_quality(judged, "is_late", "late_probability"))
+    """Score the topic with a late-risk model that learns from each period of arrival after scoring it."""
+    warehouse = Warehouse(spark, out_dir)
+    with tables.topic(spark, data_dir).in_order(most_messages=batch_limit) as topic:
+        finish(scoring.start_online_scoring(Run(topic, warehouse), period_minutes=period_minutes))
+    scores = warehouse.read(scoring.ONLINE_SCORES)
+    judged = scores.where("lines_learned > 0 AND late_delivery_risk IN (0, 1)").withColumn("is_late", m.is_late())
+    quality.record(warehouse, "online_late_risk", quality.ranking_quality(judged, "is_late", "late_probability"))
     return scores

@@ -2,8 +2,10 @@
 
 import dataclasses
 import math
+import re
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -11,30 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoloom.files import Folder
-from cargoloom.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, ddl
-from cargoloom.session import core_count, new_folder
+from cargoloom.operators.deliveries import without_repeats
+from cargoloom.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS_WITH_HEADERS, MESSAGE_ID, ddl
+from cargoloom.session import core_count, working_folder
 
 DEFAULT_TOPIC = "shipments"
-
-_FIELDS_WITH_HEADERS = {**MESSAGE_FIELDS, "headers": "array<struct<key: string, value: binary>>"}
-# Compressed bytes of messages that one task gets at least, and one core per micro-batch at most.
-_LEAST_TASK_BYTES = 256 * 1024
+# The most messages in a micro-batch, unless a job is told otherwise: of a live topic, and of an ordered dump.
+BATCH_LIMIT = 1_000
+DUMP_BATCH_LIMIT = 50_000_000
+
+_MESSAGES_PER_FILE = 250_000
+# Spark names a file after its task and its place among that task's files.
+_FILE_NUMBERS = re.compile(r"part-(\d+)-.*c(\d+)\.")
+# Compressed bytes of messages that one core gets per micro-batch of a folder.
 _BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
 # monotonically_increasing_id numbers the rows of a task in this many low bits.
 _ROW_BITS = 33
-_ALL_FILES = 2**31 - 1
 
 
 class Topic(Protocol):
-    """`may_repeat` says whether one micro-batch can hold the same partition and offset twice."""
+    """`may_repeat` says whether one micro-batch can hold the same partition and offset twice.
+
+    `publishes_once` says whether the messages of a task that runs twice appear only once.
+    """
 
     may_repeat: bool
+    publishes_once: bool
 
     def stream(self) -> DataFrame:
-        """All messages from the earliest on, with the columns of MESSAGE_FIELDS."""
+        """All messages from the earliest on, with the columns of MESSAGE_FIELDS_WITH_HEADERS."""
 
     def read(self, since_us: int | None = None) -> DataFrame:
-        """The messages there are now, or those that arrived from a time on, with a further column headers."""
+        """The messages there are now, or those that arrived from a time on."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of raw_value and headers, without keys."""
@@ -42,6 +52,9 @@ class Topic(Protocol):
     def ensure_exists(self) -> None:
         """Make the topic readable even before its first message."""
 
+    def in_batches_of(self, most_messages: int) -> AbstractContextManager["Topic"]:
+        """For a block, the same messages in micro-batches of at most so many, each partition by rising offsets."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -50,21 +63,22 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str = DEFAULT_TOPIC
-    messages_per_batch: int | None = None
+    messages_per_batch: int = BATCH_LIMIT
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     format: str = "kafka"
     may_repeat = False
+    publishes_once = False
 
     def read_options(self) -> dict[str, str]:
         """Offsets lost to retention do not stop a job, and a crowded partition is read by several tasks."""
-        limit = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "minPartitions": str(core_count(self.spark)),
-            **limit,
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
+            "includeHeaders": "true",
             **self.options,
         }
 
@@ -74,13 +88,13 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         records = self.spark.readStream.format(self.format).options(**self.read_options()).load()
-        return from_kafka_records(records).select(*MESSAGE_FIELDS)
+        return from_kafka_records(records)
 
     def read(self, since_us: int | None = None) -> DataFrame:
-        reader = self.spark.read.format(self.format).options(**self.read_options(), includeHeaders=True)
+        reader = self.spark.read.format(self.format).options(**self.read_options())
         if since_us is not None:
             reader = reader.options(startingTimestamp=since_us // 1000, startingOffsetsByTimestampStrategy="latest")
-        return from_kafka_records(reader.load()).select(*_FIELDS_WITH_HEADERS)
+        return from_kafka_records(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Spark's Kafka writer has no transactions, so a task that runs twice sends its messages twice."""
@@ -90,11 +104,14 @@ class KafkaTopic:
     def ensure_exists(self) -> None:
         """Creating topics is left to the brokers and their owner."""
 
+    def in_batches_of(self, most_messages: int) -> AbstractContextManager["KafkaTopic"]:
+        return nullcontext(dataclasses.replace(self, messages_per_batch=most_messages))
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows under the column names that the jobs use."""
     renamed = {name: f"kafka_{name}" for name in ("partition", "offset", "timestamp", "key")}
-    return records.withColumnsRenamed({**renamed, "value": "raw_value"})
+    return records.withColumnsRenamed({**renamed, "value": "raw_value"}).select(*MESSAGE_FIELDS_WITH_HEADERS)
 
 
 @dataclass(frozen=True)
@@ -106,17 +123,19 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
     files_per_batch: int | None = None
     may_repeat: bool = True
+    publishes_once = True
 
     def stream(self) -> DataFrame:
         if self.files_per_batch:
             limit = {"maxFilesPerTrigger": self.files_per_batch}
         else:
             limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * core_count(self.spark)}
-        reader = self.spark.readStream.schema(ddl(MESSAGE_FIELDS)).options(**limit)
+        reader = self.spark.readStream.schema(ddl(MESSAGE_FIELDS_WITH_HEADERS)).options(**limit)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def read(self, since_us: int | None = None) -> DataFrame:
-        messages = self.spark.read.schema(ddl(_FIELDS_WITH_HEADERS)).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(ddl(MESSAGE_FIELDS_WITH_HEADERS))
+        messages = reader.parquet(self.path, recursiveFileLookup=True)
         if since_us is None:
             return messages
         return messages.where(F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(since_us)))
@@ -145,27 +164,27 @@ class FolderTopic:
     def ensure_exists(self) -> None:
         Folder(self.spark, self.path).ensure_exists()
 
-    def in_order(self, order: Sequence[str] = ARRIVAL_ORDER, least_batches: int = 1) -> "FolderTopic":
-        """The same messages as a topic whose micro-batches follow one another in the given order.
+    def in_batches_of(self, most_messages: int) -> AbstractContextManager["FolderTopic"]:
+        return self.in_order(MESSAGE_ID, most_messages)
+
+    @contextmanager
+    def in_order(
+        self, order: Sequence[str] = ARRIVAL_ORDER, most_messages: int = DUMP_BATCH_LIMIT
+    ) -> Iterator["FolderTopic"]:
+        """For a block, each message once, in micro-batches of at most so many that follow the given order.
 
-        A live topic delivers in order by itself, but a dump of one may hold its rows anyhow. Unless
-        it fits into a single micro-batch, it is range-partitioned into the shared folder. A row's
-        place in its file is the last key, so that even copies of one message spread over tasks.
+        A live topic delivers in order by itself, but a dump of one may hold its rows anyhow, so it is
+        sorted into files of even size in the shared folder. These are removed after the block, unless it
+        fails: a restart reads its unfinished batch from them.
         """
-        size, cores = Folder(self.spark, self.path).size(), core_count(self.spark)
-        batches = max(least_batches, math.ceil(size / (_BATCH_BYTES_PER_CORE * cores)))
-        if batches == 1:
-            return dataclasses.replace(self, files_per_batch=_ALL_FILES)
-        files_per_batch = max(1, min(cores, size // batches // _LEAST_TASK_BYTES))
-        copy = Folder(self.spark, new_folder(self.spark, "topic"))
-        (
-            self.read()
-            .select(*MESSAGE_FIELDS, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place"))
-            .repartitionByRange(batches * files_per_batch, *order, "place")
-            .drop("place")
-            .write.parquet(copy.path)
-        )
-        files = sorted(copy.matching("part-*"), key=lambda name: int(name.split("-")[1]))
-        for second, name in enumerate(files, start=int(time.time()) - len(files)):
-            copy.set_modified(name, second)
-        return dataclasses.replace(self, path=copy.path, files_per_batch=files_per_batch)
+        files_per_batch = math.ceil(most_messages / _MESSAGES_PER_FILE)
+        messages = self.read()
+        tasks = max(1, math.ceil(messages.count() / _MESSAGES_PER_FILE))
+        ordered = without_repeats(messages).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        with working_folder(self.spark).until_success("topic") as copy:
+            ordered.write.option("maxRecordsPerFile", most_messages // files_per_batch).parquet(copy.path)
+            # Spark's file source takes files by age and in no other order.
+            files = sorted(copy.matching("part-*"), key=lambda name: [*map(int, _FILE_NUMBERS.match(name).groups())])
+            for second, name in enumerate(files, start=int(time.time()) - len(files)):
+                copy.set_modified(name, second)
+            yield dataclasses.replace(self, path=copy.path, files_per_batch=files_per_batch, may_repeat=False)

@@ -1,20 +1,25 @@
 """Working by the sender's clock: final hourly figures, and an audit of how long they must wait."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.offsets import offset_stretch
-from cargoloom.functions.times import HOUR_US, MINUTE_US, parse_event_time
+from cargoloom.functions.times import HOUR_US, MINUTE_US, parse_event_time, utc_hour
 from cargoloom.operators.events import POSITION, good_events
 from cargoloom.operators.rows import computed_once
-from cargoloom.schemas import MESSAGE_ID, TOPIC_PARTITION
+from cargoloom.schemas import TOPIC_PARTITION
+from cargoloom.session import cached
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.keyed import KeyedTable
-from cargoloom.streaming.runner import MicroBatch, Run, append_messages, append_results, for_new_messages
+from cargoloom.streaming.progress import finished_table
+from cargoloom.streaming.runner import MicroBatch, Run, for_new_messages
 
 CLOSED_HOURS = "closed_hours"
+OPEN_HOURS = "open_hours"
 UNTIMELY_EVENTS = "untimely_events"
 DISORDER = KeyedTable(
     "partition_disorder",
@@ -26,33 +31,37 @@ DISORDER = KeyedTable(
 # How far a sender's clock may run ahead of the topic's before its times are not believed.
 CLOCK_LEAD_MINUTES = 1
 
+_HOUR_SUMS = ("shipment_count", "total_sales")
+
 
-def start_closed_hours(run: Run, lateness_minutes: int = 120) -> list[StreamingQuery]:
+def start_closed_hours(run: Run, lateness_minutes: int = 120) -> StreamingQuery:
     """Append each event-time hour to CLOSED_HOURS once it is final, and what it leaves out to UNTIMELY_EVENTS.
 
-    A message is judged against its own arrival time, not against the watermark, so the verdict
-    does not depend on batch boundaries, and a clock that runs ahead cannot close hours early. With
-    batches in arrival order, the watermark then never passes an hour that can still grow.
+    A message is judged against its own arrival time, so the verdict does not depend on batch boundaries,
+    and a clock that runs ahead cannot close hours early. The only state is the sums of the open hours.
+    With batches in arrival order no hour closes while it can still grow; otherwise a message that finds
+    its hour closed is diverted too.
     """
-    timely = (
-        _judged(run.topic.stream(), lateness_minutes)
-        .where("reason IS NULL")
-        .withWatermark("event_time", f"{lateness_minutes + CLOCK_LEAD_MINUTES} minutes")
-        .select(F.window("event_time", "1 hour"), *MESSAGE_ID, "sales")
-    )
-    if run.topic.may_repeat:
-        # Unlike dropDuplicates, an aggregation merges a flood of copies before the shuffle.
-        timely = timely.groupBy("window", *MESSAGE_ID).agg(F.max("sales").alias("sales"))
-    hours = (
-        timely.groupBy("window")
-        .agg(m.row_count("shipment_count"), m.total_sales())
-        .selectExpr("window.start AS hour_timestamp", "shipment_count", "total_sales")
-    )
+    wait_us = HOUR_US + (lateness_minutes + CLOCK_LEAD_MINUTES) * MINUTE_US
+
+    def is_closed(hour: Column, newest_us: int | None) -> Column:
+        return F.coalesce(F.unix_micros(hour) + wait_us <= F.lit(newest_us), F.lit(False))
 
-    def untimely(messages: DataFrame) -> DataFrame:
-        return _judged(messages, lateness_minutes).where("reason IS NOT NULL")
+    def close_hours(batch: MicroBatch) -> None:
+        hour, newest_us = utc_hour("event_time"), batch.notes.get("newest_event_us")
+        rows = batch.rows.withColumn("reason", F.coalesce("reason", F.when(is_closed(hour, newest_us), "hour_closed")))
+        timely = rows.where("reason IS NULL")
+        newest_us = timely.agg(F.greatest(F.max(F.unix_micros("event_time")), F.lit(newest_us))).first()[0]
+        parts = timely.select(hour, F.lit(1).cast("bigint"), "sales").toDF("hour_timestamp", *_HOUR_SUMS)
+        if batch.previous_stamp:
+            parts = parts.unionByName(batch.kept(OPEN_HOURS))
+        with cached(parts.groupBy("hour_timestamp").agg(*m.summed(*_HOUR_SUMS))) as hours:
+            is_final = is_closed(F.col("hour_timestamp"), newest_us)
+            batch.append_all({CLOSED_HOURS: hours.where(is_final), UNTIMELY_EVENTS: rows.where("reason IS NOT NULL")})
+            batch.keep(OPEN_HOURS, hours.where(~is_final))
+        batch.notes["newest_event_us"] = newest_us
 
-    return [append_results(run, CLOSED_HOURS, hours, "append"), append_messages(run, UNTIMELY_EVENTS, untimely)]
+    return for_new_messages(run, CLOSED_HOURS, close_hours, narrow=partial(_judged, lateness_minutes=lateness_minutes))
 
 
 def start_disorder_audit(run: Run) -> StreamingQuery:
@@ -64,7 +73,7 @@ def start_disorder_audit(run: Run) -> StreamingQuery:
     def merge(batch: MicroBatch) -> None:
         if not batch.follows_offsets:
             raise ValueError("The audit needs each partition's messages in offset order.")
-        earlier = DISORDER.read(batch.warehouse, through=batch.previous_stamp) if batch.previous_stamp else None
+        earlier = batch.warehouse.read(DISORDER.name, batch.previous_stamp) if batch.previous_stamp else None
         changes = (
             _with_lateness(batch.rows, earlier)
             .groupBy(*TOPIC_PARTITION)
@@ -84,7 +93,7 @@ def start_disorder_audit(run: Run) -> StreamingQuery:
 
 def disorder(warehouse: Warehouse) -> DataFrame:
     """Per topic partition: its messages, those without a usable time, those out of order, and the worst lateness."""
-    return DISORDER.read(warehouse).drop("newest_event_us")
+    return finished_table(warehouse, DISORDER.name).drop("newest_event_us")
 
 
 def _judged(messages: DataFrame, lateness_minutes: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.operators import events
-from cargoloom.operators.batch_tables import BATCH_TABLES, SERVING_TABLES, BatchTable, derive_tables, refused_rows
+from cargoloom.operators.batch_tables import BATCH_TABLES, SERVING_TABLES, BatchTable, derive_tables
+from cargoloom.operators.ranking import numbered
+from cargoloom.operators.skew import Lookup
 from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID
 from cargoloom.session import cached, run_together
 from cargoloom.sinks.documents import DOCUMENT_KEYS, DocumentDatabase
 from cargoloom.sinks.relational import ServingDatabase
 from cargoloom.sinks.warehouse import WHOLE, Warehouse
+from cargoloom.sources.topics import BATCH_LIMIT
 from cargoloom.streaming.offsets import ledger_name, with_spans
-from cargoloom.streaming.progress import Progress
-from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
+from cargoloom.streaming.progress import Progress, finished_tables
+from cargoloom.streaming.runner import MicroBatch, Run, append_messages, finish, for_new_messages
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +71,7 @@ def start_ingest(run: Run, sinks: Sinks = Sinks()) -> StreamingQuery:
     def write_batch(batch: MicroBatch) -> None:
         written = _write_messages(batch, sinks)
         if sinks.tables:
+            batch.fold_earlier([name for table in sinks.tables for name in table.stored_names])
             with derive_tables(written["shipments"], sinks.tables) as derived:
                 written |= batch.append_all(derived)
         run_together(batch.warehouse.spark, _database_loads(batch, sinks, written))
@@ -77,6 +81,12 @@ def start_ingest(run: Run, sinks: Sinks = Sinks()) -> StreamingQuery:
     return for_new_messages(run, INGEST, write_batch)
 
 
+def work_off_backlog(run: Run, sinks: Sinks = Sinks(), batch_limit: int = BATCH_LIMIT) -> None:
+    """Ingest all that waits on the topic, from its earliest offsets on, never more than so many messages at once."""
+    with run.topic.in_batches_of(batch_limit) as limited:
+        finish(start_ingest(replace(run, topic=limited, interval=None), sinks))
+
+
 def start_archive(run: Run) -> StreamingQuery:
     """Keep only the raw archive, the table raw_events, for a warehouse that is to be reprocessed later."""
 
@@ -87,13 +97,13 @@ def start_archive(run: Run) -> StreamingQuery:
 
 
 def start_quarantine(run: Run) -> StreamingQuery:
-    """Keep only the bad messages, in the table quarantine. Good ones are dropped before any shuffle."""
+    """Keep only the bad messages, in the table quarantine. Good ones are never cached."""
     return append_messages(run, "quarantine", lambda messages: events.quarantined(events.decode(messages, fields=())))
 
 
 def ingested_tables(warehouse: Warehouse) -> Callable[[str], DataFrame]:
     """A function that reads tables by name, all as of the batch that ingest has last finished by now."""
-    return partial(warehouse.read, through=Progress(warehouse, INGEST).finished)
+    return finished_tables(warehouse, INGEST)
 
 
 def tables_at_rest(warehouse: Warehouse) -> Callable[[str], DataFrame]:
@@ -105,6 +115,17 @@ def tables_at_rest(warehouse: Warehouse) -> Callable[[str], DataFrame]:
     return ingested_tables(warehouse)
 
 
+def message_destinations(warehouse: Warehouse) -> DataFrame:
+    """Each ingested message's id, the `sink` that has it, and as `batch_no` the place of its batch, from 1."""
+    detail, quarantine = (
+        warehouse.spark.read.parquet(warehouse.location(sink)).select(*MESSAGE_ID, F.lit(sink).alias("sink"), "batch")
+        for sink in ("shipments", "quarantine")
+    )
+    messages = detail.union(quarantine).where(F.col("batch") <= Progress(warehouse, INGEST).finished)
+    places = Lookup(numbered(messages.select("batch").distinct(), ["batch"]), ["batch"])
+    return places.join(messages, spread_by=MESSAGE_ID).selectExpr(*MESSAGE_ID, "sink", "bigint(list_rank) AS batch_no")
+
+
 def sink_coverage(warehouse: Warehouse) -> DataFrame:
     """Per sink of a full ingest, the shipments and the sales that it accounts for."""
     read = ingested_tables(warehouse)
@@ -128,7 +149,7 @@ def _write_messages(batch: MicroBatch, sinks: Sinks) -> dict[str, DataFrame]:
         quarantine = events.quarantined(decoded)
         batch.notes["quarantined"] = quarantine.count()
         detail = _with_record_ids(decoded.where("reason IS NULL"), batch).select(
-            "record_id", *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at")
+            "record_id", *MESSAGE_ID, *EVENT_FIELDS, batch.time.alias("inserted_at"), events.origin()
         )
         archive = {"raw_events": events.archived(batch.rows, batch.time)} if sinks.raw_events else {}
         return batch.append_all({"shipments": detail, "quarantine": quarantine, **archive})
@@ -154,7 +175,7 @@ def _database_loads(batch: MicroBatch, sinks: Sinks, written: Mapping[str, DataF
     served = [table for table in SERVING_TABLES if table.name in written]
     if sinks.database and served:
         loads += [partial(sinks.database.load_batch, table, written[table.name], batch.stamp) for table in served]
-        loads.append(partial(batch.append, "refused_rows", refused_rows(written)))
+        loads.append(partial(batch.append, "refused_rows", sinks.database.refused_rows(written)))
     if sinks.documents:
         loads += [partial(sinks.documents.load, name, rows) for name, rows in written.items() if name in DOCUMENT_KEYS]
     return loads

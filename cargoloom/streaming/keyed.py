@@ -3,24 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cargoloom.functions import measures as m
-from cargoloom.operators.skew import Lookup
-from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.runner import MicroBatch
 
-REWRITE_LIMIT = "spark.cargoloom.upsertRewriteLimitBytes"
-_DEFAULT_REWRITE_LIMIT = 256 * 1024 * 1024
-_MOST_PENDING_BATCHES = 64
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows of one key merge by adding up their `summed` columns and keeping the greatest of the `greatest`.
 
-    Both operations ignore order and grouping, so the table does not depend on batch boundaries.
+    Both operations ignore order and grouping. So a batch writes just its own keys and reads nothing,
+    whatever the table's size, and `Warehouse.read` merges what the batches wrote.
     """
 
     name: str
@@ -28,62 +21,11 @@ class KeyedTable:
     summed: Sequence[str] = ()
     greatest: Sequence[str] = ()
 
-    @property
-    def changes_name(self) -> str:
-        """The table that holds the batches which are not merged in yet."""
-        return f"{self.name}_changes"
-
-    def upsert(self, batch: MicroBatch, changes: DataFrame, is_needed: Column | None = None) -> None:
-        """Merge a batch's rows, one per key, into the table. A retry starts from the same earlier version.
-
-        A small table is rewritten each time. For a large one that would cost far more than the
-        batch, so changes are put beside it, where `read` merges them, until they outweigh it. A
-        rewrite leaves out the earlier rows that fail `is_needed`.
-        """
+    def upsert(self, batch: MicroBatch, changes: DataFrame) -> None:
+        """Merge a batch's rows, one per key, into the table. A retry takes the place of its earlier attempt."""
         if not batch.previous_stamp:
-            batch.keep(self.name, changes)
-        elif self._is_rewrite_due(batch.warehouse, batch.previous_stamp):
-            earlier = self._stored(batch.warehouse, *self._parts(batch.warehouse, batch.previous_stamp))
-            if is_needed is not None:
-                earlier = earlier.where(is_needed)
-            batch.keep(self.name, self._merged(changes.unionByName(earlier)))
-        else:
-            batch.warehouse.put_version(batch.stamp, self.changes_name, changes, kept=2 * _MOST_PENDING_BATCHES)
-
-    def read(self, warehouse: Warehouse, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Every key's row: the current one, or the one as of the batch with a given stamp.
-
-        `among` has some of the key columns, and picks the keys to read before anything is merged.
-        """
-        version, pending = self._parts(warehouse, through)
-        rows = self._stored(warehouse, version, pending)
-        if among is not None:
-            rows = Lookup(among.distinct(), among.columns).join(rows, spread_by=self.key)
-        return self._merged(rows) if pending else rows
-
-    def _parts(self, warehouse: Warehouse, through: int | None) -> tuple[int, list[int]]:
-        """The stamps of the newest whole version and of the changes after it."""
-        versions, changes = (
-            [stamp for stamp in warehouse.stamps(table) if through is None or stamp <= through]
-            for table in (self.name, self.changes_name)
-        )
-        if not versions:
-            raise FileNotFoundError(f"{warehouse.path(self.name)} has not been written yet.")
-        return versions[-1], [stamp for stamp in changes if stamp > versions[-1]]
-
-    def _is_rewrite_due(self, warehouse: Warehouse, through: int) -> bool:
-        version, pending = self._parts(warehouse, through)
-        size = warehouse.batch_bytes(self.name, version)
-        return (
-            size <= int(warehouse.spark.conf.get(REWRITE_LIMIT, str(_DEFAULT_REWRITE_LIMIT)))
-            or len(pending) >= _MOST_PENDING_BATCHES
-            or size <= sum(warehouse.batch_bytes(self.changes_name, stamp) for stamp in pending)
-        )
-
-    def _stored(self, warehouse: Warehouse, version: int, pending: list[int]) -> DataFrame:
-        rows = warehouse.read_batches(self.name, [version])
-        return rows.unionByName(warehouse.read_batches(self.changes_name, pending)) if pending else rows
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        greatest = [F.max(name).alias(name) for name in self.greatest]
-        return rows.groupBy(*self.key).agg(*m.summed(*self.summed), *greatest)
+            sums = [f"sum({name}) AS {name}" for name in self.summed]
+            maxima = [f"max({name}) AS {name}" for name in self.greatest]
+            batch.warehouse.declare_key(self.name, self.key, sums + maxima)
+        batch.fold_earlier([self.name])
+        batch.append(self.name, changes)

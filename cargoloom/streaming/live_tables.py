@@ -16,6 +16,7 @@ from cargoloom.operators.reports import CHART_CATEGORIES
 from cargoloom.schemas import ARRIVAL_ORDER
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.keyed import KeyedTable
+from cargoloom.streaming.progress import Progress, finished_table
 from cargoloom.streaming.runner import MicroBatch, Run, for_new_events
 
 CITY_TOTALS = KeyedTable(
@@ -57,7 +58,7 @@ def start_city_totals(run: Run) -> StreamingQuery:
 
 def city_totals(warehouse: Warehouse) -> DataFrame:
     """Each customer city's lines, delayed lines, sales, mean shipping days and latest arrival."""
-    return CITY_TOTALS.read(warehouse).select(
+    return finished_table(warehouse, CITY_TOTALS.name).select(
         *CITY_TOTALS.key,
         "total_shipments",
         "delayed",
@@ -84,7 +85,7 @@ def start_current_status(run: Run) -> StreamingQuery:
 def current_status(warehouse: Warehouse) -> DataFrame:
     """Each shipment's latest known status, and how many of its events were seen."""
     latest = [f"latest.{name}" for name in ("event_time", *_STATUS_FIELDS)]
-    return CURRENT_STATUS.read(warehouse).select("shipment_id", *latest, "events_seen")
+    return finished_table(warehouse, CURRENT_STATUS.name).select("shipment_id", *latest, "events_seen")
 
 
 def start_carrier_health(run: Run, window_hours: int = 6) -> StreamingQuery:
@@ -109,7 +110,8 @@ def start_carrier_health(run: Run, window_hours: int = 6) -> StreamingQuery:
 
 def carrier_health(warehouse: Warehouse) -> DataFrame:
     """Per window and carrier: lines, delayed lines, the on-time rate and its badge."""
-    rates = CARRIER_HEALTH.read(warehouse).withColumn("on_time_rate", percent("punctual", "total_shipments"))
+    counts = finished_table(warehouse, CARRIER_HEALTH.name)
+    rates = counts.withColumn("on_time_rate", percent("punctual", "total_shipments"))
     return rates.select(*CARRIER_HEALTH.key, "total_shipments", "delayed", "on_time_rate", m.carrier_badge())
 
 
@@ -123,12 +125,13 @@ def start_category_leaderboard(run: Run, limit: int = CHART_CATEGORIES) -> Strea
         sales = batch.rows.where("category_name IS NOT NULL")
         days = sales.groupBy(utc_date("kafka_timestamp").alias("arrival_day"), "category_name")
         DAILY_CATEGORIES.upsert(batch, days.agg(m.row_count("total_shipments"), m.total_sales()))
-        board = top_per_group(DAILY_CATEGORIES.read(batch.warehouse), ["arrival_day"], by_sales("category_name"), limit)
+        totals = batch.warehouse.read(DAILY_CATEGORIES.name)
+        board = top_per_group(totals, ["arrival_day"], by_sales("category_name"), limit)
         batch.keep(LEADERBOARD, board.select("arrival_day", "list_rank", "category_name", *DAILY_CATEGORIES.summed))
 
     return for_new_events(run, LEADERBOARD, ("category_name", "sales"), merge)
 
 
 def category_leaderboard(warehouse: Warehouse) -> DataFrame:
-    """The leaderboard as last written."""
-    return warehouse.read_batches(LEADERBOARD, warehouse.stamps(LEADERBOARD)[-1:])
+    """The leaderboard as of the last finished batch."""
+    return warehouse.read_batches(LEADERBOARD, [Progress(warehouse, LEADERBOARD).finished])

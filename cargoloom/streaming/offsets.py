@@ -13,12 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.functions.offsets import BLOCK_SHIFT, offset_bit, offset_block
-from cargoloom.operators.skew import Lookup
+from cargoloom.functions.offsets import BLOCK_SHIFT, offset_block
+from cargoloom.operators.deliveries import BLOCK, is_in_bitmap
 from cargoloom.schemas import TOPIC_PARTITION
 
-_BLOCK = [*TOPIC_PARTITION, "offset_block"]
-
 
 class Span(NamedTuple):
     """What a batch holds of one topic partition: offsets from first to last, rows, and arrival times."""
@@ -75,38 +73,23 @@ def ledger_name(job: str) -> str:
     return f"_offsets/{job}"
 
 
-def bitmaps(rows: DataFrame) -> DataFrame:
-    """The rows' offsets as the ledger keeps them."""
-    return rows.groupBy(*TOPIC_PARTITION, offset_block()).agg(F.bit_or(offset_bit()).alias("offset_bits"))
-
-
 def without_consumed(rows: DataFrame, doubtful: Sequence[Span], ledger: DataFrame) -> DataFrame:
     """The rows that the ledger lacks. Just the doubtful spans are joined, and a block meets 64 rows at most."""
     consumed = (
-        with_spans(ledger, doubtful)
+        with_spans(ledger.where(F.col("offset_block") >= min(span.first for span in doubtful) >> BLOCK_SHIFT), doubtful)
         .where(f"offset_block BETWEEN shiftright(span.first, {BLOCK_SHIFT}) AND shiftright(span.last, {BLOCK_SHIFT})")
-        .groupBy(*_BLOCK)
+        .groupBy(*BLOCK)
         .agg(F.bit_or("offset_bits").alias("offset_bits"))
     )
     marked, is_doubtful = with_spans(rows, doubtful), F.expr("coalesce(kafka_offset <= span.last, false)")
     stragglers = (
         marked.where(is_doubtful)
         .select("*", offset_block())
-        .join(consumed.hint("merge"), _BLOCK, "left")
-        .where(~_is_in_bitmap())
+        .join(consumed.hint("merge"), BLOCK, "left")
+        .where(~is_in_bitmap())
     )
     return marked.where(~is_doubtful).select(*rows.columns).union(stragglers.select(*rows.columns))
 
 
-def among(rows: DataFrame, message_ids: DataFrame) -> DataFrame:
-    """The rows with one of the ids. As bitmaps these mostly fit a broadcast, which spares the rows a shuffle."""
-    joined = Lookup(bitmaps(message_ids), _BLOCK).join(rows.select("*", offset_block()), spread_by=["kafka_offset"])
-    return joined.where(_is_in_bitmap()).select(*rows.columns)
-
-
-def _is_in_bitmap() -> Column:
-    return F.zeroifnull("offset_bits").bitwiseAND(offset_bit()) != 0
-
-
 def _partition() -> Column:
     return F.concat_ws(":", *TOPIC_PARTITION)

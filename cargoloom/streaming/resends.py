@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoloom.functions.times import HOUR_SECONDS, HOUR_US, period_number
+from cargoloom.operators.deliveries import among
 from cargoloom.operators.events import fingerprint
+from cargoloom.operators.skew import Lookup
 from cargoloom.schemas import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGE_ID
 from cargoloom.session import cached
-from cargoloom.streaming import offsets
-from cargoloom.streaming.keyed import KeyedTable
 from cargoloom.streaming.runner import MicroBatch, Run, for_new_events
 
 log = logging.getLogger(__name__)
 
 CLEAN_EVENTS = "clean_events"
-SIGHTINGS = KeyedTable("event_sightings", key=("fingerprint", "period"), greatest=("last_us",))
+SIGHTINGS = "event_sightings"
 
 
 def start_resend_filter(run: Run, horizon_hours: int = 24) -> StreamingQuery:
@@ -32,12 +32,13 @@ def start_resend_filter(run: Run, horizon_hours: int = 24) -> StreamingQuery:
 
     def append_kept(batch: MicroBatch) -> None:
         with cached(_sightings(batch.rows, horizon_hours)) as sightings:
-            is_recent = F.col("last_us") + horizon_us >= F.lit(batch.clock_us)
-            SIGHTINGS.upsert(batch, sightings.drop("first"), is_needed=is_recent)
+            batch.fold_earlier([SIGHTINGS], is_needed=F.col("last_us") + horizon_us >= F.lit(batch.previous_clock_us))
+            batch.append(SIGHTINGS, sightings.drop("first"))
             if batch.previous_stamp:
-                earlier = SIGHTINGS.read(batch.warehouse, batch.previous_stamp, among=sightings.select("fingerprint"))
+                wanted = Lookup(sightings.select("fingerprint").distinct(), ["fingerprint"])
+                earlier = wanted.join(batch.warehouse.read(SIGHTINGS, batch.previous_stamp), spread_by=["last_us"])
                 sightings = sightings.unionByName(earlier, allowMissingColumns=True)
-            kept = offsets.among(batch.rows, _after_silence(sightings, horizon_us))
+            kept = among(batch.rows, _after_silence(sightings, horizon_us))
             dropped = batch.row_count - batch.append(CLEAN_EVENTS, kept).count()
         batch.notes["dropped"] = batch.notes.get("dropped", 0) + dropped
         log.info("Dropped %d of %d events as resends", dropped, batch.row_count)
@@ -59,7 +60,7 @@ def _sightings(lines: DataFrame, horizon_hours: int) -> DataFrame:
 
 def _after_silence(sightings: DataFrame, horizon_us: int) -> DataFrame:
     """The ids of the `first` messages that follow more than a horizon without an alike one."""
-    in_order = Window.partitionBy("fingerprint").orderBy("period", F.asc_nulls_first("first"))
+    in_order = Window.partitionBy("fingerprint").orderBy("period", F.asc_nulls_first("first"), "last_us")
     return (
         sightings.withColumn("silence_us", F.unix_micros("first.kafka_timestamp") - F.lag("last_us").over(in_order))
         .where(f"first IS NOT NULL AND (silence_us IS NULL OR silence_us > {horizon_us})")

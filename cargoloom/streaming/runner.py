@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cargoloom.operators.deliveries import bitmaps, without_repeats
 from cargoloom.operators.events import POSITION, good_events
-from cargoloom.operators.skew import spread
+from cargoloom.operators.skew import has_few_tasks
 from cargoloom.schemas import MESSAGE_ID
-from cargoloom.session import cached, core_count, default_settings, run_together
+from cargoloom.session import cached, core_count, default_settings, is_single_process, run_together
 from cargoloom.sinks.warehouse import Tables, Warehouse
 from cargoloom.sources.topics import Topic
 from cargoloom.streaming import offsets
@@ -29,6 +30,11 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Every so many batches, a job looks whether the folders of its tables are worth merging.
+FOLD_INTERVAL = 16
+
+# A checkpoint fixes the number of partitions for good, and a cluster may start with few of its executors.
+_LEAST_CLUSTER_PARTITIONS = 200
 # State goes to disk rather than the heap, and only its changes are copied to the checkpoint.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,7 +62,8 @@ class Run:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.checkpoints or self.warehouse.path('_checkpoints')}/{job}"
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        partitions = {"spark.sql.shuffle.partitions": str(2 * core_count(rows.sparkSession))}
+        least = 0 if is_single_process(rows.sparkSession) else _LEAST_CLUSTER_PARTITIONS
+        partitions = {"spark.sql.shuffle.partitions": str(max(least, 2 * core_count(rows.sparkSession)))}
         with default_settings(rows.sparkSession, {**_STATE_SETTINGS, **partitions}):
             return writer.start(checkpointLocation=checkpoint)
 
@@ -72,6 +79,7 @@ class MicroBatch:
         self.rows = rows
         self.spans = spans
         self.warehouse = warehouse
+        self.number: int = progress.notes.get("batches", 0) + 1
         self.row_count = sum(span.rows for span in spans)
         self.previous_stamp, self.stamp = progress.finished, progress.unfinished
         self.previous_clock_us: int | None = progress.notes.get("clock_us")
@@ -80,6 +88,7 @@ class MicroBatch:
         self._highest_before = progress.notes.get("highest_offsets", {})
         self.notes = {
             **progress.notes,
+            "batches": self.number,
             "rows": self.row_count,
             "clock_us": self.clock_us,
             "highest_offsets": offsets.highest_after(spans, self._highest_before),
@@ -108,6 +117,11 @@ class MicroBatch:
         """Like `append`, for several tables side by side."""
         return self.warehouse.put_batch(self.stamp, tables)
 
+    def fold_earlier(self, tables: Sequence[str], is_needed: Column | None = None) -> None:
+        """Keep tables from gaining a folder per batch for ever; see `Warehouse.fold`. Call it before appending."""
+        if self.number % FOLD_INTERVAL == 0:
+            self.warehouse.fold(tables, self.previous_stamp, is_needed)
+
     def keep(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table's whole content as of this batch, and return it as read back."""
         return self.warehouse.put_version(self.stamp, table, rows)
@@ -120,9 +134,9 @@ class MicroBatch:
 def for_new_messages(
     run: Run, job: str, handle: Callable[[MicroBatch], object], narrow: Transform = lambda messages: messages
 ) -> StreamingQuery:
-    """Start a stream that hands each message, as its position, arrival time and raw_value, to `handle` once.
+    """Start a stream that hands each message, as its position, arrival time, raw_value and headers, to `handle` once.
 
-    `narrow` may drop rows and replace payloads before they are shuffled or cached. A batch without
+    `narrow` may drop rows and replace payloads before they are cached. A batch without
     new messages is skipped, except a job's first, which creates its tables.
     """
     progress, ledger = Progress(run.warehouse, job), offsets.ledger_name(job)
@@ -140,19 +154,20 @@ def for_new_messages(
                 yield rows, offsets.spans_of(rows)
 
     def on_batch(messages: DataFrame, batch_id: int) -> None:
-        delivered = narrow(spread(messages, by=MESSAGE_ID))
-        with unseen(delivered.distinct() if run.topic.may_repeat else delivered) as (rows, spans):
+        once = without_repeats(messages) if run.topic.may_repeat else messages
+        with unseen(narrow(once.repartition(*MESSAGE_ID) if has_few_tasks(messages) else once)) as (rows, spans):
             if progress.finished and not spans:
                 log.info("%s: batch %d has no new messages", job, batch_id)
                 return
             progress.begin()
             batch = MicroBatch(rows, spans, run.warehouse, progress)
-            record_offsets = partial(batch.append, ledger, offsets.bitmaps(rows))
+            batch.fold_earlier([ledger])
+            record_offsets = partial(batch.append, ledger, bitmaps(rows))
             run_together(rows.sparkSession, [partial(handle, batch), record_offsets])
         progress.finish(**batch.notes)
         log.info("%s: batch %d finished with %d messages", job, batch_id, batch.row_count)
 
-    return run.start(job, run.topic.stream().select(*POSITION, "raw_value"), on_batch, "append")
+    return run.start(job, run.topic.stream().select(*POSITION, "raw_value", "headers"), on_batch, "append")
 
 
 def for_new_events(run: Run, job: str, fields: Sequence[str], handle: Callable[[MicroBatch], object]) -> StreamingQuery:

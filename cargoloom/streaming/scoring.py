@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cargoloom.functions.times import HOUR_US
+from cargoloom.functions.times import HOUR_US, MINUTE_US, period_number
 from cargoloom.models import delivery, online
 from cargoloom.operators.events import POSITION, good_events
-from cargoloom.session import run_together
+from cargoloom.session import cut_lineage, run_together
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.streaming.runner import MicroBatch, Run, append_messages, for_new_messages
 
@@ -31,28 +31,27 @@ def start_scoring(run: Run, model_path: str) -> StreamingQuery:
     return append_messages(run, SCORES, lambda messages: score(_model_inputs(messages)).select(*_SCORED))
 
 
-def start_online_scoring(run: Run, half_life_days: float = 30.0) -> StreamingQuery:
-    """Score each batch into ONLINE_SCORES with the model so far, then let the model learn from the batch.
+def start_online_scoring(run: Run, half_life_days: float = 30.0, period_minutes: int = 60) -> StreamingQuery:
+    """Score each event into ONLINE_SCORES by what was learned from the periods of arrival before its own.
 
-    The model is the table ONLINE_MODEL of line counts, kept anew with each batch, so a restart
-    neither forgets nor learns twice. Counts fade with arrival time, which lets the model follow
-    carriers that change. Each score carries batches_learned, the number of batches behind it; with
-    0 the probability is one half.
+    So the scores do not depend on the micro-batches, as long as these follow arrival order; a straggler
+    counts for the current period. The model is the table ONLINE_MODEL, kept anew with each batch, so a
+    restart neither forgets nor learns twice. Counts fade, which lets it follow carriers that change. A
+    score with no lines_learned behind it is one half.
     """
-
-    def score_then_learn(batch: MicroBatch) -> None:
-        counts, known = online.line_counts(batch.rows), batch.kept(ONLINE_MODEL)
-        if known is None:
-            known = counts.limit(0)
-        learned = batch.notes.get("batches_learned", 0)
-        scores = online.score(batch.rows, known).select(*_SCORED, F.lit(learned).alias("batches_learned"))
-        elapsed_us = 0 if batch.previous_clock_us is None else batch.clock_us - batch.previous_clock_us
-        model = online.updated(known, counts, fade=0.5 ** (elapsed_us / (half_life_days * 24 * HOUR_US)))
-        writes = [partial(batch.append, ONLINE_SCORES, scores), partial(batch.keep, ONLINE_MODEL, model)]
-        run_together(batch.warehouse.spark, writes)
-        batch.notes["batches_learned"] = learned + 1
-
-    return for_new_messages(run, ONLINE_SCORES, score_then_learn, narrow=_model_inputs)
+    period_us = period_minutes * MINUTE_US
+    fade = 0.5 ** (period_us / (half_life_days * 24 * HOUR_US))
+
+    def score_and_learn(batch: MicroBatch) -> None:
+        current = None if batch.previous_clock_us is None else batch.previous_clock_us // period_us
+        period = F.greatest(period_number("kafka_timestamp", period_minutes * 60), F.lit(current))
+        lines = batch.rows.withColumn("period", period)
+        model = cut_lineage(online.learned(batch.kept(ONLINE_MODEL), lines, fade))
+        scores = online.score(lines, model).select(*_SCORED, "lines_learned")
+        keep_model = partial(batch.keep, ONLINE_MODEL, online.latest_rows(model))
+        run_together(batch.warehouse.spark, [partial(batch.append, ONLINE_SCORES, scores), keep_model])
+
+    return for_new_messages(run, ONLINE_SCORES, score_and_learn, narrow=_model_inputs)
 
 
 def _model_inputs(messages: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def writes(spark, tmp_path):
 
 @pytest.fixture
 def kafka(spark, writes) -> KafkaTopic:
-    return KafkaTopic(spark, "broker.invalid:9092", messages_per_batch=1000, format="stand_in")
+    return KafkaTopic(spark, "broker.invalid:9092", format="stand_in")
 
 
 def test_kafka_is_read_from_the_start_in_limited_batches_past_lost_offsets(kafka):
@@ -95,6 +95,8 @@ def test_kafka_is_read_from_the_start_in_limited_batches_past_lost_offsets(kafka
         "maxOffsetsPerTrigger": "1000",
     }
     assert expected.items() <= kafka.read_options().items()
+    with kafka.in_batches_of(7) as limited:
+        assert limited.read_options()["maxOffsetsPerTrigger"] == "7"
 
 
 def test_kafka_records_become_stored_shipments(kafka, warehouse):

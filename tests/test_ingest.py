@@ -2,6 +2,7 @@
 
 import dataclasses
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,13 +10,17 @@ from pyspark.errors import StreamingQueryException
 from cargoloom.maintenance.backfill import backfill, import_history
 from cargoloom.operators import batch_tables as t
 from cargoloom.operators import reports
+from cargoloom.plans.ingest import stream_backlog_catch_up
+from cargoloom.schemas import MESSAGE_ID
 from cargoloom.sinks.warehouse import Warehouse
+from cargoloom.sources import tables
 from cargoloom.sources.topics import FolderTopic
-from cargoloom.streaming.ingest import Sinks, ingested_tables, start_archive, start_ingest
+from cargoloom.streaming.ingest import INGEST, Sinks, ingested_tables, start_archive, start_ingest
+from cargoloom.streaming.offsets import ledger_name
 from cargoloom.streaming.runner import Run, finish, for_new_messages
 from tests.awkward import awkward_tables
 from tests.builders import at, deliver, message, raw_message, shipments, write_tables
-from tests.compare import assert_same_rows, records, values
+from tests.compare import assert_same_rows, query, records, values
 
 CARRIERS = Sinks(tables=[t.CARRIER_PERFORMANCE], raw_events=False)
 
@@ -128,7 +133,7 @@ def test_ingest_continues_an_imported_history(spark, run):
 def test_the_archive_can_be_ingested_like_a_topic(spark, run):
     deliver(run.topic, *lines(1, 2, 2))
     finish(start_archive(run))
-    reprocessing = Run(FolderTopic(spark, run.warehouse.path("raw_events")), Warehouse(spark))
+    reprocessing = Run(FolderTopic(spark, run.warehouse.location("raw_events")), Warehouse(spark))
     finish(start_ingest(reprocessing, CARRIERS))
     assert_stored(reprocessing.warehouse, [1, 2])
 
@@ -149,10 +154,33 @@ def test_the_database_gets_each_batch_once_and_its_refusals_are_kept(run, databa
     assert values(run.warehouse.read("refused_rows"), "violation") == ["null_key:carrier_name", "too_long:carrier_name"]
 
 
-def test_a_dump_in_any_row_order_is_streamed_in_arrival_order(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("messages_per_file", [1000, 15])
+def test_a_shuffled_dump_is_streamed_in_arrival_order(spark, warehouse, tmp_path, monkeypatch, messages_per_file):
+    monkeypatch.setattr("cargoloom.sources.topics._MESSAGES_PER_FILE", messages_per_file)
     messages = [message(offset, at(minutes=offset * 37 % 100)) for offset in range(100)]
-    dump = FolderTopic(spark, write_tables(tmp_path / "dump", shipment_topic=messages))
+    dump = FolderTopic(spark, write_tables(tmp_path / "dump", shipment_topic=messages + messages[:9]))
     batches = []
-    finish(for_new_messages(Run(dump.in_order(least_batches=3), warehouse), "job", batches.append))
-    assert [batch.follows_arrivals for batch in batches] == [True] * 3
-    assert sum(batch.row_count for batch in batches) == 100
+    with dump.in_order(most_messages=40) as ordered:
+        finish(for_new_messages(Run(ordered, warehouse), "job", batches.append))
+    assert all(batch.follows_arrivals and batch.row_count <= 40 for batch in batches)
+    assert sum(batch.row_count for batch in batches) == 100 and len(batches) <= 2 * 3
+    assert not Path(ordered.path).exists()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    placed = values(stream_backlog_catch_up(spark, data_dir))
+    good = {tuple(row[name] for name in MESSAGE_ID) for row in query(data_dir, "{{good_messages}}")}
+    assert [row[:3] for row in placed] == sorted(set(values(tables.topic(spark, data_dir).read(), *MESSAGE_ID)))
+    assert {row[:3] for row in placed if row[3] == "shipments"} == good
+    assert [row[4:] for row in placed] == [(1000, 1 + place // 1000) for place in range(len(placed))]
+
+
+def test_a_long_stream_merges_its_ledger_and_tables_as_it_goes(run, monkeypatch):
+    monkeypatch.setattr("cargoloom.streaming.runner.FOLD_INTERVAL", 2)
+    for offset in range(4):
+        deliver(run.topic, *lines(0, offset))
+    deliver(run.topic, *lines(1, 2))
+    finish(start_ingest(run, CARRIERS))
+    assert_stored(run.warehouse, [0, 1, 2, 3])
+    assert len(run.warehouse.stamps(ledger_name(INGEST))) == len(run.warehouse.stamps("carrier_performance")) == 2

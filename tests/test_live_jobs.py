@@ -1,18 +1,19 @@
 """The streaming jobs with state: neither batch boundaries nor restarts may change their results."""
 
 import dataclasses
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cargoloom.operators.events import POSITION
+from cargoloom.plans import live
 from cargoloom.plans.catalog import sql_definitions
 from cargoloom.schemas import ARRIVAL_ORDER, MESSAGE_ID
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
 from cargoloom.streaming import alerts, consignments, event_time, live_tables, resends
-from cargoloom.streaming.keyed import REWRITE_LIMIT
 from cargoloom.streaming.progress import Progress
 from cargoloom.streaming.runner import Run, finish
 from tests.awkward import awkward_tables
@@ -78,7 +79,7 @@ def streamed_by_arrival(spark, tmp_path_factory) -> Warehouse:
         return [
             consignments.start_consignments(run),
             alerts.start_delay_alerts(run),
-            *event_time.start_closed_hours(run),
+            event_time.start_closed_hours(run),
             resends.start_resend_filter(run),
         ]
 
@@ -101,6 +102,21 @@ def test_disorder_over_batches_in_offset_order(spark, tmp_path, data_dir):
     assert_same_rows(records(event_time.disorder(warehouse)), expected)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        live.stream_delayed_alerts,
+        live.stream_dedupe_resent_events,
+        live.stream_hourly_closed_windows,
+        live.stream_out_of_order_audit,
+    ],
+)
+def test_plans_that_need_order_give_their_result_in_several_batches(spark, warehouse, data_dir, plan):
+    result = plan(spark, data_dir, warehouse.root.path, batch_limit=350)
+    assert_same_rows(records(result), query(data_dir, sql_definitions()[plan.__name__]))
+    assert len(warehouse.root.matching("_checkpoints/*/commits/[0-9]*")) >= 3
+
+
 def test_the_disorder_audit_fails_rather_than_miscount(run):
     deliver(run.topic, message(2))
     deliver(run.topic, message(1))
@@ -121,30 +137,31 @@ def test_an_hour_closes_exactly_at_the_limit_and_untimely_events_are_diverted(ru
         message(4),
         sent(5, closing_time - TICK, arrival=closing_time),
     )
-    finish(*event_time.start_closed_hours(run))
+    finish(event_time.start_closed_hours(run))
     assert values(run.warehouse.read(event_time.CLOSED_HOURS)) == []
     deliver(run.topic, sent(6, closing_time, arrival=closing_time))
-    finish(*event_time.start_closed_hours(run))
+    deliver(run.topic, sent(7, START, arrival=START))
+    finish(event_time.start_closed_hours(run))
     assert values(run.warehouse.read(event_time.CLOSED_HOURS)) == [(START, 1, 1.0)]
     untimely = values(run.warehouse.read(event_time.UNTIMELY_EVENTS), "kafka_offset", "reason")
-    assert untimely == [(2, "late"), (3, "future"), (4, "timeless")]
+    assert untimely == [(2, "late"), (3, "future"), (4, "timeless"), (7, "hour_closed")]
 
 
-def test_each_resend_extends_the_horizon(run):
+def test_each_resend_extends_the_horizon(run, monkeypatch):
+    monkeypatch.setattr("cargoloom.streaming.runner.FOLD_INTERVAL", 2)
     for offset, arrival in enumerate([START, at(days=1), at(days=2), at(days=3) + TICK]):
         deliver(run.topic, message(offset, arrival, shipment_id="1", event_timestamp=arrival.isoformat()))
     finish(resends.start_resend_filter(run))
     assert values(run.warehouse.read(resends.CLEAN_EVENTS), "kafka_offset") == [0, 3]
     assert Progress(run.warehouse, resends.CLEAN_EVENTS).notes["dropped"] == 2
-    assert resends.SIGHTINGS.read(run.warehouse).count() == 1
+    assert run.warehouse.read(resends.SIGHTINGS).count() == 3
 
 
-def test_resends_are_found_in_changes_that_are_not_merged_yet(run, setting, join_strategy):
-    setting(REWRITE_LIMIT, 0)
+def test_resends_are_found_in_changes_that_are_not_merged_yet(run, join_strategy):
     for offset, shipment_id in enumerate("122"):
         deliver(run.topic, message(offset, shipment_id=shipment_id))
     finish(resends.start_resend_filter(run))
-    assert run.warehouse.stamps(resends.SIGHTINGS.changes_name)
+    assert len(run.warehouse.stamps(resends.SIGHTINGS)) == 3
     assert values(run.warehouse.read(resends.CLEAN_EVENTS), "kafka_offset") == [0, 1]
 
 
@@ -166,6 +183,7 @@ def test_a_batch_that_fails_after_its_writes_is_retried_without_effect(run, monk
         for stream in [start(run) for start in jobs]:
             with pytest.raises(StreamingQueryException, match="crashed"):
                 finish(stream)
+    assert values(live_tables.current_status(run.warehouse), "events_seen") == ([1, 2] if is_recorded else [1])
     finish(*[start(run) for start in jobs])
     assert values(live_tables.current_status(run.warehouse), "shipment_id", "events_seen") == [("1", 2), ("2", 1)]
     assert values(run.warehouse.read(alerts.DELAY_ALERTS), "shipment_id", "kafka_offset") == [("1", 1), ("2", 3)]
@@ -179,15 +197,13 @@ def test_alerts_are_not_raised_again_from_a_new_checkpoint(run, tmp_path):
     assert values(run.warehouse.read(alerts.DELAY_ALERTS), "shipment_id") == ["1"]
 
 
-def test_a_large_keyed_table_is_rewritten_only_when_its_changes_outweigh_it(run, setting):
-    setting(REWRITE_LIMIT, 0)
-    batches = [range(1000), range(1), range(3000), range(1)]
-    for number, ids in enumerate(batches):
+def test_a_keyed_table_is_current_after_each_batch_that_writes_only_its_own_keys(spark, run, monkeypatch):
+    monkeypatch.setattr("cargoloom.streaming.runner.FOLD_INTERVAL", 3)
+    reader, name, seen = Warehouse(spark, run.warehouse.root.path), live_tables.CURRENT_STATUS.name, Counter()
+    for number, ids in enumerate([range(1000), range(1), range(3000), range(1)]):
         deliver(run.topic, *[message(number * 10_000 + id_, shipment_id=str(id_)) for id_ in ids])
-    finish(live_tables.start_current_status(run))
-    table = live_tables.CURRENT_STATUS
-    (first, last), pending = run.warehouse.stamps(table.name), run.warehouse.stamps(table.changes_name)
-    assert len(pending) == 2 and first < min(pending) and max(pending) < last
-    for stamp, seen in ((pending[-1], batches[:3]), (last, batches)):
-        expected = {str(id_): sum(id_ in ids for ids in seen) for id_ in range(3000)}
-        assert dict(values(table.read(run.warehouse, through=stamp), "shipment_id", "events_seen")) == expected
+        finish(live_tables.start_current_status(run))
+        seen.update(map(str, ids))
+        assert values(reader.read(name), "shipment_id", "events_seen") == sorted(seen.items())
+        assert reader.read_batches(name, reader.stamps(name)[-1:]).count() == len(ids)
+    assert len(reader.stamps(name)) == 3
