@@ -17,9 +17,6 @@ from cargoloom.operators.skew import Lookup
 
 INPUT_FIELDS = ("shipping_mode", "days_for_shipment_scheduled", "order_country", "order_date")
 
-# Rare long delays cannot be foreseen; beyond this many days past schedule they teach nothing more.
-_LEARNED_DELAY_DAYS = 5
-
 
 def order_day() -> Column:
     """The UTC day of a line's order_date, null if that is unreadable."""
@@ -53,8 +50,7 @@ LATE_RISK = Predictor(
 )
 SHIPPING_DAYS = Predictor(
     output="predicted_days",
-    label=f"""CASE WHEN days_for_shipping_real >= 0
-              THEN least(days_for_shipping_real, bigint(days_for_shipment_scheduled) + {_LEARNED_DELAY_DAYS}) END""",
+    label="CASE WHEN days_for_shipping_real >= 0 THEN days_for_shipping_real END",
     is_probability=False,
     traits=_traits,
 )

@@ -18,7 +18,6 @@ from cargoloom.sinks.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _FEATURE_SLOTS = 2**14
-_ITERATIONS = 25
 # As many imagined rows as this pull each weight towards zero, which quiets rarely seen values.
 _PRIOR_ROWS = 3.0
 
@@ -28,19 +27,23 @@ class Predictor:
     """What is predicted, and from what.
 
     `label` is a SQL expression, boolean for a probability and else a quantity that is never
-    negative; rows where it is null are not learned from. Traits are hashed, which needs no
-    vocabulary and makes null and unseen values no special case.
+    negative; rows where it is null are not learned from. A quantity is fitted with Huber's loss, so
+    that rare extreme values do not drag all predictions along. Traits are hashed, which needs no
+    vocabulary and makes null and unseen values no special case. The optimizer stops once it gains
+    less than `tolerance`, or else, with a warning, after `max_iterations`.
     """
 
     output: str
     label: str
     is_probability: bool
     traits: Callable[[], dict[str, Column]]
+    tolerance: float = 1e-4
+    max_iterations: int = 200
 
     def train(self, rows: DataFrame, warehouse: Warehouse) -> str:
         """Fit a model, save it in a new folder of the warehouse, and return that path.
 
-        Rows that agree in all traits become one weighted row first, so the history is read once and
+        Rows that agree in traits and label become one weighted row first, so the history is read once and
         the optimizer's passes do not grow with it. Without any history the model always says one half.
         """
         examples = cut_lineage(self._weighted_examples(rows))
@@ -49,12 +52,13 @@ class Predictor:
             log.warning("There are no rows to learn %s from.", self.output)
             even_odds = rows.sparkSession.range(2).selectExpr("double(id) AS label", "1L AS weight")
             examples, row_count = examples.unionByName(even_odds, allowMissingColumns=True), 2
-        learner = LogisticRegression(family="binomial") if self.is_probability else LinearRegression()
-        learner.setParams(
-            weightCol="weight", regParam=_PRIOR_ROWS / row_count, standardization=False, maxIter=_ITERATIONS
-        )
+        learner = LogisticRegression(family="binomial") if self.is_probability else LinearRegression(loss="huber")
+        learner.setParams(weightCol="weight", regParam=_PRIOR_ROWS / row_count, standardization=False)
+        model = learner.setTol(self.tolerance).setMaxIter(self.max_iterations).fit(self._hasher().transform(examples))
+        if model.summary.totalIterations >= self.max_iterations:
+            log.warning("The model of %s has not converged after %d iterations.", self.output, self.max_iterations)
         path = warehouse.path(f"models/{self.output}-{uuid.uuid4().hex[:12]}")
-        learner.fit(self._hasher().transform(examples)).save(path)
+        model.save(path)
         return path
 
     def load(self, model_path: str) -> Callable[[DataFrame], DataFrame]:
@@ -74,10 +78,10 @@ class Predictor:
     def _weighted_examples(self, rows: DataFrame) -> DataFrame:
         traits = self._named_traits()
         return (
-            rows.withColumns({**traits, "outcome": F.expr(f"double({self.label})")})
-            .where("outcome IS NOT NULL")
-            .groupBy(*traits, *(["outcome"] if self.is_probability else []))
-            .agg(F.avg("outcome").alias("label"), F.count("*").alias("weight"))
+            rows.withColumns({**traits, "label": F.expr(f"double({self.label})")})
+            .where("label IS NOT NULL")
+            .groupBy(*traits, "label")
+            .agg(F.count("*").alias("weight"))
         )
 
     def _named_traits(self) -> dict[str, Column]:

@@ -9,15 +9,14 @@ from cargoloom.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SCORE_STEPS = 10_000
 
-
-def ranking_quality(scored: DataFrame, outcome: str, score: str) -> DataFrame:
+def ranking_quality(scored: DataFrame, outcome: str, score: str, bins: int = 10_000) -> DataFrame:
     """One row on how well a probability separates a boolean outcome, and how its mean meets the outcome's share.
 
     The area under the ROC curve comes from a histogram of the scores, so the rows are never sorted.
+    Scores in the same one of the `bins` count as tied.
     """
-    steps = scored.groupBy(F.floor(F.col(score) * _SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy(F.floor(F.col(score) * bins).alias("step")).agg(
         F.count_if(outcome).alias("positives"),
         F.count_if(~F.col(outcome)).alias("negatives"),
         F.sum(score).alias("scores"),

@@ -1,5 +1,6 @@
 """Models are judged on held-out rows, and must neither see outcomes nor stumble over odd values."""
 
+import dataclasses
 import math
 import random
 from datetime import date, datetime
@@ -8,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cargoloom.models import city_profiles, demand, quality
+from cargoloom.models import city_profiles, delivery, demand, quality
 from cargoloom.plans import predictions
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
@@ -66,9 +67,9 @@ def test_stream_scores_of_shipments_that_history_lacks(spark, realistic):
     assert area_under_roc(new.late_delivery_risk == 1, new.late_probability) >= 0.75
 
 
-def test_online_scores_once_a_batch_is_learned(spark, realistic):
+def test_online_scores_once_a_period_is_learned(spark, realistic):
     scored = table(predictions.stream_online_late_risk(spark, realistic))
-    later = scored[(scored.batches_learned > 0) & scored.late_delivery_risk.isin([0, 1])]
+    later = scored[(scored.lines_learned > 0) & scored.late_delivery_risk.isin([0, 1])]
     assert area_under_roc(later.late_delivery_risk == 1, later.late_probability) >= 0.75
 
 
@@ -191,8 +192,33 @@ def test_the_online_model_scores_before_it_learns_and_remembers_across_restarts(
     deliver(run.topic, *lines(0, count=8, day=0, risk=1))
     finish(scoring.start_online_scoring(run, half_life_days=1))
     deliver(run.topic, *lines(8, count=2, day=1, risk=0))
-    deliver(run.topic, *lines(10, count=1, day=1, risk=2))
+    deliver(run.topic, *lines(10, count=1, day=1, risk=2), *lines(11, count=1, day=2, risk=1))
     finish(scoring.start_online_scoring(Run(run.topic, Warehouse(spark, run.warehouse.root.path)), half_life_days=1))
-    scores = values(run.warehouse.read(scoring.ONLINE_SCORES), "batches_learned", "late_probability")
-    assert len(scores) == 11
-    assert dict(scores) == pytest.approx({0: 1 / 2, 1: (8 + 1) / (8 + 2), 2: (4 + 1) / (4 + 2 + 2)})
+    scores = values(run.warehouse.read(scoring.ONLINE_SCORES), "kafka_offset", "lines_learned", "late_probability")
+    expected = [(0, 1 / 2)] * 8 + [(4, (4 + 1) / (4 + 2))] * 3 + [(3, (2 + 1) / (3 + 2))]
+    assert [score[1:] for score in scores] == [pytest.approx(score) for score in expected]
+
+
+def test_online_scores_do_not_depend_on_batches_or_files(spark, realistic, tmp_path):
+    tables.topic(spark, realistic).read().repartition(5).write.parquet(str(tmp_path / "shipment_topic.parquet"))
+    at_once = predictions.stream_online_late_risk(spark, realistic)
+    assert values(predictions.stream_online_late_risk(spark, str(tmp_path), batch_limit=1100)) == values(at_once)
+    scores = table(at_once.where("late_delivery_risk IN (0, 1)"))
+    assert (scores.lines_learned == 0).mean() < 0.03
+    assert area_under_roc(scores.late_delivery_risk == 1, scores.late_probability) > 0.75
+
+
+def test_origins_that_always_take_very_long_are_learned(spark, tmp_path):
+    lines = [
+        {"order_country": origin, "days_for_shipping_real": days, "days_for_shipment_scheduled": 4, "order_date": day}
+        for origin, days in (("Pell", 12), ("Quor", 20))
+        for day in ["1/2/2023 0:00"] * 300 + ["10/2/2023 0:00"]
+    ]
+    predicted = predictions.shipping_days_model(spark, write_tables(tmp_path, shipments=stored(lines)))
+    assert dict(values(predicted, "actual_days", "predicted_days")) == pytest.approx({12: 12, 20: 20}, abs=0.5)
+
+
+def test_a_model_that_has_not_converged_says_so(spark, realistic, warehouse, caplog):
+    past, _ = delivery.split_by_order_day(tables.shipments(spark, realistic), predictions.HELD_OUT_FROM)
+    dataclasses.replace(delivery.LATE_RISK, max_iterations=2).train(past, warehouse)
+    assert "has not converged after 2 iterations" in caplog.text
