@@ -1,8 +1,9 @@
 """Merging the spellings of a city, so that city and route figures stop splitting."""
 
+from collections.abc import Callable
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
@@ -11,9 +12,13 @@ from cargoloom.operators import reports
 from cargoloom.operators.skew import Lookup
 from cargoloom.session import cut_lineage
 
-# A name is taken for a typo only of a name that is this many times as frequent, and if it is this long.
+# A name is taken for a variant only of a name that is this many times as frequent.
 TYPO_RARITY = 5
+# A typo has at least so many letters, and more if one is wrong or two are swapped, as between Lyon and Laon.
 LEAST_TYPO_LETTERS = 4
+LEAST_LETTERS_IF_REPLACED = 6
+
+_REGION = ["state", "country"]
 
 
 def resolve_cities(shipments: DataFrame) -> DataFrame:
@@ -22,66 +27,105 @@ def resolve_cities(shipments: DataFrame) -> DataFrame:
     resolution says how the two differ:
 
     - 'canonical': not at all; this is the city's most frequent spelling.
-    - 'respelled': in case, blanks, accents, symbols, encoding or a trailing remark.
-    - 'typo': by one dropped or added letter, from a far more frequent name in the same state.
+    - 'respelled': in case, blanks, accents, symbols or encoding, within the country where the name is most used.
+    - 'typo': by one dropped, added or wrong letter or two swapped ones, from a far more frequent name in its state.
+    - 'remark': by a tail after ' / ', from a far more frequent name in its state.
     - 'placeholder': the name is 'nan' or has no letters, and stands for no city.
     """
     ends = "stack(2, customer_city, customer_state, customer_country, order_city, order_state, order_country)"
     places = cut_lineage(
         shipments.selectExpr(f"{ends} AS (city_name, state, country)")
         .where("city_name IS NOT NULL")
-        .groupBy("city_name", "state", "country")
+        .groupBy("city_name", *_REGION)
         .agg(m.row_count("mentions"))
-        .withColumn("key", match_key(F.col("city_name")))
-        .withColumn("key", F.expr("CASE WHEN key != '' AND city_name != 'nan' THEN key END"))
+        .withColumns({"key": _known("city_name"), "state": _known("state"), "country": _known("country")})
+    )
+    spellings = cut_lineage(_usual_spellings(places))
+    return spellings.join(_variants(places, spellings), "usual_name", "left").selectExpr(
+        "city_name",
+        "coalesce(meant_name, usual_name) AS canonical_city",
+        """CASE WHEN key IS NULL THEN 'placeholder'
+                WHEN meant_name IS NOT NULL THEN variant
+                WHEN city_name = usual_name THEN 'canonical'
+                ELSE 'respelled' END AS resolution""",
+        "mentions",
     )
-    spellings = places.groupBy("key", "city_name").agg(F.sum("mentions").alias("mentions"))
+
+
+def _known(name: str) -> Column:
+    """A place's match key, null for a placeholder."""
+    return F.when(F.col(name) != "nan", F.nullif(match_key(F.col(name)), F.lit("")))
+
+
+def _usual_spellings(places: DataFrame) -> DataFrame:
+    """Each city_name with its key, its mentions, and the usual_name of that key in its own main country.
+
+    Spellings whose country is never given go with the most frequent spelling that has one.
+    """
     is_garbled = repair_encoding(F.col("city_name")) != F.col("city_name")
     preference = F.struct(-F.col("mentions"), is_garbled, F.length("city_name"), "city_name")
-    names = cut_lineage(
-        spellings.where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.sum("mentions").alias("key_mentions"), F.min_by("city_name", preference).alias("usual_name"))
-    )
+    has_country = F.isnotnull("country")
+    main_country = F.min_by("country", F.when(has_country, F.struct(-F.col("mentions"), "country")))
+    likeliest_country = F.min_by("country", F.when(has_country, preference)).over(Window.partitionBy("key"))
+    usual_name = F.min_by("city_name", preference).over(Window.partitionBy("key", "country"))
     return (
-        spellings.join(names, "key", "left")
-        .join(_typos(places, names), "key", "left")
-        .selectExpr(
-            "city_name",
-            "coalesce(meant_name, usual_name) AS canonical_city",
-            """CASE WHEN key IS NULL THEN 'placeholder'
-                    WHEN meant_name IS NOT NULL THEN 'typo'
-                    WHEN city_name = usual_name THEN 'canonical'
-                    ELSE 'respelled' END AS resolution""",
-            "mentions",
-        )
+        places.groupBy("key", "city_name", "country")
+        .agg(*m.summed("mentions"))
+        .groupBy("key", "city_name")
+        .agg(main_country.alias("country"), *m.summed("mentions"))
+        .withColumn("country", F.coalesce("country", likeliest_country))
+        .select("city_name", "key", "mentions", F.when(F.isnotnull("key"), usual_name).alias("usual_name"))
     )
 
 
-def _typos(places: DataFrame, names: DataFrame) -> DataFrame:
-    """The keys that are typos, each with the name that was meant.
+def _variants(places: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The usual names that are a `variant` of another, each with the meant_name.
 
-    No pairs of names are compared. Each name's shortened forms are looked up among the state's
-    names, so the work is linear in the names' letters. A typo is never the target of another.
+    No pairs of names are listed. Names meet within their state if they, or what is left of them without one
+    letter or without a tail, are equal, and each is compared with the most frequent name that it meets there.
+    A variant is never the target of another.
     """
-    region = ["state", "country"]
-    named = places.select("key", *region).distinct().join(names, "key")
-    entry = F.struct("key", "key_mentions", "usual_name")
-    longer = named.select(*region, F.explode(one_letter_short(F.col("key"))).alias("digest"), entry.alias("longer"))
-    shorter = named.select(*region, F.xxhash64("key").alias("digest"), entry.alias("shorter"))
+    names = spellings.dropna().groupBy("usual_name", "key").agg(F.sum("mentions").alias("total"))
+    head = match_key(F.substring_index("usual_name", " / ", 1))
+    forms = F.array_union(one_letter_short(F.col("key")), F.array(F.xxhash64("key"), F.xxhash64(head)))
+    meetings = cut_lineage(
+        places.join(spellings.select("city_name", "usual_name"), "city_name")
+        .select("usual_name", *_REGION)
+        .dropna()
+        .distinct()
+        .join(names, "usual_name")
+        .withColumn("own", F.struct("total", "usual_name", "key", head.alias("head")))
+        .select(*_REGION, "own", F.explode(forms).alias("form"))
+    )
+    most_frequent = meetings.groupBy(*_REGION, "form").agg(F.max("own").alias("meant"))
+    variant = F.when(F.col("own.head") == F.col("meant.key"), "remark").when(_is_typo("own.key", "meant.key"), "typo")
     pairs = cut_lineage(
-        longer.join(shorter.hint("merge"), [*region, "digest"])
-        .selectExpr("stack(2, longer, shorter, shorter, longer) AS (typo, meant)")
-        .where(f"meant.key_mentions >= {TYPO_RARITY} * typo.key_mentions AND length(typo.key) >= {LEAST_TYPO_LETTERS}")
-        .selectExpr("typo.key", "meant.key AS meant_key", "meant.key_mentions", "meant.usual_name")
+        meetings.join(most_frequent.hint("merge"), [*_REGION, "form"])
+        .where(F.col("meant.total") >= TYPO_RARITY * F.col("own.total"))
+        .select("own.usual_name", "meant.total", F.expr("meant.usual_name AS meant_name"), variant.alias("variant"))
+        .dropna()
     )
     return (
-        pairs.join(pairs.selectExpr("key AS meant_key"), "meant_key", "left_anti")
-        .groupBy("key")
-        .agg(F.expr("min_by(usual_name, struct(-key_mentions, usual_name)) AS meant_name"))
+        pairs.join(pairs.selectExpr("usual_name AS meant_name"), "meant_name", "left_anti")
+        .groupBy("usual_name")
+        .agg(F.max(F.struct("total", "meant_name", "variant")).alias("best"))
+        .select("usual_name", "best.meant_name", "best.variant")
     )
 
 
+def _is_typo(key: str, meant: str) -> Column:
+    """Whether one slip of the finger lies between two keys. Names with other numbers are other places."""
+
+    def alike(view: Callable[[str], Column]) -> Column:
+        return view(key) == view(meant)
+
+    edits = F.levenshtein(key, meant, threshold=2)
+    is_swap = (edits == 2) & alike(lambda name: F.array_sort(F.split(name, "")))
+    least_letters = F.when(alike(F.length), LEAST_LETTERS_IF_REPLACED).otherwise(LEAST_TYPO_LETTERS)
+    has_same_digits = alike(lambda name: F.regexp_replace(name, r"\D", ""))
+    return ((edits == 1) | is_swap) & (F.length(key) >= least_letters) & has_same_digits
+
+
 def canonical_routes(shipments: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every route's lines, mean days and sales, between the canonical cities from `resolve_cities`.
 

@@ -14,6 +14,15 @@ def test_spellings_merge_but_different_cities_do_not(spark):
         ("Port Brémal", "North", 1, "Port Brémal", "respelled"),
         ("Port Brmal", "North", 6, "Port Brémal", "typo"),
         ("Port Brémall", "North", 1, "Port Brémal", "typo"),
+        ("Port Brémla", "North", 1, "Port Brémal", "typo"),
+        ("Port Bréxal", "North", 1, "Port Brémal", "typo"),
+        ("Port Brémal / see note", "North", 1, "Port Brémal", "remark"),
+        ("Port Brémal / Lake", "West", 1, "Port Brémal / Lake", "canonical"),
+        ("Furt / Main", "North", 200, "Furt / Main", "canonical"),
+        ("Furt / Oder", "North", 40, "Furt / Oder", "canonical"),
+        ("Sector 11", "North", 30, "Sector 11", "canonical"),
+        ("Sector 12", "North", 1, "Sector 12", "canonical"),
+        ("Oran", "North", 1, "Oran", "canonical"),
         ("Port Brml", "North", 1, "Port Brml", "canonical"),
         ("Port Bémal", "East", 1, "Port Bémal", "canonical"),
         ("Halden", "North", 10, "Halden", "canonical"),
@@ -33,6 +42,13 @@ def test_spellings_merge_but_different_cities_do_not(spark):
     assert values(resolve_cities(shipments(spark, [*lines, {}]))) == expected
 
 
+def test_spellings_of_different_countries_stay_apart(spark):
+    cases = [("San Jose", "Pell", 9), ("San José", "Quor", 3), ("SAN JOSÉ", "QUOR ", 1), ("san jose", "nan", 1)]
+    lines = [{"order_city": name, "order_country": country} for name, country, count in cases for _ in range(count)]
+    resolved = dict(values(resolve_cities(shipments(spark, lines)), "city_name", "canonical_city"))
+    assert resolved == {"San Jose": "San Jose", "San José": "San José", "SAN JOSÉ": "San José", "san jose": "San Jose"}
+
+
 def test_route_figures_stop_splitting(spark, join_strategy):
     fields = ("order_city", "customer_city", "days_for_shipping_real", "sales")
     routes = [("Avel", "Bréa", 1, 1.0), ("Avel", "Bréa", 2, 1.0), ("AVEL", "Brea ", 6, None)]
