@@ -1,13 +1,13 @@
 """The per-batch tables for shipments that are stored already, as the stream would have written them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.operators.batch_tables import BATCH_TABLES, SERVING_TABLES, BatchTable, derive_tables, refused_rows
-from cargoloom.schemas import MESSAGE_FIELDS, MESSAGE_ID, SHIPMENT_FIELDS
+from cargoloom.operators.batch_tables import BATCH_TABLES, SERVING_TABLES, BatchTable, derive_tables
+from cargoloom.schemas import MESSAGE_FIELDS, MESSAGE_ID, ORIGIN, SHIPMENT_FIELDS
 from cargoloom.session import run_together
 from cargoloom.sinks.relational import ServingDatabase
 from cargoloom.sinks.warehouse import Warehouse
@@ -27,20 +27,24 @@ def import_history(warehouse: Warehouse, shipments: DataFrame) -> None:
         raise ValueError(f"{warehouse.path('shipments')} exists already.")
     record_id, *fields = [F.col(name).cast(kind) for name, kind in SHIPMENT_FIELDS.items()]
     unknown_position = [F.lit(None).cast(MESSAGE_FIELDS[name]).alias(name) for name in MESSAGE_ID]
-    backfill(warehouse, warehouse.replace("shipments", shipments.select(record_id, *unknown_position, *fields)))
+    origin = F.col(ORIGIN) if ORIGIN in shipments.columns else F.lit(None).cast("string").alias(ORIGIN)
+    backfill(warehouse, warehouse.replace("shipments", shipments.select(record_id, *unknown_position, *fields, origin)))
 
 
 def fill_database(
-    warehouse: Warehouse, database: ServingDatabase, written: Mapping[str, DataFrame], keep_other_batches: bool = True
+    warehouse: Warehouse,
+    database: ServingDatabase,
+    written: Mapping[str, DataFrame],
+    load: Callable[[ServingDatabase, BatchTable, DataFrame], None] = ServingDatabase.load,
 ) -> DataFrame:
-    """Load the eight serving tables, given by name, into the database; what it cannot take goes to refused_rows.
+    """Load serving tables, given by name, into the database; what it cannot take goes to refused_rows.
 
     Returns, per table_name, the loaded_rows that the database then holds and the rejected_rows.
     """
     database.create_tables()
-    load = database.load if keep_other_batches else database.replace
-    loads = [partial(load, table, written[table.name]) for table in SERVING_TABLES]
-    set_aside = partial(warehouse.replace, "refused_rows", refused_rows(written))
+    served = [table for table in SERVING_TABLES if table.name in written]
+    loads = [partial(load, database, table, written[table.name]) for table in served]
+    set_aside = partial(warehouse.replace, "refused_rows", database.refused_rows(written))
     refused, *_ = run_together(warehouse.spark, [set_aside, *loads])
     counts = [
         F.struct(
@@ -48,6 +52,6 @@ def fill_database(
             F.lit(database.row_count(table.name)).cast("bigint").alias("loaded_rows"),
             F.count_if(F.col("table_name") == table.name).alias("rejected_rows"),
         )
-        for table in SERVING_TABLES
+        for table in served
     ]
     return refused.agg(F.array(*counts).alias("tables")).select(F.inline("tables"))

@@ -4,12 +4,10 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoloom.functions.json_text import row_json
 from cargoloom.operators import figures
 from cargoloom.operators.rows import Sifted
 from cargoloom.session import cached
@@ -65,12 +63,9 @@ class BatchTable:
             raise TypeError(f"{self.name} has the columns {expected}, but the rows have {rows.dtypes}")
         return rows
 
-    def violation(self, check_lengths: bool = False) -> Column:
-        """A row's first broken constraint, such as 'null_key:city_name'; null if it has none."""
+    def violation(self) -> Column:
+        """The first required column that a row lacks, as in 'null_key:city_name'; null if it has them all."""
         checks = [f"WHEN {name} IS NULL THEN 'null_key:{name}'" for name, spec in self.fields.items() if spec.required]
-        if check_lengths:
-            limits = [(name, spec.limit) for name, spec in self.fields.items() if spec.limit]
-            checks += [f"WHEN length({name}) > {limit} THEN 'too_long:{name}'" for name, limit in limits]
         return F.expr(f"CASE {' '.join(checks)} END")
 
 
@@ -273,21 +268,3 @@ def derive_tables(shipments: DataFrame, tables: Sequence[BatchTable]) -> Iterato
             rows, lacks_key = table.conform(built[table.build]), table.violation().isNotNull()
             derived[table.name] = Sifted(rows, lacks_key, table.rejects_name) if table.required_keys else rows
         yield derived
-
-
-def refused_rows(written: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the serving tables and their rejects, given by name, that a relational database would not take.
-
-    Each comes as table_name, violation and row_json.
-    """
-    refused = [
-        written[name].select(
-            F.lit(table.name).alias("table_name"),
-            table.violation(check_lengths=True).alias("violation"),
-            row_json(*table.fields).alias("row_json"),
-        )
-        for table in SERVING_TABLES
-        for name in (table.name, table.rejects_name)
-        if name in written
-    ]
-    return reduce(DataFrame.union, refused).where("violation IS NOT NULL")

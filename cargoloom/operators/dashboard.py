@@ -2,23 +2,27 @@
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoloom.functions.times import utc_text
+from cargoloom.functions import measures as m
+from cargoloom.functions.times import utc_hour, utc_text
 from cargoloom.operators import reports
-from cargoloom.operators.batch_tables import BATCH_TABLES, HOURLY_SHIPMENTS, SHIPMENT_STATS
+from cargoloom.operators.batch_tables import DELAYED_SHIPMENTS
 from cargoloom.operators.ranking import top
 
 PANEL_LINES = 10
 
+_HOUR_LABEL = "yyyy-MM-dd HH"
+_HEAPS = 256
+
 
 def panels(read: Callable[[str], DataFrame]) -> DataFrame:
     """Rows of panel, list_rank, label and metric.
 
-    `read` gives a table by its name. It should show all tables as of one moment, as `tables_of` and
-    ingest's `ingested_tables` do.
+    `read` gives a table by its name. It should show all tables as of one moment, as `ingested_tables` does.
     """
     category_sales = (
         read("category_analytics")
@@ -34,29 +38,59 @@ def panels(read: Callable[[str], DataFrame]) -> DataFrame:
         _panel("carriers", reports.carriers(read("carrier_performance")), "carrier_name", "total_shipments"),
         _panel("categories", chart, "category_name", "sales"),
         _panel("cities", reports.cities(read("city_stats")), "city_name", "total_shipments"),
-        _panel("hourly", hours, utc_text("hour_timestamp", "yyyy-MM-dd HH"), "shipment_count"),
+        _panel("hourly", hours, utc_text("hour_timestamp", _HOUR_LABEL), "shipment_count"),
         _panel("recent", recent, "shipment_id", "late_delivery_risk"),
         _panel("delayed", reports.longest_delays(read("delayed_shipments"), PANEL_LINES), "shipment_id", "delay_days"),
     ]
     return reduce(DataFrame.union, parts)
 
 
-def tables_of(shipments: DataFrame) -> Callable[[str], DataFrame]:
-    """The serving tables as unwritten views of one shipments DataFrame, whose files are fixed when it is read.
+def panels_of(shipments: DataFrame) -> DataFrame:
+    """The same rows as `panels`, straight from the detail: one pass for all totals, and one for each list of lines."""
+    lines = shipments.select("inserted_at", "record_id", "shipment_id", "late_delivery_risk")
+    recent = top(lines, [F.desc("inserted_at"), F.desc("record_id")], PANEL_LINES)
+    delayed = reports.longest_delays(DELAYED_SHIPMENTS.rows(shipments).where("shipment_id IS NOT NULL"), PANEL_LINES)
+    return (
+        _ranked(_totals(shipments))
+        .union(_panel("recent", recent, "shipment_id", "late_delivery_risk"))
+        .union(_panel("delayed", delayed, "shipment_id", "delay_days"))
+    )
 
-    Where batches do not matter to a panel they are merged first, which keeps the shuffles small.
-    """
-    one_batch = shipments.withColumn("inserted_at", F.timestamp_seconds(F.lit(0)))
-    tables = {table.name: table for table in BATCH_TABLES}
 
-    def read(name: str) -> DataFrame:
-        if name == "shipments":
-            return shipments
-        table = tables[name]
-        rows = table.rows(shipments if table in (SHIPMENT_STATS, HOURLY_SHIPMENTS) else one_batch)
-        return rows.where(table.violation().isNull())
+def _totals(shipments: DataFrame) -> DataFrame:
+    """Every candidate for the five panels of totals, with the `time_order` that two of them go by."""
+    keys = {
+        "stats": ["inserted_at"],
+        "carriers": ["shipping_mode"],
+        "categories": ["category_name"],
+        "cities": ["customer_city", "customer_state", "customer_country"],
+        "hourly": ["hour"],
+    }
+    panel = F.coalesce(*[F.when(F.isnotnull(key[0]), name) for name, key in keys.items()])
+    label = F.coalesce("shipping_mode", "category_name", "customer_city", utc_text("hour", _HOUR_LABEL))
+    totals = (
+        shipments.withColumn("hour", utc_hour("inserted_at"))
+        .groupingSets(list(keys.values()), *chain(*keys.values()))
+        .agg(m.row_count("lines"), m.total_sales())
+        .select(
+            panel.alias("panel"),
+            F.coalesce(label, F.lit("total_shipments")).alias("label"),
+            F.expr("if(category_name IS NULL, lines, zeroifnull(round(total_sales, 2))) AS metric"),
+            F.expr("coalesce(-unix_micros(inserted_at), unix_micros(hour)) AS time_order"),
+        )
+    )
+    no_batch = shipments.sparkSession.sql("SELECT 'stats', 'total_shipments', 0D, bigint(NULL)")
+    return totals.where("panel IS NOT NULL").union(no_batch)
+
 
-    return read
+def _ranked(candidates: DataFrame) -> DataFrame:
+    """Each panel's first entries. They are picked from many heaps first, so that no task gets all cities."""
+    order = [F.asc_nulls_last("time_order"), F.desc("metric"), "label"]
+    limits = f"map('stats', 1, 'categories', {reports.CHART_CATEGORIES}, 'cities', {reports.TOP_CITIES})"
+    for group in (["panel", F.hash("label", "time_order") % _HEAPS], ["panel"]):
+        ranked = candidates.withColumn("list_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        candidates = ranked.where(f"list_rank <= coalesce({limits}[panel], list_rank)")
+    return candidates.select("panel", "list_rank", "label", "metric")
 
 
 def _panel(name: str, entries: DataFrame, label: Column | str, metric: str) -> DataFrame:

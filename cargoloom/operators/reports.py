@@ -5,6 +5,8 @@ as much as a large one; they are kept for continuity with figures published that
 weigh every line the same and do not depend on how lines fell into batches.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,6 +123,18 @@ def categories_by_batch_means(category_analytics: DataFrame, limit: int = TOP_CA
     return top(totals, by_sales("category_name"), limit)
 
 
+def service_answers(stats: DataFrame, carrier_list: DataFrame, category_list: DataFrame) -> DataFrame:
+    """The main figures of the headline and of the two lists in one table, by `request` and list_rank."""
+    parts = [
+        stats.selectExpr("*", "'stats' AS request", "1 AS list_rank"),
+        carrier_list.selectExpr("*", "'carriers' AS request", "carrier_name AS label", "delayed_shipments AS delayed"),
+        category_list.selectExpr("*", "'categories' AS request", "category_name AS label"),
+    ]
+    figures = ("total_shipments", "delayed", "avg_delivery_days", "total_sales", "avg_quantity")
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.select("request", "list_rank", "label", *figures)
+
+
 def cities(city_stats: DataFrame, limit: int = TOP_CITIES) -> DataFrame:
     """The customer cities with the most shipments."""
     city = ("city_name", "state", "country")

@@ -1,23 +1,29 @@
 """The eight serving tables in a relational database, in SQL that PostgreSQL and Derby both accept."""
 
+import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoloom.operators.batch_tables import SERVING_TABLES, SHIPMENT_STATS, BatchTable, Field
-from cargoloom.session import is_single_process, new_folder
+from cargoloom.functions.json_text import row_json
+from cargoloom.operators.batch_tables import SERVING_TABLES, SHIPMENT_STATS, BatchTable
+from cargoloom.operators.skew import Lookup
+from cargoloom.session import is_single_process, new_folder, scratch_table
+from cargoloom.sinks import layouts
+from cargoloom.sinks.layouts import Difference, FoundColumn, Layout, StoredColumn
+
+log = logging.getLogger(__name__)
 
 JDBC_SETTINGS = "spark.cargoloom.jdbc."
 
-_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
-_MONEY_TYPE = "DECIMAL(28, 2)"
 _INITIAL_TIME = "1970-01-01 00:00:00"
 _ROWS_PER_TRIP = 10_000
 _DERBY_SHUT_DOWN = "08006"
@@ -31,6 +37,7 @@ class ServingDatabase:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections_per_table: int = 8
+    layout: Layout = layouts.full
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "ServingDatabase | None":
@@ -43,33 +50,66 @@ class ServingDatabase:
             if key.startswith(JDBC_SETTINGS)
         }
         url, connections = settings.pop("url"), settings.pop("connections", cls.connections_per_table)
-        return cls(spark, url, settings, int(connections))
+        layout = layouts.LAYOUTS[settings.pop("layout", "full")]
+        return cls(spark, url, settings, int(connections), layout)
+
+    def create_tables(self) -> list[Difference]:
+        """Create the tables that are absent, and return how all tables' columns differ from the fields.
 
-    def create_tables(self) -> None:
-        """Create the tables that are absent. A new shipment_stats gets one row of zeros, older than any batch."""
+        If an existing table could not be loaded, a ValueError names its columns and nothing is changed. A new
+        shipment_stats gets one row of zeros, older than any batch.
+        """
         with self._transaction() as statement:
             for table in SERVING_TABLES:
-                if _has_table(statement.getConnection(), table.name):
-                    continue
-                columns = [
-                    f"{name} {self._column_type(spec)}{' NOT NULL' if spec.required else ''}"
-                    for name, spec in table.fields.items()
-                ]
-                statement.execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
-                statement.execute(f"CREATE INDEX {table.name}_batch ON {table.name} ({table.batch_column})")
-                if table is SHIPMENT_STATS:
-                    zeros = ", 0" * (len(table.fields) - 1)
-                    statement.execute(f"INSERT INTO {table.name} VALUES ('{_INITIAL_TIME}'{zeros})")
+                if not self._found_columns(statement, table.name):
+                    self._create(statement, table)
+            found = [
+                difference
+                for table in SERVING_TABLES
+                for difference in layouts.differences(
+                    table, self.layout(table), self._found_columns(statement, table.name)
+                )
+            ]
+            blocking = [f"{table}.{column} {finding}" for table, column, finding, is_blocking in found if is_blocking]
+            if blocking:
+                raise ValueError(f"The database lacks the {self.layout.__name__} layout: {'; '.join(blocking)}.")
+        for difference in found:
+            log.info("%s.%s %s", *difference[:3])
+        return found
+
+    def refused_rows(self, written: Mapping[str, DataFrame]) -> DataFrame:
+        """All rows of the serving tables and their rejects, given by name, that the database would not take.
+
+        Each comes as table_name, violation and row_json.
+        """
+        refused = [
+            written[name].select(
+                F.lit(table.name).alias("table_name"),
+                layouts.violation(table, self.layout(table)).alias("violation"),
+                row_json(*table.fields).alias("row_json"),
+            )
+            for table in SERVING_TABLES
+            for name in (table.name, table.rejects_name)
+            if name in written
+        ]
+        return reduce(DataFrame.union, refused).where("violation IS NOT NULL")
 
     def load(self, table: BatchTable, rows: DataFrame) -> None:
         """Make the rows the table's content for their batches, leaving out those that `refused_rows` lists.
 
         Tasks fill a staging table in parallel. One transaction then swaps the batches in, so readers
-        never see part of one and a second load changes nothing. Staged rows are numbered so that a
+        never see part of one and a second load adds nothing. Staged rows are numbered so that a
         task that ran twice can be undone; for that, `rows` must be read from files.
         """
         with self._staged(table, rows) as staged:
-            self._swap_in(table, staged, superseded=f"IN (SELECT DISTINCT {table.batch_column} FROM ({staged}) staged)")
+            self._swap_in(table, staged, f"IN (SELECT DISTINCT {self._batch_column(table)} FROM ({staged}) staged)")
+
+    def append(self, table: BatchTable, rows: DataFrame) -> None:
+        """Like `load`, but only for the batches that the table lacks, so that no stored row or id changes."""
+        times = f"SELECT DISTINCT {self._batch_column(table)} AS {table.batch_column} FROM {table.name}"
+        stored = Lookup(self.fields_from(table, times), [table.batch_column])
+        fresh = stored.join(rows, spread_by=rows.columns, how="left_anti")
+        self.load(table, scratch_table(fresh.select(*rows.columns)))
 
     def load_batch(self, table: BatchTable, rows: DataFrame, stamp: int) -> None:
         """Like `load`, for the batch with a stamp. An earlier attempt at it goes even if there are no rows now."""
@@ -83,52 +123,91 @@ class ServingDatabase:
         with self._staged(table, rows) as staged:
             self._swap_in(table, staged, superseded=f"<> '{_INITIAL_TIME}'")
 
-    def read(self, table: BatchTable) -> DataFrame:
-        """A table with the column names and types that it has in the warehouse, read in ranges of batch time."""
-        first, last = self._first_row(f"SELECT min({table.batch_column}), max({table.batch_column}) FROM {table.name}")
+    def written_columns(self, table: BatchTable) -> list[StoredColumn]:
+        """The columns that hold a field of the table."""
+        return [column for column in self.layout(table) if column.field]
+
+    def read_stored(self, table: BatchTable) -> DataFrame:
+        """A whole table as the database has it, read in ranges of batch time."""
+        batch_column = self._batch_column(table)
+        first, last = self._first_row(f"SELECT min({batch_column}), max({batch_column}) FROM {table.name}")
         reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP)
         if first is not None:
-            bounds = {"partitionColumn": table.batch_column, "lowerBound": first, "upperBound": last}
+            bounds = {"partitionColumn": batch_column, "lowerBound": first, "upperBound": last}
             reader = reader.options(numPartitions=self.connections_per_table, **bounds)
         rows = reader.jdbc(self.url, table.name, properties=dict(self.properties))
-        return rows.select(*[F.col(name).cast(spec.kind).alias(name) for name, spec in table.fields.items()])
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    def read(self, table: BatchTable) -> DataFrame:
+        """A whole table's written columns, with the names and types that they have in the warehouse."""
+        renamed = [F.col(column.name).alias(column.field) for column in self.written_columns(table)]
+        return _typed(table, self.read_stored(table).select(*renamed))
+
+    def fields_from(self, table: BatchTable, query: str) -> DataFrame:
+        """The result of a query that the database runs, whose columns are named after fields of the table."""
+        reader = self.spark.read.options(fetchsize=_ROWS_PER_TRIP, pushDownPredicate=False)
+        return _typed(table, reader.jdbc(self.url, f"({query}) answer", properties=dict(self.properties)))
 
     def row_count(self, table_name: str) -> int:
         """A table's rows, counted by the database."""
         return int(self._first_row(f"SELECT count(*) FROM {table_name}")[0])
 
+    def _create(self, statement, table: BatchTable) -> None:
+        columns = [f"{column.name} {self._sql_type(column)} {column.constraint}" for column in self.layout(table)]
+        statement.execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
+        statement.execute(f"CREATE INDEX {table.name}_batch ON {table.name} ({self._batch_column(table)})")
+        if table is SHIPMENT_STATS:
+            statement.execute(f"INSERT INTO {table.name} ({self._batch_column(table)}) VALUES ('{_INITIAL_TIME}')")
+
+    def _found_columns(self, statement, table_name: str) -> dict[str, FoundColumn]:
+        """A table's columns by their names in lower case; none if there is no such table."""
+        connection, found = statement.getConnection(), {}
+        catalog, jdbc_types = connection.getMetaData(), self.spark._jvm.java.sql.JDBCType
+        stored_name = table_name.upper() if catalog.storesUpperCaseIdentifiers() else table_name
+        with closing(catalog.getColumns(None, connection.getSchema(), stored_name, None)) as column:
+            while column.next():
+                found[column.getString("COLUMN_NAME").lower()] = FoundColumn(
+                    jdbc_types.valueOf(column.getInt("DATA_TYPE")).getName(),
+                    column.getInt("COLUMN_SIZE"),
+                    column.getInt("DECIMAL_DIGITS"),
+                    column.getString("IS_NULLABLE") != "NO",
+                    column.getString("COLUMN_DEF") is not None or column.getString("IS_AUTOINCREMENT") == "YES",
+                )
+        return found
+
     @contextmanager
     def _staged(self, table: BatchTable, rows: DataFrame) -> Iterator[str]:
         """A query that gives each accepted row once, from a staging table that is dropped after the block."""
-        columns = [_storable(name, spec).alias(name) for name, spec in table.fields.items()]
+        columns = self.written_columns(table)
         accepted = (
             table.checked(rows)
-            .where(table.violation(check_lengths=True).isNull())
-            .select(F.monotonically_increasing_id().alias("row_no"), *columns)
+            .where(layouts.violation(table, columns).isNull())
+            .select(F.monotonically_increasing_id().alias("row_no"), *map(_storable, columns))
         )
         stage = f"stage_{uuid.uuid4().hex}"
         writer = accepted.write.options(numPartitions=self.connections_per_table, batchsize=_ROWS_PER_TRIP)
-        values = [f'CAST("{name}" AS {self._column_type(spec)}) AS {name}' for name, spec in table.fields.items()]
+        values = [f'CAST("{column.name}" AS {self._sql_type(column)}) AS {column.name}' for column in columns]
         try:
             writer.jdbc(self.url, stage, properties=dict(self.properties))
             repeats = "ALL" if self.row_count(stage) == accepted.count() else "DISTINCT"
             yield f'SELECT {repeats} "row_no", {", ".join(values)} FROM {stage}'
         finally:
             with self._transaction() as statement:
-                if _has_table(statement.getConnection(), stage):
+                if self._found_columns(statement, stage):
                     statement.execute(f"DROP TABLE {stage}")
 
     def _swap_in(self, table: BatchTable, staged: str, superseded: str) -> None:
-        columns = ", ".join(table.fields)
+        columns = ", ".join(column.name for column in self.written_columns(table))
         with self._transaction() as statement:
-            statement.execute(f"DELETE FROM {table.name} WHERE {table.batch_column} {superseded}")
+            statement.execute(f"DELETE FROM {table.name} WHERE {self._batch_column(table)} {superseded}")
             statement.execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM ({staged}) staged")
 
-    def _column_type(self, spec: Field) -> str:
-        if spec.kind == "string":
-            # Derby counts UTF-16 units, of which one character may take two.
-            return f"VARCHAR({spec.limit * (2 if self.url.startswith('jdbc:derby:') else 1)})"
-        return _MONEY_TYPE if spec.is_money else _SQL_TYPES[spec.kind]
+    def _batch_column(self, table: BatchTable) -> str:
+        return next(column.name for column in self.layout(table) if column.field == table.batch_column)
+
+    def _sql_type(self, column: StoredColumn) -> str:
+        # Derby counts UTF-16 units, of which one character may take two.
+        return column.sql_type(units_per_character=2 if self.url.startswith("jdbc:derby:") else 1)
 
     def _first_row(self, query: str) -> list[str | None]:
         with self._transaction() as statement:
@@ -180,15 +259,13 @@ def open_serving_database(spark: SparkSession) -> Iterator[ServingDatabase]:
                 raise
 
 
-def _storable(name: str, spec: Field) -> Column:
+def _storable(column: StoredColumn) -> Column:
     """A value as the database takes it. A single NUL character would make PostgreSQL refuse the whole batch."""
-    if spec.kind == "string":
-        return F.replace(name, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.col(name).try_cast(_MONEY_TYPE) if spec.is_money else F.col(name)
+    if column.kind == "string":
+        return F.replace(column.field, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}")).alias(column.name)
+    return F.col(column.field).try_cast(column.spark_type).alias(column.name)
 
 
-def _has_table(connection, name: str) -> bool:
-    catalog = connection.getMetaData()
-    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-    with closing(catalog.getTables(None, connection.getSchema(), stored_name, None)) as tables:
-        return tables.next()
+def _typed(table: BatchTable, rows: DataFrame) -> DataFrame:
+    fields = [name.lower() for name in rows.columns]
+    return rows.toDF(*fields).withColumns({name: F.col(name).cast(table.fields[name].kind) for name in fields})

@@ -1,13 +1,20 @@
 """The serving tables in a relational database."""
 
+import dataclasses
+from contextlib import closing
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from cargoloom.maintenance.backfill import backfill, fill_database
 from cargoloom.operators import batch_tables as t
-from cargoloom.operators import reports
+from cargoloom.operators import dashboard, reports
+from cargoloom.plans.batches import load_existing_serving_tables
+from cargoloom.sinks import layouts
 from cargoloom.sinks.relational import JDBC_SETTINGS, ServingDatabase
-from tests.builders import START, TICK, at, shipments
+from cargoloom.sources import tables
+from cargoloom.sources.summaries import summary
+from tests.builders import START, TICK, at, shipments, stored, write_tables
 from tests.compare import assert_same_rows, records, values
 
 START_US = 1_742_428_800_000_000
@@ -33,6 +40,11 @@ def stored_totals(database) -> list[int]:
     return [total for _, total in values(database.read(t.SHIPMENT_STATS), "stats_timestamp", "total_shipments")]
 
 
+def execute(database: ServingDatabase, statement: str) -> None:
+    with closing(database.spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        connection.createStatement().execute(statement)
+
+
 def test_tables_read_back_as_written_however_often_they_are_loaded(spark, warehouse, database):
     lines = shipments(spark, [LINE, LINE, {**LINE, "inserted_at": at(days=40) + TICK, "sales": None}])
     written = backfill(warehouse, lines, t.SERVING_TABLES)
@@ -61,6 +73,68 @@ def test_money_is_stored_in_cents_and_text_without_nul_characters(spark, warehou
     assert values(database.read(t.CITY_STATS), "city_name", "total_sales") == [("A\ufffd", 0.13)]
 
 
+@pytest.mark.parametrize(("layout", "sales"), [(layouts.full, 1e26), (layouts.classic, 1e10)])
+def test_money_beyond_a_columns_range_is_refused(spark, warehouse, database, layout, sales):
+    lines = shipments(spark, [{"customer_city": "Avel", "sales": sales}, {"customer_city": "Orn", "sales": sales / 10}])
+    written = backfill(warehouse, lines, [t.CITY_STATS])
+    assert values(fill_database(warehouse, dataclasses.replace(database, layout=layout), written)) == [
+        ("city_stats", 1, 1)
+    ]
+    assert values(warehouse.read("refused_rows"), "violation") == ["out_of_range:total_sales"]
+
+
+def test_a_classic_database_gets_new_batches_and_keeps_its_rows(spark, tmp_path, warehouse, database, setting):
+    setting(f"{JDBC_SETTINGS}url", database.url)
+    first_batch = [{**LINE, "delivery_status": "Late delivery"}, {**LINE, "customer_fname": "x" * 201}]
+    [first] = records(load_existing_serving_tables(spark, write_tables(tmp_path, shipments=stored(first_batch))))
+    assert (first["status"], first["carrier"], first["delay_days"]) == ("Late delivery", None, 3)
+
+    both = write_tables(tmp_path, shipments=stored([*first_batch, {**LINE, "inserted_at": at(hours=1)}]))
+    again = records(load_existing_serving_tables(spark, both, warehouse.root.path))
+    assert first in again and len(again) == len({row["id"] for row in again}) == 2
+    classic = dataclasses.replace(database, layout=layouts.classic)
+    assert values(classic.read_stored(t.CARRIER_PERFORMANCE), "on_time_rate") == [100.0, 100.0]
+    headlines = classic.read_stored(t.SHIPMENT_STATS).where("created_at IS NOT NULL")
+    assert [total for _, total in values(headlines, "timestamp", "total_shipments")] == [0, 2, 1]
+    differences = values(warehouse.read("layout_differences"))
+    assert ("delayed_shipments", "status", "takes delivery_status", False) in differences
+
+
+def test_unfit_columns_are_named_before_anything_is_written(database):
+    columns = "shipping_mode VARCHAR(10), total_shipments DATE, total_sales DECIMAL(12, 2) NOT NULL, owner INT NOT NULL"
+    execute(database, f"CREATE TABLE shipping_mode_stats ({columns}, updated_at TIMESTAMP)")
+    with pytest.raises(ValueError) as refusal:
+        dataclasses.replace(database, layout=layouts.classic).create_tables()
+    assert str(refusal.value).replace("shipping_mode_stats.", "").split(": ")[1].split("; ") == [
+        "shipping_mode is VARCHAR(10) and cannot hold VARCHAR(50)",
+        "total_shipments is DATE(10) and cannot hold INTEGER",
+        "avg_delivery_days is missing",
+        "total_sales refuses nulls",
+        "owner needs a value.",
+    ]
+    with pytest.raises(Exception, match="does not exist"):
+        database.row_count("shipment_stats")
+
+
+def test_reports_are_the_same_from_summaries_as_from_whole_tables(spark, warehouse, database, test_data):
+    lines = tables.shipments(spark, str(test_data / "sf0.001"))
+    fill_database(warehouse, database, backfill(warehouse, lines, t.SERVING_TABLES))
+    whole = {"shipments": lines, **{table.name: database.read(table) for table in t.SERVING_TABLES}}
+    reduced = {"shipments": lines, **{table.name: summary(database, table, best=10) for table in t.SERVING_TABLES}}
+    assert_same_rows(records(dashboard.panels(reduced.get)), records(dashboard.panels(whole.get)))
+    for report, name in ((reports.routes, "route_analytics"), (reports.carriers, "carrier_performance")):
+        assert_same_rows(records(report(reduced[name])), records(report(whole[name])))
+    assert reduced["shipment_stats"].count() == reduced["category_analytics"].count() == 10
+
+
+def test_the_database_keeps_trailing_blanks_apart_and_leaves_ties_to_spark(spark, warehouse, database):
+    sales = [("b", 5.0), ("a ", 5.0), ("a", 5.0), ("c", 4.0), ("d", None)]
+    lines = shipments(spark, [{"category_name": name, "sales": amount} for name, amount in sales])
+    fill_database(warehouse, database, backfill(warehouse, lines, [t.CATEGORY_ANALYTICS]))
+    assert values(summary(database, t.CATEGORY_ANALYTICS, best=2), "category_name") == ["a", "a ", "b"]
+    assert summary(database, t.CATEGORY_ANALYTICS, best=5).count() == 5
+
+
 def test_tasks_that_ran_twice_add_nothing_twice(warehouse, database, monkeypatch):
     write = DataFrameWriter.jdbc
 
