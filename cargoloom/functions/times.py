@@ -34,6 +34,14 @@ def utc_text(instant: Column | str, pattern: str) -> Column:
     return F.when(F.isnotnull(instant), F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": pattern}))
 
 
+def time_then_id(instant: str, number: str) -> Column:
+    """One decimal that orders rows by an instant and then by a bigint.
+
+    A struct would do so too, but Spark sorts all rows to aggregate a value whose width is not fixed.
+    """
+    return F.expr(f"unix_micros({instant}) * {2**64}BD + {number}")
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """Which period of the given length the instant falls in, counted from the epoch."""
     return F.floor(F.unix_seconds(instant) / seconds)

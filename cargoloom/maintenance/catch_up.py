@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cargoloom.operators import events
 from cargoloom.operators.skew import Lookup, spread
-from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID
+from cargoloom.schemas import EVENT_FIELDS, MESSAGE_ID, ORIGIN
 from cargoloom.session import cached
 from cargoloom.sinks.warehouse import Warehouse
 
@@ -19,11 +19,12 @@ def missing_events(shipments: DataFrame, candidates: DataFrame) -> DataFrame:
     sent_day = F.coalesce(F.substring_index("event_timestamp", "T", 1), F.lit("")).alias("sent_day")
     days = Lookup(candidates.select(sent_day).distinct(), ["sent_day"])
     comparable = days.join(shipments.select("*", sent_day), spread_by=["record_id"])
-    event = [events.plain_value(name).alias(name) for name in EVENT_FIELDS]
+    names = events.identifying_columns(shipments)
+    event = [events.plain_value(name).alias(name) if name in EVENT_FIELDS else name for name in names]
     return (
         candidates.select(*event, F.lit(False).alias("is_stored"))
         .union(comparable.select(*event, F.lit(True)))
-        .groupBy(*EVENT_FIELDS)
+        .groupBy(*names)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .where("NOT is_stored")
         .drop("is_stored")
@@ -37,8 +38,9 @@ def catch_up(warehouse: Warehouse, shipments: DataFrame, messages: DataFrame) ->
     the merged table with a column is_inserted.
     """
     last_id = shipments.agg(F.max("record_id")).first()[0] or 0
-    stored = shipments.select("record_id", *EVENT_FIELDS, "inserted_at")
-    payloads = spread(messages.select(*events.POSITION, "raw_value"), by=MESSAGE_ID)
+    stored = shipments.select("record_id", *events.identifying_columns(shipments), "inserted_at")
+    traced = [events.origin()] if ORIGIN in shipments.columns else []
+    payloads = spread(messages.select(*events.POSITION, "raw_value", *traced), by=MESSAGE_ID)
     with cached(events.events_or_payloads(payloads)) as decoded:
         inserted = missing_events(stored, decoded.where("reason IS NULL")).withColumns(
             {"record_id": F.monotonically_increasing_id() + (last_id + 1), "inserted_at": F.current_timestamp()}

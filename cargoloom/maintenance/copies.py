@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.numbers import finite
+from cargoloom.functions.times import time_then_id
 from cargoloom.maintenance.backfill import backfill
 from cargoloom.operators import batch_tables
-from cargoloom.schemas import EVENT_FIELDS, NUMERIC_EVENT_FIELDS
+from cargoloom.operators.events import identifying_columns
+from cargoloom.schemas import NUMERIC_EVENT_FIELDS
 from cargoloom.session import scratch_table
 from cargoloom.sinks.warehouse import Warehouse
 
@@ -49,18 +51,19 @@ _GROUP = ("table_name", "key_1", "key_2", "key_3")
 def first_copies(shipments: DataFrame) -> DataFrame:
     """One row per event, the one stored first, with the number of its `copies` and `last_inserted_at`.
 
-    Rows are copies if all event fields are equal. This is an aggregation, not a window, so a flood
-    of copies collapses before the shuffle. A hash leads the key only to spare its sort most
-    comparisons of long texts.
+    Rows are copies if all event fields are equal, and their origins where the table has them. This is a
+    hash aggregation, not a window, so nothing is sorted and a flood of copies collapses before the shuffle.
     """
+    event = identifying_columns(shipments)
     return (
-        shipments.groupBy(F.xxhash64("shipment_id", "product_name", "event_timestamp"), *EVENT_FIELDS)
+        shipments.groupBy(*event)
         .agg(
-            F.min(F.struct("inserted_at", "record_id")).alias("first"),
+            F.min_by("record_id", time_then_id("inserted_at", "record_id")).alias("record_id"),
+            F.min("inserted_at").alias("inserted_at"),
             m.row_count("copies"),
             F.max("inserted_at").alias("last_inserted_at"),
         )
-        .select("first.record_id", *EVENT_FIELDS, "first.inserted_at", "copies", "last_inserted_at")
+        .select("record_id", *event, "inserted_at", "copies", "last_inserted_at")
     )
 
 

@@ -136,15 +136,15 @@ def networks(shipments: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that city's own least neighbour."""
-    least = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS least"))
-    moved = links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    least = Lookup(links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS least")), ["low"])
+    moved = least.join(links, spread_by=["high"], how="left").selectExpr("high", "coalesce(least, low) AS low")
     return cut_lineage(moved.distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every city, and its other lower neighbours, to its least neighbour."""
-    least = links.groupBy("high").agg(F.expr("min(low) AS least"))
-    moved = links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
+    least = Lookup(links.groupBy("high").agg(F.expr("min(low) AS least")), ["high"])
+    moved = least.join(links, spread_by=["low"]).selectExpr("if(low = least, high, low) AS high", "least AS low")
     return cut_lineage(moved.distinct())
 
 

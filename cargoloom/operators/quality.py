@@ -1,13 +1,16 @@
 """Checks of the stored shipments: contradictions, unservable values, corrected statuses, a field profile."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
 from cargoloom.functions.numbers import finite
-from cargoloom.functions.times import HOUR_US, parse_order_time
+from cargoloom.functions.times import HOUR_US, parse_event_time, parse_order_time, time_then_id
 from cargoloom.operators import batch_tables
 from cargoloom.operators.rows import computed_once
+from cargoloom.operators.skew import Lookup
 from cargoloom.schemas import DELIVERY_STATUSES, EVENT_FIELDS, LATE, SHIPPING_MODES
 
 _HALF_CENT = 0.005
@@ -110,21 +113,32 @@ def constraint_violations(shipments: DataFrame) -> DataFrame:
 
 
 def status_corrections(shipments: DataFrame) -> DataFrame:
-    """Per first_status and last_status, the lines whose status differs between their first and last stored row.
+    """Per first_status and last_status, the lines whose status differs between their first and last event.
 
-    Rows are of one line if they agree in all that is known when it is ordered. Removing copies keeps
-    both versions of such a line, so these counts show how far totals still run high.
+    Rows are of one line if they agree in all that is known when it is ordered. They go by the sender's
+    time, so that neither a replayed copy nor a late original hides a correction; where that is unreadable,
+    by the time of storing. Removing copies keeps both versions of such a line, so these counts show how far
+    totals still run high. Statuses pass as hashes, since Spark would sort all rows to aggregate texts.
     """
-    version = F.struct("inserted_at", "record_id", "delivery_status")
-    hours_between = (F.unix_micros("last.inserted_at") - F.unix_micros("first.inserted_at")) / HOUR_US
-    return (
-        shipments.where("shipment_id IS NOT NULL AND delivery_status IS NOT NULL")
+    known = shipments.where("shipment_id IS NOT NULL AND delivery_status IS NOT NULL")
+    status, version = F.xxhash64("delivery_status"), time_then_id("sent_at", "record_id")
+    corrections = (
+        known.withColumn("sent_at", F.coalesce(parse_event_time("event_timestamp"), "inserted_at"))
         .groupBy(*[name for name in EVENT_FIELDS if name not in _CORRECTABLE_FIELDS])
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
-        .where("first.delivery_status != last.delivery_status")
-        .groupBy(F.expr("first.delivery_status AS first_status"), F.expr("last.delivery_status AS last_status"))
-        .agg(m.row_count("corrected_lines"), m.total_sales(), F.avg(hours_between).alias("avg_hours_between"))
+        .agg(
+            F.min_by(status, version).alias("first"),
+            F.max_by(status, version).alias("last"),
+            ((F.unix_micros(F.max("sent_at")) - F.unix_micros(F.min("sent_at"))) / HOUR_US).alias("hours_between"),
+        )
+        .where("first != last")
+        .groupBy("first", "last")
+        .agg(m.row_count("corrected_lines"), m.total_sales(), F.avg("hours_between").alias("avg_hours_between"))
     )
+    statuses = Lookup(known.select("delivery_status").distinct().withColumn("hash", status), ["hash"])
+    for end, other_end in permutations(("first", "last")):
+        named = statuses.join(corrections.withColumn("hash", F.col(end)), spread_by=[other_end])
+        corrections = named.withColumnRenamed("delivery_status", f"{end}_status")
+    return corrections.select("first_status", "last_status", "corrected_lines", "total_sales", "avg_hours_between")
 
 
 def field_profile(shipments: DataFrame) -> DataFrame:

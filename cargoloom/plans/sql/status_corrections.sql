@@ -1,10 +1,13 @@
-WITH lines AS (
+WITH sent AS (
+    SELECT shipments.*, coalesce(stored.event_at, stored.inserted_at) AS sent_at
+    FROM shipments JOIN {{stored}} AS stored USING (record_id)
+), lines AS (
     SELECT
         sales,
-        first(delivery_status ORDER BY inserted_at, record_id) AS first_status,
-        last(delivery_status ORDER BY inserted_at, record_id) AS last_status,
-        (epoch_us(max(inserted_at)) - epoch_us(min(inserted_at))) / 3600e6 AS hours_between
-    FROM shipments
+        first(delivery_status ORDER BY sent_at, record_id) AS first_status,
+        last(delivery_status ORDER BY sent_at, record_id) AS last_status,
+        (epoch_us(max(sent_at)) - epoch_us(min(sent_at))) / 3600e6 AS hours_between
+    FROM sent
     WHERE shipment_id IS NOT NULL AND delivery_status IS NOT NULL
     GROUP BY
         shipment_id, order_id, order_date, product_name, category_name, product_price, order_item_quantity,

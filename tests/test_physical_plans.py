@@ -5,10 +5,14 @@ import re
 
 import pytest
 
+from cargoloom.maintenance.copies import first_copies
 from cargoloom.operators import batch_tables as t
-from cargoloom.operators import events, reports
+from cargoloom.operators import dashboard, events, reports
+from cargoloom.operators.deliveries import without_repeats
+from cargoloom.operators.quality import status_corrections
 from cargoloom.plans import analytics
 from cargoloom.plans.catalog import plans
+from cargoloom.schemas import MESSAGE_ID
 from cargoloom.sources import tables
 from tests.compare import physical_plan
 
@@ -60,6 +64,23 @@ def test_filters_on_decoded_fields_do_not_parse_the_payload_again(spark, data_di
     assert physical_plan(filtered).count("from_json") == physical_plan(events.decode(messages)).count("from_json") == 2
 
 
+def test_only_repeated_messages_take_their_payload_through_a_shuffle(spark, data_dir):
+    messages = tables.topic(spark, data_dir).read()
+    once = without_repeats(messages)
+    assert sorted(once.collect()) == sorted(set(messages.collect()))
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", physical_plan(once))
+    assert shuffled == [str(messages.groupBy(*MESSAGE_ID).count().where("count > 1").count())]
+
+
+def test_the_dashboard_reads_the_detail_once_for_all_totals_and_once_per_list(lines):
+    assert physical_plan(dashboard.panels_of(lines)).count("ReadSchema") == 3
+
+
+@pytest.mark.parametrize("job", [first_copies, status_corrections])
+def test_the_detail_is_hashed_and_never_sorted(lines, job):
+    assert not {"Sort", "SortAggregate"} & set(operators(physical_plan(job(lines))))
+
+
 def test_every_plan_takes_a_session_and_a_data_folder_and_says_what_it_is_for():
     for plan in plans().values():
         inspect.signature(plan).bind(spark=None, data_dir="")
