@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cargoloom.functions.json_text import row_json
-from cargoloom.maintenance import backfill, copies, layout, orders
+from cargoloom.maintenance import backfill, copies, layout, orders, resend
 from cargoloom.operators import dashboard, reports
 from cargoloom.operators.batch_tables import SERVING_TABLES
 from cargoloom.operators.exports import Exports
@@ -21,18 +21,20 @@ from cargoloom.sinks.documents import DocumentDatabase
 from cargoloom.sinks.relational import JDBC_SETTINGS, ServingDatabase
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources.exports import CsvFolder
-from cargoloom.sources.topics import FolderTopic, KafkaTopic, Topic
+from cargoloom.sources.summaries import summary
+from cargoloom.sources.topics import BATCH_LIMIT, FolderTopic, KafkaTopic, Topic
 from cargoloom.streaming import alerts, consignments, event_time, ingest, live_tables, resends, scoring
-from cargoloom.streaming.progress import Progress, started_jobs
+from cargoloom.streaming.progress import Progress, finished_table, started_jobs
 from cargoloom.streaming.replay import Publisher
 from cargoloom.streaming.runner import Run, finish
 
 
 class Report(NamedTuple):
-    """A function, and the tables that are its first arguments."""
+    """A function, the tables that are its first arguments, and how many of their `best` rows it shows by default."""
 
     answer: Callable[..., DataFrame]
     tables: Sequence[str]
+    best: int | None = None
 
 
 class LiveJob(NamedTuple):
@@ -42,21 +44,23 @@ class LiveJob(NamedTuple):
     result: str | Callable[[Warehouse], DataFrame]
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.result) if isinstance(self.result, str) else self.result(warehouse)
+        return finished_table(warehouse, self.result) if isinstance(self.result, str) else self.result(warehouse)
 
 
 REPORTS = {
-    "stats": Report(reports.latest_stats, ["shipment_stats"]),
+    "stats": Report(reports.latest_stats, ["shipment_stats"], 1),
     "kpis": Report(reports.kpi_cards, ["shipment_stats", "carrier_performance"]),
     "carriers": Report(reports.carriers, ["carrier_performance"]),
     "carriers-by-batch-means": Report(reports.carriers_by_batch_means, ["carrier_performance"]),
-    "categories": Report(reports.categories, ["category_analytics"]),
-    "categories-by-batch-means": Report(reports.categories_by_batch_means, ["category_analytics"]),
-    "cities": Report(reports.cities, ["city_stats"]),
+    "categories": Report(reports.categories, ["category_analytics"], reports.TOP_CATEGORIES),
+    "categories-by-batch-means": Report(
+        reports.categories_by_batch_means, ["category_analytics"], reports.TOP_CATEGORIES
+    ),
+    "cities": Report(reports.cities, ["city_stats"], reports.TOP_CITIES),
     "routes": Report(reports.routes, ["route_analytics"]),
     "hourly": Report(reports.hourly_series, ["hourly_shipments"]),
     "recent": Report(reports.recent_shipments, ["shipments"]),
-    "delayed": Report(reports.longest_delays, ["delayed_shipments"]),
+    "delayed": Report(reports.longest_delays, ["delayed_shipments"], reports.LONGEST_DELAYS),
     "shipment": Report(reports.shipment_lines, ["shipments"]),
 }
 LIVE_JOBS = {
@@ -74,6 +78,8 @@ LIVE_JOBS = {
     "online-scores": LiveJob(scoring.start_online_scoring, scoring.ONLINE_SCORES),
 }
 
+MOST_PRINTED_ROWS = 100_000
+
 # How the text of --set becomes a value, by the type of the parameter's default.
 _CONVERSIONS = {int: int, float: float, date: date.fromisoformat, tuple: lambda text: tuple(text.split(","))}
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -81,7 +87,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 def check_headers(arguments: Namespace) -> None:
     """Print, per CSV export, the headers that events need but it lacks."""
-    _print_json(Exports(CsvFolder(_session(arguments), arguments.exports).lines()).header_check())
+    _deliver(Exports(CsvFolder(_session(arguments), arguments.exports).lines()).header_check(), arguments)
 
 
 def load_orders(arguments: Namespace) -> None:
@@ -100,6 +106,19 @@ def publish(arguments: Namespace) -> None:
         publisher.publish_all()
 
 
+def resend_orders(arguments: Namespace) -> None:
+    """Send to the topic, once, the warehouse's orders of which no line has reached its shipments."""
+    warehouse = _warehouse(arguments)
+    read = ingest.ingested_tables(warehouse)
+    resend.resend_lost_orders(_topic(warehouse.spark, arguments), read("order_lines"), read("shipments"))
+
+
+def republish(arguments: Namespace) -> None:
+    """Refill a topic with the warehouse's shipments, each once."""
+    warehouse = _warehouse(arguments)
+    resend.republish(_topic(warehouse.spark, arguments), ingest.ingested_tables(warehouse)("shipments"))
+
+
 def ingest_topic(arguments: Namespace) -> None:
     """Feed the topic to the warehouse, and to the databases if any are configured."""
     run = _stream_run(arguments)
@@ -110,27 +129,21 @@ def ingest_topic(arguments: Namespace) -> None:
 
 def follow(arguments: Namespace) -> None:
     """Follow the topic with one of the other streaming jobs."""
-    start, run = LIVE_JOBS[arguments.job].start, _stream_run(arguments)
-    started = _call(start, arguments, run)
-    queries = started if isinstance(started, list) else [started]
-    finish(*queries)
+    finish(_call(LIVE_JOBS[arguments.job].start, arguments, _stream_run(arguments)))
 
 
 def report(arguments: Namespace) -> None:
     """Print a report, or a streaming job's result, as JSON lines."""
     warehouse = _warehouse(arguments)
-    read = _database_tables(warehouse) if arguments.from_database else ingest.ingested_tables(warehouse)
+    read = _database_tables(warehouse, arguments) if arguments.from_database else ingest.ingested_tables(warehouse)
     if arguments.name in LIVE_JOBS:
         rows = _call(LIVE_JOBS[arguments.name].read, arguments, warehouse)
     elif arguments.name in REPORTS:
-        answer, table_names = REPORTS[arguments.name]
+        answer, table_names, _ = REPORTS[arguments.name]
         rows = _call(answer, arguments, *map(read, table_names))
     else:
         rows = _call(dashboard.panels, arguments, read)
-    if arguments.save:
-        rows.write.parquet(arguments.save)
-    else:
-        _print_json(rows)
+    _deliver(rows, arguments)
 
 
 def status(arguments: Namespace) -> None:
@@ -172,11 +185,11 @@ def load_database(arguments: Namespace) -> None:
     warehouse = _warehouse(arguments)
     database, read = _database(warehouse.spark), ingest.tables_at_rest(warehouse)
     written = {name: read(name) for table in SERVING_TABLES for name in table.stored_names}
-    _print_json(backfill.fill_database(warehouse, database, written, keep_other_batches=False))
+    _print_json(backfill.fill_database(warehouse, database, written, ServingDatabase.replace))
 
 
 def compact(arguments: Namespace) -> None:
-    """Merge the many small files of the per-batch tables. Stop ingest first."""
+    """Merge all batches of the per-batch tables now, and of large ones on request. Stop ingest first."""
     warehouse = _warehouse(arguments)
     read = ingest.tables_at_rest(warehouse)
     names = [name for name in (*ingest.SUMMARY_TABLES, *arguments.also) if warehouse.has(name)]
@@ -214,7 +227,8 @@ def _warehouse(arguments: Namespace) -> Warehouse:
 
 def _topic(spark: SparkSession, arguments: Namespace, batch_limit: int | None = None) -> Topic:
     if arguments.kafka:
-        return KafkaTopic(spark, arguments.kafka, arguments.topic, batch_limit, dict(arguments.kafka_option))
+        options = dict(arguments.kafka_option)
+        return KafkaTopic(spark, arguments.kafka, arguments.topic, batch_limit or BATCH_LIMIT, options)
     return FolderTopic(spark, arguments.topic_dir, arguments.topic, batch_limit)
 
 
@@ -231,11 +245,13 @@ def _database(spark: SparkSession) -> ServingDatabase:
     return database
 
 
-def _database_tables(warehouse: Warehouse) -> Callable[[str], DataFrame]:
-    """A function that reads the serving tables from the database, and all others from the warehouse."""
+def _database_tables(warehouse: Warehouse, arguments: Namespace) -> Callable[[str], DataFrame]:
+    """A function that lets the database reduce a serving table for the report, and reads others from the warehouse."""
+    best = REPORTS[arguments.name].best if arguments.name in REPORTS else dashboard.PANEL_LINES
+    best = best and max(best, int(dict(arguments.set).get("limit", 0)))
     database, read_stored = _database(warehouse.spark), ingest.ingested_tables(warehouse)
     served = {table.name: table for table in SERVING_TABLES}
-    return lambda name: database.read(served[name]) if name in served else read_stored(name)
+    return lambda name: summary(database, served[name], best) if name in served else read_stored(name)
 
 
 def _call(function: Callable, arguments: Namespace, *given: object):
@@ -249,8 +265,18 @@ def _call(function: Callable, arguments: Namespace, *given: object):
     return function(*given, **{name: _CONVERSIONS.get(type(defaults[name]), str)(text) for name, text in texts.items()})
 
 
+def _deliver(rows: DataFrame, arguments: Namespace) -> None:
+    if arguments.save:
+        rows.write.parquet(arguments.save)
+    else:
+        _print_json(rows)
+
+
 def _print_json(rows: DataFrame) -> None:
-    for (line,) in rows.select(row_json()).toLocalIterator():
+    lines = rows.select(row_json()).take(MOST_PRINTED_ROWS + 1)
+    if len(lines) > MOST_PRINTED_ROWS:
+        raise ValueError(f"The result has more than {MOST_PRINTED_ROWS} rows. Write it to a folder with --save.")
+    for (line,) in lines:
         print(line)
 
 

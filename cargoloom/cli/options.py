@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from cargoloom.cli import commands
 from cargoloom.plans.catalog import plans
-from cargoloom.sources.topics import DEFAULT_TOPIC
+from cargoloom.sources.topics import BATCH_LIMIT, DEFAULT_TOPIC
 from cargoloom.streaming.ingest import MESSAGE_TABLES
 
 
@@ -21,10 +21,12 @@ def build_parser() -> ArgumentParser:
             add_group(added)
         return added
 
-    add("check-headers", commands.check_headers, _exports, _session)
+    add("check-headers", commands.check_headers, _exports, _saving, _session)
     add("load-orders", commands.load_orders, _exports, _warehouse, _session)
     publish = add("publish", commands.publish, _exports, _topic, _warehouse, _session)
     publish.add_argument("--watch", type=float, metavar="SECONDS", help="keep looking for new files this often")
+    add("resend-orders", commands.resend_orders, _topic, _warehouse, _session)
+    add("republish", commands.republish, _topic, _warehouse, _session)
 
     ingest = add("ingest", commands.ingest_topic, _topic, _warehouse, _stream, _session)
     ingest.add_argument("--mongo-database", metavar="NAME", help="copy the four collections to this MongoDB database")
@@ -78,7 +80,8 @@ def _topic(parser: ArgumentParser) -> None:
 
 def _stream(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoints", metavar="DIR", help="folder of the checkpoints (default: in the warehouse)")
-    parser.add_argument("--batch-limit", type=int, metavar="N", help="Kafka messages, or files, per micro-batch")
+    limit = f"Kafka messages (default: {BATCH_LIMIT}), or files of a folder, per micro-batch"
+    parser.add_argument("--batch-limit", type=int, metavar="N", help=limit)
     parser.add_argument("--interval", help="keep running, with a trigger such as '5 seconds' (default: catch up)")
 
 

@@ -1,18 +1,23 @@
-"""Shipments as customers see them: whole shipments instead of lines, and runs of late orders."""
+"""Shipments as customers see them: whole shipments instead of lines, runs of late orders, and who is at stake."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
-from cargoloom.operators.skew import running_total
-from cargoloom.schemas import EVENT_FIELDS
+from cargoloom.functions.numbers import finite
+from cargoloom.functions.times import utc_date
+from cargoloom.operators.events import identifying_columns
+from cargoloom.operators.skew import Lookup, running_total
+from cargoloom.session import scratch_table
+
+_SCORED_MEASURES = {"recency_score": "last_day", "frequency_score": "order_count", "spend_score": "net_sales"}
 
 
 def shipment_summary(shipments: DataFrame) -> DataFrame:
     """One row per shipment id over its distinct events."""
     return (
         shipments.where("shipment_id IS NOT NULL")
-        .select(*EVENT_FIELDS)
+        .select(*identifying_columns(shipments))
         .distinct()
         .groupBy("shipment_id")
         .agg(
@@ -58,3 +63,43 @@ def late_streaks(order_lines: DataFrame, least_orders: int = 3) -> DataFrame:
             "running = total AS is_ongoing",
         )
     )
+
+
+def value_segments(order_lines: DataFrame) -> DataFrame:
+    """Per customer: recency, orders, late orders and net sales, and a score from 1 to 5 for three of them.
+
+    A score counts the fifths of all customers that are strictly worse, so equal values share it. These
+    counts are a `running_total` over the distinct values, and no task ranks all customers. A line counts
+    once however often it is repeated, with its greatest amount in whole cents.
+    """
+    customers = scratch_table(
+        order_lines.where("customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("customer_id", "order_id", "order_item_id")
+        .agg(
+            F.max(F.unix_date(utc_date("order_date"))).alias("day"),
+            F.bool_or(m.is_late()).alias("is_late"),
+            F.max(finite("order_item_total")).alias("amount"),
+        )
+        .withColumn("in_cents", F.col("amount").try_cast("decimal(24, 2)"))
+        .groupBy("customer_id", "order_id")
+        .agg(
+            F.max("day").alias("day"),
+            F.bool_or("is_late").alias("is_late"),
+            *m.summed("in_cents"),
+            F.expr("sum(amount) FILTER (WHERE in_cents IS NULL) AS beyond_cents"),
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.max("day").alias("last_day"),
+            m.row_count("order_count"),
+            F.count_if("is_late").alias("late_orders"),
+            F.expr("double(zeroifnull(sum(in_cents))) + zeroifnull(sum(beyond_cents)) AS net_sales"),
+        )
+    )
+    scored = customers.withColumn("recency_days", customers.agg(F.max("last_day")).scalar() - F.col("last_day"))
+    for score, measure in _SCORED_MEASURES.items():
+        shares = running_total(customers.groupBy(measure).count(), [], [measure], "count")
+        scores = shares.select(measure, F.expr(f"int(1 + 5 * (running - count) DIV total) AS {score}"))
+        scored = Lookup(scores, [measure]).join(scored, spread_by=["customer_id"])
+    figures = ("recency_days", "order_count", "late_orders", "net_sales", *_SCORED_MEASURES)
+    return scored.select("customer_id", *figures, F.concat(*_SCORED_MEASURES).alias("value_segment"))

@@ -64,7 +64,12 @@ def market_segment_delivery_cube(spark: SparkSession, data_dir: str) -> DataFram
 
 def shipment_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per shipment, where the stored counts count order lines."""
-    return customers.shipment_summary(tables.shipments(spark, data_dir))
+    return customers.shipment_summary(tables.traced_shipments(spark, data_dir))
+
+
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers by recency, frequency and spend, beside their late orders: whom delays put at risk."""
+    return customers.value_segments(tables.order_lines(spark, data_dir))
 
 
 def repeatedly_delayed_customers(spark: SparkSession, data_dir: str) -> DataFrame:

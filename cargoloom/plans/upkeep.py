@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoloom.functions import measures as m
-from cargoloom.maintenance import copies, layout
+from cargoloom.maintenance import copies, layout, resend
 from cargoloom.maintenance.catch_up import catch_up
-from cargoloom.operators import events, orders
+from cargoloom.operators import events, star
 from cargoloom.operators.batch_tables import CATEGORY_ANALYTICS
 from cargoloom.operators.skew import spread
 from cargoloom.schemas import EVENT_FIELDS
-from cargoloom.session import new_folder
+from cargoloom.session import new_folder, scratch_table
 from cargoloom.sinks.warehouse import Warehouse
 from cargoloom.sources import tables
-from cargoloom.sources.topics import FolderTopic
+from cargoloom.sources.topics import FolderTopic, Topic
 
 
 def dedupe_replayed_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the copies that retries and replays left, keeping each event's first row."""
-    kept = copies.remove_copies(Warehouse(spark, out_dir), tables.shipments(spark, data_dir))
+    kept = copies.remove_copies(Warehouse(spark, out_dir), tables.traced_shipments(spark, data_dir))
     return kept.select("record_id", "shipment_id", "inserted_at", "copies", "last_inserted_at")
 
 
 def merge_topic_into_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the topic's events that the shipments lack, and count the additions per shipping mode."""
-    shipments, messages = tables.shipments(spark, data_dir), tables.topic(spark, data_dir).read()
+    shipments, messages = tables.traced_shipments(spark, data_dir), tables.topic(spark, data_dir).read()
     merged = catch_up(Warehouse(spark, out_dir), shipments, messages)
     return merged.groupBy("shipping_mode").agg(
         F.count_if(~F.col("is_inserted")).alias("rows_before"),
@@ -34,19 +34,17 @@ def merge_topic_into_shipments(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
-def resend_missing_orders(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
-    """Publish the orders that never reached the shipments to a folder topic, and count its lines per order."""
-    topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
-    lost = orders.lost_lines(tables.order_lines(spark, data_dir), tables.shipments(spark, data_dir))
-    lost_events = lost.select("order_item_id", *events.order_line_event())
-    topic.publish(lost_events.select(events.encode_event(), events.trace_headers("order_item_id")))
-    resent = events.good_events(topic.read(), ("order_id", "sales"))
+def resend_missing_orders(spark: SparkSession, data_dir: str, topic: Topic | str | None = None) -> DataFrame:
+    """Publish, once, the orders that never reached the shipments, and count the lines sent per order."""
+    order_lines, shipments = tables.order_lines(spark, data_dir), tables.shipments(spark, data_dir)
+    sent = resend.resend_lost_orders(_topic(spark, topic), order_lines, shipments)
+    resent = events.good_events(sent, ("order_id", "sales"))
     return resent.groupBy("order_id").agg(m.row_count("resent_lines"), m.total_sales())
 
 
 def rebuild_serving_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the mode, category, city and route tables without copies, and show each correction."""
-    return copies.rebuild_tables(Warehouse(spark, out_dir), tables.shipments(spark, data_dir))
+    return copies.rebuild_tables(Warehouse(spark, out_dir), tables.traced_shipments(spark, data_dir))
 
 
 def compact_category_partials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,13 +69,20 @@ def shipments_by_order_month(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def republish_shipments_as_json(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
-    """Refill a folder topic, by default a new one, with the stored shipments, and show what its messages decode to."""
-    topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
-    shipments = spread(tables.shipments(spark, data_dir), by=["record_id"])
-    topic.publish(shipments.select(events.encode_event(), events.trace_headers("record_id")))
-    return events.decode(topic.read()).select(
-        events.header_value("record_id", "bigint"),
+def order_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the order data set into facts and four consistent dimensions, and show each fact with its names."""
+    lines = scratch_table(star.distinct_lines(tables.order_lines(spark, data_dir)))
+    written = Warehouse(spark, out_dir).replace_all(star.split(lines))
+    ids = [dimension.key for dimension in star.DIMENSIONS.values()]
+    names = ("customer_lname", "customer_segment", "product_name", "category_name", "department_name")
+    return star.joined(written, *names).select("order_item_id", "order_id", *ids, "sales", *names)
+
+
+def republish_shipments_as_json(spark: SparkSession, data_dir: str, topic: Topic | str | None = None) -> DataFrame:
+    """Refill a topic with each stored shipment once, and show what these messages decode to."""
+    shipments = spread(tables.traced_shipments(spark, data_dir), by=["record_id"])
+    return events.decode(resend.republish(_topic(spark, topic), shipments)).select(
+        "record_id",
         F.col("raw_value").cast("string").alias("message"),
         F.expr(" + ".join(f"int({name} IS NULL)" for name in EVENT_FIELDS)).alias("null_fields"),
         "shipment_id",
@@ -86,3 +91,8 @@ def republish_shipments_as_json(spark: SparkSession, data_dir: str, topic_dir: s
         "order_item_quantity",
         "sales",
     )
+
+
+def _topic(spark: SparkSession, topic: Topic | str | None) -> Topic:
+    """The given topic, the folder topic at a path, or else a new one."""
+    return FolderTopic(spark, topic or new_folder(spark, "topic")) if isinstance(topic, str | None) else topic
