@@ -71,7 +71,10 @@ class Warehouse:
 
     def read(self, table: str, through: int | None = None, versions: Versions | None = None) -> DataFrame:
         """A table's rows: all of them, or those of the batches up to a stamp. A keyed table has one per key."""
-        folder = _folder(table, self.versions() if versions is None else versions)
+        versions = self.versions() if versions is None else versions
+        if partitions := self._partition_scans(table, versions):
+            return reduce(DataFrame.unionByName, partitions)
+        folder = _folder(table, versions)
         rows = self._scan(folder, [folder])
         rows = (rows if through is None else rows.where(F.col("batch") <= through)).drop("batch")
         if not self.root.exists(f"{table}/{_KEY_FILE}"):
@@ -115,7 +118,7 @@ class Warehouse:
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> DataFrame:
         """Keep a table in one folder per value of a column, and replace just the values that the rows have.
 
-        Each of these folders has a version of its own. Returns `read_partitions`.
+        Each of these folders has a version of its own. Returns the whole table.
         """
         version = f"v{now_us()}"
         with self.root.draft() as draft:
@@ -124,11 +127,7 @@ class Warehouse:
             self.root.move(draft, f"{table}/{version}")
         self._schemas[f"{table}/{version}"] = rows.schema
         self._commit({f"{table}/{partition}": version for partition in partitions})
-        return reduce(DataFrame.unionByName, self._partition_scans(table), rows.limit(0))
-
-    def read_partitions(self, table: str) -> DataFrame:
-        """The current rows of a table that `replace_partitions` keeps."""
-        return reduce(DataFrame.unionByName, self._partition_scans(table))
+        return reduce(DataFrame.unionByName, self._partition_scans(table, self.versions()), rows.limit(0))
 
     def put_batch(self, stamp: int, tables: Tables) -> dict[str, DataFrame]:
         """Add one batch to each of the tables, and return the rows as read back.
@@ -217,9 +216,9 @@ class Warehouse:
                 step, versions = self._journal.latest()
                 return self._journal.save(step + 1, {**versions, **changed})
 
-    def _partition_scans(self, table: str) -> list[DataFrame]:
+    def _partition_scans(self, table: str, versions: Versions) -> list[DataFrame]:
         by_version: dict[str, list[str]] = {}
-        for name, version in self.versions().items():
+        for name, version in versions.items():
             owner, _, partition = name.rpartition("/")
             if owner == table:
                 by_version.setdefault(f"{table}/{version}", []).append(f"{table}/{version}/{partition}")

@@ -179,7 +179,8 @@ class FolderTopic:
         """
         files_per_batch = math.ceil(most_messages / _MESSAGES_PER_FILE)
         messages = self.read()
-        tasks = max(1, math.ceil(messages.count() / _MESSAGES_PER_FILE))
+        most_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(1 + messages.count() // _MESSAGES_PER_FILE, most_tasks)
         ordered = without_repeats(messages).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         with working_folder(self.spark).until_success("topic") as copy:
             ordered.write.option("maxRecordsPerFile", most_messages // files_per_batch).parquet(copy.path)

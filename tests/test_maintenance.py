@@ -65,7 +65,7 @@ def test_a_rerun_replaces_its_months_and_keeps_the_others(spark, warehouse):
     layout.write_by_order_month(warehouse, shipments(spark, [january, february, february, {}]))
     months = layout.write_by_order_month(warehouse, shipments(spark, [february]))
     assert values(months, "order_month") == ["2023-01", "2023-02", "unknown"]
-    assert values(Warehouse(spark, warehouse.root.path).read_partitions(layout.BY_MONTH)) == values(months)
+    assert values(Warehouse(spark, warehouse.root.path).read(layout.BY_MONTH)) == values(months)
     assert len(set(warehouse.root.matching(f"{layout.BY_MONTH}/*/order_month=*"))) == 3
 
 
