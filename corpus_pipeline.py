@@ -4,6 +4,8 @@ Each stage is a function of a session, its predecessor's rows and the data folde
 the columns of `documents` and leave any others behind. Every stage takes an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from cargoloom.llm import bpe, curriculum, language_id, secret_scan, simhash
 from cargoloom.llm.plans import DOCUMENT_COLUMNS, SOURCE_SCHEDULES, documents
 from cargoloom.operators.skew import Lookup, running_total
-from cargoloom.session import scratch_table
+from cargoloom.session import build_session, scratch_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +80,16 @@ def _with_sequence(docs: DataFrame) -> DataFrame:
     files = running_total(rows.groupBy("file").count(), [], ["file"], "count")
     firsts = Lookup(files.select("file", (F.col("running") - F.col("count")).alias("first")), ["file"])
     return firsts.join(rows, spread_by=["row"]).withColumn("sequence", F.col("first") + F.col("row"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="From raw documents to token ids in training order.")
+    parser.add_argument("data", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
