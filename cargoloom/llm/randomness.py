@@ -117,9 +117,16 @@ def _runs(token: Column, size: Column, two_alike: Column, three_alike: Column) -
 def _serial_correlation(token: Column, size: Column, alphabet: Column) -> Column:
     """The correlation of each symbol's place in the alphabet with that of the next, times the root of their number."""
     symbols = F.length(alphabet)
-    centred = F.transform(F.split(token, ""), lambda one: F.position(one, alphabet) - (symbols + 1) / 2)
-    products = let(centred, lambda all_: F.transform(all_, lambda one, at: one * F.nvl(F.get(all_, at + 1), F.lit(0))))
-    return total(products) * 12 / (symbols**2 - 1) / F.sqrt(size - 1)
+
+    def centred(letters: Column, at: Column) -> Column:
+        return F.position(F.substr(letters, at, F.lit(1)).cast("string"), alphabet) - (symbols + 1) / 2
+
+    def products(letters: Column) -> Column:
+        places = F.sequence(F.lit(2), F.length(letters))
+        return F.aggregate(places, F.lit(0.0), lambda sum_, at: sum_ + centred(letters, at - 1) * centred(letters, at))
+
+    # Bytes are picked by their place at once, so even a huge token is never split into an array of strings.
+    return let(token.cast("binary"), products) * 12 / (symbols**2 - 1) / F.sqrt(size - 1)
 
 
 def _normal_cdf(value: Column) -> Column:
