@@ -11,14 +11,14 @@ ROLE_MARKERS = MappingProxyType(
 # Those before the name of any other role, between its name and its text, and after its text.
 OTHER_MARKERS = ("[ROLE]", "[SAYS]", "[/ROLE]")
 
-_REFERENCE = re.compile("&#([0-9]+);")
+_CHARACTER_CODE = re.compile("&#([0-9]+);")
 
 
 class ChatTemplate:
     """Control strings that begin a conversation and enclose its turns.
 
-    Where a text spells a control string, its first character is written as a character reference, `</s>` as
-    `&#60;/s>`, and so is the `&` of what only looks like a reference. Any other text stays as it is.
+    Where a text spells a control string, its first character is written as a character code, `</s>` as
+    `&#60;/s>`, and so is the `&` of what only looks like such a code. Any other text stays as it is.
     """
 
     def __init__(
@@ -31,16 +31,16 @@ class ChatTemplate:
         self._opened_by = {opening: role for role, (opening, _) in roles.items()}
         markers = sorted({begin, *other, *(marker for pair in roles.values() for marker in pair)})
         if len({begin, other[0], *self._opened_by}) < len(roles) + 2 or not _are_unmistakable(markers):
-            raise ValueError("Control strings must tell roles apart, and overlap neither each other nor a reference.")
+            raise ValueError("Control strings must tell roles apart, and overlap neither each other nor an escape.")
         any_marker = "|".join(map(re.escape, markers))
         self._marker = re.compile(f"({any_marker})")
-        self._unsafe = re.compile(f"(?={any_marker}|{_REFERENCE.pattern}).", re.DOTALL)
+        self._unsafe = re.compile(f"(?={any_marker}|{_CHARACTER_CODE.pattern}).", re.DOTALL)
 
     def escape(self, text: str) -> str:
         return self._unsafe.sub(lambda first: f"&#{ord(first[0])};", text)
 
     def unescape(self, text: str) -> str:
-        return _REFERENCE.sub(lambda reference: chr(int(reference[1])), text)
+        return _CHARACTER_CODE.sub(lambda code: chr(int(code[1])), text)
 
     def render(self, role: str, text: str) -> tuple[str, str, str]:
         """A turn as what opens it, its escaped text and what closes it."""
@@ -59,7 +59,7 @@ class ChatTemplate:
 
 
 def _are_unmistakable(markers: list[str]) -> bool:
-    """Whether no text around or between control strings and references can add up to another control string."""
+    """Whether no text around or between control strings and escapes can add up to another control string."""
     return not any(
         re.search("[&#;]|^[0-9]*$", one)
         or (one != other and one in other)

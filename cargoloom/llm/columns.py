@@ -1,6 +1,5 @@
 """Column expressions that several text operators share. All of them run inside the JVM."""
 
-import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +27,7 @@ def is_held_out(folds: int) -> Column:
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Compute a struct once per row and add its fields as columns, in place of any of the same name."""
-    name = f"record_{uuid.uuid4().hex}"
+    name = max(rows.columns, key=len) + "_record"
     computed = rows.select("*", computed_once(**{name: record}))
     fields = computed.schema[name].dataType.names
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -10,17 +10,17 @@ from cargoloom.session import cut_lineage
 def component_labels(links: DataFrame) -> DataFrame:
     """For links between longs `a` and `b`: each linked `node`, and as `label` one node of its component.
 
-    In every round each node joins the first of its neighbours in a fresh pseudo-random order, and only
-    the links between the resulting groups remain. The graph shrinks by a constant share per round
+    In every pass each node joins the first of its neighbours in a fresh pseudo-random order, and only
+    the links between the resulting groups remain. The graph shrinks by a constant share per pass
     whatever its shape, and a node with very many links is pre-aggregated and salted.
     """
-    rounds = []
+    passes = []
     links = _distinct_links(links)
-    while not rounds or not links.isEmpty():
-        rounds.append(Lookup(_first_neighbours(links, seed=len(rounds)), ["node"]))
-        links = _distinct_links(_relabelled(_relabelled(links, "a", "b", rounds[-1]), "b", "a", rounds[-1]))
-    labels = rounds.pop()
-    for earlier in reversed(rounds):
+    while not passes or not links.isEmpty():
+        passes.append(Lookup(_first_neighbours(links, seed=len(passes)), ["node"]))
+        links = _distinct_links(_relabelled(_relabelled(links, "a", "b", passes[-1]), "b", "a", passes[-1]))
+    labels = passes.pop()
+    for earlier in reversed(passes):
         members = _relabelled(earlier.rows.toDF("member", "group"), "group", "member", labels)
         labels = Lookup(members.select(F.col("member").alias("node"), F.col("group").alias("label")), ["node"])
     return labels.rows
