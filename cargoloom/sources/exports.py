@@ -53,11 +53,9 @@ class CsvFolder:
         """Large files are read in parallel blocks; a line's number counts on from the blocks before it.
 
         The text source hands over bytes without decoding them. The positions are fixed by a
-        checkpoint because two scans need not cut the files alike. Only the wanted files are opened;
-        their paths are fewer than those that Spark holds in any case while it lists the folder.
+        checkpoint because two scans need not cut the files alike. Only the wanted files are opened.
         """
-        wanted = self._listing() if files is None else self._listing().join(files, "file_name", "left_semi")
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in wanted.collect()]
+        paths = [self.path] if files is None else self._paths_of(files)
         if not paths:
             return self.spark.read.schema(_LINE_FIELDS).parquet()
         text = self.spark.read.text(paths).select(
@@ -74,6 +72,11 @@ class CsvFolder:
         numbered = Lookup(shifts, block).join(lines, spread_by=["position"])
         return numbered.select("file_name", F.expr("position + shift AS line_no"), "line_bytes")
 
+    def _paths_of(self, files: DataFrame) -> list[str]:
+        """These are no more than the paths that Spark holds in any case while it lists the folder."""
+        wanted = self._listing().join(files, "file_name", "left_semi")
+        return [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in wanted.collect()]
+
     def _listing(self) -> DataFrame:
         files = self.spark.read.format("binaryFile").load(self.path).where("length > 0")
         return files.select("_metadata.file_name", "path")
