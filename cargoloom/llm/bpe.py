@@ -6,10 +6,9 @@ rank first, with a heap over a linked list, which takes n log n steps for n byte
 """
 
 import base64
-import heapq
 import os
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Callable, Mapping
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 from struct import pack
 
@@ -46,17 +45,13 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must have a token for each of the 256 bytes.")
-        self._ranks = dict(ranks)
+        self._merger = _Merger(ranks)
         self._splitter = regex.compile(split_pattern)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._hash = PerfectHash.build(list(ranks))
         self._slot_ids = np.empty(len(ranks), np.int32)
         self._slot_ids[self._hash.slots(list(ranks))] = list(ranks.values())
-        self._remembered_merge = None
-
-    def __getstate__(self) -> dict:
-        return {**vars(self), "_remembered_merge": None}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as UTF-8."""
@@ -78,36 +73,49 @@ class Tokenizer:
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
         candidates = self._slot_ids[self._hash.slots(pieces.to_pylist())]
         is_miss = pc.not_equal(self._tokens.take(candidates), pieces).to_numpy(zero_copy_only=False)
-        merged = self._merge_all(pieces.filter(is_miss).to_pylist())
+        merged = [self._merger[piece] for piece in pieces.filter(is_miss).to_pylist()]
         lengths = np.ones(len(pieces), np.intp)
         lengths[is_miss] = np.fromiter(map(len, merged), np.intp) // _ID_BYTES
         ids = np.repeat(candidates, lengths)
         ids[np.repeat(is_miss, lengths)] = np.frombuffer(b"".join(merged), np.int32)
         return pa.ListArray.from_arrays(offsets_of(lengths), ids)
 
-    def _merge_all(self, pieces: list[bytes]) -> list[bytes]:
-        """Each worker remembers the short pieces that it merged last."""
-        recall = self._remembered_merge = self._remembered_merge or lru_cache(_REMEMBERED_PIECES)(self._merge)
-        return [recall(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece) for piece in pieces]
-
-    def _merge(self, piece: bytes) -> bytes:
-        """The ids of a piece, packed. Its parts are linked by their starts; ties go to the leftmost pair."""
-        rank_of, size = self._ranks.get, len(piece)
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapq.heapify(heap)
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = following[start]
-            if not 0 < middle < size or following[middle] != end:
-                continue
-            following[start], following[middle], preceding[end] = end, 0, start
-            if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-                heapq.heappush(heap, (rank, preceding[start], end))
-            if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-                heapq.heappush(heap, (rank, start, following[end]))
-        ids = [rank_of(piece[start:end]) for start, end in enumerate(following) if end]
-        return pack(f"{len(ids)}i", *ids)
+
+class _Merger(dict):
+    """The packed ids of any piece, merged when they are asked for. A bounded number of short pieces is remembered."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = dict(ranks)
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = _merge(piece, self._ranks.get)
+        if len(self) >= _REMEMBERED_PIECES:
+            # Frequent pieces tend to be met first, so the newer half makes room.
+            for _ in range(_REMEMBERED_PIECES // 2):
+                self.popitem()
+        if len(piece) <= _REMEMBERED_BYTES:
+            self[piece] = ids
+        return ids
+
+
+def _merge(piece: bytes, rank_of: Callable[[bytes], int | None]) -> bytes:
+    """The packed ids of a piece. Its parts are linked by their starts; ties go to the leftmost pair."""
+    size = len(piece)
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+    heapify(heap)
+    while heap:
+        _, start, end = heappop(heap)
+        middle = following[start]
+        if not 0 < middle < size or following[middle] != end:
+            continue
+        following[start], following[middle], preceding[end] = end, 0, start
+        if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
+            heappush(heap, (rank, preceding[start], end))
+        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
+            heappush(heap, (rank, start, following[end]))
+    ids = [rank_of(piece[start:end]) for start, end in enumerate(following) if end]
+    return pack(f"{len(ids)}i", *ids)
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
