@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargoloom.operators.skew import Lookup
-from cargoloom.session import cut_lineage
+from cargoloom.session import scratch_table
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -12,23 +12,28 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     In every pass each node joins the first of its neighbours in a fresh pseudo-random order, and only
     the links between the resulting groups remain. The graph shrinks by a constant share per pass
-    whatever its shape, and a node with very many links is pre-aggregated and salted.
+    whatever its shape, and a node with very many links is pre-aggregated and salted. Passes are stored
+    as Parquet, so the tasks that read them dwindle with the graph; a checkpoint would keep them all.
     """
     passes = []
     links = _distinct_links(links)
     while not passes or not links.isEmpty():
-        passes.append(Lookup(_first_neighbours(links, seed=len(passes)), ["node"]))
+        passes.append(_by_node(_first_neighbours(links, seed=len(passes))))
         links = _distinct_links(_relabelled(_relabelled(links, "a", "b", passes[-1]), "b", "a", passes[-1]))
     labels = passes.pop()
     for earlier in reversed(passes):
         members = _relabelled(earlier.rows.toDF("member", "group"), "group", "member", labels)
-        labels = Lookup(members.select(F.col("member").alias("node"), F.col("group").alias("label")), ["node"])
+        labels = _by_node(members.select(F.col("member").alias("node"), F.col("group").alias("label")))
     return labels.rows
 
 
+def _by_node(labels: DataFrame) -> Lookup:
+    return Lookup(scratch_table(labels), ["node"], is_stored=True)
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return cut_lineage(ordered.where(F.col("a") != F.col("b")).distinct())
+    return scratch_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
