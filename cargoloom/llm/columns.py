@@ -36,7 +36,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def one_row_each(docs: DataFrame, identity: Column) -> DataFrame:
     """For each `identity`, which must cover the text, one whole `row`, the same in every run.
 
-    Repeats collapse before the shuffle, and a join on the identity then needs no other.
+    Repeats collapse before the shuffle, and a join on the identity then needs no other. That holds for a plain
+    value only: structs are cast to a common type for a join, and Spark shuffles the texts again by the cast.
     """
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
     return rows.groupBy("identity").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))

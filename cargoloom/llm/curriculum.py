@@ -47,18 +47,21 @@ class Mix:
             .select("doc_id", "size", "source_size", "target", "taken", "positions")
         )
 
-    def in_training_order(self) -> DataFrame:
+    def in_training_order(self, draws_per_task: int = 1000) -> DataFrame:
         """The rows of `docs` once per draw, with `epoch` and `position`, range-sorted by position.
 
-        Rows that agree in `doc_id`, `source` and `text` stand in for one another.
+        Rows that agree in `doc_id`, `source` and `text` stand in for one another. If such repeats have more
+        than `draws_per_task` draws between them, the draws are spread over tasks, which changes the plan only.
         """
-        draws = self.draws.select(F.struct("doc_id", "key", "text_hash").alias("identity"), "epoch", "position")
-        return (
-            one_row_each(self.docs, F.struct(*_identity()))
-            .join(draws, "identity")
-            .orderBy("position", "identity")
-            .select(*row_columns(self.docs, without=("epoch", "position")), "epoch", "position")
-        )
+        identity = F.to_json(F.struct("doc_id", "key", "text_hash")).alias("identity")
+        draws = self.draws.select(identity, "epoch", "position")
+        rows = one_row_each(self.docs, F.to_json(F.struct(*_identity())))
+        if draws.groupBy("identity").count().where(F.col("count") > draws_per_task).isEmpty():
+            drawn = rows.join(draws, "identity")
+        else:
+            drawn = Lookup(rows, ["identity"]).join(draws, spread_by=["position"])
+        in_order = drawn.orderBy("position", "identity")
+        return in_order.select(*row_columns(self.docs, without=("epoch", "position")), "epoch", "position")
 
 
 def plan_mix(docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0) -> Mix:

@@ -61,8 +61,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     identity = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     signed = docs.select(identity.alias("identity"), simhash("text", shingle_words).alias("fingerprint"))
     groups = _labelled_fingerprints(signed, "identity", max_distance).groupBy("label")
-    firsts = groups.agg(F.min("identity").alias("identity"))
-    return one_row_each(docs, identity).join(firsts, "identity", "left_semi").select("row.*")
+    firsts = groups.agg(F.to_json(F.min("identity")).alias("identity"))
+    return one_row_each(docs, F.to_json(identity)).join(firsts, "identity", "left_semi").select("row.*")
 
 
 def _labelled_fingerprints(signed: DataFrame, name: str, max_distance: int) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.compare import physical_plan
+
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -60,6 +62,11 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("*", *[f"map('own', '{name}') AS `{name}`" for name in CLASHING])
 
 
+def shuffles_by(rows: DataFrame, column: str) -> int:
+    """How many exchanges in the plan deal rows out by the hash of this column."""
+    return len(re.findall(rf"Arguments: hashpartitioning\(.*\b{column}#", physical_plan(rows)))
+
+
 def odd_rows() -> list[dict]:
     """Odd texts, nulls in every column, a repeated row and a repeated id."""
     plain = {"doc_id": 100, "text": prose(1), "lang": "en", "source": "web", "n_chars": 0}

@@ -8,7 +8,7 @@ import pytest
 from cargoloom.llm import plans
 from cargoloom.llm.curriculum import plan_mix, schedules_in_turn
 from tests.compare import assert_same_rows, records, values
-from tests.llm.corpus import documents, with_clashing_columns, words
+from tests.llm.corpus import documents, numbered, shuffles_by, with_clashing_columns, words
 
 
 def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -99,6 +99,20 @@ def test_repeated_rows_count_again_and_keep_their_columns(spark):
     assert values(drawn, "text", "epoch") == [("a b", 1)] * 2 + [("a b", 2)] * 2 + [("c", 1), ("c", 2)]
 
 
+def test_texts_and_draws_are_shuffled_once_each_before_the_sort(spark, setting, write_corpus):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = plans.documents(spark, write_corpus(numbered(["one", "two"], source="a")).folder)
+    assert shuffles_by(plan_mix(docs, schedules(spark, a=[1])).in_training_order(), "identity") == 2
+
+
+def test_a_row_that_is_repeated_very_often_gets_every_draw_when_its_draws_are_spread(spark, join_strategy):
+    docs = documents(spark, [{"text": "again"}] * 300 + numbered(["one", "two"]))
+    mix = plan_mix(docs, schedules_in_turn(docs, [[1]]))
+    spread = records(mix.in_training_order(draws_per_task=10))
+    assert Counter(row["text"] for row in spread) == {"again": 300, "one": 1, "two": 1}
+    assert spread == records(mix.in_training_order())
+
+
 def test_schedules_are_dealt_by_code_point_with_null_last(spark):
     docs = documents(spark, [{"source": source} for source in ["b", None, "📦", "B", "\uffff", "", "b"]])
     dealt = dict(values(schedules_in_turn(docs, [[1], [2], [3], [4, 5]])))

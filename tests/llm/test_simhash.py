@@ -16,7 +16,7 @@ from cargoloom.llm.covering import covering_masks, spanning_links
 from cargoloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from cargoloom.llm.workers import ARROW_BATCH_BYTES
 from tests.compare import assert_same_rows, records, values
-from tests.llm.corpus import documents, numbered, prose, with_clashing_columns, words
+from tests.llm.corpus import documents, numbered, prose, shuffles_by, with_clashing_columns, words
 
 
 def plain_simhash(text: str | None) -> int:
@@ -104,6 +104,12 @@ def test_the_least_id_of_each_group_stays_once_with_all_its_columns(spark):
     assert values(kept, "source") == ["no id", "null", "repeated", "same id"]
 
 
+def test_texts_and_the_names_of_those_to_keep_are_shuffled_once_each(spark, setting, write_corpus):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = plans.documents(spark, write_corpus(numbered(["one", "two"])).folder)
+    assert shuffles_by(drop_near_duplicates(docs), "identity") == 2
+
+
 def test_many_copies_name_one_group(spark, join_strategy):
     docs = with_clashing_columns(documents(spark, numbered([prose(1, 20)] * 3000 + [prose(2, 20)])))
     assert values(near_duplicate_groups(docs).groupBy("component_id").count()) == [(0, 3000), (3000, 1)]
