@@ -37,19 +37,24 @@ class DisclosurePolicy:
     It is risky if its disclosure reaches `threshold` and it was near the entity in `min_contexts` different
     surroundings; copies of a passage are one. One is the default, since most people are named once only,
     beside their address. A risky term gives way to its `broader` term, unless that is risky by the same
-    measure, and is then removed. Only texts with an identifier are changed, unless `everywhere`.
+    measure, and is then removed.
+
+    Every text is searched, unless `everywhere` is turned off to change only those with an identifier. Any
+    rare word may stand beside an identifier once by chance, so a text without one loses a term only if that
+    is *corroborated*: it was near the entity that it discloses in `min_contexts_elsewhere` surroundings.
     """
 
     threshold: float = 0.9
     window: int = 8
     min_contexts: int = 1
     broader: Callable[[Column], Column] = masked_tail
-    everywhere: bool = False
+    everywhere: bool = True
+    min_contexts_elsewhere: int = 2
 
 
 def risky_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each risky `term`, in lower case, with its greatest `disclosure`, and its `kind` of treatment."""
-    return _risky_terms(docs, _texts_with_identifiers(docs), policy)
+    return _risky_terms(docs, _texts_with_identifiers(docs), policy).drop("is_corroborated")
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -60,15 +65,11 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     Only `text` is read; equal texts get equal results, and each of them adds to the counts.
     """
     holders = _texts_with_identifiers(docs)
-    searched = docs.select(text_or_empty().alias("text")) if policy.everywhere else holders
-    term_spans = Lookup(_term_spans(searched, _risky_terms(docs, holders, policy), policy), ["digest"])
+    term_spans = Lookup(_term_spans(docs, holders, _risky_terms(docs, holders, policy), policy), ["digest"])
 
     text = F.col("row.text").cast("string")
     rows = docs.select(F.struct("*").alias("row"), computed_once(found=identifiers(text_or_empty()))).withColumns(
-        {
-            "digest": F.when(F.lit(policy.everywhere) | (F.size("found") > 0), _digest(text)),
-            "content": F.hash(F.to_json("row")),
-        }
+        {"digest": _digest(text), "content": F.hash(F.to_json("row"))}
     )
     marked = F.transform("found", lambda one: span(one["kind"], one["start"], one["end"], new=_marker(one["kind"])))
     findings = F.concat(marked, F.coalesce("terms", F.array()))
@@ -110,9 +111,12 @@ def _risky_terms(docs: DataFrame, holders: DataFrame, policy: DisclosurePolicy)
     information = -F.log(F.col("near_entity") / all_terms)
     disclosure = F.try_divide(information + F.log(F.col("together") / F.col("occurrences")), information)
     risky = scratch_table(
-        pairs.groupBy("level", "name")
-        .agg(F.max(disclosure).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.threshold)
+        pairs.where(disclosure >= policy.threshold)
+        .groupBy("level", "name")
+        .agg(
+            F.max(disclosure).alias("disclosure"),
+            (F.max("contexts") >= policy.min_contexts_elsewhere).alias("is_corroborated"),
+        )
     )
 
     too_narrow = risky.where("level = 1").select(F.col("name").alias("broader"), F.lit(REMOVED).alias("kind"))
@@ -120,7 +124,8 @@ def _risky_terms(docs: DataFrame, holders: DataFrame, policy: DisclosurePolicy)
     return (
         Lookup(too_narrow, ["broader"], is_stored=True)
         .join(terms, spread_by=["name"], how="left")
-        .select(F.col("name").alias("term"), "disclosure", F.coalesce("kind", F.lit(GENERALISED)).alias("kind"))
+        .withColumn("kind", F.coalesce("kind", F.lit(GENERALISED)))
+        .select(F.col("name").alias("term"), "disclosure", "kind", "is_corroborated")
     )
 
 
@@ -141,17 +146,36 @@ def _contexts(holders: DataFrame, window: int) -> DataFrame:
     return holders.select(F.inline(let(between, lambda terms: let(entities, lambda names: contexts(terms, names)))))
 
 
-def _term_spans(texts: DataFrame, risky: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _term_spans(docs: DataFrame, holders: DataFrame, risky: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """By a text's `digest`, the spans of its risky `terms` with what is to stand there."""
-    places = texts.select(computed_once(digest=_digest(F.col("text"))), "text")
-    places = places.select("digest", F.inline(_TERM.find(F.col("text"))))
+    terms = Lookup(risky.drop("disclosure"), ["term"])
+    places = _places(holders, terms)
+    if policy.everywhere:
+        corroborated = Lookup(terms.rows.where("is_corroborated"), ["term"], is_stored=True)
+        places = places.unionByName(_places(_texts_with_terms(docs, corroborated), corroborated))
     new = F.when(F.col("kind") == GENERALISED, policy.broader(F.col("term"))).otherwise(_marker(F.col("kind")))
-    return (
-        Lookup(risky.select("term", "kind"), ["term"])
-        .join(places.select("digest", "start", "end", F.lower("text").alias("term")), spread_by=["digest", "start"])
-        .groupBy("digest")
-        .agg(F.array_sort(F.collect_set(span(F.col("kind"), F.col("start"), F.col("end"), new=new))).alias("terms"))
-    )
+    spans = F.collect_set(span(F.col("kind"), F.col("start"), F.col("end"), new=new))
+    return places.groupBy("digest").agg(F.array_sort(spans).alias("terms"))
+
+
+def _texts_with_terms(docs: DataFrame, terms: Lookup) -> DataFrame:
+    """All texts that hold one of the terms. Telling whether they do costs far less than telling where."""
+    texts = _with_digests(docs)
+    held = texts.select("digest", F.explode(_terms(F.col("text"))).alias("term")).withColumn("term", F.lower("term"))
+    digests = Lookup(terms.join(held, spread_by=["digest"]).select("digest").distinct(), ["digest"])
+    # Copies collapse before a shuffle, which would send them all to one task.
+    return digests.join(texts if digests.is_broadcast else texts.distinct(), spread_by=["digest"])
+
+
+def _places(texts: DataFrame, terms: Lookup) -> DataFrame:
+    """One row for each occurrence of one of the terms, with its text's `digest`, its `start` and its `end`."""
+    places = _with_digests(texts).select("digest", F.inline(_TERM.find(F.col("text"))))
+    places = places.select("digest", "start", "end", F.lower("text").alias("term"))
+    return terms.join(places, spread_by=["digest", "start"])
+
+
+def _with_digests(docs: DataFrame) -> DataFrame:
+    return docs.select(text_or_empty().alias("text")).select(computed_once(digest=_digest(F.col("text"))), "text")
 
 
 def _terms(text: Column) -> Column:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from cargoloom.llm.sanitisation import DisclosurePolicy, risky_terms, sanitise
 from tests.compare import assert_same_rows, records, values
 from tests.llm.corpus import documents, numbered, sha256, with_clashing_columns
 
+ASCII_TERM = "[a-z0-9]+"
 FRAGMENTS = ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-99", *"10.0. 255 256 a @ x.invalid".split()]
 FILLER = ["write to the market at once or ask the mayor"] * 50
 MENTIONS = [
@@ -37,18 +39,66 @@ PATTERNS = {
 }
 
 
-def plain_report(row: dict) -> dict:
-    text = row["text"] or ""
+def plain_identifiers(text: str) -> list[tuple]:
     # Python's search is quadratic in a long run of one character, in which there is nothing to find.
-    spans = [
+    return [
         (kind, *match.span())
         for kind, (pattern, accepts) in PATTERNS.items()
         for match in re.finditer(pattern, text if len(set(text)) > 1 else "")
         if accepts(match[0])
     ]
+
+
+def plain_terms(text: str) -> list[str]:
+    return re.findall(ASCII_TERM, text.lower())
+
+
+def on_both_levels(terms: list[str]) -> list[str]:
+    return [*terms, *(term[:2] + "*" for term in terms)]
+
+
+def plain_mentions(text: str) -> tuple[list[str], list[list[str]]]:
+    """The entities that a text mentions, in its order, and the terms before, between and after them."""
+    entities, between, reach = [], [], 0
+    for kind, start, end in sorted(plain_identifiers(text), key=lambda span: span[1]):
+        if start >= reach:
+            entities.append(f"{kind} {digits(text[start:end]) if kind in ('card', 'phone') else text[start:end]}")
+            between.append(plain_terms(text[reach:start]))
+        reach = max(reach, end)
+    return entities, [*between, plain_terms(text[reach:])]
+
+
+def plain_risks(texts: list[str]) -> Counter:
+    """For each risky term or broader term, the most surroundings in which it stood near an entity it discloses."""
+    terms = plain_terms(" ".join(texts))
+    occurrences, near_entity, together = Counter(on_both_levels(terms)), Counter(), Counter()
+    contexts, risks = defaultdict(set), Counter()
+    for entities, between in map(plain_mentions, texts):
+        for at, entity in enumerate(entities):
+            near = between[at][8 if at and entities[at - 1] == entity else 0 :][-8:] + between[at + 1][:8]
+            near_entity[entity] += len(near)
+            for name in on_both_levels(near):
+                together[entity, name] += 1
+                contexts[entity, name].add(tuple(near))
+    for (entity, name), seen in contexts.items():
+        if together[entity, name] >= occurrences[name] * (near_entity[entity] / len(terms)) ** (1 - 0.9) > 0:
+            risks[name] = max(risks[name], len(seen))
+    return risks
+
+
+def plain_term_spans(text: str, risks: Counter) -> list[tuple]:
+    needed = 1 if plain_identifiers(text) else 2
+    risky = [match for match in re.finditer(ASCII_TERM, text.lower()) if risks[match[0]] >= needed]
+    return sorted(("removed" if risks[match[0][:2] + "*"] else "generalised", *match.span()) for match in risky)
+
+
+def plain_report(row: dict, risks: Counter | None = None) -> dict:
+    text = row["text"] or ""
+    spans = plain_identifiers(text)
     counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in PATTERNS}
-    listed = ",".join(":".join(map(str, span)) for span in spans)
-    return {"doc_id": row["doc_id"], **counts, "base_sha256": sha256(listed), "spans": listed}
+    all_spans = spans + plain_term_spans(text, risks) if risks else spans
+    base, listed = (",".join(":".join(map(str, span)) for span in some) for some in (spans, all_spans))
+    return {"doc_id": row["doc_id"], **counts, "base_sha256": sha256(base), "spans": listed}
 
 
 def assert_matches_plain_search(spark, corpus) -> None:
@@ -58,6 +108,12 @@ def assert_matches_plain_search(spark, corpus) -> None:
     assert_same_rows(found, [plain_report(row) for row in corpus.rows])
 
 
+def assert_all_spans_match_a_plain_count(spark, corpus) -> None:
+    risks = plain_risks([row["text"] for row in corpus.rows])
+    found = records(plans.personal_data_findings(spark, corpus.folder))
+    assert_same_rows(found, [plain_report(row, risks) for row in corpus.rows])
+
+
 def sanitised(spark, texts: list[str | None], **policy) -> list[str | None]:
     docs = with_clashing_columns(documents(spark, numbered(texts + FILLER)))
     results = [text for _, text in values(sanitise(docs, DisclosurePolicy(**policy)), "doc_id", "sanitised")]
@@ -73,7 +129,7 @@ def test_identifiers_match_a_plain_search_where_they_collide(spark, write_corpus
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS + list(" .+_-0📦"), k=50)) for _ in range(500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000255.0.0.1", "📦".join(texts)]
-    assert_matches_plain_search(spark, write_corpus(numbered(texts)))
+    assert_all_spans_match_a_plain_count(spark, write_corpus(numbered(texts)))
 
 
 def test_disclosure_is_the_share_of_the_entitys_information(spark):
@@ -87,12 +143,25 @@ def test_a_term_is_generalised_unless_that_still_reveals_too_much(spark, join_st
     assert sanitised(spark, [*MENTIONS, None, ""], threshold=0.8) == [
         "write to [REMOVED] at [EMAIL]",
         "ask [REMOVED] ma* at [EMAIL] or the market",
-        "ask Zelda",
+        "ask [REMOVED]",
         None,
         "",
     ]
 
 
+def test_a_name_is_found_in_a_text_without_an_identifier(spark, write_corpus):
+    corpus = write_corpus(numbered(MENTIONS + FILLER * 2))
+    spans = dict(values(plans.personal_data_findings(spark, corpus.folder), "doc_id", "spans"))
+    assert spans[2] == "removed:4:9"
+    assert {doc_id for doc_id, listed in spans.items() if listed} == {0, 1, 2}
+
+
+def test_a_text_without_an_identifier_loses_only_corroborated_terms(spark):
+    texts = [*MENTIONS[:2], "ask Zelda the Marsh"]
+    assert sanitised(spark, texts, threshold=0.8)[2] == "ask [REMOVED] the Marsh"
+    assert sanitised(spark, texts, threshold=0.8, min_contexts_elsewhere=1)[2] == "ask [REMOVED] the ma*"
+
+
 def test_the_policy_decides_where_and_how(spark):
     assert sanitised(spark, MENTIONS, threshold=0.8, everywhere=True, min_contexts=2, broader=lambda _: F.lit("X")) == [
         "write to X at [EMAIL]",
