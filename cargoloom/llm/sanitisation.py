@@ -4,6 +4,9 @@ The protected entities are those that direct identifiers stand for. A term t is
 in any case. Over all terms of the corpus, P(c) is the share that lies near a mention of entity c, and
 P(c|t) the same among the occurrences of t. The term's *disclosure* is the part of the entity's information
 content that it reveals, log(P(c|t) / P(c)) / -log P(c): 1 if it occurs nowhere else, 0 if it is unrelated.
+
+Once a term has stood near an entity, its other occurrences in the texts that mention the entity count towards
+P(c|t) too, however far away they are. Those that lie near another entity count for that one instead.
 """
 
 from collections.abc import Callable
@@ -89,7 +92,7 @@ def _risky_terms(docs: DataFrame, holders: DataFrame, policy: DisclosurePolicy)
     spellings = docs.select(F.explode(_terms(text_or_empty())).alias("spelling")).groupBy("spelling").count()
     vocabulary = scratch_table(spellings.select(F.lower("spelling").alias("term"), "count"))
     all_terms = vocabulary.agg(F.sum("count")).first()[0] or 1
-    names = F.posexplode(F.array("term", policy.broader(F.col("term")))).alias("level", "name")
+    names = _names(F.col("term"), policy)
 
     contexts = scratch_table(_contexts(holders, policy.window).groupBy("entity", "terms").count())
     near_entity = contexts.groupBy("entity").agg(F.sum(F.size("terms") * F.col("count")).alias("near_entity"))
@@ -106,6 +109,7 @@ def _risky_terms(docs: DataFrame, holders: DataFrame, policy: DisclosurePolicy)
         .agg(F.sum("count").alias("occurrences"))
         .join(pairs.select("level", "name").distinct(), ["level", "name"], "left_semi")
     )
+    pairs = scratch_table(_with_far_occurrences(pairs, holders, policy))
     pairs = Lookup(occurrences, ["level", "name"]).join(pairs, spread_by=["entity"])
     pairs = Lookup(near_entity, ["entity"]).join(pairs, spread_by=["name"])
     information = -F.log(F.col("near_entity") / all_terms)
@@ -146,6 +150,50 @@ def _contexts(holders: DataFrame, window: int) -> DataFrame:
     return holders.select(F.inline(let(between, lambda terms: let(entities, lambda names: contexts(terms, names)))))
 
 
+def _with_far_occurrences(pairs: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Add to each pair's `together` how often the name stands near no mention in a text that mentions the entity.
+
+    Texts that mention the same entities are one `circle`. A pair is followed from the side that is in fewer
+    circles, so neither a text full of identifiers nor a common word is multiplied out.
+    """
+    name, pair = ["level", "name"], ["entity", "level", "name"]
+    texts = holders.select("*", computed_once(entities=F.sort_array(F.array_distinct(F.transform("mentions", entity)))))
+    texts = texts.select("*", computed_once(circle=_digest(F.array_join("entities", ""))))
+    members = scratch_table(texts.select("circle", F.explode("entities").alias("entity")).distinct())
+    far = scratch_table(
+        texts.select("circle", F.explode(_far_terms(policy.window)).alias("spelling"))
+        .select("circle", _names(F.lower("spelling"), policy))
+        .groupBy("circle", *name)
+        .agg(F.count("*").alias("together"))
+    )
+
+    of_entity = members.groupBy("entity").agg(F.count("*").alias("of_entity"))
+    of_name = far.groupBy(name).agg(F.count("*").alias("of_name"))
+    of_name = of_name.join(pairs.select(name).distinct().hint("merge"), name, "left_semi")
+    sized = Lookup(of_entity, ["entity"]).join(pairs.select(pair), spread_by=["name"])
+    sized = Lookup(of_name, name).join(sized, spread_by=["entity"])
+
+    members, far = members.hint("merge"), far.hint("merge")
+    by_entity = sized.where("of_entity <= of_name").join(members, "entity").join(far, ["circle", *name])
+    by_name = sized.where("of_entity > of_name").join(far, name).join(members, ["circle", "entity"])
+    return (
+        pairs.unionByName(by_entity.unionByName(by_name).select(*pair, "together"), allowMissingColumns=True)
+        .groupBy(pair)
+        .agg(F.sum("together").alias("together"), F.max("contexts").alias("contexts"))
+    )
+
+
+def _far_terms(window: int) -> Column:
+    """The terms of a `text` that are near none of its `mentions`, with those that the mentions are made of."""
+
+    def middle(terms: Column, at: Column) -> Column:
+        head, tail = (F.when(is_bounded, window).otherwise(0) for is_bounded in (at > 0, at < F.size("mentions")))
+        return F.slice(terms, head + 1, F.greatest(F.size(terms) - head - tail, F.lit(0)))
+
+    between = F.transform(gaps(F.col("text"), F.col("mentions")), _terms)
+    return F.flatten(F.concat(F.transform(between, middle), F.transform(F.col("mentions.text"), _terms)))
+
+
 def _term_spans(docs: DataFrame, holders: DataFrame, risky: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """By a text's `digest`, the spans of its risky `terms` with what is to stand there."""
     terms = Lookup(risky.drop("disclosure"), ["term"])
@@ -178,6 +226,10 @@ def _with_digests(docs: DataFrame) -> DataFrame:
     return docs.select(text_or_empty().alias("text")).select(computed_once(digest=_digest(F.col("text"))), "text")
 
 
+def _names(term: Column, policy: DisclosurePolicy) -> Column:
+    return F.posexplode(F.array(term, policy.broader(term))).alias("level", "name")
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM.pattern), 0)
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,15 +58,16 @@ def on_both_levels(terms: list[str]) -> list[str]:
     return [*terms, *(term[:2] + "*" for term in terms)]
 
 
-def plain_mentions(text: str) -> tuple[list[str], list[list[str]]]:
-    """The entities that a text mentions, in its order, and the terms before, between and after them."""
-    entities, between, reach = [], [], 0
+def plain_mentions(text: str) -> tuple[list[str], list[list[str]], list[str]]:
+    """The entities that a text mentions, the terms before, between and after the mentions, and those within."""
+    entities, between, within, reach = [], [], [], 0
     for kind, start, end in sorted(plain_identifiers(text), key=lambda span: span[1]):
         if start >= reach:
             entities.append(f"{kind} {digits(text[start:end]) if kind in ('card', 'phone') else text[start:end]}")
             between.append(plain_terms(text[reach:start]))
+            within += plain_terms(text[start:end])
         reach = max(reach, end)
-    return entities, [*between, plain_terms(text[reach:])]
+    return entities, [*between, plain_terms(text[reach:])], within
 
 
 def plain_risks(texts: list[str]) -> Counter:
@@ -73,7 +75,9 @@ def plain_risks(texts: list[str]) -> Counter:
     terms = plain_terms(" ".join(texts))
     occurrences, near_entity, together = Counter(on_both_levels(terms)), Counter(), Counter()
     contexts, risks = defaultdict(set), Counter()
-    for entities, between in map(plain_mentions, texts):
+    for entities, between, within in map(plain_mentions, texts):
+        far = within + between[0][:-8] + [term for gap in between[1:-1] for term in gap[8:-8]] + between[-1][8:]
+        together.update(product(set(entities), on_both_levels(far)))
         for at, entity in enumerate(entities):
             near = between[at][8 if at and entities[at - 1] == entity else 0 :][-8:] + between[at + 1][:8]
             near_entity[entity] += len(near)
@@ -176,6 +180,18 @@ def test_copies_are_one_context_and_far_terms_none(spark):
     assert sanitised(spark, copies, min_contexts=2) == ["Quill the the Zelda [IP]"] * 3
 
 
+def test_a_name_counts_for_an_address_however_often_and_far_from_it_a_letter_repeats_it(spark, join_strategy):
+    letters = [
+        f"{{zelda}} {FILLER[0]} " * 4 + "{zelda} at {email}",
+        f"{{quill}} {FILLER[0]} " * 4 + "{ip}",
+        "{quill} at {ip}",
+    ]
+    written = {"zelda": "Zelda", "quill": "Quill", "email": "z@example.invalid", "ip": "10.0.0.1"}
+    hidden = {"zelda": "[REMOVED]", "quill": "[REMOVED]", "email": "[EMAIL]", "ip": "[IP]"}
+    texts, expected = ([letter.format(**words) for letter in letters] for words in (written, hidden))
+    assert sanitised(spark, texts) == expected
+
+
 def test_a_text_full_of_identifiers_makes_no_pairs_of_them(spark):
     text = " ".join(f"the user{number}@example.invalid" for number in range(20_000))
     assert sanitised(spark, [text]) == [" ".join(["the [EMAIL]"] * 20_000)]
