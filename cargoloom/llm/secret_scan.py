@@ -12,8 +12,10 @@ from cargoloom.llm.randomness import battery, discoveries
 from cargoloom.llm.spans import Detector, bare, by_start, replaced
 
 RANDOM = "random"
+MIN_LENGTH = 16
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_PLAIN_WORD = "^(?:[A-Z]?[a-z]++|[A-Z]++)$"
 
 
 def _assigned_length(assignment: Column) -> Column:
@@ -27,7 +29,7 @@ DETECTORS = (
 )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_length: int = 20) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_length: int = MIN_LENGTH) -> DataFrame:
     """Add `secrets`, the spans found in each whole `text`, by start and then in the order of the kinds above.
 
     Spans of different kinds may overlap. A null or empty text has none. Tokens of at least `min_length`
@@ -38,7 +40,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_length
 
 
 def redact_secrets(
-    docs: DataFrame, marker: str = "[SECRET]", false_discovery_rate: float = 0.05, min_length: int = 20
+    docs: DataFrame, marker: str = "[SECRET]", false_discovery_rate: float = 0.05, min_length: int = MIN_LENGTH
 ) -> DataFrame:
     """Put the marker into `text` for what `find_secrets` finds. An assignment keeps its name; null stays null."""
 
@@ -65,10 +67,14 @@ def _secrets(false_discovery_rate: float, min_length: int) -> Column:
 
 
 def _candidates(text: Column, min_length: int) -> Column:
-    """Whole runs of the encodings' characters, and their alphanumeric parts, since a key may follow a prefix."""
+    """Whole runs of the encodings' characters, and their alphanumeric parts, since a key may follow a prefix.
+
+    Plain words never pass for random. They are left out, or they would use up the error rate and hide keys.
+    """
 
     def runs(characters: str) -> Column:
-        return Detector(RANDOM, f"(?<![{characters}])[{characters}]{{{min_length},}}").find(text)
+        pattern = f"(?<![{characters}])[{characters}]{{{min_length},}}"
+        return Detector(RANDOM, pattern, lambda token: ~token.rlike(_PLAIN_WORD)).find(text)
 
     def with_parts(whole: Column) -> Column:
         has_parts = F.exists(whole, lambda token: token["text"].rlike("[+/_-]"))
