@@ -12,6 +12,7 @@ from cargoloom.llm.workers import offsets_of
 
 _STEPS_AT_ONCE = 2**18
 _INITIAL_STAY = 0.9
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,35 +40,65 @@ class HiddenMarkovModel:
         """The exact log10 probability of each whole sequence, summed over all paths of states."""
         order = np.argsort(-lengths, kind="stable")
         sums = np.zeros(len(lengths))
-        for _, _, _, scale in self._forward(symbols, offsets_of(lengths)[order], lengths[order]):
+        for _, _, _, scale in self._forward(symbols, offsets_of(lengths)[order], lengths[order], self.start[:, None]):
             sums[: len(scale)] += np.log10(scale)
         return sums[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, float]:
         """The expectation step: by state, its starts, transitions and emissions; and the log10 likelihood.
 
-        A sequence longer than `window` counts as consecutive sequences of that length, all of them, so
-        that the forward values kept for the backward pass take bounded memory.
+        The counts are those of the whole sequences. They are taken in windows of `window` symbols, so that the
+        forward values kept for the backward pass take bounded memory, and both recursions are carried across.
         """
         offsets = offsets_of(lengths).tolist()
         starts = np.array([at for begin, end in zip(offsets, offsets[1:]) for at in range(begin, end, window)], int)
         lengths = np.diff(starts, append=len(symbols))
-        order, at_once = np.argsort(-lengths, kind="stable"), max(1, _STEPS_AT_ONCE // window)
+        is_first, continues = np.isin(starts, offsets), ~np.isin(starts + lengths, offsets)
+        past = self._carried(symbols, starts, lengths, continues, direction=1)
+        future = self._carried(symbols, starts + lengths - 1, lengths, ~is_first, direction=-1)
+        predicted = np.where(is_first, self.start[:, None], self.transition.T @ past)
+        order, at_once = np.lexsort((~continues, -lengths)), max(1, _STEPS_AT_ONCE // window)
         counts, likelihood = np.zeros((len(self.start), 1 + sum(self.emission.shape))), 0.0
         for begin in range(0, len(order), at_once):
             chosen = order[begin : begin + at_once]
-            steps = list(self._forward(symbols, starts[chosen], lengths[chosen]))
+            steps = list(self._forward(symbols, starts[chosen], lengths[chosen], predicted.take(chosen, axis=1)))
             likelihood += np.log10(np.concatenate([scale for *_, scale in steps])).sum()
-            counts += self._backward(steps)
+            counts += self._backward(steps, future[:, chosen[continues[chosen]]], is_first[chosen])
         return counts, likelihood
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+    def _carried(
+        self, symbols: np.ndarray, origins: np.ndarray, lengths: np.ndarray, hands_on: np.ndarray, direction: int
+    ) -> np.ndarray:
+        """Per window, the scaled forward values just before it (direction 1), or the backward ones after it (-1).
+
+        Both include their own symbol's emission. All windows run in lockstep from a guess, and each runs again
+        whenever its neighbour hands it other values. Every sweep settles at least one more window of a sequence,
+        and as a model soon forgets where it began, two or three sweeps mostly settle all.
+        """
+        matrix, edge = (self.transition.T, self.start[:, None]) if direction > 0 else (self.transition, 1.0)
+        carried, receives = np.ones((len(self.start), len(origins))), np.roll(hands_on, direction)
+        stale = np.flatnonzero(hands_on)
+        while len(stale):
+            stale = stale[np.argsort(-lengths[stale], kind="stable")]
+            values, places, neighbours = carried.take(stale, axis=1), origins[stale], stale + direction
+            prior = np.where(receives[stale], matrix @ values, edge)
+            for step, running in enumerate(_still_running(lengths[stale])):
+                joint = self.emission.take(symbols[places[:running] + direction * step], axis=1)
+                joint *= prior[:, :running]
+                prior = matrix @ np.multiply(joint, 1 / joint.sum(axis=0), out=values[:, :running])
+            is_settled = np.isclose(values, carried[:, neighbours], rtol=_ROUNDING, atol=0).all(axis=0)
+            carried[:, neighbours] = values
+            stale = neighbours[~is_settled & hands_on[neighbours]]
+        return carried
+
+    def _forward(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, predicted: np.ndarray
+    ) -> Iterator[tuple]:
         """Per step, of the sequences still running: symbols, emission probabilities, scaled forward values, scales.
 
         The longest sequence comes first, so those still running are always the leading columns.
         """
-        predicted = np.repeat(self.start[:, None], len(starts), axis=1)
-        for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        for step, running in enumerate(_still_running(lengths)):
             seen = symbols[starts[:running] + step]
             emitted = self.emission.take(seen, axis=1)
             alpha = predicted[:, :running] * emitted
@@ -76,10 +107,14 @@ class HiddenMarkovModel:
             predicted = self.transition.T @ alpha
             yield seen, emitted, alpha, scale
 
-    def _backward(self, steps: list[tuple]) -> np.ndarray:
-        """The counts of the sequences behind these forward steps, whose arrays it uses up."""
+    def _backward(self, steps: list[tuple], future: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """The counts of the windows behind these forward steps, whose arrays it uses up.
+
+        `future` holds the backward values after those windows whose sequences go on. They are the leading columns.
+        """
         states, symbol_count = self.emission.shape
-        transitions, future = np.zeros((states, states)), np.empty((states, 0))
+        transitions, last_alpha = np.zeros((states, states)), steps[-1][2][:, : future.shape[1]]
+        future = future / (last_alpha * (self.transition @ future)).sum(axis=0)
         for _, emitted, alpha, scale in reversed(steps):
             continuing = future.shape[1]
             transitions += alpha[:, :continuing] @ future.T
@@ -90,4 +125,9 @@ class HiddenMarkovModel:
         seen = np.concatenate([step[0] for step in steps]).astype(np.intp)
         occupancy = np.concatenate([step[2] for step in steps], axis=1)
         emissions = [np.bincount(seen, weights, symbol_count) for weights in occupancy]
-        return np.column_stack([steps[0][2].sum(axis=1), transitions * self.transition, emissions])
+        return np.column_stack([steps[0][2][:, is_first].sum(axis=1), transitions * self.transition, emissions])
+
+
+def _still_running(lengths: np.ndarray) -> np.ndarray:
+    """For each step, how many sequences of these descending lengths reach it."""
+    return np.searchsorted(-lengths, -np.arange(lengths[0]))

@@ -31,9 +31,10 @@ _SCORE_FIELDS = "doc_id long, is_training boolean, n_tokens long, n_known long,
 class Training:
     """The size of the model, and how it is learned.
 
-    Each of at most `passes` passes covers every token of every training document, in windows of `window`
-    tokens. They end early once the log10 likelihood per token gains less than `tolerance`. `smoothing` is
-    added to every count, of words as well as of starts, transitions and emissions.
+    Each of at most `passes` passes covers every training document as one whole sequence; `window` bounds
+    the memory for that and does not change the model. They end early once the log10 likelihood per token gains
+    less than `tolerance`. `smoothing` is added to every count, of words as well as of starts, transitions and
+    emissions.
     """
 
     states: int = 8

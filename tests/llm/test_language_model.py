@@ -46,10 +46,10 @@ def test_a_very_long_sequence_does_not_underflow():
     assert uniform.log_likelihoods(*flat([[7] * 30_000])) == pytest.approx([-30_000])
 
 
-@pytest.mark.parametrize("window", [5, 2])
-def test_expected_counts_weigh_every_path_of_every_window(window):
+@pytest.mark.parametrize("window", [5, 2, 1])
+def test_expected_counts_weigh_every_path_of_every_whole_sequence(window):
     expected = np.zeros((3, 1 + 3 + 4))
-    for symbols in [sequence[at : at + window] for sequence in SEQUENCES for at in range(0, len(sequence), window)]:
+    for symbols in SEQUENCES:
         weights = paths(HMM, symbols)
         for path, weight in weights.items():
             cells = [(path[0], 0), *((a, 1 + b) for a, b in pairwise(path)), *zip(path, np.add(symbols, 4))]
@@ -57,6 +57,15 @@ def test_expected_counts_weigh_every_path_of_every_window(window):
     assert HMM.expected_counts(*flat(SEQUENCES), window)[0] == pytest.approx(expected)
 
 
+def test_windows_change_nothing_even_if_the_model_hardly_forgets():
+    lasting = HiddenMarkovModel.from_counts(np.array([[9, 1e6, 1, 51, 49], [1, 2, 1e6, 49, 51]]))
+    symbols, lengths = np.random.default_rng(1).integers(2, size=3513), np.array([3000, 1, 512])
+    counts, likelihood = lasting.expected_counts(symbols, lengths, window=256)
+    assert counts == pytest.approx(lasting.expected_counts(symbols, lengths, window=3000)[0], rel=1e-9)
+    assert counts[:, 0].sum() == pytest.approx(len(lengths))
+    assert likelihood == pytest.approx(lasting.log_likelihoods(symbols, lengths).sum(), rel=1e-12)
+
+
 def test_blocks_hold_every_token_of_every_text(spark, setting):
     setting(ARROW_BATCH_BYTES, 100)
     texts = [*ODD_TEXTS, *map(prose, range(20))]
