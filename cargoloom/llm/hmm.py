@@ -1,18 +1,36 @@
 """The recursions of a discrete hidden Markov model (Rabiner, 1989), over many sequences in lockstep.
 
-Sequences are given as one array of symbols, and their lengths.
+Sequences are given as one array of symbols, and their lengths. Forward and backward values have a row per sequence,
+so that a symbol's emission probabilities are fetched in one piece.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from cargoloom.llm.workers import offsets_of
 
 _STEPS_AT_ONCE = 2**18
+_ROWS_IN_CACHE = 2**10
+_STEPS_IN_CACHE = 8
+_READ_AHEAD = 32
 _INITIAL_STAY = 0.9
 _ROUNDING = 1e-12
+# Sums stay above this, which leaves half of a double's range to the least likely states.
+_LEAST_SUM = 1e-150
+
+
+class _Step(NamedTuple):
+    """The symbols and values of the sequences still running. The `rescaled` rows were divided by their `sums`."""
+
+    seen: np.ndarray
+    values: np.ndarray
+    rescaled: slice | None
+    sums: np.ndarray | None
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,10 +57,11 @@ class HiddenMarkovModel:
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each whole sequence, summed over all paths of states."""
         order = np.argsort(-lengths, kind="stable")
-        sums = np.zeros(len(lengths))
-        for _, _, _, scale in self._forward(symbols, offsets_of(lengths)[order], lengths[order], self.start[:, None]):
-            sums[: len(scale)] += np.log10(scale)
-        return sums[np.argsort(order)]
+        likelihoods = np.zeros(len(lengths))
+        for step in self._sweep(symbols, offsets_of(lengths)[order], lengths[order], self.start[None]):
+            if step.rescaled:
+                likelihoods[step.rescaled] += np.log10(step.sums)
+        return likelihoods[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, float]:
         """The expectation step: by state, its starts, transitions and emissions; and the log10 likelihood.
@@ -56,14 +75,12 @@ class HiddenMarkovModel:
         is_first, continues = np.isin(starts, offsets), ~np.isin(starts + lengths, offsets)
         past = self._carried(symbols, starts, lengths, continues, direction=1)
         future = self._carried(symbols, starts + lengths - 1, lengths, ~is_first, direction=-1)
-        predicted = np.where(is_first, self.start[:, None], self.transition.T @ past)
-        order, at_once = np.lexsort((~continues, -lengths)), max(1, _STEPS_AT_ONCE // window)
+        predicted = np.where(is_first[:, None], self.start, past @ self.transition)
         counts, likelihood = np.zeros((len(self.start), 1 + sum(self.emission.shape))), 0.0
-        for begin in range(0, len(order), at_once):
-            chosen = order[begin : begin + at_once]
-            steps = list(self._forward(symbols, starts[chosen], lengths[chosen], predicted.take(chosen, axis=1)))
-            likelihood += np.log10(np.concatenate([scale for *_, scale in steps])).sum()
-            counts += self._backward(steps, future[:, chosen[continues[chosen]]], is_first[chosen])
+        for chosen in _groups(np.lexsort((~continues, -lengths)), max(1, _STEPS_AT_ONCE // window)):
+            steps = list(self._sweep(symbols, starts[chosen], lengths[chosen], predicted[chosen]))
+            likelihood += np.log10(np.concatenate([step.sums for step in steps if step.rescaled])).sum()
+            counts += self._backward(steps, future[chosen[continues[chosen]]], is_first[chosen])
         return counts, likelihood
 
     def _carried(
@@ -71,63 +88,90 @@ class HiddenMarkovModel:
     ) -> np.ndarray:
         """Per window, the scaled forward values just before it (direction 1), or the backward ones after it (-1).
 
-        Both include their own symbol's emission. All windows run in lockstep from a guess, and each runs again
-        whenever its neighbour hands it other values. Every sweep settles at least one more window of a sequence,
-        and as a model soon forgets where it began, two or three sweeps mostly settle all.
+        Both include their own symbol's emission. The windows are dealt in turn to groups that run in lockstep, so
+        only the first group starts from a guess. A window runs again whenever its neighbour hands it other values.
+        Every sweep settles at least one more window of a sequence, and as a model soon forgets where it began,
+        few windows run twice.
         """
-        matrix, edge = (self.transition.T, self.start[:, None]) if direction > 0 else (self.transition, 1.0)
-        carried, receives = np.ones((len(self.start), len(origins))), np.roll(hands_on, direction)
-        stale = np.flatnonzero(hands_on)
-        while len(stale):
-            stale = stale[np.argsort(-lengths[stale], kind="stable")]
-            values, places, neighbours = carried.take(stale, axis=1), origins[stale], stale + direction
-            prior = np.where(receives[stale], matrix @ values, edge)
-            for step, running in enumerate(_still_running(lengths[stale])):
-                joint = self.emission.take(symbols[places[:running] + direction * step], axis=1)
-                joint *= prior[:, :running]
-                prior = matrix @ np.multiply(joint, 1 / joint.sum(axis=0), out=values[:, :running])
-            is_settled = np.isclose(values, carried[:, neighbours], rtol=_ROUNDING, atol=0).all(axis=0)
-            carried[:, neighbours] = values
-            stale = neighbours[~is_settled & hands_on[neighbours]]
+        matrix, edge = (self.transition, self.start) if direction > 0 else (self.transition.T, 1.0)
+        carried, receives = np.ones((len(origins), len(self.start))), np.roll(hands_on, direction)
+        is_stale = hands_on.copy()
+        while is_stale.any():
+            stale = np.flatnonzero(is_stale)[::direction]
+            groups = math.ceil(len(stale) / _ROWS_IN_CACHE)
+            for dealt in (stale[group::groups] for group in range(groups)):
+                chosen = dealt[np.argsort(-lengths[dealt], kind="stable")]
+                values, neighbours = carried[chosen], chosen + direction
+                prior = np.where(receives[chosen, None], values @ matrix, edge)
+                for step in self._sweep(symbols, origins[chosen], lengths[chosen], prior, direction):
+                    if step.rescaled:
+                        values[step.rescaled] = step.values[step.rescaled]
+                is_settled = np.isclose(values, carried[neighbours], rtol=_ROUNDING, atol=0).all(axis=1)
+                carried[neighbours], is_stale[chosen] = values, False
+                is_stale[neighbours] |= ~is_settled & hands_on[neighbours]
         return carried
 
-    def _forward(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, predicted: np.ndarray
-    ) -> Iterator[tuple]:
-        """Per step, of the sequences still running: symbols, emission probabilities, scaled forward values, scales.
+    def _sweep(
+        self, symbols: np.ndarray, origins: np.ndarray, lengths: np.ndarray, prior: np.ndarray, direction: int = 1
+    ) -> Iterator[_Step]:
+        """The steps of the forward recursion (direction 1) or of the backward one (-1).
 
-        The longest sequence comes first, so those still running are always the leading columns.
+        The longest sequence comes first, so those still running are always the leading rows. Rescaling costs more
+        than the rest of a step, so a row is rescaled only where its sequence ends and before it could underflow.
         """
-        for step, running in enumerate(_still_running(lengths)):
-            seen = symbols[starts[:running] + step]
-            emitted = self.emission.take(seen, axis=1)
-            alpha = predicted[:, :running] * emitted
-            scale = alpha.sum(axis=0)
-            alpha /= scale
-            predicted = self.transition.T @ alpha
-            yield seen, emitted, alpha, scale
-
-    def _backward(self, steps: list[tuple], future: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        matrix = self.transition if direction > 0 else self.transition.T.copy()
+        by_symbol, ones, period = self.emission.T.copy(), np.ones(len(self.start)), self._safe_steps()
+        for at, (running, continuing) in enumerate(pairwise(_still_running(lengths))):
+            if at % _READ_AHEAD == 0:
+                places = origins[:running, None] + direction * np.arange(at, at + _READ_AHEAD)
+                ahead = symbols.take(places, mode="clip").T.astype(np.intp, order="C")
+            seen = ahead[at % _READ_AHEAD, :running]
+            values, rescaled, sums = by_symbol.take(seen, axis=0), None, None
+            values *= prior[:running]
+            unscaled = continuing if (at + 1) % period else 0
+            if unscaled < running:
+                rescaled, sums = slice(unscaled, running), values[unscaled:] @ ones
+                values[rescaled] /= sums[:, None]
+            prior = values @ matrix
+            yield _Step(seen, values, rescaled, sums)
+
+    def _safe_steps(self) -> int:
+        """How many steps may pass without rescaling, even if each shows the least likely of all emissions."""
+        return int(np.log(_LEAST_SUM) / np.log(np.clip(self.emission.min(), _LEAST_SUM, 0.5)))
+
+    def _backward(self, steps: list[_Step], future: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """The counts of the windows behind these forward steps, whose arrays it uses up.
 
-        `future` holds the backward values after those windows whose sequences go on. They are the leading columns.
+        `future` holds the backward values after those windows whose sequences go on. They are the leading rows.
         """
-        states, symbol_count = self.emission.shape
-        transitions, last_alpha = np.zeros((states, states)), steps[-1][2][:, : future.shape[1]]
-        future = future / (last_alpha * (self.transition @ future)).sum(axis=0)
-        for _, emitted, alpha, scale in reversed(steps):
-            continuing = future.shape[1]
-            transitions += alpha[:, :continuing] @ future.T
-            beta = self.transition @ future
-            alpha[:, :continuing] *= beta
-            emitted[:, :continuing] *= beta
-            future = emitted / scale
-        seen = np.concatenate([step[0] for step in steps]).astype(np.intp)
-        occupancy = np.concatenate([step[2] for step in steps], axis=1)
-        emissions = [np.bincount(seen, weights, symbol_count) for weights in occupancy]
-        return np.column_stack([steps[0][2][:, is_first].sum(axis=1), transitions * self.transition, emissions])
-
-
-def _still_running(lengths: np.ndarray) -> np.ndarray:
-    """For each step, how many sequences of these descending lengths reach it."""
-    return np.searchsorted(-lengths, -np.arange(lengths[0]))
+        by_symbol, matrix = self.emission.T.copy(), self.transition.T.copy()
+        transitions = np.zeros(matrix.shape)
+        future = future / (steps[-1].values[: len(future)] * (future @ matrix)).sum(axis=1, keepdims=True)
+        for seen, alpha, rescaled, sums in reversed(steps):
+            continuing = len(future)
+            transitions += alpha[:continuing].T @ future
+            beta, future = future @ matrix, by_symbol.take(seen, axis=0)
+            alpha[:continuing] *= beta
+            future[:continuing] *= beta
+            if rescaled:
+                future[rescaled] /= sums[:, None]
+        starts = steps[0].values[is_first].sum(axis=0)
+        return np.column_stack([starts, transitions * self.transition, self._emission_counts(steps)])
+
+    def _emission_counts(self, steps: list[_Step]) -> np.ndarray:
+        """The steps' values summed by state and symbol. `np.add.at` would be many times slower on unpickled arrays."""
+        cells = np.arange(self.emission.size).reshape(self.emission.T.shape)
+        counts = np.zeros(cells.size)
+        for group in _groups(steps, _STEPS_IN_CACHE):
+            seen = cells.take(np.concatenate([step.seen for step in group]), axis=0)
+            counts += np.bincount(seen.ravel(), np.concatenate([step.values for step in group]).ravel(), cells.size)
+        return counts[cells.T]
+
+
+def _groups(items: np.ndarray | list, size: int) -> Iterator[np.ndarray | list]:
+    return (items[begin : begin + size] for begin in range(0, len(items), size))
+
+
+def _still_running(lengths: np.ndarray) -> list[int]:
+    """For each step, and for one more after the last, how many sequences of these descending lengths reach it."""
+    return np.searchsorted(-lengths, -np.arange(lengths[0] + 1)).tolist()

@@ -62,20 +62,25 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def _encode_partition(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, lambda batch: batch.nbytes, block_bytes):
-        docs = pa.Table.from_batches(chunk)
-        tokens = pa.chunked_array([_tokens(batch["text"]) for batch in chunk])
-        lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
-        encoded = pc.list_flatten(tokens).dictionary_encode().combine_chunks()
-        places, is_training = encoded.indices.to_numpy(), docs["is_training"].to_numpy()
-        yield one_row(
-            doc_ids=docs["doc_id"].combine_chunks(),
-            is_training=is_training,
-            lengths=lengths,
-            words=encoded.dictionary,
-            counts=np.bincount(places[np.repeat(is_training, lengths)], minlength=len(encoded.dictionary)),
-            tokens=pack(places),
-        )
+    yield from map(_encode_block, in_chunks(batches, lambda batch: batch.nbytes, block_bytes))
+    # Workers are reused, and Arrow's pool would keep several times a block's size through all their later tasks.
+    pa.default_memory_pool().release_unused()
+
+
+def _encode_block(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    docs = pa.Table.from_batches(chunk)
+    tokens = pa.chunked_array([_tokens(batch["text"]) for batch in chunk])
+    lengths = pc.list_value_length(tokens).to_numpy().astype(np.int64)
+    encoded = pc.list_flatten(tokens).dictionary_encode().combine_chunks()
+    places, is_training = encoded.indices.to_numpy(), docs["is_training"].to_numpy()
+    return one_row(
+        doc_ids=docs["doc_id"].combine_chunks(),
+        is_training=is_training,
+        lengths=lengths,
+        words=encoded.dictionary,
+        counts=np.bincount(places[np.repeat(is_training, lengths)], minlength=len(encoded.dictionary)),
+        tokens=pack(places),
+    )
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:

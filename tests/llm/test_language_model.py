@@ -1,6 +1,7 @@
 """The hidden Markov language model against sums over all paths of states."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -66,6 +67,36 @@ def test_windows_change_nothing_even_if_the_model_hardly_forgets():
     assert likelihood == pytest.approx(lasting.log_likelihoods(symbols, lengths).sum(), rel=1e-12)
 
 
+@pytest.mark.parametrize("rarity", [1e-3, 1e-20, 1e-200])
+def test_long_runs_of_a_very_rare_symbol_do_not_underflow(rarity):
+    hmm = HiddenMarkovModel.from_counts(np.array([[1, 3, 1, 1, rarity], [1, 1, 3, 1, rarity]]))
+    symbols, lengths = flat([[1] * 700, [1] * 45])
+    expected = lengths * math.log10(rarity / (1 + rarity))
+    counts, likelihood = hmm.expected_counts(symbols, lengths, window=256)
+    assert hmm.log_likelihoods(symbols, lengths) == pytest.approx(expected, rel=1e-12)
+    assert likelihood == pytest.approx(expected.sum(), rel=1e-12)
+    assert counts[0] == pytest.approx([1, 743 * 3 / 8, 743 / 8, 0, 745 / 2], rel=1e-12)
+
+
+def test_values_are_carried_across_thousands_of_windows():
+    symbols, lengths = np.random.default_rng(1).integers(4, size=9000), np.array([5000, 1, 3999])
+    whole = HMM.expected_counts(symbols, lengths, window=5000)[0]
+    assert HMM.expected_counts(symbols, lengths, window=4)[0] == pytest.approx(whole, rel=1e-9)
+
+
+def test_a_pass_over_a_million_symbols_holds_little_besides_forward_values():
+    hmm = HiddenMarkovModel.initial(np.ones(4096), states=8, seed=0)
+    symbols, lengths = np.random.default_rng(1).integers(4096, size=2**20), np.full(1024, 1024)
+    tracemalloc.start()
+    try:
+        counts, _ = hmm.expected_counts(symbols, lengths, window=256)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts[:, 1 + 8 :].sum(axis=0) == pytest.approx(np.bincount(symbols))
+    assert peak_bytes < 48 * 2**20
+
+
 def test_blocks_hold_every_token_of_every_text(spark, setting):
     setting(ARROW_BATCH_BYTES, 100)
     texts = [*ODD_TEXTS, *map(prose, range(20))]
