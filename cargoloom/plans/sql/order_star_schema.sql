@@ -6,7 +6,21 @@ WITH facts AS (
             days_for_shipping_real DESC NULLS LAST, delivery_status DESC NULLS LAST, sales DESC NULLS LAST,
             order_id DESC NULLS LAST, order_date DESC NULLS LAST, shipping_date DESC NULLS LAST,
             payment_type DESC NULLS LAST, order_status DESC NULLS LAST, days_for_shipment_scheduled DESC NULLS LAST,
-            late_delivery_risk DESC NULLS LAST, customer_id DESC NULLS LAST
+            late_delivery_risk DESC NULLS LAST, customer_id DESC NULLS LAST, order_customer_id DESC NULLS LAST,
+            customer_fname DESC NULLS LAST, customer_lname DESC NULLS LAST, customer_email DESC NULLS LAST,
+            customer_password DESC NULLS LAST, customer_segment DESC NULLS LAST, customer_street DESC NULLS LAST,
+            customer_zipcode DESC NULLS LAST, customer_city DESC NULLS LAST, customer_state DESC NULLS LAST,
+            customer_country DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST,
+            order_city DESC NULLS LAST, order_state DESC NULLS LAST, order_country DESC NULLS LAST,
+            order_region DESC NULLS LAST, market DESC NULLS LAST, order_item_quantity DESC NULLS LAST,
+            order_item_product_price DESC NULLS LAST, order_item_discount_rate DESC NULLS LAST,
+            order_item_discount DESC NULLS LAST, order_item_total DESC NULLS LAST, sales_per_customer DESC NULLS LAST,
+            order_item_profit_ratio DESC NULLS LAST, order_profit_per_order DESC NULLS LAST,
+            benefit_per_order DESC NULLS LAST, product_card_id DESC NULLS LAST, order_item_cardprod_id DESC NULLS LAST,
+            product_name DESC NULLS LAST, product_description DESC NULLS LAST, product_image DESC NULLS LAST,
+            product_price DESC NULLS LAST, product_status DESC NULLS LAST, category_id DESC NULLS LAST,
+            product_category_id DESC NULLS LAST, category_name DESC NULLS LAST, department_id DESC NULLS LAST,
+            department_name DESC NULLS LAST, shipping_mode DESC NULLS LAST
     ) = 1
 ), mentions AS (
     SELECT 'customer_lname' AS attribute, customer_id AS id, customer_lname AS value FROM facts
