@@ -6,7 +6,7 @@ independent, uniform draws of that alphabet, each as a statistic that is about s
 Passing them proves little for a short token, so the null hypothesis is that the token was written. The
 squared departures of words, names and paths grow with their length, and the p-value is the chance that
 a written token of this length would depart as little as this one. Writing repeats symbols and makes long
-runs, so those two tests are one-sided: a key that somebody typed at random errs the other way.
+runs, so those two tests can be made one-sided: a key that somebody typed at random errs the other way.
 """
 
 import math
@@ -36,10 +36,11 @@ WRITTEN_DEPARTURE = 0.7
 _RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 
 
-def battery(token: Column) -> Column:
+def battery(token: Column, one_sided: bool = False) -> Column:
     """A token's `encoding`, its statistics `uniformity`, `runs` and `serial`, and its `p_value`.
 
     The token needs two characters. If no encoding holds it, the p-value is 1 and the rest is null.
+    With `one_sided`, too few repeats and too short runs do not count as departures in the p-value.
     """
     size = F.length(token).cast("double")
 
@@ -52,9 +53,11 @@ def battery(token: Column) -> Column:
         )
 
     def judge(tests: Column) -> Column:
-        repeats, long_runs = F.greatest(tests["uniformity"], F.lit(0)), F.least(tests["runs"], F.lit(0))
+        uniformity, runs = tests["uniformity"], tests["runs"]
+        if one_sided:
+            uniformity, runs = F.greatest(uniformity, F.lit(0)), F.least(runs, F.lit(0))
         # The root of a noncentral chi-squared value with three degrees of freedom is close to normal.
-        departure = F.sqrt(repeats**2 + long_runs**2 + tests["serial"] ** 2)
+        departure = F.sqrt(uniformity**2 + runs**2 + tests["serial"] ** 2)
         p_value = let(departure - F.sqrt(WRITTEN_DEPARTURE * size + 2), _normal_cdf)
         return tests.withField("p_value", F.coalesce(p_value, F.lit(1.0)))
 

@@ -58,7 +58,8 @@ def _secrets(false_discovery_rate: float, min_length: int) -> Column:
         raise ValueError("Tokens need two characters to be tested, and the rate must lie between 0 and 1.")
     text = text_or_empty()
     tested = F.transform(
-        _candidates(text, min_length), lambda token: token.withField("p_value", battery(token["text"])["p_value"])
+        _candidates(text, min_length),
+        lambda token: token.withField("p_value", battery(token["text"], one_sided=True)["p_value"]),
     )
     random = F.transform(
         let(tested, lambda tokens: discoveries(tokens, false_discovery_rate)), lambda token: token.dropFields("p_value")
